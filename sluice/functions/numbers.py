@@ -16,6 +16,17 @@ def z_score(value: ColumnOrName, mean: ColumnOrName, deviation: ColumnOrName) ->
     return finite(F.try_divide(F.abs(as_column(value) - as_column(mean)), deviation))
 
 
+def signed_log(value: ColumnOrName) -> Column:
+    """A logarithmic scale that is also defined for zero and negative values."""
+    return F.asinh(as_column(value).cast("double"))
+
+
+def sorted_median(values: Column) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    size = F.size(values)
+    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+
+
 def two_decimals(value: ColumnOrName) -> Column:
     """The value written with two decimals, halves rounded to even."""
     return F.replace(F.format_number(value, 2), F.lit(","))

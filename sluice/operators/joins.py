@@ -17,7 +17,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if both sides come straight from a shuffle, and an aggregate normally hands its own
     partitioning on to the join instead. Giving the table fresh key columns prevents that.
     """
-    return rows.join(evaluate_once(table, **{key: F.col(key) for key in on}), list(on), how)
+    joined = rows.join(evaluate_once(table, **{key: F.col(key) for key in on}), list(on), how)
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -141,3 +141,25 @@ def with_consensus(df: DataFrame, keys: Sequence[str], measure: str) -> DataFram
     is_middle = F.expr("abs(2 * _place - n_peers - 1) <= 1")
     consensus = F.avg(F.when(is_middle, F.col(measure))).over(group)
     return placed.withColumn("consensus", consensus).drop("_place")
+
+
+def with_peer_median(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """Add the ``peer_median``: the exact median of the measure over a group's other rows.
+
+    Leaving out one value moves the median by at most one place, so it follows from the three
+    values around the group's middle and the row's own place.
+    """
+    ranked = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(measure))
+    group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = df.withColumns(
+        {"_values": F.count(measure).over(group), "_place": F.row_number().over(ranked)}
+    )
+    middle = [F.max(F.expr(f"if(_place = _values div 2 + {step}, {measure}, NULL)")) for step in range(3)]
+    peers = "(_values - int(_place <= _values))"
+    low, high = (
+        f"get(_middle, int({place} + int({place} >= _place) - _values div 2))"
+        for place in (f"({peers} + 1) div 2", f"{peers} div 2 + 1")
+    )
+    return placed.withColumn("_middle", F.array(*(value.over(group) for value in middle))).selectExpr(
+        *df.columns, f"({low} + {high}) / 2 AS peer_median"
+    )

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sluice.functions.columns import all_of, first_label, named, struct_of
 from sluice.functions.dates import epoch_day, is_business_day, midnight_utc, utc_date
-from sluice.functions.numbers import z_score
+from sluice.functions.numbers import sorted_median, z_score
 from sluice.schemas import DOUBLE, INT, record
 
 
@@ -22,6 +23,11 @@ def series_window(keys: Sequence[str], instant: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(instant)
 
 
+def frame_median(value: Column, frame: WindowSpec) -> Column:
+    """The exact median of the non-null values in a short sliding frame."""
+    return sorted_median(F.sort_array(F.collect_list(value).over(frame)))
+
+
 def measure_values(df: DataFrame, kept: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per non-null value, as ``measure`` and ``measure_value``. Keeps the partitioning."""
     values = [
@@ -152,13 +158,14 @@ def clipped_outliers(
     )
     reach = F.greatest(z_score(low, mean, deviation), z_score(high, mean, deviation))
     suspects = values.withColumn("_reach", reach).where(F.col("_reach") > z_threshold)
+    output = record(values.schema, round_no=INT, z_score=DOUBLE)
+    arrow_output = to_arrow_schema(output)
 
     def clip(series: pa.Table) -> pa.Table:
         removed_in, scores = _sigma_clip(series["measure_value"].to_numpy(), z_threshold)
         scored = series.append_column("round_no", [removed_in]).append_column("z_score", [scores])
-        return scored.filter(removed_in > 0)
+        return scored.filter(removed_in > 0).cast(arrow_output)
 
-    output = record(values.schema, round_no=INT, z_score=DOUBLE)
     return suspects.drop("_reach").groupBy(*group).applyInArrow(clip, output)
 
 
@@ -191,23 +198,10 @@ def volume_drops(
         .selectExpr(key, "day", "if(day = _own_day, count, 0) AS n_rows")
     )
     before = series_window([key], "day").rowsBetween(-history_days, -1)
-    history = calendar.withColumn("_history", F.sort_array(F.collect_list("n_rows").over(before)))
-    return (
-        history.where(F.size("_history") == history_days)
-        .select(*calendar.columns, sorted_median(F.col("_history")).alias("usual_rows"))
-        .where(F.col("n_rows") < F.col("usual_rows") * fraction)
-    )
-
-
-def sorted_median(values: Column, without: Column | None = None) -> Column:
-    """The median of a sorted array, leaving out the element at index ``without`` if it has one."""
-    size = F.size(values)
-    if without is not None:
-        size = size - (without < size).cast("int")
-    middle = [F.shiftright(size - 1, 1), F.shiftright(size, 1)]
-    if without is not None:
-        middle = [index + (index >= without).cast("int") for index in middle]
-    return (F.get(values, middle[0]) + F.get(values, middle[1])) / 2
+    has_history = F.count("*").over(before) == history_days
+    usual = F.when(has_history, frame_median(F.col("n_rows"), before))
+    judged = calendar.withColumn("usual_rows", usual)
+    return judged.where(F.col("n_rows") < F.col("usual_rows") * fraction)
 
 
 def _days_until(first: str, following: str) -> Column:

@@ -62,9 +62,10 @@ def replay_quarantine(stages: Stages, rules: CsvRules = LENIENT_RULES) -> DataFr
     identity = ["meta_filename", "row_ordinal"]
     # The semi-join comes first so that the large stage is filtered, not shuffled.
     present = stages.read(PARSED, PARSED_FEED).join(recovered, identity, "left_semi")
+    absent = lookup(recovered, present, identity, "left_anti")
     _, still_refused = concurrently(
         stages.spark,
-        lambda: stages.write(PARSED, recovered.join(present, identity, "left_anti"), "append"),
+        lambda: stages.write(PARSED, absent, "append"),
         lambda: materialize(_with_bytes(rejects, held), "still-refused"),
     )
     quarantine(still_refused, stages.path(QUARANTINE))
