@@ -1,7 +1,7 @@
 """Small helpers for composing column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,18 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(", ", *(F.when(holds, label) for label, holds in conditions.items()))
 
 
+def hash_led(keys: Sequence[str]) -> list[ColumnOrName]:
+    """A compound key led by its own hash, for grouping by sort.
+
+    A sort compares only its first column cheaply. The upper half of this hash leaves out the last
+    key, so rows that differ only in that one, like the days of a series, end up side by side.
+    """
+    if len(keys) < 2:
+        return list(keys)
+    upper = F.shiftleft(F.hash(*keys[:-1]).cast("long"), 32)
+    return [upper.bitwiseOR(F.hash(keys[-1]).bitwiseAND(0xFFFFFFFF)), *keys]
+
+
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns so that later steps see plain values, not their expressions.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import evaluate_once, named
 from sluice.functions.dates import utc_date
 from sluice.functions.text import render, words
-from sluice.operators.entities import alias_dictionary, company_profiles
+from sluice.operators.entities import alias_dictionary, company_profiles, with_owner_count
 from sluice.operators.joins import lookup
 from sluice.operators.phrases import find_phrases
 from sluice.plans.news.tagging import read_bodies, read_stories
@@ -34,9 +34,7 @@ _ARTICLE = ["article_id", "received_at"]
 
 def describe_candidates(bodies: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per article and company that the dictionary matches, with its ``clues``."""
-    dictionary = alias_dictionary(aliases, "company").drop("entity_type")
-    owners = dictionary.groupBy("phrase").agg(F.count("*").alias("owners"))
-    dictionary = lookup(dictionary, owners, ["phrase"])
+    dictionary = with_owner_count(alias_dictionary(aliases, "company")).drop("entity_type")
     matches = find_phrases(bodies, _ARTICLE, "body", dictionary, words_after=_CONTEXT_WORDS)
 
     candidate = [*_ARTICLE, "org_perm_id"]

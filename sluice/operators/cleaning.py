@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sluice.functions.columns import ColumnOrName, all_of, any_of, first_label, struct_of
+from sluice.functions.columns import ColumnOrName, all_of, any_of, first_label, hash_led, struct_of
 from sluice.functions.dates import is_business_day, utc_date
 
 
@@ -51,9 +51,7 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     row per key, so a key that is repeated without end does not pile up in one task. Unlike
     ``min_by`` over a struct, it also lets unused columns be pruned from the scan.
     """
-    # Sorting compares only the first key cheaply, so a compound key is led by its hash.
-    partition = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
-    rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*hash_led(keys)).orderBy(*order))
     return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 

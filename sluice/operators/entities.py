@@ -99,6 +99,12 @@ def alias_dictionary(aliases: DataFrame, entity_type: str | None = None) -> Data
     return phrase_dictionary(aliases.where(F.isnotnull("org_perm_id")), "alias", ENTITY)
 
 
+def with_owner_count(dictionary: DataFrame) -> DataFrame:
+    """Add to ``alias_dictionary`` rows the number of ``owners``: entities that share the phrase."""
+    phrase = ["entity_type", "phrase"]
+    return lookup(dictionary, dictionary.groupBy(phrase).agg(F.count("*").alias("owners")), phrase)
+
+
 def tag_entities(bodies: DataFrame, aliases: DataFrame, entity_type: str | None = None) -> DataFrame:
     """The entities whose aliases occur in each body, with their mentions and first position."""
     dictionary = alias_dictionary(aliases, entity_type)

@@ -198,4 +198,4 @@ def _relative_error_bound(state: DataFrame, restart: float, damping: float) -> f
     ).first()
     error = per_strength / (1 - damping)
     by_strength = error / (least_score - error) if least_score > error else math.inf
-    return damping * min(largest / restart, by_strength)
+    return min(largest / restart, by_strength)

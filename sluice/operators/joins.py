@@ -10,15 +10,16 @@ from sluice.functions.columns import evaluate_once
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows whose keys may be very uneven to a table that was aggregated on those keys.
+    """Join rows whose keys may be very uneven to a table with few rows per key.
 
     There is no broadcast hint: Spark broadcasts the table only if it is small, and otherwise
-    splits the hot partitions of ``rows`` (``spark.sql.adaptive.skewJoin``). It can split them only
-    if both sides come straight from a shuffle, and an aggregate normally hands its own
-    partitioning on to the join instead. Giving the table fresh key columns prevents that.
+    splits the hot partitions of ``rows`` (``spark.sql.adaptive.skewJoin``). It silently declines
+    to split them if the table comes from an aggregate on the same keys, or if the next step wants
+    the join's partitioning. Fresh key columns on both ends of the join rule out either case.
     """
-    joined = rows.join(evaluate_once(table, **{key: F.col(key) for key in on}), list(on), how)
-    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+    fresh_keys = {key: F.col(key) for key in on}
+    joined = rows.join(evaluate_once(table, **fresh_keys), list(on), how)
+    return evaluate_once(joined, **fresh_keys).select(*dict.fromkeys(rows.columns + joined.columns))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

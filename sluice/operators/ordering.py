@@ -9,6 +9,8 @@ from sluice.functions.columns import ColumnOrName
 from sluice.operators.joins import lookup
 from sluice.storage.scratch import materialize
 
+_MOST_BROADCAST_RUNS = 200_000
+
 
 def sort_series(df: DataFrame, keys: Sequence[str], instant: str) -> DataFrame:
     """Order by the keys, with each series' latest row first."""
@@ -22,16 +24,17 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     the ranges before it.
     """
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _number_runs(ranges.withColumn("_run", F.spark_partition_id()), name)
+    n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _number_runs(ranges.withColumn("_run", F.spark_partition_id()), n_ranges, name)
 
 
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1 as they lie in the files, taken by name."""
     run = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return _number_runs(scan.withColumn("_run", run), name)
+    return _number_runs(scan.withColumn("_run", run), len(scan.inputFiles()), name)
 
 
-def _number_runs(runs: DataFrame, name: str) -> DataFrame:
+def _number_runs(runs: DataFrame, n_runs: int, name: str) -> DataFrame:
     """Number rows that lie together and in order within each value of ``_run``."""
     # Range bounds are sampled and row ids depend on them, so both are fixed by storing the rows.
     stamped = materialize(runs.withColumn("_id", F.monotonically_increasing_id()), "positions")
@@ -39,7 +42,9 @@ def _number_runs(runs: DataFrame, name: str) -> DataFrame:
     # This window sees one row per run, that is per task or file.
     rows_before = F.sum("_size").over(Window.orderBy("_run")) - F.col("_size")
     shifts = sizes.select("_run", (rows_before - F.col("_first") + 1).alias("_shift"))
-    return stamped.join(F.broadcast(shifts), "_run").select(
+    if n_runs <= _MOST_BROADCAST_RUNS:
+        shifts = F.broadcast(shifts)
+    return stamped.join(shifts, "_run").select(
         (F.col("_id") + F.col("_shift")).alias(name), *runs.drop("_run").columns
     )
 

@@ -25,15 +25,15 @@ def parse_papers(parsed: DataFrame, citations: bool = False) -> DataFrame:
     trimmed or normalised. With ``citations``, ``cited`` lists the target of each in-text citation.
     """
     papers = parse_json_columns(
-        parsed.selectExpr("*", "metadata AS _metadata", "body_text AS _sections"),
-        _metadata=_METADATA,
+        parsed.selectExpr("*", "metadata AS _front", "body_text AS _sections"),
+        _front=_METADATA,
         _sections=_CITING_SECTIONS if citations else _SECTIONS,
     )
     papers = evaluate_once(papers, _texts=F.transform("_sections.text", json_string))
-    title, authors = F.col("_metadata.title"), F.col("_metadata.authors")
+    title, authors = F.col("_front.title"), F.col("_front.authors")
     reason = first_label(
         {
-            "bad_metadata": F.isnull("_metadata"),
+            "bad_metadata": F.isnull("_front"),
             "no_title": title.isNull() | ~F.schema_of_variant(title).isin("STRING", "VOID"),
             "no_authors": authors.isNull() | (F.size(authors) == 0),
             "bad_author": F.exists(authors, F.isnull),
@@ -50,7 +50,7 @@ def parse_papers(parsed: DataFrame, citations: bool = False) -> DataFrame:
     if citations:
         spans = F.flatten(F.array_compact("_sections.cite_spans"))
         derived["cited"] = F.array_compact(F.transform(spans["ref_id"], json_string))
-    return papers.withColumns(derived).drop("_metadata", "_sections", "_texts")
+    return papers.withColumns(derived).drop("_front", "_sections", "_texts")
 
 
 def _author(author: Column) -> Column:

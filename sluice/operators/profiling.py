@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import named, struct_of
 from sluice.operators.joins import lookup
 from sluice.operators.series import measure_values
+from sluice.storage.scratch import materialize
 
 # 2^14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14
@@ -122,6 +123,7 @@ def frequent_values(
     candidates = sketches.select(
         *group, "_total", F.explode(F.array_distinct("_grid")).alias("measure_value")
     )
+    candidates = materialize(candidates, "candidate-values")
     counted = (
         lookup(values, candidates, [*group, "measure_value"], "inner")
         .groupBy(*group, "measure_value", "_total")

@@ -144,8 +144,23 @@ def check_outliers(
     """The rows, once per ``measure``, that lie over ``z_threshold`` deviations from their series.
 
     Mean and population deviation include the row. With ``null_policy="propagate"`` one null
-    silences that measure for its series; with ``"omit"`` nulls are left out. A series is summed up
-    first, and its rows are only looked at again if its extremes are far enough out.
+    silences that measure for its series; with ``"omit"`` nulls are left out.
+    """
+    scored = score_suspect_series(df, keys, measures, z_threshold, null_policy)
+    return scored.where(F.col("z_score") > z_threshold)
+
+
+def score_suspect_series(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    z_threshold: float,
+    null_policy: str,
+) -> DataFrame:
+    """Every row, with its ``z_score``, of each series and ``measure`` that has an outlier.
+
+    A series is summed up first, and its rows are looked at again only if its least or greatest
+    value is far enough out. ``df`` is read twice, so store it or partition it by the keys.
     """
     if null_policy not in ("propagate", "omit"):
         raise ValueError(f"Unknown null policy: {null_policy}")
@@ -170,12 +185,11 @@ def check_outliers(
     value = F.coalesce(
         *(F.when(F.col("measure") == name, F.col(name).cast("double")) for name in measures)
     )
-    scored = lookup(df, suspects, keys, "inner").select(
+    return df.join(suspects, list(keys)).select(
         *df.columns,
         "measure",
         *named(measure_value=value, z_score=z_score(value, "_mean", "_deviation")),
     )
-    return scored.where(F.col("z_score") > z_threshold)
 
 
 def check_missing_weekdays(df: DataFrame, keys: Sequence[str], instant: str) -> DataFrame:

@@ -4,19 +4,24 @@ They expect at most one row per series and day, as deduplication leaves it. A se
 by the calendar, however often its key was repeated in the raw feed, so it can be one window.
 """
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from sluice.functions.columns import all_of, first_label, named, struct_of
 from sluice.functions.dates import epoch_day, is_business_day, midnight_utc, utc_date
 from sluice.functions.numbers import sorted_median, z_score
+from sluice.operators.quality import score_suspect_series
 from sluice.schemas import DOUBLE, INT, record
 
+_REMOVALS = ArrayType(record(index=INT, round_no=INT, z_score=DOUBLE))
+
 
 def series_window(keys: Sequence[str], instant: str) -> WindowSpec:
     """The rows of one series, oldest first."""
@@ -151,36 +156,37 @@ def clipped_outliers(
     which runs to its end within one pass over the data.
     """
     group = [*keys, "measure"]
-    values = measure_values(df.repartition(*keys), [*keys, instant], measures)
-    mean, deviation, low, high = (
-        statistic("measure_value").over(Window.partitionBy(*group))
-        for statistic in (F.avg, F.stddev_pop, F.min, F.max)
+    quotes = df.select(*keys, instant, *measures).repartition(*keys)
+    suspects = (
+        score_suspect_series(quotes, keys, measures, z_threshold, null_policy="omit")
+        .where(F.isnotnull("measure_value"))
+        .groupBy(*group)
+        .agg(F.collect_list(F.struct(instant, "measure_value")).alias("_points"))
     )
-    reach = F.greatest(z_score(low, mean, deviation), z_score(high, mean, deviation))
-    suspects = values.withColumn("_reach", reach).where(F.col("_reach") > z_threshold)
-    output = record(values.schema, round_no=INT, z_score=DOUBLE)
-    arrow_output = to_arrow_schema(output)
-
-    def clip(series: pa.Table) -> pa.Table:
-        removed_in, scores = _sigma_clip(series["measure_value"].to_numpy(), z_threshold)
-        scored = series.append_column("round_no", [removed_in]).append_column("z_score", [scores])
-        return scored.filter(removed_in > 0).cast(arrow_output)
-
-    return suspects.drop("_reach").groupBy(*group).applyInArrow(clip, output)
-
-
-def _sigma_clip(values: np.ndarray, z_threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each value, the pass that removes it (0 for none) and its score in that pass."""
-    removed_in, scores = np.zeros(len(values), np.int32), np.zeros(len(values))
-    remaining = np.arange(len(values))
-    while len(remaining) and np.ptp(rest := values[remaining]) > 0:
-        scores[remaining] = np.abs(rest - rest.mean()) / rest.std()
-        is_out = scores[remaining] > z_threshold
+    arrow_removals = to_arrow_type(_REMOVALS)
+
+    @F.arrow_udf(_REMOVALS)
+    def sigma_clip(series: pa.Array) -> pa.Array:
+        clipped = [_sigma_clip(one.values.to_numpy(), z_threshold) for one in series]
+        return pa.array(clipped, arrow_removals)
+
+    removed = suspects.select("*", F.inline(sigma_clip("_points.measure_value")))
+    return removed.withColumn("_point", F.get("_points", "index")).select(
+        *keys, f"_point.{instant}", "measure", "_point.measure_value", "round_no", "z_score"
+    )
+
+
+def _sigma_clip(values: np.ndarray, z_threshold: float) -> list[tuple[int, int, float]]:
+    """The index of each removed value, the pass that removes it, and its score in that pass."""
+    removals, remaining = [], np.arange(len(values))
+    for number in itertools.count(1):
+        rest = values[remaining]
+        scores = np.abs(rest - rest.mean()) / rest.std() if np.any(rest != rest[:1]) else rest * 0
+        is_out = scores > z_threshold
         if not is_out.any():
-            break
-        removed_in[remaining[is_out]] = removed_in.max() + 1
+            return removals
+        removals += zip(remaining[is_out], itertools.repeat(number), scores[is_out])
         remaining = remaining[~is_out]
-    return removed_in, scores
 
 
 def volume_drops(

@@ -1,13 +1,14 @@
 """Checks on the cleaned feed beyond the six that every load runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import first_label
+from sluice.functions.columns import first_label, named
 from sluice.functions.dates import utc_date
 from sluice.operators import profiling, series
 from sluice.operators.cleaning import drop_null_keys
-from sluice.operators.joins import lookup
+from sluice.operators.joins import lookup, union_all
+from sluice.operators.quality import check_missing_weekdays
 from sluice.plans.feed.cleaning import (
     KEY,
     MEASURES,
@@ -18,6 +19,7 @@ from sluice.plans.feed.cleaning import (
     read_clean_feed,
     read_feed_keys,
     read_records,
+    usable_records,
 )
 from sluice.sources.tables import read_table
 
@@ -107,3 +109,29 @@ def feed_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect outages: business days on which a broker sent under half its usual quotes."""
     drops = series.volume_drops(read_feed_keys(spark, data_dir), "broker", TRADED)
     return drops.withColumnRenamed("day", "trading_date")
+
+
+def feed_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the missing weekdays: per broker and day, how many series lack it, and why.
+
+    Most missing-day findings are not a broker's fault. The ``cause`` is ``no_market`` if no broker
+    quoted that day, as on a holiday, ``broker_outage`` if only others did, and else ``partial``.
+    """
+    quotes = usable_records(read_records(spark, data_dir))
+    missing = check_missing_weekdays(quotes, SERIES, TRADED).withColumn("is_gap", F.lit(True))
+    present = read_feed_keys(spark, data_dir).withColumn("missing_date", utc_date(TRADED))
+    all_brokers = Window.partitionBy("missing_date")
+    days = (
+        union_all([missing, present])
+        .groupBy("broker", "missing_date")
+        .agg(*named(missing_series=F.count("is_gap"), broker_quotes=F.count(TRADED)))
+        .withColumn("market_quotes", F.sum("broker_quotes").over(all_brokers))
+    )
+    cause = first_label(
+        {
+            "no_market": F.col("market_quotes") == 0,
+            "broker_outage": F.col("broker_quotes") == 0,
+            "partial": F.lit(True),
+        }
+    )
+    return days.where("missing_series > 0").withColumn("cause", cause)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import ColumnOrName, first_label
+from sluice.functions.columns import ColumnOrName, first_label, hash_led, named
 from sluice.functions.dates import midnight_utc
 from sluice.functions.numbers import finite
 from sluice.operators import cleaning
@@ -130,11 +130,11 @@ def feed_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the keys for which keeping the first quote discards different values."""
     arrival, values = F.struct(*ARRIVAL_ORDER), F.struct(*MEASURES)
-    key = [F.xxhash64(*KEY), *KEY]
+    key = hash_led(KEY)
     variants = (
         usable_records(read_records(spark, data_dir))
         .groupBy(*key, *MEASURES)
-        .agg(F.count("*").alias("n_rows"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        .agg(*named(n_rows=F.count("*"), first=F.min(arrival), last=F.max(arrival)))
     )
     keys = variants.groupBy(*key).agg(
         F.sum("n_rows").alias("n_rows"),

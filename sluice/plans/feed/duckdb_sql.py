@@ -348,3 +348,22 @@ SELECT {_KEY}, measure_one, measure_two, (isodow(date) - 1)::INT AS stats__dow,
            AS measure_two_scaled
 FROM feed WINDOW w AS ({_SERIES})
 """
+
+GAP_CAUSES = f"""{CHECKED_FEED}
+SELECT *, (SELECT count(*) FROM feed WHERE date = missing_date AND broker = m.broker) broker_quotes,
+       (SELECT count(*) FROM feed WHERE date = missing_date) AS market_quotes,
+       CASE WHEN missing_date NOT IN (SELECT date FROM feed) THEN 'no_market'
+            WHEN EXISTS (FROM feed WHERE date = missing_date AND broker = m.broker) THEN 'partial'
+            ELSE 'broker_outage' END AS cause
+FROM (SELECT broker, missing_date, count(*) AS missing_series FROM missing GROUP BY ALL) m
+"""
+
+BROKER_BIAS = f"""{CLEAN_FEED}, gaps AS (
+    SELECT own.broker, date, own.measure_one - median(peer.measure_one) AS gap
+    FROM feed own JOIN feed peer USING (stock_id, date) WHERE peer.broker != own.broker
+    GROUP BY own.broker, stock_id, date, own.measure_one
+)
+SELECT broker, strftime(date, '%Y-%m') AS trading_month, count(*) AS n_rows,
+       avg(gap) AS mean_gap, avg(abs(gap)) AS mean_absolute_gap
+FROM gaps WHERE gap IS NOT NULL GROUP BY ALL
+"""

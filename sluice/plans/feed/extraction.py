@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.operators.joins import lookup
 from sluice.schemas import ARCHIVES, LOAN_CSV, LOAN_RECORDS, PARSED_FEED, QUARANTINED_ARCHIVES
 from sluice.session import concurrently
 from sluice.sources import zipped_csv
@@ -13,7 +14,7 @@ from sluice.sources.archives import Paths, scan_archives, with_bytes
 from sluice.sources.tables import read_documents, read_table
 from sluice.sources.zipped_csv import CsvRules
 from sluice.storage.quarantine import QUARANTINE, quarantine, quarantine_and
-from sluice.storage.scratch import materialize
+from sluice.storage.scratch import materialize, temporary_scratch
 from sluice.storage.stages import PARSED, Stages
 
 STEM = "stock_loan"
@@ -32,6 +33,7 @@ LENIENT_RULES = replace(
 )
 
 
+@temporary_scratch()
 def extract(
     archives: DataFrame,
     stages: Stages,

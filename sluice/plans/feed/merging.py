@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.errors import MergeError
-from sluice.functions.columns import any_of, named
+from sluice.functions.columns import any_of, hash_led, named
 from sluice.functions.dates import epoch_day, utc_date
 from sluice.operators.batching import DEFAULT_BATCHES, daily_batches
 from sluice.operators.cleaning import dedupe_first
@@ -118,13 +118,13 @@ class RestatedFeed:
         days = days_of(usable_records(records), TRADED) if batch_id else None
         stored = self._rows.read(before=batch_id, days=days)
 
-        statements = dedupe_first(usable_records(fresh), [*KEY, *DELIVERY], ["row_ordinal"])
+        statements = dedupe_first(usable_records(fresh), [*DELIVERY, *KEY[::-1]], ["row_ordinal"])
         statements = statements.withColumns(
             {"deliveries": F.lit(1), "first_ingested_at": F.col("meta_ingested_at")}
         )
         versions = union_all([statements, stored.withColumn("is_stored", F.lit(True))])
         latest = F.max(F.struct("meta_ingested_at", "meta_filename", "meta_sha1_hash", *MEASURES))
-        merged = versions.groupBy(F.xxhash64(*KEY), *KEY).agg(
+        merged = versions.groupBy(*hash_led(KEY)).agg(
             latest.alias("latest"),
             F.sum("deliveries").alias("deliveries"),
             F.min("first_ingested_at").alias("first_ingested_at"),

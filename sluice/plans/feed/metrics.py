@@ -83,3 +83,20 @@ def approx_distinct_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     records = drop_null_keys(read_records(spark, data_dir), list(RENAMES))
     coverage = profiling.approx_trailing_distinct(records, ["source"], "date", "id", days=28)
     return coverage.toDF("broker", "trading_date", "n_rows", "stocks_day", "stocks_28d")
+
+
+def feed_broker_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per month how far each broker quotes from the median of the other brokers."""
+    feed = read_clean_feed(spark, data_dir)
+    compared = profiling.with_peer_median(feed, ["stock_id", TRADED], "measure_one")
+    gap = F.expr("measure_one - peer_median")
+    months = (
+        compared.where(gap.isNotNull())
+        .groupBy("broker", F.trunc(utc_date(TRADED), "month").alias("trading_month"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(gap).alias("mean_gap"),
+            F.avg(F.abs(gap)).alias("mean_absolute_gap"),
+        )
+    )
+    return months.withColumn("trading_month", format_day("trading_month", "yyyy-MM"))

@@ -20,3 +20,22 @@ SELECT org_perm_id, lookup_id,
             THEN text[:10] ELSE text END AS ipo_date
 FROM texts
 """
+
+DICTIONARY_ISSUES = r"""
+WITH phrases AS (
+    SELECT *, nullif(array_to_string(regexp_extract_all(lower(alias), '[\p{L}\p{Nd}]+'), ' '), '')
+              AS phrase
+    FROM entity_aliases WHERE org_perm_id IS NOT NULL
+), owned AS (
+    SELECT *, count(DISTINCT org_perm_id) OVER (PARTITION BY entity_type, phrase) AS owners
+    FROM phrases
+)
+SELECT entity_type, org_perm_id, count(DISTINCT phrase) AS aliases,
+       count(DISTINCT phrase) FILTER (owners > 1) AS shared_aliases,
+       count(DISTINCT (org_name, ticker_symbol, is_public)) AS profiles,
+       concat_ws(', ',
+           CASE WHEN aliases = 0 THEN 'no_alias'
+                WHEN shared_aliases = aliases THEN 'only_shared_aliases' END,
+           CASE WHEN profiles > 1 THEN 'conflicting_profiles' END) AS problems
+FROM owned GROUP BY entity_type, org_perm_id HAVING problems != ''
+"""

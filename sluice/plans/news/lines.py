@@ -17,7 +17,7 @@ from sluice.plans.news.tagging import (
 from sluice.schemas import COMPANY
 from sluice.sources.tables import read_table
 from sluice.storage.quarantine import QUARANTINE, quarantine_and, route_errors
-from sluice.storage.scratch import materialize
+from sluice.storage.scratch import materialize, temporary_scratch
 from sluice.storage.stages import Stages
 from sluice.storage.targets import write_lines
 
@@ -25,6 +25,7 @@ COMPANIES = "companies"
 LINES = "lines"
 
 
+@temporary_scratch()
 def company_lines(
     articles: DataFrame,
     responses: DataFrame,
@@ -43,6 +44,7 @@ def company_lines(
     return _publish(companies, rejected_articles(judged, articles), lookups, out_dir, strict)
 
 
+@temporary_scratch()
 def company_lines_by_alias(
     articles: DataFrame,
     aliases: DataFrame,

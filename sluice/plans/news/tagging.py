@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import first_label, named
+from sluice.functions.columns import all_labels, first_label, named
 from sluice.operators import entities
 from sluice.operators.entities import TaggerVocabulary
-from sluice.operators.joins import lookup
+from sluice.operators.joins import lookup, union_all
 from sluice.schemas import COMPANY
 from sluice.sources.tables import read_documents, read_table
 from sluice.storage.quarantine import (
@@ -144,3 +144,28 @@ def article_entity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_ipo_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored company lookups into one normalised IPO date per company."""
     return entities.ipo_dates(read_table(spark, data_dir, "company_lookups"))
+
+
+def alias_dictionary_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the entities that the dictionary cannot find, cannot tell apart, or describes twice."""
+    entity = list(entities.ENTITY)
+    aliases = read_table(spark, data_dir, "entity_aliases").where(F.isnotnull("org_perm_id"))
+    phrases = entities.with_owner_count(entities.alias_dictionary(aliases))
+    profiles = aliases.drop("alias").distinct()
+    counts = (
+        union_all([phrases, profiles])
+        .groupBy(entity)
+        .agg(
+            F.count("phrase").alias("aliases"),
+            F.count_if(F.col("owners") > 1).alias("shared_aliases"),
+            F.count_if(F.isnull("phrase")).alias("profiles"),
+        )
+    )
+    problems = all_labels(
+        {
+            "no_alias": F.expr("aliases = 0"),
+            "only_shared_aliases": F.expr("aliases > 0 AND shared_aliases = aliases"),
+            "conflicting_profiles": F.expr("profiles > 1"),
+        }
+    )
+    return counts.withColumn("problems", problems).where("problems != ''")

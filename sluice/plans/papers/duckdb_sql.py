@@ -199,3 +199,10 @@ SELECT country_code,
 FROM emails WHERE country_code IS NOT NULL GROUP BY country_code, email_domain
 QUALIFY institution_rank <= 10
 """
+
+UNMAPPED_DOMAINS = f"""{_COUNTRIES}
+SELECT email_domain, count(DISTINCT paper_id) AS papers,
+       count(DISTINCT paper_id) FILTER (paper_id NOT IN (SELECT paper_id FROM authored))
+           AS unplaced_papers
+FROM emails WHERE country_code IS NULL AND email_domain IS NOT NULL GROUP BY email_domain
+"""

@@ -111,3 +111,16 @@ def country_top_institutions(spark: SparkSession, data_dir: str, top: int = 10)
     return ranked.where(F.col("institution_rank") <= top).select(
         "country_code", "institution_rank", "email_domain", "papers", "author_rows"
     )
+
+
+def unmapped_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the domains that map to no country, and the papers that mapping each would place."""
+    is_placed = F.bool_or(F.isnotnull("country_code")).over(Window.partitionBy("paper_id"))
+    return (
+        author_email_countries(spark, data_dir)
+        .withColumn("is_placed", is_placed)
+        .where("country_code IS NULL AND email_domain IS NOT NULL")
+        .dropDuplicates(["paper_id", "email_domain"])
+        .groupBy("email_domain")
+        .agg(F.count("*").alias("papers"), F.count_if(~F.col("is_placed")).alias("unplaced_papers"))
+    )

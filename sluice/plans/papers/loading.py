@@ -19,7 +19,7 @@ from sluice.storage.quarantine import (
     route_errors,
     sound_rows,
 )
-from sluice.storage.scratch import materialize
+from sluice.storage.scratch import materialize, temporary_scratch
 from sluice.storage.stages import PARSED, TRANSFORMED, Stages, read_stage
 from sluice.storage.targets import Folder, SessionViews, Target, load_table
 
@@ -42,6 +42,7 @@ def split_usable(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable.drop(*SUBTREES), unusable.select(*parsed.columns, "stage", "reason")
 
 
+@temporary_scratch()
 def transform(
     parsed: DataFrame,
     stages: Stages,

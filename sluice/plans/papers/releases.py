@@ -13,6 +13,7 @@ from sluice.schemas import AUTHORS, PARSED_PAPERS, STRING, record
 from sluice.session import concurrently
 from sluice.storage.incremental import AppendTable, KeyedTable, next_batch_id
 from sluice.storage.quarantine import sound_rows
+from sluice.storage.scratch import temporary_scratch
 from sluice.storage.stages import Stages
 
 RELEASE_ORDER = ("meta_ingested_at", "meta_filename")
@@ -41,6 +42,7 @@ class CurrentAuthors:
         self._authors = KeyedTable(self._spark, stages.path("authors"), AUTHORS, ["paper_id"])
         self._unusable = AppendTable(self._spark, stages.path(UNUSABLE_PAPERS), _UNUSABLE)
 
+    @temporary_scratch()
     def merge(self, parsed: DataFrame) -> None:
         """Apply a batch of parsed papers and quarantine those that are unusable."""
         batch_id = self._next_batch_id()

@@ -46,7 +46,7 @@ MEMBERS = record(
     member_content=BINARY,
 )
 
-_BYTES_PER_BATCH = 4 << 20
+_BYTES_PER_BATCH = 1 << 20
 _BYTES_PER_EMPTY_ROW = 256
 _LARGEST_LONG = 2**63 - 1
 

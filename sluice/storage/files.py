@@ -17,25 +17,25 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
-    file_system, located = _locate(spark, pattern)
+    file_system, located = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.getContentSummary(located).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file without starting a Spark job."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     stream = file_system.create(located, True)
     try:
         stream.write(bytearray(text, "utf-8"))
@@ -43,6 +43,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -1,11 +1,17 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.errors import SluiceError
+from sluice.storage.files import locate
+
+_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -22,10 +28,28 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, label)
-    df.write.parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
+    _temporary.get([]).append((spark, folder))
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` created in it, and no others.
+
+    For steps that store all they produce: a DataFrame that reads those folders dies with them.
+    """
+    created: list[tuple[SparkSession, str]] = []
+    token = _temporary.set(created)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for spark, folder in created:
+            file_system, located = locate(spark, folder)
+            file_system.delete(located, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -9,6 +9,7 @@ from sluice.functions.dates import epoch_day, utc_hour
 from sluice.functions.numbers import z_score
 from sluice.operators.batching import DEFAULT_BATCHES
 from sluice.operators.cleaning import has_null
+from sluice.operators.joins import lookup
 from sluice.plans.feed.cleaning import (
     ARRIVAL_ORDER,
     DELIVERY,
@@ -80,7 +81,7 @@ class MetricsStream(StreamJob):
         new = self.blocks.append(batch_id, _merge_blocks(_record_bits(batch)))
         days = days_of(new, "hour_start") if batch_id else None
         earlier = self.blocks.read(before=batch_id, days=days)
-        touched = earlier.join(new.select(_HOUR).distinct(), _HOUR, "left_semi")
+        touched = lookup(earlier, new.select(_HOUR).distinct(), _HOUR, "left_semi")
         metrics = (
             _merge_blocks(new.unionByName(touched))
             .groupBy(*_HOUR)
@@ -167,16 +168,15 @@ class AlertStream(StreamJob):
             )
             for name in MEASURES
         ]
-        history = F.col("history")
+        history = _pooled(F.col("stored"), F.col("recent"))
         deviation = F.sqrt(F.try_divide(history["squares"], history["n"]))
+        score = z_score("measure_value", history["mean"], deviation)
         return (
             quotes.select(*KEY, F.array(*values).alias("values"))
             .select(*KEY, F.inline("values"))
-            .withColumn("history", _pooled(F.col("stored"), F.col("recent")))
-            .withColumn("z_score", z_score("measure_value", history["mean"], deviation))
             .where((history["n"] >= self.min_history) & (history["low"] < history["high"]))
+            .withColumns({"history_rows": history["n"], "z_score": score})
             .where(F.col("z_score") > self.z_threshold)
-            .withColumn("history_rows", history["n"])
         )
 
 
@@ -186,11 +186,13 @@ def _advance(state: DataFrame, quotes: DataFrame) -> DataFrame:
         F.collect_list(epoch_day(TRADED)).alias("new_days"),
         *(_moments(name).alias(name) for name in MEASURES),
     )
-    return added.join(state, list(SERIES_BY_STOCK), "left").select(
-        *SERIES,
-        F.expr("concat(coalesce(seen_days, array()), new_days) AS seen_days"),
-        *(_pooled(F.col(f"{name}_moments"), F.col(name)).alias(f"{name}_moments") for name in MEASURES),
-    )
+    moments = {
+        f"{name}_moments": struct_of(**_pooled(F.col(f"{name}_moments"), F.col(name)))
+        for name in MEASURES
+    }
+    seen_days = F.expr("concat(coalesce(seen_days, array()), new_days)")
+    advanced = added.join(state, list(SERIES_BY_STOCK), "left")
+    return advanced.select(*SERIES, *named(seen_days=seen_days, **moments))
 
 
 def _moments(measure: str, frame: WindowSpec | None = None) -> Column:
@@ -203,18 +205,18 @@ def _moments(measure: str, frame: WindowSpec | None = None) -> Column:
     return struct_of(n=n, mean=mean, squares=variance * n, low=low, high=high)
 
 
-def _pooled(first: Column, second: Column) -> Column:
-    """The moments of two sets of values together (Chan, Golub and LeVeque, 1979)."""
-    n, shift = first["n"] + second["n"], second["mean"] - first["mean"]
-    weight = F.try_divide(second["n"], n)
-    both = struct_of(
-        n=n,
-        mean=first["mean"] + shift * weight,
-        squares=first["squares"] + second["squares"] + shift * shift * first["n"] * weight,
-        low=F.least(first["low"], second["low"]),
-        high=F.greatest(first["high"], second["high"]),
-    )
-    return F.when(F.zeroifnull(first["n"]) == 0, second).when(second["n"] == 0, first).otherwise(both)
+def _pooled(first: Column, second: Column) -> dict[str, Column]:
+    """The moments of two sets together (Chan, Golub and LeVeque, 1979). Either may be empty."""
+    n = F.zeroifnull(first["n"]) + second["n"]
+    shift, weight = second["mean"] - first["mean"], F.try_divide(second["n"], n)
+    squares = (first["squares"], second["squares"], shift * shift * first["n"] * weight)
+    return {
+        "n": n,
+        "mean": F.coalesce(first["mean"] + shift * weight, first["mean"], second["mean"]),
+        "squares": sum(map(F.zeroifnull, squares)),
+        "low": F.least(first["low"], second["low"]),
+        "high": F.greatest(first["high"], second["high"]),
+    }
 
 
 def stream_feed_metrics(

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from sluice.operators import entities
 from sluice.operators.batching import DEFAULT_BATCHES
-from sluice.operators.joins import union_all
+from sluice.operators.joins import lookup, union_all
 from sluice.plans.news.lines import LINES
 from sluice.plans.news.tagging import (
     STEM,
@@ -144,7 +144,7 @@ class MentionWindowStream(StreamJob):
 
 def _flag_new(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The new rows, and the earlier rows about the same articles, told apart by ``is_new``."""
-    related = earlier.join(new.select("article_id").distinct(), "article_id", "left_semi")
+    related = lookup(earlier, new.select("article_id").distinct(), ["article_id"], "left_semi")
     return new.withColumn("is_new", F.lit(True)).unionByName(
         related.withColumn("is_new", F.lit(False))
     )

@@ -15,6 +15,7 @@ from sluice.session import concurrently
 from sluice.sources.archives import as_archives
 from sluice.storage import files
 from sluice.storage.incremental import days_of
+from sluice.storage.scratch import temporary_scratch
 from sluice.storage.stages import Stages, write_stage
 
 _BINARY_FILES = record(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
@@ -42,9 +43,13 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval like ``"1 minute"``, or until drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = union_all(streams).writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = union_all(streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.stages.path("progress")).start()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch():
+            self.process(batch, batch_id)
+
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that appear at any depth of a folder."""
