@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--out-dir", help="where the job keeps its stages and tables")
-    run.add_argument("--save", help="a new folder for the result, instead of showing its first rows")
+    run.add_argument("--save", help="a new folder for the result; otherwise it is shown")
     run.add_argument("--strict", action="store_true", help="fail on input that is refused")
     run.set_defaults(action=_run)
 
@@ -82,6 +82,6 @@ def _parser() -> argparse.ArgumentParser:
     watch = commands.add_parser("watch-feed", help="load deliveries as they appear in a folder")
     watch.add_argument("inbox")
     watch.add_argument("out_dir")
-    watch.add_argument("--every", help='an interval like "1 minute"; without one, stop when drained')
+    watch.add_argument("--every", help='an interval like "1 minute"; otherwise stop when drained')
     watch.set_defaults(action=_watch)
     return parser

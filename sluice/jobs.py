@@ -1,4 +1,4 @@
-"""The catalogue of jobs: every public function of ``(spark, data_dir, ...)`` that is not a reader."""
+"""The catalogue of jobs: the public functions of ``(spark, data_dir, ...)``, readers aside."""
 
 import importlib
 import inspect

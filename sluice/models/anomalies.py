@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import first_label, named
 from sluice.functions.numbers import finite, signed_log
 from sluice.operators.joins import lookup
-from sluice.operators.profiling import with_peer_median
+from sluice.operators.profiling import with_consensus
 from sluice.operators.series import frame_median, series_window
 from sluice.plans.feed.cleaning import KEY, MEASURES, SERIES_BY_STOCK, TRADED, read_clean_feed
 from sluice.storage.scratch import materialize
@@ -38,7 +38,7 @@ def residuals(feed: DataFrame) -> DataFrame:
     # Without other brokers there is only the series' own course to compare with.
     alone = F.when(F.isnull("peer_median"), value)
     first = F.coalesce(offset - frame_median(offset, around), alone - frame_median(alone, around))
-    return with_peer_median(feed, ["stock_id", TRADED], "measure_one").select(
+    return with_consensus(feed, ["stock_id", TRADED], "measure_one").select(
         *KEY,
         *MEASURES,
         *named(residual_one=finite(first), residual_two=volume - frame_median(volume, around)),
@@ -63,7 +63,7 @@ def fit(described: DataFrame) -> DataFrame:
 
 
 def score(described: DataFrame, model: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Each quote's signed ``z_one`` and ``z_two``, its ``anomaly_score`` and the likely ``cause``."""
+    """Each quote's signed ``z_one`` and ``z_two``, its ``anomaly_score`` and likely ``cause``."""
     parameters = model.select("broker", F.struct(*_PARAMETERS).alias("own"))
     pooled = parameters.where(F.isnull("broker")).select("own").scalar()
     scaled = (
@@ -77,7 +77,8 @@ def score(described: DataFrame, model: DataFrame, threshold: float = 5.0) -> Dat
             "model.correlation AS r",
         )
     )
-    distance = "coalesce(hypot(z_one, (z_two - r * z_one) / sqrt(1 - r * r)), abs(z_one), abs(z_two), 0)"
+    joint = F.expr("hypot(z_one, (z_two - r * z_one) / sqrt(1 - r * r))")
+    distance = F.coalesce(joint, F.abs("z_one"), F.abs("z_two"), F.lit(0.0))
     is_anomaly = F.col("anomaly_score") > threshold
     one_is_out, two_is_out = (F.abs(name) > threshold for name in ("z_one", "z_two"))
     cause = first_label(
@@ -89,7 +90,7 @@ def score(described: DataFrame, model: DataFrame, threshold: float = 5.0) -> Dat
         }
     )
     return (
-        scaled.withColumn("anomaly_score", F.expr(distance))
+        scaled.withColumn("anomaly_score", distance)
         .withColumns({"is_anomaly": is_anomaly, "cause": cause})
         .drop("r")
     )

@@ -63,7 +63,7 @@ def describe_candidates(bodies: DataFrame, aliases: DataFrame) -> DataFrame:
         render("mentions={is_named},{mentions}"),
         render("capitalised={is_capitalised}"),
     )
-    pairs = F.expr("flatten(transform(name, own -> transform(context, word -> own || ' ' || word)))")
+    pairs = F.expr("flatten(transform(name, own -> transform(context, w -> own || ' ' || w)))")
     clues = F.concat(shape, "context", F.coalesce(pairs, F.array()))
     return described.select(*candidate, clues.alias("clues"))
 
@@ -84,7 +84,8 @@ def score(candidates: DataFrame, path: str) -> DataFrame:
     """Add the saved model's ``probability`` that each candidate means its company."""
     model = LogisticRegressionModel.load(path)
     scored = model.transform(_hashed(candidates, model.numFeatures))
-    return scored.select(*candidates.columns, vector_to_array("probability")[1].alias("probability"))
+    belief = vector_to_array("probability")[1]
+    return scored.select(*candidates.columns, belief.alias("probability"))
 
 
 def _report_quality(decisions: DataFrame, stages: Stages) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import named
 from sluice.functions.dates import utc_date
 from sluice.functions.numbers import finite, signed_log
-from sluice.operators.profiling import with_consensus, with_peer_median
+from sluice.operators.profiling import with_consensus
 from sluice.operators.series import frame_median, series_window
 from sluice.plans.feed.cleaning import KEY, SERIES_BY_STOCK, TRADED, read_clean_feed
 from sluice.schemas import TRANSFORMED_FEED
@@ -36,7 +36,8 @@ def forecast(feed: DataFrame, stages: Stages, cutoff: date = CUTOFF) -> DataFram
     """Learn from the quotes before ``cutoff`` and predict each later one from earlier days only."""
     series = series_window(SERIES_BY_STOCK, TRADED)
     offset = F.expr("measure_one - consensus")
-    past = with_consensus(feed, _STOCK_DAY, "measure_one").select(
+    known = feed.where(F.isnotnull("measure_one"))
+    past = with_consensus(known, _STOCK_DAY, "measure_one").select(
         *KEY,
         *named(
             actual=F.col("measure_one"),
@@ -68,7 +69,7 @@ def impute(feed: DataFrame, stages: Stages, cutoff: date = CUTOFF) -> DataFrame:
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     is_past = utc_date(TRADED) < cutoff
     offset, volume = F.expr("measure_one - peer_median"), signed_log("measure_two")
-    around = with_peer_median(feed, _STOCK_DAY, "measure_one").select(
+    around = with_consensus(feed, _STOCK_DAY, "measure_one").select(
         "*",
         *named(
             actual=F.col("measure_one"),
@@ -102,7 +103,9 @@ def impute(feed: DataFrame, stages: Stages, cutoff: date = CUTOFF) -> DataFrame:
     )
     wanted = estimates.where(is_absent | ~is_past)
     concurrently(
-        stages.spark, lambda: stages.write("imputed", filled), lambda: _report_errors(wanted, stages)
+        stages.spark,
+        lambda: stages.write("imputed", filled),
+        lambda: _report_errors(wanted, stages),
     )
     return wanted.select(*KEY, "actual", "baseline", "predicted")
 
@@ -119,7 +122,7 @@ def _examples(rows: DataFrame, kept: Sequence[str], features: Sequence[str]) ->
 
 
 def _fit(examples: DataFrame, stages: Stages) -> LinearRegressionModel | None:
-    """Fit the correction, save it and load the saved copy; None if there is nothing to learn from."""
+    """Fit the correction, save it and load the saved copy; None without rows to learn from."""
     misses = examples.select("features", finite(F.expr("actual - anchor")).alias("label"))
     usual_miss = misses.agg(F.percentile_approx(F.abs("label"), 0.5, 100)).first()[0]
     if usual_miss is None:
@@ -130,9 +133,12 @@ def _fit(examples: DataFrame, stages: Stages) -> LinearRegressionModel | None:
     return LinearRegressionModel.load(stages.path("model"))
 
 
-def _predict(model: LinearRegressionModel | None, examples: DataFrame, fallback: Column) -> DataFrame:
+def _predict(
+    model: LinearRegressionModel | None, examples: DataFrame, fallback: Column
+) -> DataFrame:
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
-    return scored.withColumn("predicted", F.coalesce(finite(F.expr("anchor + prediction")), fallback))
+    corrected = finite(F.expr("anchor + prediction"))
+    return scored.withColumn("predicted", F.coalesce(corrected, fallback))
 
 
 def _report_errors(predictions: DataFrame, stages: Stages) -> None:
@@ -148,11 +154,13 @@ def learned_measure_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Predict each series' next measure_one, beside the baseline of repeating the last one."""
-    return forecast(read_clean_feed(spark, data_dir), Stages.under(spark, out_dir, "forecast"), cutoff)
+    stages = Stages.under(spark, out_dir, "forecast")
+    return forecast(read_clean_feed(spark, data_dir), stages, cutoff)
 
 
 def learned_measure_imputation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Estimate absent measure_one values from other brokers, neighbouring days and measure_two."""
-    return impute(read_clean_feed(spark, data_dir), Stages.under(spark, out_dir, "imputation"), cutoff)
+    stages = Stages.under(spark, out_dir, "imputation")
+    return impute(read_clean_feed(spark, data_dir), stages, cutoff)

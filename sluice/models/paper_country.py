@@ -39,7 +39,8 @@ def text_features(papers: DataFrame, countries: DataFrame) -> DataFrame:
     """The distinct ``feature`` values of each paper: its words and the countries that it names."""
     vocabulary = F.array_distinct(words(F.lower(F.concat_ws(" ", "title", "full_text"))))
     own_words = F.explode(F.array_append(vocabulary, _ANY_PAPER)).alias("feature")
-    mentions = named_countries(papers, countries).select("paper_id", render(_MENTION).alias("feature"))
+    mention = render(_MENTION).alias("feature")
+    mentions = named_countries(papers, countries).select("paper_id", mention)
     return papers.select("paper_id", own_words).unionByName(mentions)
 
 
@@ -63,7 +64,9 @@ def fit(features: DataFrame, labels: DataFrame) -> DataFrame:
         {"feature": F.lit(_ANY_PAPER), "weight": F.lit(0.0)}
     )
     model = union_all([fallback, _word_weights(counts, classes), _mention_weights(counts, classes)])
-    return model.where("weight >= 0").selectExpr("feature", "country_code", "weight", "ln(share) prior")
+    return model.where("weight >= 0").selectExpr(
+        "feature", "country_code", "weight", "ln(share) AS prior"
+    )
 
 
 def _word_weights(counts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -76,7 +79,8 @@ def _word_weights(counts: DataFrame, classes: DataFrame) -> DataFrame:
         ),
     )
     hits, papers, share = F.col("hits"), F.col("papers"), F.col("share")
-    g_statistic = 2 * (_surprise(hits, papers * share) + _surprise(papers - hits, papers * (1 - share)))
+    expected = papers * share
+    g_statistic = 2 * (_surprise(hits, expected) + _surprise(papers - hits, papers - expected))
     tempered = (hits + _SMOOTHING * share) / (papers + _SMOOTHING)
     odds_ratio = F.try_divide(tempered * (1 - share), (1 - tempered) * share)
     telling = lookup(seen, classes, ["country_code"], "inner").where(g_statistic > _SIGNIFICANT)
@@ -89,7 +93,8 @@ def _surprise(observed: Column, expected: Column) -> Column:
 
 def _mention_weights(counts: DataFrame, classes: DataFrame) -> DataFrame:
     is_home = F.col("feature") == render(_MENTION, country_code=F.col("label"))
-    home, abroad = (F.sum(F.when(side, F.col("count")).otherwise(0)) for side in (is_home, ~is_home))
+    home = F.sum(F.when(is_home, F.col("count")).otherwise(0))
+    abroad = F.sum("count") - home
     odds = (
         counts.where(F.col("feature").contains(":"))
         .withColumn("found_in", F.substring_index("feature", ":", 1))

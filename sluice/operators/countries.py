@@ -18,7 +18,7 @@ def named_countries(
 ) -> DataFrame:
     """How often each paper names each country, ``found_in`` its title and its full text apart."""
     names = countries.selectExpr(
-        "country_code", "explode(array_append(coalesce(other_names, array()), country_name)) AS name"
+        "country_code", "explode(array_append(nvl(other_names, array()), country_name)) AS name"
     )
     texts = papers.selectExpr(
         *ids, "stack(2, 'title', title, 'full_text', full_text) AS (found_in, text)"
@@ -38,8 +38,10 @@ def country_mentions(
     return found.withColumn("_counts", counts).where("_counts").drop("_counts")
 
 
-def email_country(authors: DataFrame, countries: DataFrame, ids: Sequence[str] = PAPER) -> DataFrame:
-    """Each author that has an email, with its domain and the country of its longest known suffix."""
+def email_country(
+    authors: DataFrame, countries: DataFrame, ids: Sequence[str] = PAPER
+) -> DataFrame:
+    """Each author with an email, its domain, and the country of its longest known suffix."""
     suffixes = (
         countries.select("country_code", F.explode("email_suffixes").alias("suffix"))
         .where("suffix != ''")

@@ -60,7 +60,9 @@ def rdf_companies(
         _nodes=rdf_nodes("rdf", vocabulary.rdf, vocabulary.company_type, fields),
     )
     detail = require_entity_fields(F.col("_nodes"))
-    reason = first_label({"bad_response": F.isnull("_nodes"), "missing_elements": detail.isNotNull()})
+    reason = first_label(
+        {"bad_response": F.isnull("_nodes"), "missing_elements": detail.isNotNull()}
+    )
     companies = F.when(reason.isNull(), F.transform("_nodes", _company))
     return answered.withColumns({"companies": companies, "reason": reason, "detail": detail}).drop(
         "_nodes", "status_code"
@@ -71,10 +73,12 @@ def require_entity_fields(nodes: Column) -> Column:
     """What the first incomplete company node lacks, as a message; null if all are complete."""
 
     def lacking(node: Column) -> Column:
-        absent = {label: non_empty(node[name]).isNull() for label, name in REQUIRED_ELEMENTS.items()}
+        texts = {label: non_empty(node[name]) for label, name in REQUIRED_ELEMENTS.items()}
+        absent = {label: text.isNull() for label, text in texts.items()}
         return all_labels(absent)
 
-    return render(MISSING_ELEMENTS, labels=F.get(F.array_remove(F.transform(nodes, lacking), ""), 0))
+    incomplete = F.array_remove(F.transform(nodes, lacking), "")
+    return render(MISSING_ELEMENTS, labels=F.get(incomplete, 0))
 
 
 def _company(node: Column, offset: Column) -> Column:
@@ -105,7 +109,9 @@ def with_owner_count(dictionary: DataFrame) -> DataFrame:
     return lookup(dictionary, dictionary.groupBy(phrase).agg(F.count("*").alias("owners")), phrase)
 
 
-def tag_entities(bodies: DataFrame, aliases: DataFrame, entity_type: str | None = None) -> DataFrame:
+def tag_entities(
+    bodies: DataFrame, aliases: DataFrame, entity_type: str | None = None
+) -> DataFrame:
     """The entities whose aliases occur in each body, with their mentions and first position."""
     dictionary = alias_dictionary(aliases, entity_type)
     matches = find_phrases(bodies, ["article_id"], "body", dictionary, kinds=["entity_type"])
@@ -128,7 +134,8 @@ def ipo_dates(lookups: DataFrame) -> DataFrame:
         "ipo_date", json_string("payload.hasIPODate")
     )
     latest = dedupe_first(dated, ["org_perm_id"], [F.desc("fetched_at"), F.desc("lookup_id")])
-    return latest.select("org_perm_id", "lookup_id", normalize_iso_date("ipo_date").alias("ipo_date"))
+    ipo_date = normalize_iso_date("ipo_date").alias("ipo_date")
+    return latest.select("org_perm_id", "lookup_id", ipo_date)
 
 
 def enrich_ipo_date(entities: DataFrame, dates: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def links_by_shared_pair(memberships: DataFrame) -> DataFrame:
     group = Window.partitionBy("group")
     corner = _corner(F.count("*").over(group), F.min("node").over(group), 1)
     sides = shared.select("node", "m", corner.alias("g")).where("g.degree > 1")
-    arcs = materialize(sides, "memberships").selectExpr("node", "stack(2, m, g, g, m) AS (via, end)")
+    sides = materialize(sides, "memberships")
+    arcs = sides.selectExpr("node", "stack(2, m, g, g, m) AS (via, end)")
 
     # A wedge is a path top - via - end. Two wedges with the same ends close a cycle.
     tops = arcs.where("end > via").selectExpr("via.id AS via", "end AS top", "node AS top_node")
@@ -118,7 +119,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     joined = lookup(links, _least_parents(links), ["node"])
-    return joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
+    moved = joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+    return moved.distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -127,7 +129,9 @@ def _is_star_forest(links: DataFrame) -> bool:
     return roles.where("is_unsettled").isEmpty()
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def weighted_pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
     """The ``neighbours``, ``strength`` and PageRank ``score`` of every ``node``.
 
     Edges are undirected ``u, v, weight``, each given once. The walk on such a graph has real
@@ -135,7 +139,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     power iteration. It stops once the residual proves every score to be within a relative
     ``tolerance`` of the exact solution.
     """
-    arcs = materialize(edges, "edges").selectExpr("stack(2, u, v, v, u) AS (node, target)", "weight")
+    edges = materialize(edges, "edges")
+    arcs = edges.selectExpr("stack(2, u, v, v, u) AS (node, target)", "weight")
     nodes = arcs.groupBy("node").agg(*named(neighbours=F.count("*"), strength=F.sum("weight")))
     nodes = materialize(nodes, "nodes")
     n_nodes, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()

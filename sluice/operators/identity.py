@@ -33,9 +33,11 @@ def resolve_people(authors: DataFrame) -> DataFrame:
     labelled = lookup(rows, components, ["node"]).selectExpr(
         "paper_id", "author_pos", "coalesce(component, node) AS person"
     )
-    appearances = labelled.groupBy("person", "paper_id").agg(F.min("author_pos").alias("author_pos"))
+    first_place = F.min("author_pos").alias("author_pos")
+    appearances = labelled.groupBy("person", "paper_id").agg(first_place)
     people = appearances.groupBy("person").agg(
-        F.min(F.struct("paper_id", "author_pos")).alias("first"), F.count("*").alias("person_papers")
+        F.min(F.struct("paper_id", "author_pos")).alias("first"),
+        F.count("*").alias("person_papers"),
     )
     return lookup(labelled, people, ["person"]).selectExpr(
         "paper_id",

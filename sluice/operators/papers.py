@@ -86,7 +86,7 @@ def emails_per_paper(papers: DataFrame) -> DataFrame:
 
 
 def parse_bibliography(papers: DataFrame) -> DataFrame:
-    """Replace the JSON ``bib_entries`` by ``bibliography``, a list of the entries that are objects."""
+    """Replace the JSON ``bib_entries`` by ``bibliography``: its entries that are objects."""
 
     def described(item: Column) -> Column:
         entry = item["value"]

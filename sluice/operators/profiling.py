@@ -134,34 +134,30 @@ def frequent_values(
 
 
 def with_consensus(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """The rows that have the measure, with their group's size and exact median ``consensus``."""
-    ranked = Window.partitionBy(*keys).orderBy(measure)
-    group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = df.where(F.isnotnull(measure)).withColumns(
-        {"n_peers": F.count("*").over(group), "_place": F.row_number().over(ranked)}
-    )
-    is_middle = F.expr("abs(2 * _place - n_peers - 1) <= 1")
-    consensus = F.avg(F.when(is_middle, F.col(measure))).over(group)
-    return placed.withColumn("consensus", consensus).drop("_place")
-
-
-def with_peer_median(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Add the ``peer_median``: the exact median of the measure over a group's other rows.
+    """Add the number of values in each row's group, ``n_values``, and two exact medians.
 
-    Leaving out one value moves the median by at most one place, so it follows from the three
-    values around the group's middle and the row's own place.
+    ``consensus`` is the median of the whole group and ``peer_median`` that of its other rows.
+    Leaving out one value moves a median by at most one place, so both follow from the three values
+    around the group's middle, and no group is ever held in memory.
     """
     ranked = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(measure))
     group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = df.withColumns(
-        {"_values": F.count(measure).over(group), "_place": F.row_number().over(ranked)}
-    )
-    middle = [F.max(F.expr(f"if(_place = _values div 2 + {step}, {measure}, NULL)")) for step in range(3)]
-    peers = "(_values - int(_place <= _values))"
-    low, high = (
-        f"get(_middle, int({place} + int({place} >= _place) - _values div 2))"
-        for place in (f"({peers} + 1) div 2", f"{peers} div 2 + 1")
-    )
-    return placed.withColumn("_middle", F.array(*(value.over(group) for value in middle))).selectExpr(
-        *df.columns, f"({low} + {high}) / 2 AS peer_median"
+    n_values, place = F.col("n_values"), F.col("_place")
+    half = F.shiftright(n_values, 1)
+    middle = [F.max(F.when(place == half + step, F.col(measure))).over(group) for step in range(3)]
+
+    def median(left_out: Column) -> Column:
+        size = n_values - (left_out <= n_values).cast("int")
+        low, high = (
+            F.get("_middle", (wanted + (wanted >= left_out).cast("int") - half).cast("int"))
+            for wanted in (F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1)
+        )
+        return low / 2 + high / 2
+
+    return (
+        df.withColumn("n_values", F.count(measure).over(group))
+        .withColumn("_place", F.row_number().over(ranked))
+        .withColumn("_middle", F.array(*middle))
+        .withColumns({"consensus": median(n_values + 1), "peer_median": median(place)})
+        .drop("_place", "_middle")
     )

@@ -197,7 +197,8 @@ def volume_drops(
     That is its median over the ``history_days`` business days before, days without rows included.
     """
     counts = df.groupBy(key, utc_date(instant).alias("_own_day")).count()
-    spans = counts.withColumn("_next_day", F.lead("_own_day").over(series_window([key], "_own_day")))
+    next_day = F.lead("_own_day").over(series_window([key], "_own_day"))
+    spans = counts.withColumn("_next_day", next_day)
     calendar = (
         spans.withColumn("day", F.explode(_days_until("_own_day", "_next_day")))
         .where(is_business_day("day"))

@@ -58,7 +58,7 @@ def unexpected_files(arrivals: DataFrame, schedules: DataFrame) -> DataFrame:
         "archive_path",
         *named(
             file_name=base_name("archive_path"),
-            prefix=F.when(file_stem.rlike(_DATED_STEM), F.regexp_extract(file_stem, _DATED_STEM, 1)),
+            prefix=F.get(F.regexp_extract_all(file_stem, F.lit(_DATED_STEM), 1), 0),
         ),
     )
     problem = first_label(

@@ -98,7 +98,7 @@ def feed_broker_disagreement(
     compared = profiling.with_consensus(feed, ["stock_id", TRADED], "measure_one").selectExpr(
         *KEY,
         "measure_one",
-        "n_peers AS n_brokers",
+        "n_values AS n_brokers",
         "consensus",
         "measure_one - consensus AS deviation",
     )

@@ -42,7 +42,9 @@ def drop_conditions() -> dict[str, Column]:
 
 def as_quotes(records: DataFrame) -> DataFrame:
     """Parsed records under the feed's own names and types. Nothing is dropped."""
-    typed = records.withColumns({"date": midnight_utc("date"), "measure_one": finite("measure_one")})
+    typed = records.withColumns(
+        {"date": midnight_utc("date"), "measure_one": finite("measure_one")}
+    )
     return cleaning.conform_columns(typed, RENAMES)
 
 
@@ -53,14 +55,19 @@ def usable_records(records: DataFrame) -> DataFrame:
     return as_quotes(cleaning.drop_null_keys(records, ["source", "date"]))
 
 
-def clean_feed(
-    records: DataFrame, order: Sequence[ColumnOrName] = ARRIVAL_ORDER, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The first usable quote of each key, within each ``scope``, with calendar features.
+def clean_feed(records: DataFrame, order: Sequence[ColumnOrName] = ARRIVAL_ORDER) -> DataFrame:
+    """The first usable quote of each key, with calendar features.
 
     Placeholders are dropped before repeats, so a real quote behind a placeholder survives.
     """
-    first = cleaning.dedupe_first(usable_records(records), [*scope, *KEY], order)
+    first = cleaning.dedupe_first(usable_records(records), KEY, order)
+    return cleaning.calendar_features(first, TRADED)
+
+
+def clean_each_delivery(records: DataFrame) -> DataFrame:
+    """Like ``clean_feed``, but with every delivery cleaned as if it were the whole input."""
+    key = [*DELIVERY, TRADED, *SERIES]
+    first = cleaning.dedupe_first(usable_records(records), key, ["row_ordinal"])
     return cleaning.calendar_features(first, TRADED)
 
 

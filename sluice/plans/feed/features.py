@@ -17,7 +17,9 @@ def feed_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(*KEY, *MEASURES, "is_inserted", "measure_one_age_days")
 
 
-def feed_model_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_model_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the feed with lagged values and measure_two scaled to its range so far."""
     series = series_window(SERIES_BY_STOCK, TRADED)
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)

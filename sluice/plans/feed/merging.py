@@ -1,19 +1,19 @@
 """Stored feed tables that take deliveries batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.errors import MergeError
 from sluice.functions.columns import any_of, hash_led, named
 from sluice.functions.dates import epoch_day, utc_date
 from sluice.operators.batching import DEFAULT_BATCHES, daily_batches
-from sluice.operators.cleaning import dedupe_first
 from sluice.operators.joins import lookup, union_all
 from sluice.plans.feed.cleaning import (
     DELIVERY,
     KEY,
     MEASURES,
     TRADED,
+    clean_each_delivery,
     clean_feed,
     drop_conditions,
     read_records,
@@ -21,10 +21,18 @@ from sluice.plans.feed.cleaning import (
 )
 from sluice.plans.feed.extraction import STEM
 from sluice.schemas import DATE, LINEAGE, LONG, QUOTES, STRING, TIMESTAMP, TRANSFORMED_FEED, record
+from sluice.session import concurrently
 from sluice.storage.incremental import AppendTable, KeyedTable, days_of, next_batch_id
 from sluice.storage.stages import TRANSFORMED, Stages
 
-_LEDGER = record(ingest_date=DATE, rows_offered=LONG, rows_dropped=LONG, rows_inserted=LONG)
+_LEDGER = record(
+    ingest_date=DATE,
+    rows_offered=LONG,
+    rows_dropped=LONG,
+    rows_inserted=LONG,
+    rows_ignored=LONG,
+    table_rows=LONG,
+)
 _RESTATED = record(QUOTES, record(deliveries=LONG, first_ingested_at=TIMESTAMP), LINEAGE)
 _DELIVERIES = record(meta_filename=STRING, meta_ingested_at=TIMESTAMP)
 
@@ -42,21 +50,21 @@ class DailyFeed:
 
     def merge(self, records: DataFrame) -> None:
         """Insert the new keys of the ingest days that are not in the ledger yet."""
-        offered, traded, merged = self._calendar(records)
-        pending = sorted(set(offered) - set(merged))
+        ahead = self._look_ahead(records)
+        pending = sorted(set(ahead.offered) - set(ahead.merged))
         if not pending:
             return
-        if merged and pending[0] < max(merged):
+        if ahead.merged and pending[0] < max(ahead.merged):
             raise MergeError("Ingest days must be merged in order; a later day is stored already")
-        if len(pending) < len(offered):
+        if len(pending) < len(ahead.offered):
             records = records.where(epoch_day("meta_ingested_at") >= pending[0])
 
         batch_id = next_batch_id(self._ledger)
-        stored = self._rows.read(before=batch_id, days=traded)
+        stored = self._rows.read(before=batch_id, days=ahead.traded)
         inserted = self._rows.append(
             batch_id, clean_feed(records).join(stored, list(KEY), "left_anti")
         )
-        self._ledger.append(batch_id, _ledger_lines(records, inserted))
+        self._ledger.append(batch_id, _ledger_lines(records, inserted, ahead.table_rows or 0))
 
     def rows(self) -> DataFrame:
         """The stored quotes."""
@@ -64,27 +72,23 @@ class DailyFeed:
 
     def ledger(self) -> DataFrame:
         """One line per ingest day, with the size that the table had reached by then."""
-        return self._ledger.read().withColumns(
-            {
-                "rows_ignored": F.expr("rows_offered - rows_dropped - rows_inserted"),
-                "table_rows": F.sum("rows_inserted").over(Window.orderBy("ingest_date")),
-            }
-        )
+        return self._ledger.read()
 
-    def _calendar(self, records: DataFrame) -> tuple[list[int], list[int], list[int]]:
-        """The records' ingest days, their trading days, and the ingest days merged so far."""
-        days = union_all(
+    def _look_ahead(self, records: DataFrame) -> Row:
+        """The records' ingest and trading days, the days merged so far, and the table's size."""
+        events = union_all(
             [
                 records.select(
                     *named(offered=epoch_day("meta_ingested_at"), traded=F.unix_date("date"))
                 ),
-                self._ledger.read().select(F.unix_date("ingest_date").alias("merged")),
+                self._ledger.read().selectExpr("unix_date(ingest_date) AS merged", "table_rows"),
             ]
         )
-        return tuple(days.agg(*map(F.collect_set, days.columns)).first())
+        days = [F.collect_set(name).alias(name) for name in ("offered", "traded", "merged")]
+        return events.agg(*days, F.max("table_rows").alias("table_rows")).first()
 
 
-def _ledger_lines(records: DataFrame, inserted: DataFrame) -> DataFrame:
+def _ledger_lines(records: DataFrame, inserted: DataFrame, rows_before: int) -> DataFrame:
     is_dropped = any_of(drop_conditions().values())
     events = union_all(
         [
@@ -92,11 +96,18 @@ def _ledger_lines(records: DataFrame, inserted: DataFrame) -> DataFrame:
             inserted.select("meta_ingested_at", F.lit(True).alias("is_inserted")),
         ]
     )
-    return events.groupBy(utc_date("meta_ingested_at").alias("ingest_date")).agg(
+    days = events.groupBy(utc_date("meta_ingested_at").alias("ingest_date")).agg(
         F.count("is_dropped").alias("rows_offered"),
         F.count_if("is_dropped").alias("rows_dropped"),
         F.count("is_inserted").alias("rows_inserted"),
     )
+    return days.withColumns(
+        {
+            "rows_ignored": F.expr("rows_offered - rows_dropped - rows_inserted"),
+            # This window sees one row per day of the batch.
+            "table_rows": rows_before + F.sum("rows_inserted").over(Window.orderBy("ingest_date")),
+        }
+    )
 
 
 class RestatedFeed:
@@ -114,12 +125,18 @@ class RestatedFeed:
     def upsert(self, records: DataFrame) -> None:
         """Insert the new keys of the records' new deliveries, and update the restated ones."""
         batch_id = next_batch_id(self._applied)
-        fresh = lookup(records, self._applied.read(), DELIVERY, "left_anti")
-        days = days_of(usable_records(records), TRADED) if batch_id else None
+        deliveries, applied = records.select(*DELIVERY).distinct(), self._applied.read()
+        days, all_are_new = None, True
+        if batch_id:
+            days, all_are_new = concurrently(
+                records.sparkSession,
+                lambda: days_of(usable_records(records), TRADED),
+                deliveries.intersect(applied).isEmpty,
+            )
+        fresh = records if all_are_new else lookup(records, applied, DELIVERY, "left_anti")
         stored = self._rows.read(before=batch_id, days=days)
 
-        statements = dedupe_first(usable_records(fresh), [*DELIVERY, *KEY[::-1]], ["row_ordinal"])
-        statements = statements.withColumns(
+        statements = clean_each_delivery(fresh).withColumns(
             {"deliveries": F.lit(1), "first_ingested_at": F.col("meta_ingested_at")}
         )
         versions = union_all([statements, stored.withColumn("is_stored", F.lit(True))])
@@ -133,7 +150,7 @@ class RestatedFeed:
         )
         changed = merged.where("is_touched").select("*", "latest.*")
         self._rows.upsert(batch_id, changed, F.col("was_stored"))
-        self._applied.append(batch_id, fresh.select(*DELIVERY).distinct())
+        self._applied.append(batch_id, deliveries.subtract(applied))
 
     def rows(self) -> DataFrame:
         """The stored quotes."""

@@ -88,7 +88,7 @@ def approx_distinct_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_broker_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per month how far each broker quotes from the median of the other brokers."""
     feed = read_clean_feed(spark, data_dir)
-    compared = profiling.with_peer_median(feed, ["stock_id", TRADED], "measure_one")
+    compared = profiling.with_consensus(feed, ["stock_id", TRADED], "measure_one")
     gap = F.expr("measure_one - peer_median")
     months = (
         compared.where(gap.isNotNull())

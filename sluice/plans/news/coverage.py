@@ -18,7 +18,7 @@ _PRIOR_DAYS = 3
 
 
 def _daily_articles(stories: DataFrame) -> DataFrame:
-    """The ``articles`` per company and day, and those ``led`` by it: one company leads each story."""
+    """The ``articles`` per company and day, and those ``led`` by it; each story has one leader."""
     mentions = stories.select(
         utc_date("received_at").alias("news_date"), F.posexplode("orgs").alias("pos", "org_perm_id")
     )

@@ -54,7 +54,7 @@ class CompanyHistory:
         single = new.unionByName(replayed).selectExpr(
             "*", "fetched_at AS valid_from", "fetched_at AS last_seen", "1L AS sightings"
         )
-        rows = union_all([single, continued.withColumn("earlier_versions", F.col("version_no") - 1)])
+        rows = union_all([single, continued.selectExpr("*", "version_no - 1 AS earlier_versions")])
         # A late sighting can add versions but never takes one away, so no row is left behind.
         self._versions.upsert(batch_id, versions(rows, _ID, _ATTRIBUTES, _PLACE))
 

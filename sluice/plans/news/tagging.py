@@ -24,7 +24,8 @@ STEM = "articles"
 
 def parse_articles(articles: DataFrame) -> DataFrame:
     """Each article's ``body`` or ``reason``. Only rejects keep their XML; repeats stay."""
-    return entities.article_body(articles).withColumn("xml", F.expr("if(reason IS NULL, NULL, xml)"))
+    parsed = entities.article_body(articles)
+    return parsed.withColumn("xml", F.expr("if(reason IS NULL, NULL, xml)"))
 
 
 def parse_responses(
@@ -91,7 +92,7 @@ def read_judged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound articles, each with the distinct ids of the companies that it names, in ``orgs``."""
+    """The sound articles, each with the distinct ids of its companies in ``orgs``."""
     return sound_rows(read_judged_articles(spark, data_dir)).select(
         "article_id", "received_at", F.array_distinct("companies.org_perm_id").alias("orgs")
     )

@@ -38,7 +38,9 @@ def author_email_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.email_country(authors, read_table(spark, data_dir, "countries"))
 
 
-def paper_country_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def paper_country_links(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store each current paper once, and store and return its links to countries.
 
     The links are sorted by country across files, so a lookup reads only that country's files

@@ -178,7 +178,9 @@ def type_violations(rows: DataFrame, rules: CsvRules) -> DataFrame:
         )
     )
     faulty = rows.where(F.col("problem").isNotNull()).select(
-        "archive_path", "row_ordinal", F.when(F.col("problem") == "bad_value", fields).alias("fields")
+        "archive_path",
+        "row_ordinal",
+        F.when(F.col("problem") == "bad_value", fields).alias("fields"),
     )
     faulty = materialize(faulty, "faulty-records")
     refused_earlier = faulty.where(F.isnull("fields")).select("archive_path").distinct()

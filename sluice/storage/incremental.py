@@ -63,7 +63,9 @@ class _BatchFolders:
         if not paths:
             return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows if days is None else rows.where(F.col(_DAY).isin(list(days)))
+        if days is None:
+            return rows
+        return rows.where(f"{_DAY} IN ({', '.join(f'{day:d}' for day in days) or 'NULL'})")
 
 
 class AppendTable(_BatchFolders):

@@ -35,7 +35,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
-    """At the end of the block, remove the folders that ``materialize`` created in it, and no others.
+    """When the block ends, remove the folders that ``materialize`` created in it, and no others.
 
     For steps that store all they produce: a DataFrame that reads those folders dies with them.
     """

@@ -91,7 +91,10 @@ class FindingsStream(StreamJob):
             lambda: materialize(series.select(QUOTES.names), "changed-series"),
             lambda: self._count_brokers(batch_id),
         )
-        found = [quality.run_checks(series, validation.SERIES_CHECKS), validation.LOW_COUNTS(brokers)]
+        found = [
+            validation.LOW_COUNTS(brokers),
+            quality.run_checks(series, validation.SERIES_CHECKS),
+        ]
         # A broker's own findings are stored under the broker and no stock.
         self.findings.rewrite(batch_id, union_all([changed, brokers]), union_all(found))
 

@@ -115,7 +115,9 @@ class MentionWindowStream(StreamJob):
         super().__init__(stages)
         self.length, self.slide = length, slide
         self.mentions = AppendTable(self.spark, stages.path("mentions"), _MENTIONS, "fetched_at")
-        self.counts = KeyedTable(self.spark, stages.path("windows"), _COUNTS, _WINDOW, "window_start")
+        self.counts = KeyedTable(
+            self.spark, stages.path("windows"), _COUNTS, _WINDOW, dated_by="window_start"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         named = entities.rdf_companies(batch).select("*", F.inline("companies"))
@@ -123,7 +125,7 @@ class MentionWindowStream(StreamJob):
         days = _nearby(days_of(new, "fetched_at"), self.length) if batch_id else None
         earlier = self.mentions.read(before=batch_id, days=days)
 
-        length, slide = (f"{span.total_seconds():.0f} seconds" for span in (self.length, self.slide))
+        length, slide = (f"{int(d.total_seconds())} seconds" for d in (self.length, self.slide))
         arrivals = (
             _flag_new(new, earlier)
             .groupBy(F.window("fetched_at", length, slide), "org_perm_id", "article_id")
@@ -135,7 +137,7 @@ class MentionWindowStream(StreamJob):
         windows = union_all([arrivals, stored]).groupBy(*_WINDOW, "window_end").agg(
             F.count("is_new").alias("added"), F.sum("articles").alias("stored")
         )
-        grown = windows.where("added > 0").withColumn("articles", F.expr("added + zeroifnull(stored)"))
+        grown = windows.where("added > 0").selectExpr("*", "added + zeroifnull(stored) AS articles")
         self.counts.upsert(batch_id, grown, F.isnotnull("stored"))
 
     def result(self) -> DataFrame:

@@ -105,19 +105,19 @@ def feed_archives() -> list[tuple]:
         return zipped({"data.csv": text})
 
     contents = {
-        "ODD_20240418.ZIP": zipped({"out/": "", "out/notes.txt": "x", "out/A.CSV": HEADER + RECORD}),
+        "ODD_20240418.ZIP": zipped({"d/": "", "d/notes.txt": "x", "d/A.CSV": HEADER + RECORD}),
         "odd_20240419.zip": csv(HEADER + RECORD),
         "again/odd_20240419.zip": csv(HEADER + RECORD),
         "renamed.zip": csv(HEADER + RECORD),
         "odd_20240419.old.zip": csv(HEADER + "1,2024-03-04,A,1.0,1\n1,2024-03-04,A,0.2,2\n"),
-        "odd_2024041.zip": csv(b"\xef\xbb\xbf\r\n" + (HEADER + RECORD).encode().replace(b"\n", b"\r\n")),
-        "reordered.zip": csv("measure_two,x,id,id,source,date,measure_one,x\n7,,2,no,B,2024-3-5,1e-3"),
-        "quoted.zip": csv(HEADER + '"3","2024-03-04","a,""b""\r\n\nc",".5","+7"\n\n\n4,,x"y,5.,-7\n'),
+        "odd_2024041.zip": csv(f"\n{HEADER}{RECORD}".replace("\n", "\r\n").encode("utf-8-sig")),
+        "order.zip": csv("measure_two,x,id,id,source,date,measure_one,x\n7,,2,no,B,2024-3-5,1e-3"),
+        "quoted.zip": csv(HEADER + '"3","2024-3-4","a,""b""\r\n\nc",".5","+7"\n\n\n4,,x"y,5.,-7\n'),
         "tokens.zip": csv(HEADER + '5,NA,"null",nan,1\n 6 ,#N/A, B , -1.5E+2 , 007 \n'),
         "short.zip": csv("id,measure_two,date,source,measure_one\n7,1\n8,2,2024-03-04\n"),
         "limits.zip": csv(HEADER + f"{2**63 - 1},2024-02-29,B,0,{-(2**63)}\n"),
         "long_field.zip": csv(HEADER.strip() + ",note\n" + RECORD.strip() + "," + "x" * 200_000),
-        "chunks.zip": csv(HEADER + "".join(f"{n % 50},2024-03-06,Z,0.5,{n}\n" for n in range(10_050))),
+        "chunks.zip": csv(HEADER + "".join(f"{n % 9},2024-3-6,Z,0.5,{n}\n" for n in range(10_050))),
         "late_fault.zip": csv(HEADER + RECORD * 10_020 + "x,2024-03-04,B,0.5,1\n"),
         "late_damage.zip": csv(HEADER + "x,2024-03-04,B,0.5,1\n" + RECORD * 10_020 + '"open'),
         "values.zip": csv(
@@ -152,10 +152,12 @@ def author(name: str, email: str | None = None) -> dict:
     return {"first": first, "middle": ["M"], "last": last, "suffix": "Jr", "email": email}
 
 
-def paper(paper_id, title="A study", authors=None, texts=("Some text.",), **subtrees) -> dict:
+def paper(
+    paper_id, title="A study", authors=(author("Ann Lee"),), texts=("Some text.",), **subtrees
+) -> dict:
     return {
         "paper_id": paper_id,
-        "metadata": {"title": title, "authors": [author("Ann Lee")] if authors is None else authors},
+        "metadata": {"title": title, "authors": list(authors)},
         "body_text": [{"text": text, "cite_spans": []} for text in texts],
         "ref_entries": {},
         "back_matter": [],
@@ -175,7 +177,7 @@ def paper_archives() -> list[tuple]:
         return json.dumps(paper(paper_id, **fields), indent=1)
 
     guinean = [author("Ann Lee", "ann@lab.gn.test"), author("Bo Ng", "bo@gn.test")]
-    odd_values = {"ref_entries": None, "back_matter": [1.5, "é", {"x": None}], "bib_entries": "text"}
+    odd_values = {"ref_entries": None, "back_matter": [1.5, "é", {"x": None}], "bib_entries": "t"}
     march, april = at("2024-03-02T00:00"), at("2024-04-18T00:00")
     archives = {
         "first.ZIP": {
@@ -209,7 +211,8 @@ def paper_archives() -> list[tuple]:
 
 
 def parsed_papers() -> list[tuple]:
-    emails = ["a@GN.test", " b@x.Papua.gn.test.. ", "c@mailgn.test", "d@e@both.test", "f", "g@.", ""]
+    emails = ["a@GN.test", " b@x.Papua.gn.test.. ", "c@mailgn.test", "d@e@both.test"]
+    emails += ["f", "g@.", ""]
     strange_authors = [{}, {"first": None, "last": " Solo"}, {"first": 1, "last": "", "email": 2}]
     cited = [
         {"text": "x", "cite_spans": [{"ref_id": "B0"}, {"ref_id": "b0"}, {"ref_id": None}, 1, {}]},
@@ -230,7 +233,7 @@ def parsed_papers() -> list[tuple]:
         return parsed(paper(paper_id, authors=[author(*name.split("|")) for name in names]))
 
     rows = [
-        parsed(paper("P1", "PAPUA  new-Guinea and Guinea-Bissau", [author("A B", e) for e in emails])),
+        parsed(paper("P1", "PAPUA  new-Guinea, Guinea-Bissau", [author("A B", e) for e in emails])),
         parsed(paper("P2", None, strange_authors, ["New", "Guinea Bissau; guinea2, The Twins."])),
         parsed(paper("P3", "Cote d'Ivoire", texts=["côte d’ivoire " * 2, 'a\\"b\r\nc\n', " NA "])),
         parsed(paper("P4", "", texts=[])),
@@ -251,10 +254,12 @@ def parsed_papers() -> list[tuple]:
         team("T5", "Ívy Ash", "Jon Bay", " "),
     ]
     sound = json.dumps(paper("x")["metadata"])
-    broken_metadata = [None, "", "null", "[]", sound[:-1], sound + " x", sound.replace("title", "Title")]
+    broken_metadata = [None, "", "null", "[]", sound[:-1], sound + " x"]
+    broken_metadata += [sound.replace("title", "Title")]
     broken_metadata += [sound.replace('"A study"', "5"), '{"title": "t", "authors": {"a": {}}}']
     broken_metadata += ['{"title": "t", "authors": [{}, null]}', '{"title": "t", "authors": ["a"]}']
-    broken_bodies = [None, "{}", '{"text": "t"}', '[{"text": 5}]', '[{"Text": "t"}]', '["t"]', "[],[]"]
+    broken_bodies = [None, "{}", '{"text": "t"}', "[],[]"]
+    broken_bodies += ['[{"text": 5}]', '[{"Text": "t"}]', '["t"]']
     rows += [parsed(paper(f"M{n}"), metadata=text) for n, text in enumerate(broken_metadata)]
     rows += [parsed(paper(f"B{n}"), body_text=text) for n, text in enumerate(broken_bodies)]
     return rows + rows[::4]
@@ -347,14 +352,15 @@ def tagger_responses() -> list[tuple]:
 
 
 def company_lookups() -> list[tuple]:
-    values = ["1999-05-03T23:00:00-05:00", "2001-02-03 04:05", "2001-02-30T00:00:00Z", "", None, 1999]
+    values = ["1999-05-03T23:00:00-05:00", "2001-02-03 04:05", "2001-02-30T00:00Z", "", None, 1999]
     values += ["2001-02-03T24:00", "2001-02-03T04:05:06.789Z", "2001-2-3", "2001-02-03\n", "in May"]
     payloads = [json.dumps({"hasIPODate": value}) for value in values]
     payloads += [None, payloads[0][:-1], payloads[0] + "}", f"[{payloads[0]}]", payloads[0].lower()]
     payloads += [f'{{"inner": {payloads[0]}}}']
     rows = [(str(501 + n), RECEIVED, 200, payload) for n, payload in enumerate(payloads)]
     later = RECEIVED + timedelta(days=1)
-    rows += [("501", later, 500, payloads[1]), ("502", RECEIVED, 200, "{}"), ("59", later, None, None)]
+    rows += [("501", later, 500, payloads[1]), ("502", RECEIVED, 200, "{}")]
+    rows += [("59", later, None, None)]
     return [(900_000 + n, *row) for n, row in enumerate(rows)]
 
 

@@ -206,7 +206,7 @@ def author_rows(document: dict) -> list[tuple]:
         return [
             (
                 position,
-                " ".join(author[part] for part in ("first", "last") if author.get(part) is not None),
+                " ".join(author[key] for key in ("first", "last") if author.get(key) is not None),
                 author.get("email") or None,
                 title,
                 text,

@@ -123,7 +123,7 @@ class News:
                 for owner in owners.get(text[start:stop], ())
             ]
             for start, stop, kind, org in matches:
-                covers = {(a, b) for a, b, k, _ in matches if k == kind and a <= start and stop <= b}
+                covers = {(a, b) for a, b, k, _ in matches if k == kind and a <= start < stop <= b}
                 if covers == {(start, stop)}:
                     found[key, kind, org].add(start + 1)
         return found
@@ -165,4 +165,4 @@ class News:
             slot = when.replace(hour=when.hour // 6 * 6, minute=0, second=0, microsecond=0)
             for back, (org, *_) in product(range(4), answer["companies"]):
                 windows[slot - 6 * back * HOUR, org].add(answer["article_id"])
-        return [(start, start + 24 * HOUR, org, len(keys)) for (start, org), keys in windows.items()]
+        return [(start, start + 24 * HOUR, org, len(ids)) for (start, org), ids in windows.items()]

@@ -40,7 +40,8 @@ def zipped(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLA
 
 
 def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -50,7 +51,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str)
 
 
 def write_tables(folder: Path, base: str | None = None, **tables: Iterable[tuple]) -> str:
-    """Write all input tables: the given rows, after those of the ``base`` folder if there is one."""
+    """Write all input tables: the given rows, after those of the ``base`` folder if any."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in INPUT_TABLES.items():
         table = arrow_table(tables.get(name, []), schema)

@@ -62,12 +62,13 @@ def test_percentiles_are_within_their_rank_error(spark, mixed_dir):
 
 def test_distinct_stocks_are_within_five_percent(spark, tmp_path):
     days = business_days("2024-01-01", 40)[::5]
-    rows = [record(k, day, "B", 0.5, 1) for n, day in enumerate(days) for k in range(n, n * n * 900)]
+    rows = [record(k, d, "B", 0.5, 1) for n, d in enumerate(days) for k in range(n, n * n * 900)]
     rows += awkward_tables.loan_records()
     stocks = defaultdict(list)
     for stock, day, broker, *_ in (row for row in rows if None not in row[:3]):
         stocks[broker, day].append(stock)
-    found = rows_of(metrics.approx_distinct_stocks(spark, write_tables(tmp_path, loan_records=rows)))
+    folder = write_tables(tmp_path, loan_records=rows)
+    found = rows_of(metrics.approx_distinct_stocks(spark, folder))
     assert {row[:3] for row in found} == {(*key, len(ids)) for key, ids in stocks.items()}
     for broker, day, _, one_day, trailing in found:
         recent = {k for back in range(28) for k in stocks.get((broker, day - timedelta(back)), ())}
@@ -113,7 +114,8 @@ def test_anomaly_scores_single_out_planted_faults(spark, tmp_path):
     ranked = rows_of(scored.select("anomaly_score", "is_anomaly", "broker", "cause"))
     ranked.sort(reverse=True, key=lambda row: row[0])
     assert len(ranked) == len(rows) and all(math.isfinite(row[0]) for row in ranked)
-    assert {row[2:] for row in ranked[:3]} == {("B", "measure_one"), ("C", "measure_two"), ("D", "both")}
+    causes = dict(row[2:] for row in ranked[:3])
+    assert causes == {"B": "measure_one", "C": "measure_two", "D": "both"}
     assert 3 <= sum(row[1] for row in ranked) <= 6
 
 
@@ -141,7 +143,8 @@ def test_paper_countries_beat_the_commonest_guess(spark, data_root, tmp_path):
 def test_a_paper_without_text_gets_the_only_training_label(spark, tmp_path):
     # Made-up papers.
     known = parsed(paper("known", authors=[author("Ann Lee", "ann@gn.test")]))
-    tables = awkward_tables.build() | {"parsed_papers": [known, parsed(paper("mute", None, texts=[]))]}
+    mute = parsed(paper("mute", None, texts=[]))
+    tables = awkward_tables.build() | {"parsed_papers": [known, mute]}
     guesses = learned_paper_country(spark, write_tables(tmp_path, **tables))
     assert_rows(guesses, [("known", "train", "YAA", "YAA"), ("mute", "unlabelled", None, "YAA")])
 

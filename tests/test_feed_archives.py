@@ -68,7 +68,8 @@ def test_replay_recovers_archives_once(spark, mixed_dir, deliveries, tmp_path):
 
     assert extraction.feed_replay_quarantine(spark, mixed_dir, tmp_path).isEmpty()
     stage = spark.read.parquet(str(tmp_path / "stock_loan__parsed"))
-    assert_rows(stage.drop("meta_ingested_at", "arrived_at"), accepted_records(deliveries + retried))
+    stored = stage.drop("meta_ingested_at", "arrived_at")
+    assert_rows(stored, accepted_records(deliveries + retried))
     held = spark.read.parquet(str(tmp_path / "stock_loan__quarantine"))
     assert_rows(
         held.select("archive_path", "content", "reason"),
@@ -78,7 +79,8 @@ def test_replay_recovers_archives_once(spark, mixed_dir, deliveries, tmp_path):
 
 def test_load(spark, mixed_dir, deliveries, tmp_path):
     quotes, ledger = load_deliveries(deliveries)
-    assert_rows(loading.feed_load_archives(spark, mixed_dir, tmp_path).drop("meta_ingested_at"), quotes)
+    table = loading.feed_load_archives(spark, mixed_dir, tmp_path)
+    assert_rows(table.drop("meta_ingested_at"), quotes)
 
     sentinel, null_key, duplicate = (sum(line[column] for line in ledger) for column in (5, 6, 7))
     dropped = {"blank_id": 0, "sentinel": sentinel, "null_key": null_key, "duplicate": duplicate}

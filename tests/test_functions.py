@@ -44,7 +44,7 @@ def test_plain_decimals_are_the_shortest_that_read_back(spark):
     values = [7.0, -12.345, 0.1 + 0.2, 1e7, 1e-5, 0.001, 2e23, 1e22, 1e300, 1e-300, 100.0, -0.0]
     values += [round(rng.uniform(-1, 1), rng.randint(1, 15)) for _ in range(200)]
     values += [rng.uniform(-1, 1) * 10 ** rng.randint(-12, 12) for _ in range(500)]
-    expected = {value: np.format_float_positional(value, trim="0") for value in dict.fromkeys(values)}
+    expected = {value: np.format_float_positional(value, trim="0") for value in set(values)}
     check(spark, numbers.plain_decimal, "double", expected)
 
 

@@ -28,7 +28,7 @@ from tests.helpers import (
     zipped,
 )
 
-DELIVERY = HEADER + "7,2024-03-04,A,1.0,1\n7,2024-03-04,A,,2\n7,2024-03-04,A,3,3\n7,2024-3-6,A,4,4\n"
+DELIVERY = HEADER + "7,2024-3-4,A,1.0,1\n7,2024-3-4,A,,2\n7,2024-3-4,A,3,3\n7,2024-3-6,A,4,4\n"
 FINDINGS = [
     (
         1,
@@ -119,7 +119,7 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
         (lines.article_company_lines_by_alias, errors.BodyExtractionError),
     ],
 )
-def test_strict_jobs_save_their_quarantine_and_nothing_else(spark, awkward_dir, tmp_path, job, error):
+def test_strict_jobs_save_only_their_quarantine(spark, awkward_dir, tmp_path, job, error):
     with pytest.raises(error):
         job(spark, awkward_dir, tmp_path, strict=True)
     (written,) = tmp_path.iterdir()
@@ -156,9 +156,10 @@ def test_validation_takes_further_checks_and_finds_repeated_keys(spark, tmp_path
     def negative(df, scope):
         return df.where("measure_one < 0").select(*scope, F.lit("negative").alias("error_message"))
 
-    found = validation.validate(stages.path("transformed"), stages, False, [Check("SIGN", negative)])
+    checks = [Check("SIGN", negative)]
+    found = validation.validate(stages.path("transformed"), stages, extra_checks=checks)
     repeated = "Primary key constraint violated. Found 2 duplicate  records across 1 groups."
-    expected = [(1, "PRIMARY_KEY_ISSUE", repeated), (2, "SIGN", "negative"), (3, "SIGN", "negative")]
+    expected = [(1, "PRIMARY_KEY_ISSUE", repeated), *((n, "SIGN", "negative") for n in (2, 3))]
     assert_rows(found, expected)
     assert list(read_report(tmp_path, "validate")["findings"].values()) == [2, 1, 0, 0, 0, 0, 0]
 
@@ -173,7 +174,8 @@ def test_the_gate_publishes_flawless_deliveries_and_holds_the_others_whole(spark
     sound = delivery("sound", [(days[0], 0.5), (days[0], 0.6), (days[1], 0.7)])
     gapped = delivery("gapped", [(days[0], 0.5), (days[2], 1.0), (None, 0.5)])
     spiked = delivery("spiked", zip(days, [9.0] + [0.5] * 29))
-    verdicts = validation.gate_deliveries(frame(spark, sound + gapped + spiked, LOAN_RECORDS), stages)
+    records = frame(spark, sound + gapped + spiked, LOAN_RECORDS)
+    verdicts = validation.gate_deliveries(records, stages)
     assert_rows(
         verdicts.drop("meta_ingested_at"),
         [

@@ -61,7 +61,9 @@ def test_entity_tags(spark, mixed_dir, news):
 
 def test_company_lines(spark, mixed_dir, news, tmp_path):
     expected = [
-        (key, *line) for key in sorted(news.stories) for line in news.lines(news.latest[key]["companies"])
+        (key, *line)
+        for key in sorted(news.stories)
+        for line in news.lines(news.latest[key]["companies"])
     ]
     assert_rows(lines.article_company_lines(spark, mixed_dir, tmp_path), expected)
     assert written_text(tmp_path) == "".join(f"{row[-1]}\n" for row in expected)

@@ -52,7 +52,7 @@ def test_a_small_group_needs_five_others_to_stand_out(spark):
 @pytest.mark.parametrize(("policy", "keys"), [("propagate", ["long"]), ("omit", ["long", "holed"])])
 def test_outliers_need_enough_rows(spark, policy, keys):
     spiked = [1.0] * 26 + [9.0]
-    df = daily(spark, long=spiked, short=spiked[2:], holed=[None, *spiked], flat=[0.1] * 40, one=[1])
+    df = daily(spark, long=spiked, short=spiked[2:], holed=[None, *spiked], flat=[0.1] * 40, a=[1])
     found = quality.check_outliers(df, ["k"], ["v"], null_policy=policy)
     assert_rows(found.select("k", "measure_value", "z_score"), [(k, 9.0, 26**0.5) for k in keys])
 
@@ -93,15 +93,16 @@ def test_nulls_end_stale_runs(spark):
     assert_rows(runs.select(F.day("first_date"), "n_rows", "v"), [(1, 3, 1), (7, 3, 2), (10, 3, 3)])
 
 
-def test_peer_median_leaves_out_the_row_itself(spark):
+def test_medians_with_and_without_the_row_itself(spark):
     rng = random.Random(3)
     rows = [(g, n, rng.choice([None, 1.0, 2.0, 4.0, 8.0])) for g in range(80) for n in range(g % 8)]
-    expected = []
-    for group, n, value in rows:
-        peers = [v for g, m, v in rows if g == group and m != n and v is not None]
-        expected.append((group, n, value, statistics.median(peers) if peers else None))
-    df = frame(spark, rows, "g int, n int, v double")
-    assert_rows(profiling.with_peer_median(df, ["g"], "v"), expected)
+
+    def median(group, without=None):
+        values = [v for g, n, v in rows if g == group and n != without and v is not None]
+        return statistics.median(values) if values else None
+
+    found = profiling.with_consensus(frame(spark, rows, "g int, n int, v double"), ["g"], "v")
+    assert_rows(found.drop("n_values"), [(g, n, v, median(g), median(g, n)) for g, n, v in rows])
 
 
 def test_values_exactly_at_the_frequency_limit_are_found(spark):
@@ -112,7 +113,7 @@ def test_values_exactly_at_the_frequency_limit_are_found(spark):
     ]
     df = groups[0].union(groups[1]).union(groups[2])
     found = profiling.frequent_values(df, ["g"], ["v"], "id").select("g", "measure_value", "share")
-    assert_rows(found, [(g, float(v), 0.01) for g in (200, 3_000, 100_000) for v in range(0, 100, 2)])
+    assert_rows(found, [(g, 2.0 * v, 0.01) for g in (200, 3_000, 100_000) for v in range(50)])
 
 
 def test_positions_are_gapless_across_partitions(spark):

@@ -36,7 +36,10 @@ def test_extraction_keeps_the_value_of_every_subtree(spark, mixed_dir, extracted
     assert "null" not in {text for row in rows for text in row[1:6]}
     assert_rows(
         [(r[0], *(text and canonical(json.loads(text)) for text in r[1:6]), *r[6:9]) for r in rows],
-        [(d["paper_id"], *(canonical(d[k]) for k in PAPER_KEYS[1:]), *rest) for d, *rest in extracted],
+        [
+            (document["paper_id"], *(canonical(document[key]) for key in PAPER_KEYS[1:]), *lineage)
+            for document, *lineage in extracted
+        ],
     )
 
 
@@ -70,7 +73,8 @@ def test_load(spark, mixed_dir, delivered, extracted, tmp_path):
         return spark.read.parquet(*map(str, tmp_path.glob(f"load-*/papers__{stage}")))
 
     emails = sum(row[4] is not None for row in expected)
-    assert read_report(tmp_path, "transform") == {"author_rows": len(expected), "email_pairs": emails}
+    report = read_report(tmp_path, "transform")
+    assert report == {"author_rows": len(expected), "email_pairs": emails}
     accepted = [archive for archive in delivered if not archive.reason]
     assert_rows(
         stored("skipped_members").select("archive_path", "member_name"),

@@ -61,7 +61,9 @@ def test_each_json_column_is_parsed_once_and_only_if_needed(spark, sample_dir):
     assert "bib_entries" not in plan and "full_text" not in plan
 
 
-@pytest.mark.parametrize("job", [geography.paper_country_mentions, geography.author_email_countries])
+@pytest.mark.parametrize(
+    "job", [geography.paper_country_mentions, geography.author_email_countries]
+)
 def test_papers_are_shuffled_once(spark, sample_dir, job):
     assert executed_plan(job(spark, sample_dir)).count("hashpartitioning(paper_id") == 1
 

@@ -36,7 +36,11 @@ def test_a_stage_of_another_kind_is_refused(spark):
 
 @pytest.mark.parametrize("kind", ["views", "folder", "catalog"])
 def test_loading_replaces_a_table_unless_there_are_no_rows(spark, tmp_path, kind):
-    targets = {"views": SessionViews(), "folder": Folder(str(tmp_path)), "catalog": Catalog("default")}
+    targets = {
+        "views": SessionViews(),
+        "folder": Folder(str(tmp_path)),
+        "catalog": Catalog("default"),
+    }
     target, name = targets[kind], f"loaded_{kind}"
     load_table(frame(spark, [("old", 1)], PAIRS), name, target)
     loaded = load_table(frame(spark, [("new", 2)], PAIRS), name, target)
@@ -56,7 +60,7 @@ def test_a_jdbc_target_overwrites_with_its_properties(spark):
 
 
 def test_scanning_lists_every_file_even_an_empty_one(spark, tmp_path):
-    contents = {"a.ZIP": b"x", "deep er/b+c 100%.zip": b"y", "deep er/é +%41.zip": b"", "d.txt": b"z"}
+    contents = {"a.ZIP": b"x", "deep er/b+c 100%.zip": b"y", "deep er/é +%41.zip": b"", "d": b"z"}
     (tmp_path / "deep er").mkdir()
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
