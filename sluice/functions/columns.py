@@ -1,7 +1,7 @@
 """Small helpers for composing column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,11 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(", ", *(F.when(holds, label) for label, holds in conditions.items()))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def hash_led(keys: Sequence[str]) -> list[ColumnOrName]:
     """A compound key led by its own hash, for grouping by sort.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import ColumnOrName, as_column
+from sluice.functions.columns import ColumnOrName, as_column, let
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -39,7 +39,7 @@ def plain_decimal(value: ColumnOrName) -> Column:
     attempts = [F.format_string(f"%.{places}e", size) for places in (14, 15, 16)]
     scientific = F.coalesce(*(F.when(text.cast("double") == size, text) for text in attempts))
     sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
-    return F.concat(sign, F.transform(F.array(scientific), _without_exponent)[0])
+    return F.concat(sign, let(scientific, _without_exponent))
 
 
 def _without_exponent(scientific: Column) -> Column:

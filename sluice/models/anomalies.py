@@ -17,7 +17,14 @@ from sluice.functions.numbers import finite, signed_log
 from sluice.operators.joins import lookup
 from sluice.operators.profiling import with_consensus
 from sluice.operators.series import frame_median, series_window
-from sluice.plans.feed.cleaning import KEY, MEASURES, SERIES_BY_STOCK, TRADED, read_clean_feed
+from sluice.plans.feed.cleaning import (
+    KEY,
+    MEASURES,
+    SERIES_BY_STOCK,
+    STOCK_DAY,
+    TRADED,
+    read_clean_feed,
+)
 from sluice.storage.scratch import materialize
 from sluice.storage.stages import Stages
 
@@ -38,11 +45,11 @@ def residuals(feed: DataFrame) -> DataFrame:
     # Without other brokers there is only the series' own course to compare with.
     alone = F.when(F.isnull("peer_median"), value)
     first = F.coalesce(offset - frame_median(offset, around), alone - frame_median(alone, around))
-    return with_consensus(feed, ["stock_id", TRADED], "measure_one").select(
-        *KEY,
-        *MEASURES,
-        *named(residual_one=finite(first), residual_two=volume - frame_median(volume, around)),
+    second = volume - frame_median(volume, around)
+    described = with_consensus(feed, STOCK_DAY, "measure_one").select(
+        *KEY, *MEASURES, *named(residual_one=first, residual_two=second)
     )
+    return described.withColumn("residual_one", finite("residual_one"))
 
 
 def fit(described: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from sluice.functions.dates import utc_date
 from sluice.functions.numbers import finite, signed_log
 from sluice.operators.profiling import with_consensus
 from sluice.operators.series import frame_median, series_window
-from sluice.plans.feed.cleaning import KEY, SERIES_BY_STOCK, TRADED, read_clean_feed
+from sluice.plans.feed.cleaning import KEY, SERIES_BY_STOCK, STOCK_DAY, TRADED, read_clean_feed
 from sluice.schemas import TRANSFORMED_FEED
 from sluice.session import concurrently
 from sluice.storage.scratch import materialize
@@ -29,7 +29,6 @@ CUTOFF = date(2024, 2, 1)
 # A training row that misses its anchor by more than this many median misses is a spike. Nothing
 # predicts those, and least squares would chase them.
 _SPIKE = 6.0
-_STOCK_DAY = ("stock_id", TRADED)
 
 
 def forecast(feed: DataFrame, stages: Stages, cutoff: date = CUTOFF) -> DataFrame:
@@ -37,7 +36,7 @@ def forecast(feed: DataFrame, stages: Stages, cutoff: date = CUTOFF) -> DataFram
     series = series_window(SERIES_BY_STOCK, TRADED)
     offset = F.expr("measure_one - consensus")
     known = feed.where(F.isnotnull("measure_one"))
-    past = with_consensus(known, _STOCK_DAY, "measure_one").select(
+    past = with_consensus(known, STOCK_DAY, "measure_one").select(
         *KEY,
         *named(
             actual=F.col("measure_one"),
@@ -69,7 +68,7 @@ def impute(feed: DataFrame, stages: Stages, cutoff: date = CUTOFF) -> DataFrame:
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     is_past = utc_date(TRADED) < cutoff
     offset, volume = F.expr("measure_one - peer_median"), signed_log("measure_two")
-    around = with_consensus(feed, _STOCK_DAY, "measure_one").select(
+    around = with_consensus(feed, STOCK_DAY, "measure_one").select(
         "*",
         *named(
             actual=F.col("measure_one"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.errors import ValidationError
-from sluice.functions.columns import all_labels, named, struct_of
+from sluice.functions.columns import all_labels, evaluate_once, named, struct_of
 from sluice.functions.dates import epoch_day
 from sluice.functions.numbers import z_score
 from sluice.operators.cleaning import has_null
@@ -26,10 +26,14 @@ _WEEKDAY_BITS = [bit for bit in range(_BLOCK_DAYS) if bit % 7 < 5]
 
 @dataclass(frozen=True)
 class Check:
-    """A named check. ``find(df, scope)`` returns the scope columns and an ``error_message``."""
+    """A named check. ``find(df, scope)`` returns the scope columns and an ``error_message``.
+
+    ``compares_rows`` marks a check that brings the rows of a series together.
+    """
 
     error_type: str
     find: Callable[[DataFrame, Sequence[str]], DataFrame]
+    compares_rows: bool = False
 
     def __call__(self, df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """The findings, with ``error_type`` and ``error_message`` as their last columns."""
@@ -38,13 +42,20 @@ class Check:
         return found.select(*context, F.lit(self.error_type).alias("error_type"), "error_message")
 
 
-def run_checks(df: DataFrame, checks: Sequence[Check], scope: Sequence[str] = ()) -> DataFrame:
+def run_checks(
+    df: DataFrame,
+    checks: Sequence[Check],
+    scope: Sequence[str] = (),
+    by_series: DataFrame | None = None,
+) -> DataFrame:
     """The findings of all checks, with the ``check_no`` of each and any context it gives.
 
-    Every check reads ``df`` for itself, so pass stored rows.
+    Every check reads ``df`` for itself, so pass stored rows. Checks that compare rows read
+    ``by_series`` instead, if given: the rows partitioned by series, for a shuffle they can share.
     """
+    compared = df if by_series is None else by_series
     return union_all(
-        check(df, scope).withColumn("check_no", F.lit(number))
+        check(compared if check.compares_rows else df, scope).withColumn("check_no", F.lit(number))
         for number, check in enumerate(checks, start=1)
     )
 
@@ -164,6 +175,8 @@ def score_suspect_series(
     """
     if null_policy not in ("propagate", "omit"):
         raise ValueError(f"Unknown null policy: {null_policy}")
+    # Spark reuses a shuffle for both reads only if it cannot prune their columns differently.
+    df = evaluate_once(df, **{name: F.col(name) for name in df.columns if name not in keys})
     profiles = [
         struct_of(
             measure=F.lit(measure),
@@ -199,14 +212,10 @@ def check_missing_weekdays(df: DataFrame, keys: Sequence[str], instant: str) ->
     Repeated rows therefore cost nothing, and ``df`` need not be deduplicated.
     """
     day = epoch_day(instant) + _DAYS_FROM_MONDAY_TO_EPOCH
-    blocks = (
-        df.where(F.isnotnull(instant))
-        .select(*keys, *named(_block=F.floor(day / _BLOCK_DAYS), _bit=F.pmod(day, _BLOCK_DAYS)))
-        .groupBy(*keys, "_block")
-        .agg(F.expr("bit_or(1L << _bit) AS _seen"))
-    )
+    bits = df.withColumns({"_block": F.floor(day / _BLOCK_DAYS), "_bit": F.pmod(day, _BLOCK_DAYS)})
+    blocks = bits.groupBy(*keys, "_block").agg(F.expr("bit_or(1L << _bit) AS _seen"))
     series = Window.partitionBy(*keys).orderBy("_block")
-    bounded = blocks.withColumns(
+    bounded = blocks.where(F.isnotnull("_seen")).withColumns(
         {"_previous": F.lag("_block").over(series), "_next": F.lead("_block").over(series)}
     )
     # A block also stands for the empty blocks up to the next one.

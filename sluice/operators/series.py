@@ -4,7 +4,6 @@ They expect at most one row per series and day, as deduplication leaves it. A se
 by the calendar, however often its key was repeated in the raw feed, so it can be one window.
 """
 
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from sluice.functions.columns import all_of, first_label, named, struct_of
+from sluice.functions.columns import all_of, first_label, let, named, struct_of
 from sluice.functions.dates import epoch_day, is_business_day, midnight_utc, utc_date
 from sluice.functions.numbers import sorted_median, z_score
 from sluice.operators.quality import score_suspect_series
@@ -30,7 +29,7 @@ def series_window(keys: Sequence[str], instant: str) -> WindowSpec:
 
 def frame_median(value: Column, frame: WindowSpec) -> Column:
     """The exact median of the non-null values in a short sliding frame."""
-    return sorted_median(F.sort_array(F.collect_list(value).over(frame)))
+    return let(F.sort_array(F.collect_list(value).over(frame)), sorted_median)
 
 
 def measure_values(df: DataFrame, kept: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -178,15 +177,15 @@ def clipped_outliers(
 
 def _sigma_clip(values: np.ndarray, z_threshold: float) -> list[tuple[int, int, float]]:
     """The index of each removed value, the pass that removes it, and its score in that pass."""
-    removals, remaining = [], np.arange(len(values))
-    for number in itertools.count(1):
-        rest = values[remaining]
-        scores = np.abs(rest - rest.mean()) / rest.std() if np.any(rest != rest[:1]) else rest * 0
+    removals, remaining, number = [], np.arange(len(values)), 1
+    while len(rest := values[remaining]) and rest.min() < rest.max():
+        scores = np.abs(rest - rest.mean()) / rest.std()
         is_out = scores > z_threshold
         if not is_out.any():
-            return removals
-        removals += zip(remaining[is_out], itertools.repeat(number), scores[is_out])
-        remaining = remaining[~is_out]
+            break
+        removals += [(index, number, z) for index, z in zip(remaining[is_out], scores[is_out])]
+        remaining, number = remaining[~is_out], number + 1
+    return removals
 
 
 def volume_drops(

@@ -14,6 +14,7 @@ from sluice.plans.feed.cleaning import (
     MEASURES,
     SERIES,
     SERIES_BY_STOCK,
+    STOCK_DAY,
     TRADED,
     as_quotes,
     read_clean_feed,
@@ -95,7 +96,7 @@ def feed_broker_disagreement(
 ) -> DataFrame:
     """Flag quotes that lie far from the median of all brokers for the same stock and day."""
     feed = read_clean_feed(spark, data_dir)
-    compared = profiling.with_consensus(feed, ["stock_id", TRADED], "measure_one").selectExpr(
+    compared = profiling.with_consensus(feed, STOCK_DAY, "measure_one").selectExpr(
         *KEY,
         "measure_one",
         "n_values AS n_brokers",

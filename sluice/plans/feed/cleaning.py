@@ -19,6 +19,7 @@ from sluice.storage.stages import PARSED, TRANSFORMED, Stages, read_stage
 TRADED = "trading_datetime"
 SERIES = ("broker", "stock_id")
 KEY = (*SERIES, TRADED)
+STOCK_DAY = ("stock_id", TRADED)
 MEASURES = ("measure_one", "measure_two")
 DELIVERY = ("meta_filename", "meta_ingested_at")
 ARRIVAL_ORDER = ("meta_ingested_at", "meta_filename", "row_ordinal")

@@ -23,9 +23,8 @@ def feed_model_features(
     """Store the feed with lagged values and measure_two scaled to its range so far."""
     series = series_window(SERIES_BY_STOCK, TRADED)
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    low, high = (extreme("measure_two").over(so_far).cast("double") for extreme in (F.min, F.max))
     day = epoch_day(TRADED)
-    features = read_clean_feed(spark, data_dir).select(
+    lagged = read_clean_feed(spark, data_dir).select(
         *KEY,
         *MEASURES,
         "stats__dow",
@@ -33,7 +32,10 @@ def feed_model_features(
             prev_measure_one=F.lag("measure_one").over(series),
             days_since_prev=day - F.lag(day).over(series),
             measure_one_mean5=F.avg("measure_one").over(series.rowsBetween(-5, -1)),
-            measure_two_scaled=F.try_divide(F.col("measure_two") - low, high - low),
+            low=F.min("measure_two").over(so_far).cast("double"),
+            high=F.max("measure_two").over(so_far),
         ),
     )
+    scaled = F.expr("try_divide(measure_two - low, high - low)")
+    features = lagged.withColumn("measure_two_scaled", scaled).drop("low", "high")
     return Stages.under(spark, out_dir, STEM).write("features", features)

@@ -1,11 +1,11 @@
 """Stored feed tables that take deliveries batch by batch."""
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.errors import MergeError
-from sluice.functions.columns import any_of, hash_led, named
-from sluice.functions.dates import epoch_day, utc_date
+from sluice.functions.columns import any_of, hash_led
+from sluice.functions.dates import utc_date
 from sluice.operators.batching import DEFAULT_BATCHES, daily_batches
 from sluice.operators.joins import lookup, union_all
 from sluice.plans.feed.cleaning import (
@@ -49,22 +49,34 @@ class DailyFeed:
         self._ledger = AppendTable(stages.spark, stages.path("ledger"), _LEDGER)
 
     def merge(self, records: DataFrame) -> None:
-        """Insert the new keys of the ingest days that are not in the ledger yet."""
-        ahead = self._look_ahead(records)
-        pending = sorted(set(ahead.offered) - set(ahead.merged))
-        if not pending:
+        """Insert the new keys of the ingest days that are not in the ledger yet.
+
+        Raises ``MergeError`` for a day that is out of order, or was merged with other records.
+        """
+        ingest_date = utc_date("meta_ingested_at")
+        # Each of these is one value or row per calendar day.
+        counts, ledger, traded = concurrently(
+            records.sparkSession,
+            records.groupBy(ingest_date).count().collect,
+            self._ledger.read().collect,
+            lambda: days_of(usable_records(records), TRADED),
+        )
+        merged = {line.ingest_date: line.rows_offered for line in ledger}
+        first = min((day for day, n_rows in counts if merged.get(day) != n_rows), default=None)
+        if first is None:
             return
-        if ahead.merged and pending[0] < max(ahead.merged):
-            raise MergeError("Ingest days must be merged in order; a later day is stored already")
-        if len(pending) < len(ahead.offered):
-            records = records.where(epoch_day("meta_ingested_at") >= pending[0])
+        if merged and first <= max(merged):
+            raise MergeError(f"Cannot merge {first}: all days up to {max(merged)} are closed")
+        if any(day in merged for day, _ in counts):
+            records = records.where(ingest_date >= first)
 
         batch_id = next_batch_id(self._ledger)
-        stored = self._rows.read(before=batch_id, days=ahead.traded)
+        stored = self._rows.read(before=batch_id, days=traded)
         inserted = self._rows.append(
             batch_id, clean_feed(records).join(stored, list(KEY), "left_anti")
         )
-        self._ledger.append(batch_id, _ledger_lines(records, inserted, ahead.table_rows or 0))
+        rows_before = sum(line.rows_inserted for line in ledger)
+        self._ledger.append(batch_id, _ledger_lines(records, inserted, rows_before))
 
     def rows(self) -> DataFrame:
         """The stored quotes."""
@@ -74,19 +86,6 @@ class DailyFeed:
         """One line per ingest day, with the size that the table had reached by then."""
         return self._ledger.read()
 
-    def _look_ahead(self, records: DataFrame) -> Row:
-        """The records' ingest and trading days, the days merged so far, and the table's size."""
-        events = union_all(
-            [
-                records.select(
-                    *named(offered=epoch_day("meta_ingested_at"), traded=F.unix_date("date"))
-                ),
-                self._ledger.read().selectExpr("unix_date(ingest_date) AS merged", "table_rows"),
-            ]
-        )
-        days = [F.collect_set(name).alias(name) for name in ("offered", "traded", "merged")]
-        return events.agg(*days, F.max("table_rows").alias("table_rows")).first()
-
 
 def _ledger_lines(records: DataFrame, inserted: DataFrame, rows_before: int) -> DataFrame:
     is_dropped = any_of(drop_conditions().values())

@@ -9,7 +9,14 @@ from sluice.operators import profiling
 from sluice.operators.cleaning import drop_null_keys
 from sluice.operators.joins import union_all
 from sluice.plans.feed import validation
-from sluice.plans.feed.cleaning import MEASURES, RENAMES, TRADED, read_clean_feed, read_records
+from sluice.plans.feed.cleaning import (
+    MEASURES,
+    RENAMES,
+    STOCK_DAY,
+    TRADED,
+    read_clean_feed,
+    read_records,
+)
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -43,14 +50,14 @@ def broker_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each broker's month by cleaning losses, findings and business days covered."""
     raw = drop_null_keys(read_records(spark, data_dir), ["source", "date"])
     feed = validation.read_stored_quotes(spark, data_dir)
-    traded = utc_date(TRADED)
+    series, traded = validation.by_series(feed), utc_date(TRADED)
     tallied = {
         "raw_rows": (raw.withColumnRenamed("source", "broker"), F.col("date")),
         "clean_rows": (feed, traded),
         "null_findings": (validation.NULL_MEASURES(feed), traded),
-        "outlier_findings": (validation.OUTLIERS(feed), traded),
+        "outlier_findings": (validation.OUTLIERS(series), traded),
         "exact_one_findings": (validation.EXACT_ONES(feed), traded),
-        "missing_weekdays": (validation.MISSING_WEEKDAYS(feed), F.col("missing_date")),
+        "missing_weekdays": (validation.MISSING_WEEKDAYS(series), F.col("missing_date")),
     }
     events = union_all(
         rows.select("broker", *named(day=day, tally=F.lit(name)))
@@ -88,7 +95,7 @@ def approx_distinct_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_broker_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per month how far each broker quotes from the median of the other brokers."""
     feed = read_clean_feed(spark, data_dir)
-    compared = profiling.with_consensus(feed, ["stock_id", TRADED], "measure_one")
+    compared = profiling.with_consensus(feed, STOCK_DAY, "measure_one")
     gap = F.expr("measure_one - peer_median")
     months = (
         compared.where(gap.isNotNull())

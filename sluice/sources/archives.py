@@ -49,6 +49,8 @@ MEMBERS = record(
 _BYTES_PER_BATCH = 1 << 20
 _BYTES_PER_EMPTY_ROW = 256
 _LARGEST_LONG = 2**63 - 1
+# A member that is read whole must fit one Spark row, with room to spare.
+_LARGEST_VALUE = 1 << 30
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 Unpack = Callable[[str, bytes], Iterator[tuple[tuple, int]]]
@@ -139,8 +141,8 @@ def open_zip(path: str, content: bytes) -> zipfile.ZipFile:
 def archive_members(archives: DataFrame, suffix: str, read: bool = True) -> DataFrame:
     """One row per directory entry; ``is_wanted`` marks names ending in ``suffix``, in any case.
 
-    With ``read``, wanted members come with their ``member_content``, which is null if damaged. An
-    archive without entries gives one row without a member, and its ``archive_problem`` if any.
+    With ``read``, wanted members come with their ``member_content``, null if it is damaged or over
+    1 GiB. An archive without entries gives one row without a member, with any ``archive_problem``.
     """
 
     def entries(path: str, content: bytes) -> Iterator[tuple[tuple, int]]:
@@ -163,7 +165,7 @@ def archive_members(archives: DataFrame, suffix: str, read: bool = True) -> Data
 
 def _read_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bytes | None:
     try:
-        return archive.read(entry)
+        return archive.read(entry) if entry.file_size <= _LARGEST_VALUE else None
     except DAMAGE:
         return None
 

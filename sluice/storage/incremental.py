@@ -141,7 +141,7 @@ class KeyedTable(_BatchFolders):
 
     def read(self, before: int | None = None, days: Sequence[int] | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch."""
-        snapshot = max(self._numbers("snapshot", files.SUCCESS_MARKER, before), default=-1)
+        snapshot = max(self._snapshots(before), default=-1)
         batches = [number for number in self.batches(before) if number > snapshot]
         rows = self._scan(self._folders(_INSERT, batches), days)
         if snapshot >= 0:
@@ -158,9 +158,11 @@ class KeyedTable(_BatchFolders):
         return [f"batch={number}/change={change}" for number in batches if number in present]
 
     def _commit(self, batch_id: int, changes: DataFrame) -> None:
+        # A batch may still be run again, so a snapshot only ever covers the batches before it.
+        last = batch_id - 1
+        if batch_id and batch_id % self.snapshot_every == 0 and last not in self._snapshots():
+            self._write(self.read(before=batch_id), f"snapshot={last}")
         self._write(changes, f"batch={batch_id}", "change")
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self._snapshot(batch_id)
 
-    def _snapshot(self, batch_id: int) -> None:
-        self._write(self.read(before=batch_id + 1), f"snapshot={batch_id}")
+    def _snapshots(self, before: int | None = None) -> list[int]:
+        return self._numbers("snapshot", files.SUCCESS_MARKER, before)

@@ -19,6 +19,8 @@ from sluice.storage.scratch import temporary_scratch
 from sluice.storage.stages import Stages, write_stage
 
 _BINARY_FILES = record(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+# By default the file source ignores a file that is a week older than the newest one it has seen.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -51,15 +53,20 @@ class StreamJob(ABC):
             self.process(batch, batch_id)
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that appear at any depth of a folder."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType, **options: object
+) -> DataFrame:
+    """The rows of the Parquet files that appear at any depth of a folder.
+
+    ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
+    """
+    return spark.readStream.schema(schema).options(**_EVERY_FILE | options).parquet(folder)
 
 
-def stream_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that appear at any depth of a folder, as archives."""
+def stream_archive_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """Like ``stream_parquet``, with each file as one archive. Spark skips files of no bytes."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return as_archives(reader.load(folder, recursiveFileLookup=True))
+    return as_archives(reader.options(**_EVERY_FILE | options).load(folder))
 
 
 def replay(

@@ -1,6 +1,7 @@
 """Shared fixtures: one Spark session, and the folders of input tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,15 @@ def mixed_dir(tmp_path_factory, sample_dir) -> str:
     return write_tables(folder, base=sample_dir, **awkward_tables.build())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="module")
+def results(request, spark, input_dir):
+    """Futures of the module's selected jobs on its ``input_dir``, which run several at a time."""
+
+    def run(job):
+        return job(spark, input_dir).toArrow()
+
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    jobs = [test.callspec.params["job"] for test in tests if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)

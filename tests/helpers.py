@@ -91,12 +91,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple],
     assert not surplus, f"{len(actual)} rows, expected {len(expected)}: {surplus[0]!r:.600}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str):
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str):
     """The same columns and rows as a DuckDB query that returns some."""
     expected = run_sql(data_dir, sql)
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+    assert result.schema.names == expected.schema.names
+    assert_rows(rows_of(result), rows_of(expected))
 
 
 def read_report(folder: Path, step: str) -> dict:

@@ -1,5 +1,6 @@
 """The end-to-end entry points: files in, tables out, strict modes and resuming."""
 
+import os
 from unittest import mock
 
 import pytest
@@ -92,6 +93,7 @@ def test_watching_a_folder_loads_each_file_once(spark, inbox, tmp_path):
     cli.main(command, spark)
     (inbox / "next.zip").write_bytes(zipped({"a.csv": DELIVERY + RECORD}))
     (inbox / "notes.txt").write_text("x")
+    os.utime(inbox / "notes.txt", (1e9, 1e9))
     cli.main(command, spark)
     job = FeedStream(Stages.under(spark, tmp_path / "out", "stock_loan"))
     assert_rows(job.result().select("stock_id", "measure_two"), [(7, 2), (7, 4), (1, 10)])

@@ -46,6 +46,12 @@ def test_repeated_keys_are_dropped_before_the_shuffle(spark, sample_dir):
     assert re.search(r"PushedFilters: \[.*IsNotNull\(id\)", plan)
 
 
+def test_outliers_shuffle_each_series_once(spark, sample_dir):
+    with settings(spark, NO_BROADCASTS):
+        plan = executed_plan(validation.check_outliers(spark, sample_dir))
+    assert plan.count("+- Exchange") == 2 and plan.count("ReusedExchange") == 1
+
+
 def test_missing_days_are_found_without_shuffling_rows(spark, sample_dir):
     plan = executed_plan(validation.check_missing_weekdays(spark, sample_dir))
     assert "partial_bit_or" in plan.rpartition("Exchange")[2]

@@ -93,13 +93,14 @@ def test_a_keyed_table_replaces_whole_keys(spark, tmp_path, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], snapshot_every=snapshot_every)
     table.upsert(0, frame(spark, [("a", 1), ("a", 2), ("b", 1), (None, 1)], PAIRS))
     table.upsert(1, frame(spark, [("a", 3), ("c", 1)], PAIRS), replaces=F.col("k") == "a")
+    table.upsert(2, frame(spark, [("c", -1), ("first attempt", -1)], PAIRS))
     table.rewrite(2, frame(spark, [("b", 0), (None, 0)], PAIRS), frame(spark, [(None, 2)], PAIRS))
     table.upsert(3, frame(spark, [], PAIRS))
     assert_rows(table.read(before=1), [("a", 1), ("a", 2), ("b", 1), (None, 1)])
     assert_rows(table.read(before=2), [("a", 3), ("b", 1), ("c", 1), (None, 1)])
     for current in (table.read(before=3), table.read()):
         assert_rows(current, [("a", 3), ("c", 1), (None, 2)])
-    from_snapshot = all("snapshot=3" in name for name in table.read().inputFiles())
+    from_snapshot = any("snapshot=1" in name for name in table.read().inputFiles())
     assert from_snapshot == (snapshot_every == 2)
 
 
