@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,9 @@ from sluice.storage.targets import Catalog, Folder, Jdbc
 from sluice.streaming.feed import FeedStream
 from sluice.streaming.runner import stream_archive_files
 
+# How to read a job's parameter from text, by the type of its default.
+_PARSERS = {int: int, float: float, date: date.fromisoformat, type(None): str}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in a new one."""
@@ -33,8 +37,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     given = {name: value for name in ("out_dir", "strict") if (value := getattr(arguments, name))}
-    if unsupported := given.keys() - inspect.signature(job).parameters.keys():
+    texts = dict(setting.partition("=")[::2] for setting in arguments.set)
+    parameters = inspect.signature(job).parameters
+    if unsupported := (given | texts).keys() - parameters.keys():
         raise SystemExit(f"{arguments.job} does not take {', '.join(sorted(unsupported))}")
+    for name, text in texts.items():
+        try:
+            given[name] = _PARSERS[type(parameters[name].default)](text)
+        except (KeyError, ValueError):
+            raise SystemExit(f"Cannot set {name} to {text!r}") from None
     result = job(spark, arguments.data_dir, **given)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -65,6 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out-dir", help="where the job keeps its stages and tables")
     run.add_argument("--save", help="a new folder for the result; otherwise it is shown")
     run.add_argument("--strict", action="store_true", help="fail on input that is refused")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     run.set_defaults(action=_run)
 
     for name, loader in {"load-feed": load_feed, "load-papers": load_papers}.items():

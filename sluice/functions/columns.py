@@ -71,3 +71,11 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """
     kept = [name for name in df.columns if name not in columns]
     return df.select(*kept, F.inline(F.array(struct_of(**columns))))
+
+
+def opaque(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The same rows, with some columns whose origin the optimizer cannot see.
+
+    It then neither prunes those columns nor assumes that the rows are partitioned by them.
+    """
+    return evaluate_once(df, **{name: F.col(name) for name in names})

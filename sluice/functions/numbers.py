@@ -1,10 +1,14 @@
 """Guards and text forms for floating-point values."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import ColumnOrName, as_column, let
 
+_BINS_PER_DOUBLING = 32
+
 
 def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
@@ -27,6 +31,16 @@ def sorted_median(values: Column) -> Column:
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
 
 
+def median_size(value: ColumnOrName) -> Column:
+    """An aggregate: the median absolute value, to within about 1%.
+
+    It counts values in logarithmic bins. Unlike a quantile sketch, that gives the same answer
+    however the rows are partitioned, so a model that depends on it is reproducible.
+    """
+    bins = F.rint(F.log2(F.abs(value) + sys.float_info.min) * _BINS_PER_DOUBLING)
+    return F.pow(2.0, F.median(bins) / _BINS_PER_DOUBLING)
+
+
 def two_decimals(value: ColumnOrName) -> Column:
     """The value written with two decimals, halves rounded to even."""
     return F.replace(F.format_number(value, 2), F.lit(","))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import first_label, named
-from sluice.functions.numbers import finite, signed_log
+from sluice.functions.numbers import finite, median_size, signed_log
 from sluice.operators.joins import lookup
 from sluice.operators.profiling import with_consensus
 from sluice.operators.series import frame_median, series_window
@@ -56,8 +56,7 @@ def fit(described: DataFrame) -> DataFrame:
     """The scales and correlation of the residuals per broker, and under a null broker for all."""
     scales = {
         f"scale_{name}": F.greatest(
-            F.percentile_approx(F.abs(f"residual_{name}"), 0.5, 1000) / _NORMAL_MEDIAN_DEVIATION,
-            F.lit(_LEAST_SCALE),
+            median_size(f"residual_{name}") / _NORMAL_MEDIAN_DEVIATION, F.lit(_LEAST_SCALE)
         )
         for name in ("one", "two")
     }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.columns import named
 from sluice.functions.dates import utc_date
-from sluice.functions.numbers import finite, signed_log
+from sluice.functions.numbers import finite, median_size, signed_log
 from sluice.operators.profiling import with_consensus
 from sluice.operators.series import frame_median, series_window
 from sluice.plans.feed.cleaning import KEY, SERIES_BY_STOCK, STOCK_DAY, TRADED, read_clean_feed
@@ -123,7 +123,7 @@ def _examples(rows: DataFrame, kept: Sequence[str], features: Sequence[str]) ->
 def _fit(examples: DataFrame, stages: Stages) -> LinearRegressionModel | None:
     """Fit the correction, save it and load the saved copy; None without rows to learn from."""
     misses = examples.select("features", finite(F.expr("actual - anchor")).alias("label"))
-    usual_miss = misses.agg(F.percentile_approx(F.abs("label"), 0.5, 100)).first()[0]
+    usual_miss = misses.agg(median_size("label")).first()[0]
     if usual_miss is None:
         return None
     ordinary = misses.where(F.abs("label") <= _SPIKE * usual_miss)

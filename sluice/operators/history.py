@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import opaque
 from sluice.functions.dates import utc_hour
 from sluice.operators.joins import lookup
 
@@ -30,6 +31,9 @@ def versions(
         .withColumn("_opens", opens)
         .withColumn("_run", F.count_if("_opens").over(in_hour))
     )
+    # The runs are read twice. With the same columns, both reads share one shuffle.
+    carried = ["_run", "_state", "valid_from", "last_seen", "sightings", "earlier_versions"]
+    runs = opaque(runs.select(*hour, *carried), carried)
 
     hours = runs.groupBy(*hour).agg(
         F.max("_run").alias("_runs"),

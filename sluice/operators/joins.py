@@ -4,9 +4,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sluice.functions.columns import evaluate_once
+from sluice.functions.columns import opaque
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -15,11 +14,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     There is no broadcast hint: Spark broadcasts the table only if it is small, and otherwise
     splits the hot partitions of ``rows`` (``spark.sql.adaptive.skewJoin``). It silently declines
     to split them if the table comes from an aggregate on the same keys, or if the next step wants
-    the join's partitioning. Fresh key columns on both ends of the join rule out either case.
+    the join's partitioning. Opaque keys on both ends of the join rule out either case.
     """
-    fresh_keys = {key: F.col(key) for key in on}
-    joined = rows.join(evaluate_once(table, **fresh_keys), list(on), how)
-    return evaluate_once(joined, **fresh_keys).select(*dict.fromkeys(rows.columns + joined.columns))
+    joined = rows.join(opaque(table, on), list(on), how)
+    return opaque(joined, on).select(*dict.fromkeys(rows.columns + joined.columns))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

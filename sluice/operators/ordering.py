@@ -23,7 +23,9 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     The rows are range-partitioned and sorted, and each range is numbered from the total size of
     the ranges before it.
     """
-    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range partitioning samples its input first. Behind a shuffle, that does not compute it twice.
+    dealt = df.withColumn("_deal", F.hash("*")).repartition("_deal").drop("_deal")
+    ranges = dealt.repartitionByRange(*order).sortWithinPartitions(*order)
     n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return _number_runs(ranges.withColumn("_run", F.spark_partition_id()), n_ranges, name)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.errors import ValidationError
-from sluice.functions.columns import all_labels, evaluate_once, named, struct_of
+from sluice.functions.columns import all_labels, named, opaque, struct_of
 from sluice.functions.dates import epoch_day
 from sluice.functions.numbers import z_score
 from sluice.operators.cleaning import has_null
@@ -22,6 +22,7 @@ MESSAGES_IN_ERROR = 100
 _BLOCK_DAYS = 63
 _DAYS_FROM_MONDAY_TO_EPOCH = 3
 _WEEKDAY_BITS = [bit for bit in range(_BLOCK_DAYS) if bit % 7 < 5]
+_WEEKDAY_MASK = sum(1 << bit for bit in _WEEKDAY_BITS)
 
 
 @dataclass(frozen=True)
@@ -176,7 +177,7 @@ def score_suspect_series(
     if null_policy not in ("propagate", "omit"):
         raise ValueError(f"Unknown null policy: {null_policy}")
     # Spark reuses a shuffle for both reads only if it cannot prune their columns differently.
-    df = evaluate_once(df, **{name: F.col(name) for name in df.columns if name not in keys})
+    df = opaque(df, df.drop(*keys).columns)
     profiles = [
         struct_of(
             measure=F.lit(measure),
@@ -222,14 +223,12 @@ def check_missing_weekdays(df: DataFrame, keys: Sequence[str], instant: str) ->
     spanned = bounded.selectExpr(
         "*", "explode(sequence(_block, coalesce(_next - 1, _block))) AS _spanned"
     ).withColumn("_present", F.expr("if(_spanned = _block, _seen, 0L)"))
-    weekday_mask = sum(1 << bit for bit in _WEEKDAY_BITS)
-    weekdays = spanned.where(f"~_present & {weekday_mask} != 0").selectExpr(
+    weekdays = spanned.where(f"(~_present & {_WEEKDAY_MASK}) != 0").selectExpr(
         "*", f"explode(array({', '.join(map(str, _WEEKDAY_BITS))})) AS _bit"
     )
-    missing = (
-        weekdays.where("bit_get(_present, _bit) = 0")
-        .where("_previous IS NOT NULL OR _spanned > _block OR _seen & ((1L << _bit) - 1) != 0")
-        .where("_next IS NOT NULL OR _seen >> _bit != 0")
-    )
+    is_absent = "bit_get(_present, _bit) = 0"
+    has_earlier = "_previous IS NOT NULL OR _spanned > _block OR (_seen & ((1L << _bit) - 1)) != 0"
+    has_later = "_next IS NOT NULL OR (_seen >> _bit) != 0"
+    missing = weekdays.where(is_absent).where(has_earlier).where(has_later)
     number = F.col("_spanned") * _BLOCK_DAYS + F.col("_bit") - _DAYS_FROM_MONDAY_TO_EPOCH
     return missing.select(*keys, F.date_from_unix_date(number.cast("int")).alias("missing_date"))

@@ -12,7 +12,6 @@ from sluice.operators.joins import lookup, union_all
 from sluice.operators.ordering import with_position
 from sluice.sources.archives import archive_members, with_digest
 from sluice.sources.tables import read_table
-from sluice.storage.scratch import materialize
 
 REPORT_DATE = date(2024, 4, 19)
 
@@ -130,4 +129,4 @@ def archive_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, table).withColumn("family", F.lit(family))
         for family, (table, _) in FAMILIES.items()
     )
-    return redeliveries(materialize(with_digest(archives).drop("content"), "digests"))
+    return redeliveries(with_digest(archives).drop("content"))

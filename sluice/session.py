@@ -1,7 +1,8 @@
 """Sessions. The jobs run in any session; this module builds one for the command line."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -14,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site costs several JVM round trips for every column expression.
+    # Recording a Python call site costs several calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,13 +23,29 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: dict[str, str] | None = None
+    master: str | None = None, overrides: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
+    """A session with the recommended settings, and then the ``overrides``."""
     builder = SparkSession.builder.appName("sluice")
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    return builder.config(map=RECOMMENDED_SETTINGS | (overrides or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -46,4 +46,4 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def locate(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

@@ -28,8 +28,8 @@ _INSERT, _DELETE = "insert", "delete"
 
 def days_of(df: DataFrame, instant: str) -> list[int]:
     """The UTC days on which the rows fall. The list is bounded by the calendar, not the data."""
-    days = df.agg(F.collect_set(epoch_day(instant))).first()[0]
-    return sorted(days)
+    days = df.select(epoch_day(instant)).distinct().collect()
+    return sorted(day for (day,) in days if day is not None)
 
 
 def next_batch_id(*tables: "_BatchFolders") -> int:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-None of them may drop a row for being late, so no watermark could ever clear Spark's state store,
-and it would grow without end on the executors. They keep their state in tables on shared storage
-instead, read only the days or keys that a batch touches, and pre-aggregate every batch, which the
-built-in stateful operators do not do for a hot key.
+Except in ``deadlines``, no row may be dropped for being late. No watermark could then ever clear
+Spark's state store, and it would grow without end on the executors. These jobs keep their state in
+tables on shared storage instead, read only the days or keys that a batch touches, and pre-aggregate
+every batch, which the built-in stateful operators do not do for a hot key.
 """

@@ -34,6 +34,10 @@ class StreamJob(ABC):
     def __init__(self, stages: Stages):
         self.stages, self.spark = stages, stages.spark
 
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """The one stream whose batches ``process`` receives."""
+        return union_all(streams)
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the stored tables."""
@@ -45,7 +49,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval like ``"1 minute"``, or until drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = union_all(streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        writer = self.combine(*streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.stages.path("progress")).start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ import pytest
 
 from sluice.session import build_session
 from tests import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import assert_scalable_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,7 +60,9 @@ def results(request, spark, input_dir):
     """Futures of the module's selected jobs on its ``input_dir``, which run several at a time."""
 
     def run(job):
-        return job(spark, input_dir).toArrow()
+        result = job(spark, input_dir)
+        assert_scalable_plan(result)
+        return result.toArrow()
 
     tests = [item for item in request.session.items if "results" in item.fixturenames]
     jobs = [test.callspec.params["job"] for test in tests if test.module is request.module]

@@ -11,7 +11,8 @@ from sluice.functions import dates, numbers, text
 from sluice.functions.casts import strict_cast
 from sluice.functions.json import json_string, json_text, parse_json_columns
 from sluice.schemas import BOOLEAN, DATE, DOUBLE, LONG
-from tests.helpers import at, frame, rows_of, settings
+from sluice.session import settings
+from tests.helpers import at, frame, rows_of
 
 
 def check(spark, function, kind: str, expected: dict):

@@ -103,10 +103,13 @@ def test_watching_a_folder_loads_each_file_once(spark, inbox, tmp_path):
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "feed_cleaning_audit " in capsys.readouterr().out
-    cli.main(["run", "feed_cleaning_audit", awkward_dir, "--save", str(tmp_path / "audit")], spark)
-    assert spark.read.parquet(str(tmp_path / "audit")).count() == 4
+    command, saved = ["run", "check_deliveries", awkward_dir], str(tmp_path / "status")
+    cli.main([*command, "--set", "report_date=2024-04-15", "--save", saved], spark)
+    assert spark.read.parquet(saved).count() == 2
     with pytest.raises(SystemExit, match="does not take strict"):
-        cli.main(["run", "feed_cleaning_audit", awkward_dir, "--strict"], spark)
+        cli.main([*command, "--strict"], spark)
+    with pytest.raises(SystemExit, match="Cannot set report_date"):
+        cli.main([*command, "--set", "report_date=soon"], spark)
 
 
 @pytest.mark.parametrize(

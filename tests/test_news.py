@@ -9,6 +9,7 @@ import pytest
 from sluice.plans.feed.duckdb_sql import CLEAN_FEED
 from sluice.plans.news import coverage, history, lines, tagging
 from sluice.streaming import news as streams
+from sluice.streaming.deadlines import stream_unanswered_articles
 from tests.brute_force.news import News
 from tests.helpers import assert_rows, rows_of, run_sql
 
@@ -180,3 +181,18 @@ def test_streamed_lines(spark, mixed_dir, news):
 
 def test_streamed_windows(spark, mixed_dir, news):
     assert_rows(streams.stream_company_mention_windows(spark, mixed_dir), news.mention_windows())
+
+
+def test_articles_are_queued_once_their_deadline_has_passed(spark, sample_dir):
+    news, hour = News(sample_dir), timedelta(hours=1)
+    received = {key: article["received_at"] for key, article in news.articles.items()}
+    fetched = [(answer["article_id"], answer["fetched_at"]) for answer in news.answers]
+    watermark = min(max(received.values()), max(when for _, when in fetched)) - hour
+    expected = [
+        (key, asked)
+        for key, asked in received.items()
+        if asked + hour < watermark
+        and not any(answered == key and asked <= when <= asked + hour for answered, when in fetched)
+    ]
+    assert expected
+    assert_rows(stream_unanswered_articles(spark, sample_dir), expected)

@@ -10,8 +10,9 @@ from sluice.plans.deliveries import check_deliveries
 from sluice.plans.feed import validation
 from sluice.plans.news import tagging
 from sluice.plans.papers import geography, releases
+from sluice.session import settings
 from tests.brute_force.news import News
-from tests.helpers import assert_rows, executed_plan, settings
+from tests.helpers import assert_rows, executed_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -56,7 +56,8 @@ def test_a_jdbc_target_overwrites_with_its_properties(spark):
     target = Jdbc("jdbc:made-up://db.test", {"batchsize": "5"})
     with mock.patch.object(DataFrameWriter, "jdbc") as jdbc:
         load_table(spark.range(1), "t", target)
-    jdbc.assert_called_once_with(target.url, "t", mode="overwrite", properties={"batchsize": "5"})
+    properties = {"numPartitions": "16", "batchsize": "5"}
+    jdbc.assert_called_once_with(target.url, "t", mode="overwrite", properties=properties)
 
 
 def test_scanning_lists_every_file_even_an_empty_one(spark, tmp_path):
