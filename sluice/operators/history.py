@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import opaque
 from sluice.functions.dates import utc_hour
 from sluice.operators.joins import lookup
+from sluice.storage.scratch import materialize
 
 
 def versions(
@@ -30,10 +30,14 @@ def versions(
         sightings.withColumns({"_hour": utc_hour("valid_from"), "_state": F.struct(*attributes)})
         .withColumn("_opens", opens)
         .withColumn("_run", F.count_if("_opens").over(in_hour))
+        .groupBy(*hour, "_run", "_state")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max("last_seen").alias("last_seen"),
+            *(F.sum(name).alias(name) for name in ("sightings", "earlier_versions")),
+        )
     )
-    # The runs are read twice. With the same columns, both reads share one shuffle.
-    carried = ["_run", "_state", "valid_from", "last_seen", "sightings", "earlier_versions"]
-    runs = opaque(runs.select(*hour, *carried), carried)
+    runs = materialize(runs, "runs")
 
     hours = runs.groupBy(*hour).agg(
         F.max("_run").alias("_runs"),

@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(work / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Hundreds of tiny jobs finish sooner without the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         # No result may depend on the session's zone, so the tests use one far from UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
