@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import evaluate_once, named
 from sluice.functions.dates import utc_date
 from sluice.functions.text import render, words
-from sluice.operators.entities import alias_dictionary, company_profiles, with_owner_count
+from sluice.operators import entities
 from sluice.operators.joins import lookup
 from sluice.operators.phrases import find_phrases
-from sluice.plans.news.tagging import read_bodies, read_stories
+from sluice.plans.news.tagging import read_bodies, read_responses
 from sluice.sources.tables import read_table
+from sluice.storage.quarantine import sound_rows
 from sluice.storage.scratch import materialize
 from sluice.storage.stages import Stages
 
@@ -34,7 +35,7 @@ _ARTICLE = ["article_id", "received_at"]
 
 def describe_candidates(bodies: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per article and company that the dictionary matches, with its ``clues``."""
-    dictionary = with_owner_count(alias_dictionary(aliases, "company")).drop("entity_type")
+    dictionary = entities.with_owner_count(entities.alias_dictionary(aliases, "company"))
     matches = find_phrases(bodies, _ARTICLE, "body", dictionary, words_after=_CONTEXT_WORDS)
 
     candidate = [*_ARTICLE, "org_perm_id"]
@@ -55,7 +56,7 @@ def describe_candidates(bodies: DataFrame, aliases: DataFrame) -> DataFrame:
             )
         )
     )
-    names = evaluate_once(company_profiles(aliases), name=words(F.lower("org_name")))
+    names = evaluate_once(entities.company_profiles(aliases), name=words(F.lower("org_name")))
     described = lookup(candidates, names.select("org_perm_id", "name"), ["org_perm_id"])
     shape = F.array(
         render("kind={is_named},{is_claimed},{is_capitalised}"),
@@ -110,7 +111,8 @@ def learned_company_tagger(
     """
     stages = Stages.under(spark, out_dir, "company_tagger")
     aliases = read_table(spark, data_dir, "entity_aliases")
-    answers = read_stories(spark, data_dir).select("article_id", "orgs")
+    latest = entities.latest_responses(entities.rdf_companies(read_responses(spark, data_dir)))
+    answers = sound_rows(latest).selectExpr("article_id", "companies.org_perm_id AS orgs")
     candidates = (
         describe_candidates(read_bodies(spark, data_dir), aliases)
         .join(answers, "article_id", "left")
