@@ -33,6 +33,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_bucketed(df: DataFrame, label: str, key: str) -> DataFrame:
+    """Like ``materialize``, but the rows are not shuffled when joined or grouped by the key.
+
+    A task writes a file for each bucket that it has rows of, so use a key with few values per task.
+    """
+    spark = df.sparkSession
+    folder, table = scratch_folder(spark, label), f"sluice_{uuid4().hex}"
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    writer = df.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    writer.saveAsTable(table, format="parquet", path=folder)
+    _temporary.get([]).append((spark, folder))
+    try:
+        return spark.table(table)
+    finally:
+        # Only the catalog can declare buckets. The plan has them now, and the files stay.
+        spark.sql(f"DROP TABLE {table}")
+
+
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
     """When the block ends, remove the folders that ``materialize`` created in it, and no others.
