@@ -4,9 +4,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sluice.functions.columns import opaque
 
+# A key filter has at most this many rows of two longs, so it can always be broadcast.
+_FILTER_WORDS = 1 << 22
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows whose keys may be very uneven to a table with few rows per key.
@@ -20,6 +24,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return opaque(joined, on).select(*dict.fromkeys(rows.columns + joined.columns))
 
 
+def lookup_few(rows: DataFrame, few: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` in a stored table that holds only a small share of the keys, such as rejects.
+
+    A share of a huge table may still be too large to broadcast. A fixed-size filter of its keys'
+    hashes is not, and only the rows that pass the filter go on to the exact join and its shuffle.
+    The keys must have the same types on both sides, and ``rows`` may be read twice.
+    """
+    digest = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    words = few.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    is_candidate = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    joined = lookup(probed.where(is_candidate).select(rows.columns), few, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return union_all([joined, probed.where(~is_candidate).select(rows.columns)])
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by name; a column that a part lacks is null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
