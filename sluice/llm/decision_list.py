@@ -84,42 +84,44 @@ def _covers(rule: Sequence[Threshold], features: Features) -> np.ndarray:
 
 
 def _grow(features: Features, is_flagged: np.ndarray, covered: np.ndarray) -> Rule:
-    """Add the best threshold for as long as it gains more bits than it takes to name it."""
+    """Add the best threshold until the rule covers only flagged examples, or none helps."""
     rule = []
     while 0 < is_flagged[covered].sum() < covered.sum():
-        splits = [
-            split
+        merits = {
+            threshold: merit
             for name, values in features.items()
-            for split in _best_splits(name, values[covered], is_flagged[covered])
-        ]
-        if not splits:
+            for threshold, merit in _best_cuts(name, values[covered], is_flagged[covered])
+        }
+        if not merits:
             break
-        (gain, _), best = max(splits, key=lambda split: split[0])
-        if gain <= math.log2(covered.sum()):
-            break
-        rule.append(best)
-        covered = covered & best.holds(features)
+        rule.append(max(merits, key=merits.get))
+        covered = covered & rule[-1].holds(features)
     return tuple(rule)
 
 
-def _best_splits(name: str, values: np.ndarray, is_flagged: np.ndarray):
-    """For each direction, the cut of most information gain; a wider gap settles ties."""
+def _best_cuts(name: str, values: np.ndarray, is_flagged: np.ndarray):
+    """For each direction, the cut of most information gain, if that pays for naming the cut.
+
+    Its merit is its gain if every passing example lay one standard deviation nearer. A cut through
+    a wide gap thus beats one that only just clears the examples at hand.
+    """
     order = np.argsort(values, kind="stable")
-    values, flagged_so_far = values[order], np.cumsum(is_flagged[order])
+    values, is_flagged = values[order], is_flagged[order]
     cuts = np.flatnonzero(values[1:] > values[:-1])
-    if not len(cuts):
-        return
-    n_flagged, n_all = flagged_so_far[-1], len(values)
-    sides = {
-        False: (flagged_so_far[cuts], cuts + 1),
-        True: (n_flagged - flagged_so_far[cuts], n_all - cuts - 1),
-    }
+    passing, below = values[~is_flagged], np.cumsum(is_flagged)[cuts]
+
+    def gain(hits, n_covered):
+        return hits * np.log2(np.maximum(hits, 1) / n_covered / is_flagged.mean())
+
+    sides = {False: (below, cuts + 1), True: (is_flagged.sum() - below, len(values) - cuts - 1)}
     for is_above, (hits, n_covered) in sides.items():
-        gains = hits * np.log2(np.maximum(hits, 1) / n_covered * n_all / n_flagged)
-        cut = cuts[gains.argmax()]
-        low, high = values[cut : cut + 2].tolist()
-        merit = gains.max(), (high - low) / (values[-1] - values[0])
-        yield merit, Threshold(name, is_above, _plain_number(low, high))
+        gains = gain(hits, n_covered)
+        if gains.max(initial=0) > math.log2(len(values)):
+            best = gains.argmax()
+            low, high = values[cuts[best] : cuts[best] + 2].tolist()
+            threshold = Threshold(name, is_above, _plain_number(low, high))
+            nearer = passing + passing.std() * (1 if is_above else -1)
+            yield threshold, gain(hits[best], hits[best] + threshold.holds({name: nearer}).sum())
 
 
 def _plain_number(low: float, high: float) -> float:
