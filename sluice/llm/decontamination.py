@@ -180,7 +180,8 @@ def _hash_seeds(batches: Batches, seeds: SpacedSeeds, likely: BloomFilter | None
         for mask, weight in zip(seeds.masks, weights):
             values = sum(words[at : at - gap] * weight[at] for at in seeds.places(mask))
             starts = likely.admitted(values) if likely else np.arange(len(values))
-            starts = starts[(words[starts] != _NO_WORD) & (words[starts + len(mask) - 1] != _NO_WORD)]
+            lasts = starts + len(mask) - 1
+            starts = starts[(words[starts] != _NO_WORD) & (words[lasts] != _NO_WORD)]
             rows = np.searchsorted(firsts, starts, "right") - 1
             around = words[starts[:, None] + np.arange(-seeds.lead, gap)].view(np.int64)
             offsets = np.arange(len(starts) + 1) * around.shape[1]

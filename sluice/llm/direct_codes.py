@@ -1,9 +1,9 @@
 """Directly addressable codes (Brisaboa, Ladra and Navarro, 2013) for 32-bit unsigned integers.
 
 A value is cut into chunks, lowest bits first. Level 0 holds the first chunk of every value, level 1
-the second chunk of those that have one, and so on. A level's bitmap tells which of its values go on,
-and the number of set bits before a value is its place in the next level. A rank directory gives that
-number in constant time, so any value is read with a few lookups and nothing else is decoded.
+the second chunk of those that have one, and so on. A level's bitmap tells which of its values go
+on, and the number of set bits before a value is its place in the next level. A rank directory gives
+that number in constant time, so any value is read with a few lookups and nothing else is decoded.
 
 An encoded sequence is an array of little-endian 64-bit words::
 

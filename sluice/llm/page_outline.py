@@ -78,13 +78,15 @@ def outline(html: str, use_labels: bool = True) -> dict:
     parser.close()
     blocks = [(n, block) for n, block in enumerate(parser.blocks) if not block.is_furniture]
     zone = max((block.zone for _, block in blocks), default=_UNMARKED)
-    if zone == _UNMARKED:
-        content = [n for n, block in blocks if block.is_title or not (use_labels and block.is_links)]
-    else:
-        content = [n for n, block in blocks if block.zone == zone or block.zone and block.is_title]
+
+    def is_content(block: _Block) -> bool:
+        if zone == _UNMARKED:
+            return block.is_title or not (use_labels and block.is_links)
+        return block.zone == zone or (block.zone == _MAIN and block.is_title)
+
     return {
         "blocks": [block.text for block in parser.blocks],
-        "content": content,
+        "content": [n for n, block in blocks if is_content(block)],
         "is_marked": zone != _UNMARKED,
         "subtrees": parser.subtrees,
     }
@@ -202,4 +204,5 @@ class _Outliner(HTMLParser):
             if element.is_furniture:
                 is_wrapper = element.tag not in _FURNITURE_TAGS and not self._open[-1].zone
                 holds_landmark = is_wrapper and self._last_landmark >= element.first_block
-                self._labelled.append((*extent, self._n_chars - element.chars_before, holds_landmark))
+                n_chars = self._n_chars - element.chars_before
+                self._labelled.append((*extent, n_chars, holds_landmark))

@@ -51,9 +51,10 @@ def _viterbi(pieces: pa.Table, first_byte_id: int) -> Column:
 
     def relax(state: Column, edge: Column) -> Column:
         settled, best, own_id = state["settled"], state["best"], F.array(edge["id"])
-        spelled = F.when(edge["id"].isNull(), _byte_ids(edge["end"], first_byte_id)).otherwise(own_id)
+        as_bytes = _byte_ids(edge["end"], first_byte_id)
+        first = extend(best, edge, F.when(edge["id"].isNull(), as_bytes).otherwise(own_id))
         # The one-character edge comes first at each end, and settles the place before it.
-        opened = struct_of(settled=F.concat(settled, F.array(best)), best=extend(best, edge, spelled))
+        opened = struct_of(settled=F.concat(settled, F.array(best)), best=first)
         rival = extend(settled[edge["end"] - edge["size"]], edge, own_id)
         contested = struct_of(settled=settled, best=F.least(best, rival))
         return F.when(edge["size"] == 1, opened).otherwise(contested)

@@ -2,9 +2,9 @@
 
 A unigram model's cost is the piece's negative log probability. A BPE model has no such number: it
 applies the best-ranked merge that is possible, again and again. But every piece comes about by one
-fixed set of merges, and the greedy result is the segmentation whose merges, sorted by rank and place,
-make the least list in dictionary order. So that list serves as the cost, and the cheapest path is
-exactly what the ``sentencepiece`` library returns.
+fixed set of merges, and the greedy result is the segmentation whose merges, sorted by rank and
+place, make the least list in dictionary order. So that list serves as the cost, and the cheapest
+path is exactly what the ``sentencepiece`` library returns.
 """
 
 from dataclasses import dataclass
@@ -48,7 +48,8 @@ class PieceModel:
         kinds = library.is_byte, library.is_control, library.is_unknown, library.is_unused
         is_special = np.any([is_kind(all_ids) for is_kind in kinds], axis=0)
         ids = np.flatnonzero(~is_special).tolist()
-        pieces = piece_table({texts[n]: (n, score) for n, score in zip(ids, library.get_score(ids))})
+        scored = zip(ids, library.get_score(ids))
+        pieces = piece_table({texts[n]: (n, score) for n, score in scored})
 
         surfaces = [text.encode() for text in texts]
         for n in np.flatnonzero(is_special).tolist():
@@ -60,8 +61,8 @@ class PieceModel:
         """For each two bytes, as ``256 * first + second``, whether a piece may hold them."""
         is_inner = np.zeros((256, 256), bool)
         is_inner[:, 0x80:0xC0] = True
-        pairs = {pair for text in self.pieces["piece"].to_pylist() for pair in pairwise(text.encode())}
-        for pair in pairs:
+        texts = self.pieces["piece"].to_pylist()
+        for pair in {pair for text in texts for pair in pairwise(text.encode())}:
             is_inner[pair] = True
         return is_inner.ravel()
 

@@ -36,7 +36,7 @@ _IMPERSONAL = """
 _COUNTER_CUES = frozenset(
     "build doi firmware invoice isbn order release section serial sku tracking v version".split()
 )
-# Dates, ranges of years, decimals, one digit or word over and over, and loopback addresses or masks.
+# Dates, years, decimals, one digit or word over and over, and loopback addresses or masks.
 _LOOKALIKE = regex.compile(
     r"\d{4}[-/.]\d\d?[-/.]\d\d?\b.*|\d\d?[-/.]\d\d?[-/.]\d{4}\b.*|((19|20)\d\d\W*)+|\d+\.\d+"
     r"|\W*(?<digit>\d)(\W*\g<digit>)+|(?<word>\w+) \g<word>|(0|127|255)\.[\d.]+"
@@ -211,7 +211,11 @@ def _inside_token(span: Candidate) -> int:
 
 
 LABELER_FAMILIES = {
-    "regex": {"usual_layout": _usual_layout, "failed_check": _failed_check, "lookalike": _lookalike},
+    "regex": {
+        "usual_layout": _usual_layout,
+        "failed_check": _failed_check,
+        "lookalike": _lookalike,
+    },
     "gazetteer": {"known_value": _known_value, "impersonal_word": _impersonal_word},
     "context": {"cue": _cue, "counter_cue": _counter_cue, "inside_token": _inside_token},
 }

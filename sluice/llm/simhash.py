@@ -5,8 +5,8 @@ triangle inequality, two fingerprints are at least as far apart as any of their
 pair whose largest coordinate difference is too great is discarded and only the rest are verified.
 
 A table discards a share of the pairs, which leaves the work quadratic. So tables are searched per
-cell: fingerprints within d bits agree on one of any d + 1 disjoint sets of bits, and cells are split
-by that rule until they are small. No link is lost on the way.
+cell: fingerprints within d bits agree on one of any d + 1 disjoint sets of bits, and cells are
+split by that rule until they are small. No link is lost on the way.
 """
 
 from functools import partial
@@ -91,7 +91,7 @@ def _leaders(rows: DataFrame, max_distance: int) -> DataFrame:
     rank = struct_of(lacks_id=F.col("key.doc_id").isNull(), key=F.col("key"))
     classes = store(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "classes")
     components = connected_components(hamming_links(classes.select("fingerprint"), max_distance))
-    members = classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = classes.join(components, F.col("node") == F.col("fingerprint"), "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     return lookup(members, leaders, ["component"], "inner").selectExpr(
@@ -111,8 +111,8 @@ def hamming_links(
         raise ValueError("The distance must lie between 0 and 63 bits")
     pivots = mix(np.arange(1, n_pivots + 1, dtype=np.uint64))
     search = partial(_search_cells, pivots=pivots, max_distance=max_distance)
-    cells = _cells(fingerprints, max_distance, max_cell)
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "u long, v long")
+    cells = _cells(fingerprints, max_distance, max_cell).repartition("cell")
+    return cells.sortWithinPartitions("cell").mapInArrow(search, "u long, v long")
 
 
 def _cells(fingerprints: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
@@ -124,12 +124,14 @@ def _cells(fingerprints: DataFrame, max_distance: int, max_cell: int) -> DataFra
         members = crowded.selectExpr("fingerprint", "cell", "explode(masks) AS mask").selectExpr(
             "xxhash64(cell, mask, fingerprint & mask) AS cell", "fingerprint"
         )
+        varied = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         oversized = (
             members.groupBy("cell")
-            .agg(F.expr("count(*) AS n"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) varied"))
+            .agg(*named(n=F.count("*"), varied=varied))
             .where(f"n > {max_cell} AND bit_count(varied) >= {n_masks}")
+            .select("cell", _deal("varied", n_masks).alias("masks"))
         )
-        oversized = store(oversized.select("cell", _deal("varied", n_masks).alias("masks")), "cells")
+        oversized = store(oversized, "oversized-cells")
         if oversized.isEmpty():
             return union_all([*settled, members])
         members = store(lookup(members, oversized, ["cell"]), "cell-members")

@@ -2,8 +2,8 @@
 
 Every element subtree is hashed, the hashes are counted per host, and subtrees that recur on many of
 a host's pages are its template. Recurrence cannot tell what is on one page only, such as a reader's
-comment, nor anything about a host with a single page. So what the markup itself labels as furniture,
-or puts outside its article, goes as well.
+comment, nor anything about a host with a single page. So what the markup itself labels as
+furniture, or puts outside its article, goes as well.
 """
 
 from dataclasses import dataclass
@@ -36,7 +36,7 @@ _OUTLINE = pa.struct(
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many pages, and on what share of its host's, a subtree must be to count as template."""
+    """The number and the share of a host's pages that make a subtree on them a template."""
 
     pages: int
     share: float
@@ -95,7 +95,7 @@ def extract_main_text(
 
 def _outline_pages(batches: Batches, use_labels: bool) -> Batches:
     for batch in rebatch(batches, "html", _BATCH_BYTES):
-        parsed = pa.array([outline(html, use_labels) for html in batch["html"].to_pylist()], _OUTLINE)
+        parsed = pa.array([outline(html.as_py(), use_labels) for html in batch["html"]], _OUTLINE)
         kept = batch.drop_columns("html")
         yield pa.record_batch(kept.columns + parsed.flatten(), kept.schema.names + _OUTLINE.names)
 

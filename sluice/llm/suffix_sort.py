@@ -7,9 +7,9 @@ end are exactly the repeated windows.
 The first digit of a window is its anchor: of its substrings of a quarter of its length, the one
 with the least hash. Equal windows have the same anchor at the same place, and so do most
 neighbours. Suffixes therefore travel in runs, one row for about 150 of them, and without any text
-until their bucket proves to hold a different run too. Equal runs are counted by a 128-bit digest and
-sorted once, so a text with a million copies costs the sort no more than one. The later digits are
-the windows' own bytes: shuffles split a bucket until it fits a task, which then finishes it.
+until their bucket proves to hold a different run too. Equal runs are counted by a 128-bit digest
+and sorted once, so a text with a million copies costs the sort no more than one. The later digits
+are the windows' own bytes: shuffles split a bucket until it fits a task, which then finishes it.
 """
 
 import math
@@ -94,7 +94,8 @@ def _repeated_suffixes(texts: DataFrame, window: int, max_bucket: int) -> DataFr
     buckets = union_all([*fitting, contested])
     buckets = buckets.repartition(shuffle_partitions(texts.sparkSession), "bucket")
     sort = partial(_sort_buckets, window=window)
-    return union_all([*repeated, buckets.sortWithinPartitions("bucket").mapInArrow(sort, _SUFFIXES)])
+    found = buckets.sortWithinPartitions("bucket").mapInArrow(sort, _SUFFIXES)
+    return union_all([*repeated, found])
 
 
 def _cut_runs(batches: Batches, window: int) -> Batches:
@@ -161,16 +162,18 @@ def _next_digit(runs: DataFrame, window: int, width: int) -> DataFrame:
     """A pass by shuffle. Windows whose anchors lie within ``width`` places share a longer core."""
     last_lead = window - _anchor_bytes(window)
     bands = f"sequence((lead - size + 1) div {width} * {width}, lead, {width}L)"
+    core = f"substr(bytes, lead - low + 1, {window} - high + low)"
     parts = (
         runs.selectExpr("*", f"explode({bands}) AS low")
         .selectExpr("*", f"least(low + {width - 1}, {last_lead}) AS high")
-        .selectExpr("*", "greatest(lead - high, 0) AS skipped", "least(size, lead - low + 1) AS stop")
+        .selectExpr("*", "greatest(lead - high, 0) AS skipped")
+        .selectExpr("*", "least(size, lead - low + 1) AS stop")
         .selectExpr(
             "key",
             "start + skipped AS start",
             "stop - skipped AS size",
             "lead - skipped AS lead",
-            f"xxhash64(bucket, low, substr(bytes, lead - low + 1, {window} - high + low)) AS bucket",
+            f"xxhash64(bucket, low, {core}) AS bucket",
             f"substr(bytes, skipped + 1, stop - skipped + {window - 1}) AS bytes",
         )
     )
@@ -206,8 +209,8 @@ def equal_windows(
 ) -> np.ndarray:
     """Those suffixes of ``data`` whose first ``window`` bytes equal another's of their group.
 
-    ``is_first`` marks where each group of ``suffixes`` begins. Every pass orders the groups by their
-    next eight bytes, splits them where these differ, and drops the suffixes left alone.
+    ``is_first`` marks where each group of ``suffixes`` begins. Every pass orders the groups by
+    their next eight bytes, splits them where these differ, and drops the suffixes left alone.
     """
     padded = np.concatenate((data, np.zeros(_DIGIT_BYTES, np.uint8)))
     digits_at = np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64)
@@ -257,4 +260,5 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         ends = [*(span["start"] for span in removed), len(text)]
         return b"".join(text[start:end] for start, end in zip(starts, ends))
 
-    return pa.array((cut(text.as_py(), cuts.as_py()) for text, cuts in zip(texts, spans)), texts.type)
+    kept = [cut(text.as_py(), removed.as_py()) for text, removed in zip(texts, spans)]
+    return pa.array(kept, texts.type)

@@ -93,7 +93,8 @@ class _Measure:
 
     def __init__(self, tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._split, self._encode = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._encode = tokenizer.model.tokenize
         self.n_chars = 0
 
     def flat(self, text: str) -> list[int]:

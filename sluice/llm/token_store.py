@@ -100,7 +100,7 @@ class TokenStore:
         return self.spark.read.schema(_INDEX).parquet(self.index_path)
 
     def documents(self) -> DataFrame:
-        """Each ``doc_id``, its ``start``, ``n_tokens`` and ``ids`` as little-endian uint32 bytes."""
+        """Each ``doc_id, start, n_tokens``, and its ``ids`` as little-endian uint32 bytes."""
         index = self.index()
         n_tokens = index.agg(F.sum("n_tokens")).first()[0] or 0
         n_tasks = max(n_tokens // _TOKENS_PER_TASK, self.spark.sparkContext.defaultParallelism)
@@ -111,9 +111,10 @@ class TokenStore:
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``token_id`` at each ``position`` that lies in the store, from 0."""
         stripe = _TOKENS_PER_STRIPE
-        stripes = f"explode(sequence(start div {stripe}, (start + n_tokens) div {stripe})) AS stripe"
+        stripes = F.expr(f"sequence(start div {stripe}, (start + n_tokens) div {stripe})")
+        segments = self.index().withColumn("stripe", F.explode(stripes))
         wanted = positions.selectExpr("bigint(position)", f"position div {stripe} AS stripe")
-        found = lookup(wanted, self.index().selectExpr("*", stripes), ["stripe"], "inner")
+        found = lookup(wanted, segments, ["stripe"], "inner")
         found = found.where("position >= start AND position < start + n_tokens")
         read = partial(_read_tokens, folder=self.folder)
         schema = "position long, doc_id long, token_id long"

@@ -42,8 +42,9 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark)
     short, long, wide = words_of(prose(13, 1)), prose(40, 2), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     items = [(1, " ".join(short)), (2, long), (2, long), (None, prose(20, 3)), (4, wide)]
     items += [(5, None), (6, ""), (7, "one"), (8, prose(120, 902)[:200]), (9, prose(100, 905))]
+    pairs = enumerate(combinations(range(13), 2))
     leaks = [
-        *(f"{prose(n, 50 + n)} {replaced(short, two)}" for n, two in enumerate(combinations(range(13), 2))),
+        *(f"{prose(n, 50 + n)} {replaced(short, two)}" for n, two in pairs),
         "“" + " — ".join(words_of(long)).upper() + "”",
         replaced(words_of(long), range(0, 40, 7)) + " " + long,
         prose(20, 3),
@@ -60,7 +61,8 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark)
     assert_rows(find_overlaps(docs, benchmark), expected)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [r for r in rows if not any(brute_force([r], items))])
+    innocent = [row for row in rows if not any(brute_force([row], items))]
+    assert_rows(kept.select("doc_id", "text"), innocent)
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

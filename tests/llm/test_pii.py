@@ -78,7 +78,7 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes_alone(spark, sample_dir
 
 
 def test_the_classifier_carries_over_to_spans_on_which_every_labeler_abstains(spark):
-    known = [f"{first} {last}" for first in ("Anna", "Juan", "Peter") for last in ("Ek", "Oy", "Ulm")]
+    known = [f"{a} {b}" for a in ("Anna", "Juan", "Peter") for b in ("Ek", "Oy", "Ulm")]
     texts = [f"it was signed by {name} today" for name in [*known, "Zorvan Ek"]] + ["in Lower Dale"]
     docs = documents(spark, enumerate(texts))
     masked = docs.select(mask_personal_data("text", fit_span_classifier(docs))).distinct()

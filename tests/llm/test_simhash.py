@@ -61,8 +61,7 @@ def test_links_connect_what_all_close_pairs_would_also_in_dense_clusters(spark):
 
 def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
     base = prose(3_000, 1)
-    rows = [(5, base), (3, base.upper().replace("É", "é").replace("Ñ", "ñ")), (None, base + " end")]
-    rows += odd_rows()
+    rows = [(5, base), (3, base.encode().upper().decode()), (None, base + " end"), *odd_rows()]
     docs = documents(spark, rows)
     expected = [(doc_id, signed(own), least) for doc_id, own, least in brute_force(rows)]
     assert [least for *_, least in expected[:3]] == [3, 3, 3]

@@ -13,8 +13,8 @@ SINGLE_PAGES = {
     "<p>a &amp; b&#33;\n\t <b>c</b>d&nbsp;e<p>f<br>g": "a & b! cd e\nf\ng",
     "<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c -->plain": "plain",
     "<nav>n</nav><header>h</header><p>text</p><aside>s</aside><form>f</form><footer>f": "text",
-    "<div id=cookieNotice>c</div><p>a</p><div class='user-comments'><article>c</article></div>": "a",
-    "<p>out</p><article><header><h1>T</h1></header><p>a<div class=ad>x</div><p>b</article>": "T\na\nb",
+    "<div id=cookieNotice>c</div><p>a</p><div class=user-comments><article>c</article></div>": "a",
+    "<p>out</p><article><header><h1>T</h1></header><p>a<div class=ad>x</div><p>b": "T\na\nb",
     "<form><div class=has-sidebar><h1>T</h1><p>long text</p><aside>s</aside></div>": "T\nlong text",
     "<ul><li><a href=/>Home</a><li>item with <a href=/>link</a></ul>": "item with link",
     "<table><tr><td>a<td>b<tr><td class=menu>c<td>d</table>": "a\nb\nd",
@@ -32,15 +32,16 @@ def test_blocks_of_a_single_page(page):
 
 
 def unlabelled(n, body):
-    return f"""<div id=x{n}><div>Our site</div><div><a href="/?from={n}">All</a> topics here</div></div>
+    return f"""<div id=x{n}><div>Our site</div>
+        <div><a href="/?from={n}">All</a> topics here</div></div>
         <div><h2>Story {body}</h2><p>Text {body}</p></div><div>Made in a shed</div>"""
 
 
 @pytest.mark.parametrize("use_labels", [True, False])
 def test_what_a_host_repeats_goes_and_copies_of_an_article_stay(spark, use_labels):
     def marked(n):
-        aside = "<p>A line that a few quote</p>" * (n < 2)
-        return f"<article><p>Piece {n}</p>{aside}<p>Tell a friend</p></article>"
+        own = [f"Piece {n}", "A line that a few quote"][: 2 if n < 2 else 1]
+        return f"<article><p>{'<p>'.join(own)}<p>Tell a friend</article>", "\n".join(own)
 
     whole = "Our site\nAll topics here\nStory {0}\nText {0}\nMade in a shed".format
     long = [f"Paragraph {n}" for n in range(20_000)]
@@ -50,10 +51,7 @@ def test_what_a_host_repeats_goes_and_copies_of_an_article_stay(spark, use_label
         (20, "http://a.test/bare", "<div>Made in a shed</div>", ""),
         *[(21, "http://alone.test/", unlabelled(0, 1), whole(1))] * 4,
         *((None, None, unlabelled(n, n), whole(n)) for n in range(4)),
-        *(
-            (30, f"http://b.test/{n}", marked(n), f"Piece {n}" + "\nA line that a few quote" * (n < 2))
-            for n in range(10)
-        ),
+        *((30, f"http://b.test/{n}", *marked(n)) for n in range(10)),
         (40, "http://b.test/", None, ""),
         (41, "no url", "<p>".join(long), "\n".join(long)),
     ]
