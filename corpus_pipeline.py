@@ -1,7 +1,7 @@
 """From raw documents to token ids that are ready for training.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of ``docs``. ``sf_dir`` holds the tables ``documents``, ``labels`` and
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return the columns of ``docs``. ``sf_dir`` holds the tables ``documents``, ``labels`` and
 ``benchmark``. Null ids and extra columns pass through every stage, and no rows give no rows.
 """
 
