@@ -1,25 +1,20 @@
 """Running a byte-level BPE tokenizer over much text by asking it about each distinct word once."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-from sluice.llm.arrays import (
-    bounded_slices,
-    byte_sizes,
-    concat_lists,
-    cut_strings,
-    flat_bytes,
-    offsets_of,
-)
+from sluice.llm.arrays import concat_lists, cut_strings, flat_bytes, offsets_of
 
 _MEMO_BYTES = 32 << 20
-_CALL_BYTES = 16 << 10
+_WORDS_PER_CALL = 128
 
 
 def read_tokenizer(path: str) -> str:
@@ -41,6 +36,35 @@ def read_tokenizer(path: str) -> str:
     return text
 
 
+def word_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from words to their ids.
+
+    Most of the library's time goes into each call, so neighbours that it would part anyway are
+    passed as one text, whose ids are then divided by their bytes.
+    """
+    # A task has one core, but the library would start a thread and a cache for each of the host's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[token_id] = len(token.content.encode())
+
+    def ids_of(phrase: str) -> list[int]:
+        return tokenizer.encode_batch_fast([phrase], add_special_tokens=False)[0].ids
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(words)
+        is_edge = ~np.isin(offsets, _word_offsets(data, offsets[:1]))
+        is_edge[::_WORDS_PER_CALL] = is_edge[-1] = True
+        phrases = cut_strings(data, offsets[is_edge]).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(ids_of, phrases)), np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), offsets), ids)
+
+    return encode
+
+
 class WordMemo:
     """Maps texts to the concatenated integer lists of their words, remembering recent words.
 
@@ -48,7 +72,7 @@ class WordMemo:
     whole texts.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray]):
         self._compute = compute
         self._forget()
 
@@ -72,13 +96,9 @@ class WordMemo:
         return concat_lists(self._lists, codes, np.searchsorted(word_offsets, text_offsets))
 
     def _learn(self, words: pa.Array) -> None:
-        parts = [self._lists]
-        for some in bounded_slices(byte_sizes(words), _CALL_BYTES):
-            lists = list(self._compute(words[some].to_numpy(zero_copy_only=False).tolist()))
-            offsets = offsets_of(list(map(len, lists)))
-            values = np.fromiter(chain.from_iterable(lists), np.int32, offsets[-1])
-            parts.append(pa.ListArray.from_arrays(offsets, values))
-        self._words, self._lists = pa.concat_arrays([self._words, words]), pa.concat_arrays(parts)
+        self._words = pa.concat_arrays([self._words, words])
+        self._lists = pa.concat_arrays([self._lists, self._compute(words)])
+        pa.default_memory_pool().release_unused()
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

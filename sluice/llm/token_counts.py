@@ -51,7 +51,7 @@ def count_tokens(text: ColumnOrName, tokenizer_path: str) -> Column:
     @F.arrow_udf("n_tokens long, tree binary")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = _Measure(tokenizer_json)
-        sizes_of = WordMemo(lambda words: map(measure.flat, words))
+        sizes_of = WordMemo(measure.each)
         for texts in batches:
             rows = []
             for some in bounded_slices(byte_sizes(texts), _BATCH_BYTES):
@@ -97,15 +97,21 @@ class _Measure:
         self._encode = tokenizer.model.tokenize
         self.n_chars = 0
 
-    def flat(self, text: str) -> list[int]:
-        sizes = []
-        for pretoken, (start, end) in self._split(text):
-            sizes += end - start, len(self._encode(pretoken))
-        return sizes
-
     def __call__(self, text: str) -> np.ndarray:
         self.n_chars += len(text)
-        return np.array(self.flat(text), np.int64).reshape(-1, 2)
+        return np.fromiter(self._sizes(text), np.int64).reshape(-1, 2)
+
+    def each(self, words: pa.Array) -> pa.ListArray:
+        sizes, offsets = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            sizes += self._sizes(word)
+            offsets.append(len(sizes))
+        return pa.ListArray.from_arrays(offsets, pa.array(sizes, pa.int32()))
+
+    def _sizes(self, text: str) -> Iterator[int]:
+        for pretoken, (start, end) in self._split(text):
+            yield end - start
+            yield len(self._encode(pretoken))
 
 
 def _edit(text: str, content: bytes | None, edits: list | None, measure: _Measure) -> tuple:

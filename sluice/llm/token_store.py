@@ -27,11 +27,10 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sluice.llm import direct_codes
 from sluice.llm.arrays import Batches, rebatch, run_starts
-from sluice.llm.byte_bpe import WordMemo, read_tokenizer
+from sluice.llm.byte_bpe import WordMemo, read_tokenizer, word_encoder
 from sluice.llm.corpus import or_empty, store
 from sluice.llm.direct_codes import WORD, DirectCodes
 from sluice.operators.joins import lookup
@@ -127,8 +126,7 @@ def _write_file(
     segments = rebatch(batches, "text", segment_bytes)
     if (first := next(segments, None)) is None:
         return
-    encode = partial(Tokenizer.from_str(tokenizer_json).encode_batch_fast, add_special_tokens=False)
-    ids_of = WordMemo(lambda words: (encoding.ids for encoding in encode(words)))
+    ids_of = WordMemo(word_encoder(tokenizer_json))
     file_system, root = FileSystem.from_uri(folder)
     file_system.create_dir(root)
     name, private = f"tokens-{TaskContext.get().partitionId():010d}.dac", f".{uuid4().hex}.partial"

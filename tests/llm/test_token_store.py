@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sluice.llm import direct_codes
-from sluice.llm.byte_bpe import WordMemo, read_tokenizer
+from sluice.llm.byte_bpe import WordMemo, read_tokenizer, word_encoder
 from sluice.llm.corpus import tokenizer_file
 from sluice.llm.jobs import BYTE_BPE_FILE, stored_token_ids
 from sluice.llm.token_store import write_token_store
@@ -18,6 +18,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 
 PATH = tokenizer_file(BYTE_BPE_FILE)
 TOKENIZER = Tokenizer.from_file(PATH)
+ENCODE_WORDS = word_encoder(read_tokenizer(PATH))
 
 
 def encode(text):
@@ -53,7 +54,7 @@ def test_chunk_widths_follow_the_values():
 @given(st.lists(st.text(" \n\t'sl,.1aZé\u00a0\u2003\u3000\x85日😀", max_size=24), max_size=4))
 @settings(max_examples=300, deadline=None)
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
-    ids_of = WordMemo(lambda words: map(encode, words))
+    ids_of = WordMemo(ENCODE_WORDS)
     for _ in range(2):
         assert ids_of(pa.array(texts, pa.string())).to_pylist() == list(map(encode, texts))
 
