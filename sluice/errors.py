@@ -1,15 +1,21 @@
 """Errors, one per stage at which a job can refuse its input."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class SluiceError(Exception):
     """Base class of every error that this library raises on purpose."""
 
 
 class StageError(SluiceError):
-    """A stored stage is not the one that the next step expects."""
+    """A step cannot go on with its input. Each step has its own subclass."""
 
 
-class ExtractionError(SluiceError):
+class ExtractionError(StageError):
     """An input is missing or cannot be read."""
 
 
@@ -21,12 +27,12 @@ class EntityExtractionError(ExtractionError):
     """The tagging service's answer is absent, malformed or incomplete."""
 
 
-class TransformationError(SluiceError):
-    """A parsed record lacks what its table needs."""
+class TransformationError(StageError):
+    """The parsed stage cannot be read, or a record lacks what its table needs."""
 
 
-class ValidationError(SluiceError):
-    """Quality checks have findings and the caller asked for none."""
+class ValidationError(StageError):
+    """The transformed stage cannot be read, or it has findings and the caller asked for none."""
 
 
 class MergeError(SluiceError):
@@ -40,3 +46,16 @@ ERROR_OF_STAGE = {
     "transform": TransformationError,
     "validate": ValidationError,
 }
+
+
+@contextmanager
+def failing_as(error: type[StageError]) -> Iterator[None]:
+    """Raise a step's own error when Spark fails within it or a stored stage is refused."""
+    try:
+        yield
+    except error:
+        raise
+    except (StageError, PySparkException) as cause:
+        raise error(str(cause).partition("\n\nJVM stacktrace")[0]) from cause
+    except Py4JJavaError as cause:
+        raise error(cause.java_exception.getMessage()) from cause

@@ -1,41 +1,160 @@
-"""Strict JSON reading on top of Spark's VARIANT type.
+"""Strict JSON reading, for documents of any size.
 
 ``from_json`` cannot tell an absent key from a null, or a number from a string, and it ignores
-whatever follows the first value. With VARIANT leaves an absent key is SQL null, a JSON null is a
-variant null, and every value keeps its type.
+whatever follows the first value. So documents are parsed as VARIANT. That type refuses some valid
+JSON, such as very long strings or repeated keys, and whatever it refuses gets a second opinion from
+Python's parser.
 """
 
+import json
+import re
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from sluice.functions.columns import ColumnOrName, as_column, evaluate_once
 
+# A value of any type is kept as one letter for its type, followed by its text if it has one.
+STRING, INTEGER, NULL, OTHER = "sino"
+
+_SPACE = re.compile(r"[ \t\n\r]*")
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
 
 def parse_json_columns(df: DataFrame, **shapes: str) -> DataFrame:
     """Replace JSON text columns by values of the given DDL types, parsing each text once.
 
     Text that is not exactly one well-formed JSON value becomes null, and so does any part that
-    does not have its declared shape. Keys match exactly. The last of a repeated key counts, for
-    which ``spark.sql.variant.allowDuplicateKeys`` is switched on in the session.
+    does not have its declared shape. Keys match exactly, and the last of a repeated key counts. A
+    ``variant`` in a shape takes any value, to be read by ``json_type`` and ``json_scalar``; it is
+    null only if its key is absent.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one value. Parsing ``[text, hash of text]`` and finding the hash in
     # second place proves that nothing followed that value.
-    wrapped, values = {}, {}
+    wrapped, shredded, values = {}, {}, {}
     for name, shape in shapes.items():
-        pair, seal = f"_{name}_pair", F.xxhash64(name)
+        pair, first_try, seal = f"_{name}_pair", f"_{name}_value", F.xxhash64(name)
         sealed = F.concat(F.lit("["), name, F.lit(","), seal.cast("string"), F.lit("]"))
         wrapped[pair] = F.try_parse_json(sealed)
-        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        values[name] = F.when(is_whole, F.try_variant_get(pair, "$[0]", shape))
-    return evaluate_once(df.withColumns(wrapped), **values).drop(*wrapped)
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(seal)
+        shredded[first_try] = F.when(is_whole, F.try_variant_get(pair, "$[0]", shape))
+        shredded[name] = F.when(~is_whole, F.col(name))
+        kind = T.DataType.fromDDL(shape)
+        values[name] = F.coalesce(_tag(F.col(first_try), kind), _second_opinion(name, kind))
+    parsed = evaluate_once(df.withColumns(wrapped), **shredded)
+    return evaluate_once(parsed, **values).select(df.columns)
+
+
+def json_type(value: ColumnOrName) -> Column:
+    """``STRING``, ``INTEGER`` (of up to 64 bits), ``NULL`` or ``OTHER``."""
+    return as_column(value).substr(1, 1)
+
+
+def json_scalar(value: ColumnOrName) -> Column:
+    """The text of a string or an integer; empty for other types."""
+    return F.substr(value, F.lit(2))
 
 
 def json_string(value: ColumnOrName) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_column(value).cast("string"))
+    """A value's text if it is a JSON string, else null."""
+    return F.when(json_type(value) == STRING, json_scalar(value))
+
+
+def object_members(text: str) -> Iterator[tuple[str, object, str]]:
+    """The key, value and source text of each member; ``ValueError`` unless it is one object."""
+    decode = _strict_decoder().raw_decode
+
+    def behind(mark: str, at: int) -> int:
+        at = _SPACE.match(text, at).end()
+        if not text.startswith(mark, at):
+            raise ValueError(f"Expected {mark} at {at}")
+        return _SPACE.match(text, at + len(mark)).end()
+
+    at, separator = behind("{", 0), ""
+    while not text.startswith("}", behind("", at)):
+        key, at = decode(text, behind(separator, at))
+        if not isinstance(key, str):
+            raise ValueError(f"Expected a key before {at}")
+        start = behind(":", at)
+        value, at = decode(text, start)
+        yield key, value, text[start:at]
+        separator = ","
+    if behind("}", at) < len(text):
+        raise ValueError(f"Text follows the object at {at}")
+
+
+def storable(text: str) -> str:
+    """The text with a ``?`` for half a surrogate pair, which UTF-8 cannot hold, as in Spark."""
+    return _LONE_SURROGATE.sub("?", text)
+
+
+def _strict_decoder() -> json.JSONDecoder:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.JSONDecoder(parse_int=Decimal, parse_constant=refuse)
+
+
+def _tag(value: Column, kind: T.DataType) -> Column:
+    """The value with each variant in it as a type letter and text."""
+    match kind:
+        case T.VariantType():
+            schema = F.schema_of_variant(value)
+            return (
+                F.when(schema == "STRING", F.concat(F.lit(STRING), value.cast("string")))
+                .when(schema == "BIGINT", F.concat(F.lit(INTEGER), value.cast("string")))
+                .when(schema == "VOID", NULL)
+                .when(value.isNotNull(), OTHER)
+            )
+        case T.StructType():
+            fields = (_tag(value[field.name], field.dataType).alias(field.name) for field in kind)
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case T.ArrayType():
+            return F.transform(value, lambda item: _tag(item, kind.elementType))
+        case T.MapType():
+            return F.transform_values(value, lambda _, item: _tag(item, kind.valueType))
+    return value
+
+
+def _second_opinion(text: str, kind: T.DataType) -> Column:
+    tagged = T.DataType.fromDDL(re.sub(r"\bvariant\b(?!:)", "string", kind.simpleString()))
+    arrow_type = to_arrow_type(tagged)
+
+    def parse(document: str | None) -> object:
+        try:
+            return None if document is None else _shaped(_strict_decoder().decode(document), kind)
+        except (ValueError, RecursionError):
+            return None
+
+    @F.arrow_udf(tagged)
+    def parsed(documents: pa.Array) -> pa.Array:
+        return pa.array([parse(document) for document in documents.to_pylist()], arrow_type)
+
+    return parsed(text)
 
 
-def json_text(value: ColumnOrName) -> Column:
-    """A variant written as JSON text; a JSON null gives null."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+def _shaped(value: object, kind: T.DataType) -> object:
+    """What ``_tag`` gives for a value that Python has parsed."""
+    match kind, value:
+        case T.VariantType(), str():
+            return STRING + storable(value)
+        case T.VariantType(), Decimal() if -(2**63) <= value < 2**63:
+            return f"{INTEGER}{int(value)}"
+        case T.VariantType(), _:
+            return NULL if value is None else OTHER
+        case T.StructType(), dict():
+            return {f.name: _shaped(value[f.name], f.dataType) for f in kind if f.name in value}
+        case T.ArrayType(), list():
+            return [_shaped(item, kind.elementType) for item in value]
+        case T.MapType(), dict():
+            return {storable(key): _shaped(item, kind.valueType) for key, item in value.items()}
+        case T.StringType(), str():
+            return storable(value)
+        case T.StringType(), _ if value is not None:
+            return json.dumps(value, separators=(",", ":"), sort_keys=True, default=int)
+    return None

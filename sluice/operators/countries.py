@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.text import email_domain
+from sluice.functions.text import email_domain, words
 from sluice.operators.cleaning import dedupe_first
 from sluice.operators.joins import lookup, union_all
 from sluice.operators.phrases import find_phrases, phrase_dictionary
@@ -87,3 +87,38 @@ def research_by_country(links: DataFrame, papers: DataFrame, countries: DataFram
             "country_rank": F.rank().over(Window.orderBy(F.desc("papers"))),
         }
     )
+
+
+def characteristic_words(
+    papers: DataFrame, links: DataFrame, countries: DataFrame, top: int, min_papers: int
+) -> DataFrame:
+    """Each country's ``top`` words, by the share of all papers with the word that are its own.
+
+    A word must be in ``min_papers`` of the country's papers, and not in one of its names. Counts
+    are summed before each shuffle, so common words and large countries are no hot keys.
+    """
+    vocabulary = papers.select("paper_id", _distinct_words("title", "full_text").alias("words"))
+    linked = links.groupBy("paper_id").agg(F.collect_set("country_code").alias("codes"))
+    # The null country stands for all papers.
+    counts = (
+        vocabulary.join(linked, "paper_id", "left")
+        .selectExpr("words", "explode(array_append(nvl(codes, array()), NULL)) AS country_code")
+        .select("country_code", F.explode("words").alias("word"))
+        .groupBy("country_code", "word")
+        .agg(F.count("*").alias("papers"))
+        .where(F.col("papers") >= min_papers)
+        .withColumn("all_papers", F.max("papers").over(Window.partitionBy("word")))
+        .where(F.isnotnull("country_code"))
+    )
+    own = F.explode(_distinct_words("country_name", "other_names")).alias("word")
+    foreign = counts.join(countries.select("country_code", own), ["country_code", "word"], "anti")
+    share = F.expr("papers / all_papers")
+    by_share = Window.partitionBy("country_code").orderBy(share.desc(), F.desc("papers"), "word")
+    ranked = foreign.withColumns({"word_rank": F.row_number().over(by_share), "share": share})
+    return ranked.where(F.col("word_rank") <= top).select(
+        "country_code", "word_rank", "word", "papers", "all_papers", "share"
+    )
+
+
+def _distinct_words(*texts: str) -> Column:
+    return F.array_distinct(F.transform(F.array_distinct(words(F.concat_ws(" ", *texts))), F.lower))

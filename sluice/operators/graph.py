@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.columns import named
 from sluice.operators.joins import lookup
-from sluice.storage.scratch import materialize
+from sluice.storage.scratch import materialize, supersede
 
 _TILE_SIDE = 64
 _STEPS_PER_SAVE = 6
@@ -104,7 +104,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("u != v").selectExpr("greatest(u, v) AS node", "least(u, v) AS parent")
     links = materialize(links.distinct(), "components")
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = supersede(links, _small_star(_large_star(links)), "components")
     return links.withColumnRenamed("parent", "component")
 
 
@@ -154,9 +154,10 @@ def weighted_pagerank(
     state = nodes.withColumns({"score": guess, "previous": guess})
     step = 0
     while True:
+        saved = state
         for step in range(step + 1, step + 1 + _STEPS_PER_SAVE):
             state = _pagerank_step(state, arcs, restart, damping, _chebyshev_weight(step, damping))
-        state = materialize(state, "scores")
+        state = supersede(saved, state, "scores")
         if _relative_error_bound(state, restart, damping) <= tolerance:
             return state.selectExpr(*nodes.columns, "previous + residual AS score")
 

@@ -10,22 +10,29 @@ from sluice.operators.joins import lookup
 from sluice.storage.scratch import materialize
 
 _MOST_BROADCAST_RUNS = 200_000
+# Spark pads the numbers in file names to five digits, so more files would sort out of order.
+_MOST_SORTED_FILES = 100_000
+
+
+def sort_for_files(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort the rows so that, once written, they are in order across the files taken by name."""
+    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MOST_SORTED_FILES:
+        return df.orderBy(*order)
+    return df.repartitionByRange(_MOST_SORTED_FILES, *order).sortWithinPartitions(*order)
 
 
 def sort_series(df: DataFrame, keys: Sequence[str], instant: str) -> DataFrame:
     """Order by the keys, with each series' latest row first."""
-    return df.orderBy(*keys, F.desc(instant))
+    return sort_for_files(df, [*keys, F.desc(instant)])
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows from 1, without gaps, in the given order.
 
     The rows are range-partitioned and sorted, and each range is numbered from the total size of
-    the ranges before it.
+    the ranges before it. Finding the ranges runs the last stage of ``df`` a second time.
     """
-    # Range partitioning samples its input first. Behind a shuffle, that does not compute it twice.
-    dealt = df.withColumn("_deal", F.hash("*")).repartition("_deal").drop("_deal")
-    ranges = dealt.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
     n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return _number_runs(ranges.withColumn("_run", F.spark_partition_id()), n_ranges, name)
 
@@ -33,7 +40,7 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1 as they lie in the files, taken by name."""
     run = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return _number_runs(scan.withColumn("_run", run), len(scan.inputFiles()), name)
+    return _number_runs(scan.withColumn("_run", run), len(scan._jdf.inputFiles()), name)
 
 
 def _number_runs(runs: DataFrame, n_runs: int, name: str) -> DataFrame:

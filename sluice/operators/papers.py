@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions import json
 from sluice.functions.columns import evaluate_once, first_label, struct_of
-from sluice.functions.json import json_string, parse_json_columns
+from sluice.functions.json import json_scalar, json_string, json_type, parse_json_columns
 from sluice.functions.text import non_empty
 
 _METADATA = (
@@ -34,7 +35,7 @@ def parse_papers(parsed: DataFrame, citations: bool = False) -> DataFrame:
     reason = first_label(
         {
             "bad_metadata": F.isnull("_front"),
-            "no_title": title.isNull() | ~F.schema_of_variant(title).isin("STRING", "VOID"),
+            "no_title": title.isNull() | ~json_type(title).isin(json.STRING, json.NULL),
             "no_authors": authors.isNull() | (F.size(authors) == 0),
             "bad_author": F.exists(authors, F.isnull),
             "bad_body_text": F.isnull("_sections"),
@@ -90,14 +91,13 @@ def parse_bibliography(papers: DataFrame) -> DataFrame:
 
     def described(item: Column) -> Column:
         entry = item["value"]
-        year = entry["year"].cast("string")
-        is_year = F.schema_of_variant(entry["year"]).isin("BIGINT", "STRING")
+        year = json_scalar(entry["year"])
         return struct_of(
             ref_id=item["key"],
             entry=struct_of(
                 cited_title=entry["title"],
                 venue=entry["venue"],
-                cited_year=F.when(is_year & year.rlike(r"^[0-9]{4}\z"), year.cast("int")),
+                cited_year=F.when(year.rlike(r"^[0-9]{4}\z"), year.cast("int")),
                 doi=F.lower(F.get(entry["other_ids"]["DOI"], 0)),
             ),
         )

@@ -9,7 +9,7 @@ from sluice.functions.columns import evaluate_once
 from sluice.functions.text import words
 from sluice.operators.joins import lookup
 
-# The first words of a dictionary are hashed into at most this many rows, which can therefore
+# The first words of a dictionary are hashed into at most this many rows of three numbers, which can
 # always be broadcast. A collision only adds a candidate, which the exact join then drops.
 _HEAD_SLOTS = 1 << 21
 
@@ -38,8 +38,10 @@ def find_phrases(
     The texts are never shuffled. Only words that begin some phrase are extended, only to the
     lengths that such phrases have, and only those candidates meet the dictionary.
     """
-    heads = dictionary.groupBy(_slot(F.substring_index("phrase", " ", 1)).alias("_slot")).agg(
-        F.collect_set(F.size(F.split("phrase", " "))).alias("_lengths")
+    heads = (
+        dictionary.withColumn("n_words", F.size(F.split("phrase", " ")))
+        .groupBy(_slot(F.substring_index("phrase", " ", 1)).alias("_slot"))
+        .agg(F.expr("bit_or(1L << n_words % 64) AS _lengths"), F.max("n_words").alias("_longest"))
     )
     tokens = evaluate_once(texts.select(*ids, text), _words=words(text)).select(
         *ids, "_words", F.posexplode("_words").alias("_offset", "_word")
@@ -47,8 +49,9 @@ def find_phrases(
     spans = (
         tokens.withColumn("_slot", _slot(F.lower("_word")))
         .join(F.broadcast(heads), "_slot")
-        .selectExpr(*ids, "_words", "_offset + 1 AS start", "explode(_lengths) AS n_words")
-        .where("start + n_words - 1 <= size(_words)")
+        .selectExpr("*", "explode(sequence(1, least(_longest, size(_words) - _offset))) AS n_words")
+        .where("getbit(_lengths, n_words % 64) = 1")
+        .selectExpr(*ids, "_words", "_offset + 1 AS start", "n_words")
     )
     wanted = {"phrase": _phrase(F.slice("_words", "start", "n_words"))}
     if words_after is not None:

@@ -80,6 +80,8 @@ def redeliveries(digests: DataFrame) -> DataFrame:
     its distance from the first of its group.
     """
     group = ["family", "meta_sha1_hash"]
+    # Behind a shuffle, the digests are not computed again for finding the ranges.
+    digests = digests.repartition("archive_path")
     placed = with_position(digests, [*group, "arrived_at", "archive_path"], "position")
     firsts = placed.groupBy(*group).agg(
         F.min(F.struct("position", "archive_path", "arrived_at")).alias("first"),
@@ -115,7 +117,7 @@ def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = []
     for family, (table, suffix) in FAMILIES.items():
         archives = read_table(spark, data_dir, table).drop("arrived_at")
-        members = archive_members(archives, suffix, read=False)
+        members = archive_members(archives, suffix)
         listings.append(members.withColumn("family", F.lit(family)))
     entries = union_all(listings).where(F.isnotnull("member_ordinal"))
     return entries.select(

@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.errors import TransformationError, failing_as
 from sluice.functions.columns import ColumnOrName, first_label, hash_led, named
 from sluice.functions.dates import midnight_utc
 from sluice.functions.numbers import finite
 from sluice.operators import cleaning
 from sluice.operators.ordering import sort_series
 from sluice.plans.feed.extraction import STEM
-from sluice.schemas import PARSED_FEED, TRANSFORMED_FEED
+from sluice.schemas import ARRIVAL, PARSED_FEED, TRANSFORMED_FEED
 from sluice.session import concurrently
 from sluice.sources.tables import read_table
-from sluice.storage.stages import PARSED, TRANSFORMED, Stages, read_stage
+from sluice.storage.stages import PARSED, TRANSFORMED, Stages, open_stage
 
 TRADED = "trading_datetime"
 SERIES = ("broker", "stock_id")
@@ -92,9 +93,10 @@ def read_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_records(read_records(spark, data_dir)).select(*KEY).distinct()
 
 
+@failing_as(TransformationError)
 def transform(parsed_path: str, stages: Stages, output_stage: str = TRANSFORMED) -> DataFrame:
-    """Clean a stored parsed stage into the transformed stage, and return that."""
-    parsed = read_stage(stages.spark, parsed_path, PARSED, PARSED_FEED, stages.file_format)
+    """Clean a parsed stage, stored as Parquet or CSV, into the transformed stage and return it."""
+    parsed = open_stage(stages.spark, parsed_path, PARSED, PARSED_FEED, optional=ARRIVAL.names)
     return transform_records(parsed, stages, delivery_order(), output_stage)
 
 

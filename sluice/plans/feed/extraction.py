@@ -5,14 +5,16 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluice.errors import ExtractionError, failing_as
 from sluice.operators.joins import lookup
 from sluice.schemas import ARCHIVES, LOAN_CSV, LOAN_RECORDS, PARSED_FEED, QUARANTINED_ARCHIVES
-from sluice.session import concurrently
 from sluice.sources import zipped_csv
-from sluice.sources.archives import Paths, scan_archives, with_bytes
+from sluice.sources.archives import Paths, fingerprint, scan_archives, with_bytes
 from sluice.sources.tables import read_documents, read_table
 from sluice.sources.zipped_csv import CsvRules
+from sluice.storage.files import replace_parquet
 from sluice.storage.quarantine import QUARANTINE, quarantine, quarantine_and
 from sluice.storage.scratch import materialize, temporary_scratch
 from sluice.storage.stages import PARSED, Stages
@@ -33,6 +35,7 @@ LENIENT_RULES = replace(
 )
 
 
+@failing_as(ExtractionError)
 @temporary_scratch()
 def extract(
     archives: DataFrame,
@@ -47,11 +50,17 @@ def extract(
     With ``strict``, a refused archive raises ``ExtractionError`` and no stage is written.
     """
     records, rejects = zipped_csv.extract_csv(archives, rules, ingested_at)
-    write = partial(stages.write, output_stage, records.select(PARSED_FEED.names))
+    write = partial(stages.write, output_stage, _as_parsed(records, is_recovered=False))
     refused = _with_bytes(rejects, archives)
     return quarantine_and(write, refused, stages.path(QUARANTINE), "archive_path", strict)
 
 
+def stages_of_load(stages: Stages, archives: DataFrame, rules: CsvRules = AGREED_RULES) -> Stages:
+    """The subfolder in which a load keeps the stages and the quarantine of just these archives."""
+    return stages.within(f"load-{fingerprint(archives, rules, stages.file_format)}")
+
+
+@failing_as(ExtractionError)
 def replay_quarantine(stages: Stages, rules: CsvRules = LENIENT_RULES) -> DataFrame:
     """Extract the quarantined archives again by other rules and return the recovered records.
 
@@ -60,20 +69,19 @@ def replay_quarantine(stages: Stages, rules: CsvRules = LENIENT_RULES) -> DataFr
     """
     held = stages.spark.read.schema(ARCHIVES).parquet(stages.path(QUARANTINE))
     records, rejects = zipped_csv.extract_csv(held, rules)
-    recovered = records.select(PARSED_FEED.names)
-    identity = ["meta_filename", "row_ordinal"]
-    # The semi-join comes first so that the large stage is filtered, not shuffled.
-    present = stages.read(PARSED, PARSED_FEED).join(recovered, identity, "left_semi")
-    absent = lookup(recovered, present, identity, "left_anti")
-    _, still_refused = concurrently(
-        stages.spark,
-        lambda: stages.write(PARSED, absent, "append"),
-        lambda: materialize(_with_bytes(rejects, held), "still-refused"),
-    )
-    quarantine(still_refused, stages.path(QUARANTINE))
+    recovered = _as_parsed(records, is_recovered=True)
+    present = stages.read(PARSED, PARSED_FEED).where("is_recovered")
+    absent = lookup(recovered, present, ["meta_filename", "row_ordinal"], "left_anti")
+    if not absent.isEmpty():
+        stages.write(PARSED, absent, "append")
+    replace_parquet(_with_bytes(rejects, held), stages.path(QUARANTINE))
     return recovered
 
 
+def _as_parsed(records: DataFrame, is_recovered: bool) -> DataFrame:
+    return records.withColumn("is_recovered", F.lit(is_recovered)).select(PARSED_FEED.names)
+
+
 def _with_bytes(rejects: DataFrame, archives: DataFrame) -> DataFrame:
     return with_bytes(rejects, archives).select(QUARANTINED_ARCHIVES.names)
 
@@ -125,9 +133,14 @@ def feed_replay_quarantine(
 ) -> DataFrame:
     """Recover refused deliveries with more lenient reading rules and return their records.
 
-    The deliveries are extracted by the agreed rules first, unless ``out_dir`` holds that result.
+    If ``out_dir`` holds a load of these deliveries, its quarantine is replayed, and the next load
+    there takes the records in. Otherwise they are extracted by the agreed rules first, unless
+    ``out_dir`` holds that result.
     """
     stages = Stages.under(spark, out_dir, STEM)
-    if not stages.is_finished(PARSED, QUARANTINE):
-        extract(read_documents(spark, data_dir, "feed_archives"), stages)
+    archives = read_documents(spark, data_dir, "feed_archives")
+    if out_dir and (loaded := stages_of_load(stages, archives)).is_finished(PARSED, QUARANTINE):
+        stages = loaded
+    elif not stages.is_finished(PARSED, QUARANTINE):
+        extract(archives, stages)
     return replay_quarantine(stages, rules).select(LOAN_RECORDS.names)

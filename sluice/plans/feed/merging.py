@@ -45,6 +45,7 @@ class DailyFeed:
     """
 
     def __init__(self, stages: Stages):
+        stages = stages.within("daily_merge")
         self._rows = AppendTable(stages.spark, stages.path(TRANSFORMED), TRANSFORMED_FEED, TRADED)
         self._ledger = AppendTable(stages.spark, stages.path("ledger"), _LEDGER)
 

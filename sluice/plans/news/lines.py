@@ -41,7 +41,8 @@ def company_lines(
     """
     judged = materialize(judge_articles(articles, responses, vocabulary), "judged-articles")
     companies = entities.sort_entities(judged.select("article_id", "companies"))
-    return _publish(companies, rejected_articles(judged, articles), lookups, out_dir, strict)
+    stages = Stages.under(articles.sparkSession, out_dir, STEM)
+    return _publish(companies, rejected_articles(judged, articles), lookups, stages, strict)
 
 
 @temporary_scratch()
@@ -57,13 +58,13 @@ def company_lines_by_alias(
     line_no = F.row_number().over(Window.partitionBy("article_id").orderBy("org_perm_id"))
     tags = entities.tag_entities(bodies, aliases, "company").withColumn("line_no", line_no)
     companies = lookup(tags, entities.company_profiles(aliases), ["org_perm_id"])
-    return _publish(companies, rejects.drop("body").distinct(), lookups, out_dir, strict)
+    stages = Stages.under(articles.sparkSession, out_dir, f"{STEM}_by_alias")
+    return _publish(companies, rejects.drop("body").distinct(), lookups, stages, strict)
 
 
 def _publish(
-    companies: DataFrame, rejects: DataFrame, lookups: DataFrame, out_dir: str | None, strict: bool
+    companies: DataFrame, rejects: DataFrame, lookups: DataFrame, stages: Stages, strict: bool
 ) -> DataFrame:
-    stages = Stages.under(companies.sparkSession, out_dir, STEM)
     order = ["article_id", "line_no"]
     dates = entities.ipo_dates(lookups)
     enriched = entities.enrich_ipo_date(companies.select(*order, *COMPANY.names), dates)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import all_labels, first_label, named
 from sluice.operators import entities
 from sluice.operators.entities import TaggerVocabulary
-from sluice.operators.joins import lookup, union_all
+from sluice.operators.joins import lookup_few, union_all
 from sluice.schemas import COMPANY
 from sluice.sources.tables import read_documents, read_table
 from sluice.storage.quarantine import (
@@ -68,7 +68,7 @@ def judge_articles(
 def rejected_articles(judged: DataFrame, articles: DataFrame) -> DataFrame:
     """The rejects among ``judge_articles`` rows, as a quarantine keeps them: with their XML."""
     rejects = judged.where(F.isnotnull("reason")).select("article_id", "stage", "reason", "detail")
-    return lookup(articles, rejects, ["article_id"], "inner").dropDuplicates(["article_id"])
+    return lookup_few(articles, rejects, ["article_id"], "inner").dropDuplicates(["article_id"])
 
 
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +98,7 @@ def read_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _set_aside(rejects: DataFrame, subject: str, out_dir: str | None, strict: bool) -> None:
-    stages = Stages.under(rejects.sparkSession, out_dir, STEM)
+def _set_aside(rejects: DataFrame, subject: str, stages: Stages, strict: bool) -> None:
     stored = quarantine(rejects, stages.path(QUARANTINE))
     if strict:
         fail_on_rejects(stored, subject)
@@ -111,7 +110,8 @@ def article_bodies(
     """Extract the body of every article, and quarantine those without a readable one."""
     parsed = materialize(parse_articles(read_articles(spark, data_dir)), "bodies")
     bodies, rejects = route_errors(parsed, "body")
-    _set_aside(rejects.drop("body").distinct(), "article_id", out_dir, strict)
+    stages = Stages.under(spark, out_dir, "bodies")
+    _set_aside(rejects.drop("body").distinct(), "article_id", stages, strict)
     return bodies.select("article_id", "body").distinct()
 
 
@@ -121,7 +121,8 @@ def tagger_companies(
     """Read the companies out of each article's last answer, and quarantine faulty answers."""
     answers = entities.latest_responses(parse_responses(read_responses(spark, data_dir)))
     sound, rejects = route_errors(materialize(answers, "answers"), "entities")
-    _set_aside(rejects.drop("companies"), "response_id", out_dir, strict)
+    stages = Stages.under(spark, out_dir, "answers")
+    _set_aside(rejects.drop("companies"), "response_id", stages, strict)
     return sound.select("*", F.inline("companies")).select(
         "article_id", "entity_pos", *COMPANY.names, "response_id", "fetched_at"
     )

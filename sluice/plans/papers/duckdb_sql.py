@@ -206,3 +206,26 @@ SELECT email_domain, count(DISTINCT paper_id) AS papers,
            AS unplaced_papers
 FROM emails WHERE country_code IS NULL AND email_domain IS NOT NULL GROUP BY email_domain
 """
+
+CHARACTERISTIC_WORDS = f"""{_COUNTRIES}, vocabulary AS (
+    SELECT DISTINCT paper_id, word FROM tokens
+), counted AS (
+    SELECT country_code, word, count(*) AS papers,
+           (SELECT count(*) FROM vocabulary v WHERE v.word = vocabulary.word) AS all_papers
+    FROM vocabulary JOIN links USING (paper_id) ANTI JOIN name_tokens USING (country_code, word)
+    GROUP BY country_code, vocabulary.word HAVING count(*) >= 5
+)
+SELECT country_code, (row_number() OVER (
+           PARTITION BY country_code ORDER BY papers / all_papers DESC, papers DESC, word
+       ))::INT AS word_rank, word, papers, all_papers, papers / all_papers AS share
+FROM counted QUALIFY word_rank <= 20
+"""
+
+STAGE_ACCOUNT = f"""{_PAPERS}
+SELECT 'papers' AS family, 'parsed' AS stage, meta_sha1_hash AS unit, count(*) AS n_rows,
+       coalesce(sum(length(body_text)), 0)::BIGINT AS control_total
+FROM parsed_papers GROUP BY meta_sha1_hash
+UNION ALL
+SELECT 'papers', 'transformed', meta_sha1_hash, count(*), sum(length(full_text))::BIGINT
+FROM all_authors GROUP BY meta_sha1_hash
+"""

@@ -126,3 +126,12 @@ def unmapped_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("email_domain")
         .agg(F.count("*").alias("papers"), F.count_if(~F.col("is_placed")).alias("unplaced_papers"))
     )
+
+
+def country_research_terms(
+    spark: SparkSession, data_dir: str, top: int = 20, min_papers: int = 5
+) -> DataFrame:
+    """List the words that are most characteristic of each country's papers."""
+    papers, countries = _stored_papers(spark, data_dir), read_table(spark, data_dir, "countries")
+    links = _links(papers, countries)
+    return operators.characteristic_words(papers, links, countries, top, min_papers)

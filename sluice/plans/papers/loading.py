@@ -1,11 +1,10 @@
 """Transform and load: one row per paper and author."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.errors import TransformationError, failing_as
 from sluice.functions.text import non_empty
 from sluice.operators.papers import count_emails, explode_authors, parse_papers
 from sluice.plans.papers.extraction import SKIPPED_MEMBERS, STEM, SUBTREES, extract
@@ -19,8 +18,8 @@ from sluice.storage.quarantine import (
     route_errors,
     sound_rows,
 )
-from sluice.storage.scratch import materialize, temporary_scratch
-from sluice.storage.stages import PARSED, TRANSFORMED, Stages, read_stage
+from sluice.storage.scratch import materialize
+from sluice.storage.stages import PARSED, TRANSFORMED, Stages, open_stage
 from sluice.storage.targets import Folder, SessionViews, Target, load_table
 
 AUTHOR_TABLE = f"{STEM}__{TRANSFORMED}"
@@ -42,9 +41,9 @@ def split_usable(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable.drop(*SUBTREES), unusable.select(*parsed.columns, "stage", "reason")
 
 
-@temporary_scratch()
+@failing_as(TransformationError)
 def transform(
-    parsed: DataFrame,
+    parsed: str | DataFrame,
     stages: Stages,
     schema: StructType = AUTHORS,
     strict: bool = False,
@@ -52,9 +51,13 @@ def transform(
 ) -> DataFrame:
     """Write the usable papers' authors as the transformed stage, and return it.
 
-    The other papers are quarantined. With ``strict`` they raise ``TransformationError``.
+    ``parsed`` is the path of a stage, as Parquet or CSV, or stored rows. A second scan beside the
+    first quarantines the other papers. With ``strict`` they raise ``TransformationError``.
     """
-    usable, unusable = split_usable(parsed)
+    if not isinstance(parsed, DataFrame):
+        parsed = open_stage(stages.spark, parsed, PARSED, PARSED_PAPERS)
+    usable, unusable = route_errors(parse_papers(parsed), "transform")
+    unusable = unusable.select(*parsed.columns, "stage", "reason")
 
     def write() -> DataFrame:
         authors = stages.write(output_stage, explode_authors(usable).select(schema.names))
@@ -78,14 +81,16 @@ def load_papers(
     Args:
         source: ZIP files, folders of them, or a DataFrame of archives.
         target: Where the table is replaced. A load that leaves no row keeps the old table.
-        work_dir: Where the stages, the quarantines and the reports go. Each set of archives has a
-            subfolder of its own, so repeating a stopped load resumes after its last finished stage.
+        work_dir: Where the stages, the quarantines and the reports go. Each set of archives, down
+            to their bytes, has a subfolder of its own, so repeating a stopped load resumes after
+            its last finished stage.
         strict: Whether a refused archive or an unusable paper raises and nothing is loaded.
         stage_format: ``"parquet"`` or ``"csv"``.
     """
     archives = source if isinstance(source, DataFrame) else scan_archives(spark, source)
     stages = Stages.under(spark, work_dir, STEM, stage_format)
-    stages = replace(stages, root=f"{stages.root}/load-{fingerprint(archives, stage_format)}")
+    if work_dir:
+        stages = stages.within(f"load-{fingerprint(archives, stage_format)}")
 
     if not stages.is_finished(PARSED, QUARANTINE, SKIPPED_MEMBERS):
         extract(archives, stages)
@@ -115,10 +120,7 @@ def papers_transform(
     strict: bool = False,
 ) -> DataFrame:
     """Give each author of the parsed papers, or of a stored ``parsed_stage``, a row."""
-    if parsed_stage:
-        parsed = read_stage(spark, parsed_stage, PARSED, PARSED_PAPERS)
-    else:
-        parsed = read_parsed_papers(spark, data_dir)
+    parsed = parsed_stage or read_parsed_papers(spark, data_dir)
     return transform(parsed, Stages.under(spark, out_dir, STEM), strict=strict)
 
 
@@ -126,10 +128,9 @@ def papers_load_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load all paper archives into the author table, and return it."""
-    root = Stages.under(spark, out_dir, STEM).root
-    target = Folder(f"{root}/tables")
+    target = Folder(f"{Stages.under(spark, out_dir, STEM).root}/tables")
     archives = read_documents(spark, data_dir, "paper_archives")
-    name = load_papers(spark, archives, target, root, strict)
+    name = load_papers(spark, archives, target, out_dir, strict)
     return target.read_or_empty(spark, name, EXTRACTED_AUTHORS)
 
 
@@ -141,7 +142,7 @@ def papers_csv_export(
     Empty text is exported as null, since most CSV readers cannot tell the two apart.
     """
     texts = {field.name: non_empty(field.name) for field in AUTHORS if field.dataType == STRING}
-    stages = Stages.under(spark, out_dir, STEM, "csv")
+    stages = Stages.under(spark, out_dir, STEM, "csv").within("export")
     exported = stages.write(TRANSFORMED, read_all_authors(spark, data_dir).withColumns(texts))
     loaded = load_table(exported, AUTHOR_TABLE, target or Folder(f"{stages.root}/tables"))
     stages.report("load", tables=[loaded])

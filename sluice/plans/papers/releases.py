@@ -38,7 +38,7 @@ class CurrentAuthors:
     """
 
     def __init__(self, stages: Stages):
-        self._spark = stages.spark
+        self._spark, stages = stages.spark, stages.within("releases")
         self._authors = KeyedTable(self._spark, stages.path("authors"), AUTHORS, ["paper_id"])
         self._unusable = AppendTable(self._spark, stages.path(UNUSABLE_PAPERS), _UNUSABLE)
 
@@ -55,7 +55,7 @@ class CurrentAuthors:
         authors = operators.explode_authors(newer)
         concurrently(
             self._spark,
-            lambda: self._authors.upsert(batch_id, authors, F.col("replaces")),
+            lambda: self._authors.upsert(batch_id, authors, F.expr("replaces AND author_pos = 1")),
             lambda: self._unusable.append(batch_id, refused),
         )
 

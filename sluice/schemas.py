@@ -25,7 +25,8 @@ QUARANTINED_ARCHIVES = record(ARCHIVES, stage=STRING, reason=STRING)
 
 LOAN_CSV = record(id=LONG, date=DATE, source=STRING, measure_one=DOUBLE, measure_two=LONG)
 LOAN_RECORDS = record(LOAN_CSV, record(row_ordinal=LONG), LINEAGE)
-PARSED_FEED = record(LOAN_RECORDS, arrived_at=TIMESTAMP)
+ARRIVAL = record(arrived_at=TIMESTAMP, is_recovered=BOOLEAN)
+PARSED_FEED = record(LOAN_RECORDS, ARRIVAL)
 QUOTE_KEY = record(broker=STRING, stock_id=LONG, trading_datetime=TIMESTAMP)
 QUOTES = record(QUOTE_KEY, measure_one=DOUBLE, measure_two=LONG)
 CALENDAR = record(

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from sluice.errors import ExtractionError
 from sluice.functions.columns import named
-from sluice.schemas import BINARY, BOOLEAN, INT, LONG, STRING, record
+from sluice.operators.joins import lookup_few, union_all
+from sluice.schemas import BOOLEAN, INT, LONG, STRING, record
+from sluice.storage import files
 
 NOT_ZIP_NAME = "not_zip_name"
 UNREADABLE_ZIP = "unreadable_zip"
@@ -43,14 +46,12 @@ MEMBERS = record(
     member_name=STRING,
     size_bytes=LONG,
     is_wanted=BOOLEAN,
-    member_content=BINARY,
 )
 
 _BYTES_PER_BATCH = 1 << 20
 _BYTES_PER_EMPTY_ROW = 256
 _LARGEST_LONG = 2**63 - 1
-# A member that is read whole must fit one Spark row, with room to spare.
-_LARGEST_VALUE = 1 << 30
+_SPARK_ROW_BYTES = 2**31 - 1
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 Unpack = Callable[[str, bytes], Iterator[tuple[tuple, int]]]
@@ -60,20 +61,19 @@ class ArchiveRefused(Exception):
     """An archive cannot be read; the message is the reason to record."""
 
 
-def scan_archives(spark: SparkSession, paths: Paths, name_pattern: str = "*") -> DataFrame:
+def scan_archives(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per file named, or found at any depth of a folder named. A missing path is an error.
 
-    Files that are not archives are listed too, so that extraction can refuse them on the record.
+    Paths are names, not patterns. Files that are not archives are listed too, so that extraction
+    can refuse them on the record, except for markers such as ``_SUCCESS`` within a folder.
     """
-    names = [paths] if isinstance(paths, str | os.PathLike) else paths
-    reader = spark.read.format("binaryFile")
+    names = [str(name) for name in ([paths] if isinstance(paths, str | os.PathLike) else paths)]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     try:
-        found = reader.load(
-            [str(name) for name in names], recursiveFileLookup=True, pathGlobFilter=name_pattern
-        )
+        found = reader.load([files.literal_pattern(name) for name in names])
     except AnalysisException as error:
         raise ExtractionError(f"Cannot read the archives: {error.getMessage()}") from error
-    return as_archives(found).unionByName(_empty_files(found), allowMissingColumns=True)
+    return union_all([as_archives(found), _empty_files(found), *_hidden_archives(spark, names)])
 
 
 def as_archives(binary_files: DataFrame) -> DataFrame:
@@ -85,9 +85,11 @@ def as_archives(binary_files: DataFrame) -> DataFrame:
 
 def _empty_files(binary_files: DataFrame) -> DataFrame:
     """The files of no bytes, which Spark lists but does not scan."""
-    listed = binary_files.sparkSession.createDataFrame(
-        pa.table({"uri": pa.array(binary_files.inputFiles(), pa.string())})
-    )
+    spark = binary_files.sparkSession
+    # The names are those of Spark's own file index, and stay in the JVM.
+    names = spark._jvm.scala.Predef.genericWrapArray(binary_files._jdf.inputFiles()).toSeq()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     paths = listed.select(F.regexp_replace(decoded, r"^([^/]+):///", "$1:/").alias("path"))
     return paths.join(binary_files.select("path"), "path", "left_anti").select(
@@ -95,10 +97,37 @@ def _empty_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
+def _hidden_archives(spark: SparkSession, names: Sequence[str]) -> list[DataFrame]:
+    """The archives that Spark skips, since a part of their name begins with _ or a dot."""
+    hidden = [
+        (located.toString(), status.getModificationTime(), located.toUri().toASCIIString())
+        for name in names
+        for status in files.hidden_files(spark, name)
+        if (located := status.getPath()).getName().lower().endswith(".zip")
+        or name.endswith(located.getName())
+    ]
+    if not hidden:
+        return []
+
+    def read(uri: str) -> bytes:
+        file_system, path = FileSystem.from_uri(uri)
+        with file_system.open_input_file(path) as source:
+            return source.read()
+
+    @F.arrow_udf("binary")
+    def contents(uris: pa.Array) -> pa.Array:
+        return pa.array(map(read, uris.to_pylist()), pa.binary())
+
+    listed = spark.createDataFrame(hidden, "archive_path string, modified long, uri string")
+    described = named(arrived_at=F.timestamp_millis("modified"), content=contents("uri"))
+    return [listed.repartition(len(hidden)).select("archive_path", *described)]
+
+
 def fingerprint(archives: DataFrame, *settings: object) -> str:
-    """A name for this set of archives, read with these settings. No archive is opened for it."""
-    files = archives.agg(F.count("*"), F.bit_xor(F.xxhash64("archive_path", "arrived_at"))).first()
-    return hashlib.sha1(repr((*files, *settings)).encode()).hexdigest()[:16]
+    """A name for these archives, with these very bytes, read with these settings."""
+    digest = F.xxhash64("archive_path", "arrived_at", "content")
+    summary = archives.agg(F.count("*"), F.sum(digest.cast("decimal(38, 0)"))).first()
+    return hashlib.sha1(repr((*summary, *settings)).encode()).hexdigest()[:16]
 
 
 def with_digest(archives: DataFrame) -> DataFrame:
@@ -125,7 +154,8 @@ def with_lineage(
 
 def with_bytes(rejects: DataFrame, archives: DataFrame) -> DataFrame:
     """The refused archives as a quarantine keeps them: whole, with their stage and reason."""
-    return archives.join(rejects, "archive_path").withColumn("stage", F.lit("extract"))
+    refused = lookup_few(archives, rejects, ["archive_path"], "inner")
+    return refused.withColumn("stage", F.lit("extract"))
 
 
 def open_zip(path: str, content: bytes) -> zipfile.ZipFile:
@@ -138,11 +168,10 @@ def open_zip(path: str, content: bytes) -> zipfile.ZipFile:
         raise ArchiveRefused(UNREADABLE_ZIP) from error
 
 
-def archive_members(archives: DataFrame, suffix: str, read: bool = True) -> DataFrame:
+def archive_members(archives: DataFrame, suffix: str) -> DataFrame:
     """One row per directory entry; ``is_wanted`` marks names ending in ``suffix``, in any case.
 
-    With ``read``, wanted members come with their ``member_content``, null if it is damaged or over
-    1 GiB. An archive without entries gives one row without a member, with any ``archive_problem``.
+    An archive without entries gives one row without a member, with any ``archive_problem``.
     """
 
     def entries(path: str, content: bytes) -> Iterator[tuple[tuple, int]]:
@@ -156,18 +185,21 @@ def archive_members(archives: DataFrame, suffix: str, read: bool = True) -> Data
             yield (None, *no_member), 0
         for ordinal, entry in enumerate(archive.infolist(), start=1):
             name, size = entry.orig_filename, min(entry.file_size, _LARGEST_LONG)
-            wanted = name.lower().endswith(suffix)
-            data = _read_member(archive, entry) if read and wanted else None
-            yield (None, ordinal, name, size, wanted, data), len(data or b"")
+            yield (None, ordinal, name, size, name.lower().endswith(suffix)), 0
 
     return unpack_archives(archives, entries, MEMBERS)
 
 
-def _read_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bytes | None:
+def read_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bytes | None:
+    """A member's bytes, or None if it is damaged. One that no Spark row can hold is an error."""
     try:
-        return archive.read(entry) if entry.file_size <= _LARGEST_VALUE else None
+        with archive.open(entry) as member:
+            data = member.read(min(entry.file_size, _SPARK_ROW_BYTES) + 1)
     except DAMAGE:
         return None
+    if len(data) > _SPARK_ROW_BYTES:
+        raise ExtractionError(f"{entry.orig_filename} is larger than the 2 GiB of a Spark row")
+    return data
 
 
 def unpack_archives(archives: DataFrame, unpack: Unpack, fields: StructType) -> DataFrame:

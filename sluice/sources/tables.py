@@ -15,16 +15,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse: archives, JSON or XML.
+    """A table whose rows are costly to parse: archives, JSON or XML."""
+    return spread(read_table(spark, data_dir, name), _table_path(data_dir, name))
+
+
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """The table that was read from a path, in enough partitions for costly work on its rows.
 
     A small table in a few files would keep only a few cores busy, so it is dealt out first. A
     table that fills the cluster by itself is never shuffled.
     """
-    table = read_table(spark, data_dir, name)
-    cores, n_files = spark.sparkContext.defaultParallelism, len(table.inputFiles())
-    if n_files >= cores:
-        return table
-    size = files.total_bytes(spark, _table_path(data_dir, name))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    n_files, size = files.count_and_size(table.sparkSession, path)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     if tasks <= n_files or size >= cores * _AMPLE_BYTES_PER_TASK:
         return table

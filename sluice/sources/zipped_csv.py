@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.casts import strict_cast
 from sluice.functions.columns import any_of, evaluate_once, first_label, named, struct_of
-from sluice.operators.joins import lookup
+from sluice.operators.joins import lookup, lookup_few
 from sluice.schemas import LONG, STRING, record
 from sluice.sources.archives import (
     DAMAGE,
@@ -98,7 +98,7 @@ def extract_csv(
     rows = read_zipped_csv(with_digest(archives), rules).select(*kept, "problem")
     rows = materialize(rows, "csv-records")
     rejects = materialize(check_archive_contract(rows, "meta_sha1_hash"), "csv-rejects")
-    records = rows.where(F.col("problem").isNull()).join(rejects, "archive_path", "left_anti")
+    records = lookup_few(rows.where(F.isnull("problem")), rejects, ["archive_path"], "left_anti")
     return with_lineage(records.select(kept), ingested_at), rejects
 
 

@@ -1,99 +1,163 @@
-"""Archives of JSON documents, one object per member, each named after its id."""
+"""Archives of JSON documents, one object per member, each named after its id.
 
-from collections.abc import Sequence
+The task that unzips an archive also reaches the verdict on it, so nothing is shuffled.
+"""
+
+import zipfile
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from sluice.functions.columns import all_labels, first_label, named
-from sluice.functions.json import json_string, json_text, parse_json_columns
-from sluice.functions.text import non_empty, stem
-from sluice.sources.archives import archive_members, with_digest, with_lineage
+from pyspark.sql.types import StructType
+
+from sluice.functions.json import object_members, storable
+from sluice.schemas import BINARY, INT, STRING, record
+from sluice.sources.archives import (
+    ArchiveRefused,
+    open_zip,
+    read_member,
+    unpack_archives,
+    with_digest,
+    with_lineage,
+)
 from sluice.storage.scratch import materialize
 
 # Problems of a member that refuse its whole archive. A misnamed member is only skipped.
 FATAL_PROBLEMS = ("unreadable", "bad_json", "missing_keys")
 ID_MISMATCH = "id_mismatch"
 
+# Members wait in memory for their archive's verdict up to this size. The rest are read twice.
+_HELD_BYTES = 64 << 20
+
+
+class _Member(NamedTuple):
+    ordinal: int | None = None
+    name: str | None = None
+    problem: str | None = None
+    missing_keys: str | None = None
+    texts: tuple[str | None, ...] = ()
+
+    def row(self, keys: Sequence[str]) -> tuple:
+        return *self[:-1], *(self.texts or [None] * len(keys))
+
+    @property
+    def size(self) -> int:
+        return sum(len(text) for text in self.texts if text)
+
 
 def extract_json(
     archives: DataFrame, id_key: str, subtrees: Sequence[str], ingested_at: datetime | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The documents of the sound archives, their skipped members, and the refused archives.
-
-    Every archive is unpacked and every member parsed exactly once.
-    """
-    members = read_zipped_json(with_digest(archives), id_key, subtrees)
-    members = materialize(members, "json-members")
-    rejects = materialize(check_archive_contract(members), "json-rejects")
-    accepted = members.join(rejects, "archive_path", "left_anti").where("is_wanted")
-    documents = with_lineage(accepted.where(F.isnull("problem")), ingested_at, per_member=True)
-    skipped = accepted.where(F.col("problem") == ID_MISMATCH).select(
+    """The documents of the sound archives, their skipped members, and the refused archives."""
+    rows = materialize(judge_archives(with_digest(archives), id_key, subtrees), "json-members")
+    documents = rows.where("reason IS NULL AND problem IS NULL").drop("reason", "refused_content")
+    skipped = rows.where(F.col("problem") == ID_MISMATCH).select(
         "archive_path", "member_ordinal", "member_name", id_key
     )
-    return documents, skipped, rejects
+    return with_lineage(documents, ingested_at, per_member=True), skipped, refused_archives(rows)
 
 
 def read_zipped_json(archives: DataFrame, id_key: str, subtrees: Sequence[str]) -> DataFrame:
-    """The ``archive_members`` rows, with each JSON member's id, subtrees and first ``problem``.
+    """One row per JSON member of every readable archive: its id, subtrees and first ``problem``.
 
-    Subtrees are JSON text with all their fields, declared or not. A key whose value is null is
-    present; ``missing_keys`` lists the absent ones.
+    A subtree is its own source text, so no value changes; a JSON null gives null. A key whose
+    value is null is present; ``missing_keys`` lists the absent ones.
     """
     keys = [id_key, *subtrees]
-    text = F.try_validate_utf8(F.col("member_content").cast("string"))
-    members = archive_members(archives, ".json").withColumn("document", text)
-    members = members.withColumn("is_readable", F.col("document").isNotNull())
-    shape = f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
-    members = parse_json_columns(members.drop("member_content"), document=shape)
-
-    document = F.col("document")
-    document_id = json_string(document[id_key])
-    missing = absent_json_keys(document, keys)
-    problem = first_label(
-        {
-            "unreadable": ~F.col("is_readable"),
-            "bad_json": document.isNull(),
-            "missing_keys": missing.isNotNull(),
-            ID_MISMATCH: ~matches_member_id(F.col("member_name"), document_id),
-        }
-    )
-    return members.select(
-        "*",
-        document_id.alias(id_key),
-        *(json_text(document[key]).alias(key) for key in subtrees),
-        *named(problem=F.when(F.col("is_wanted"), problem), missing_keys=missing),
-    ).drop("document", "is_readable")
 
+    def members(path: str, content: bytes) -> Iterator[tuple[tuple, int]]:
+        try:
+            archive = open_zip(path, content)
+        except ArchiveRefused:
+            return
+        for place in _json_entries(archive):
+            member = _read(archive, *place, keys)
+            yield member.row(keys), member.size
 
-def absent_json_keys(document: Column, keys: Sequence[str]) -> Column:
-    """The keys that a parsed object lacks, joined by ``', '``; null if it has them all."""
-    absent = all_labels({key: document[key].isNull() for key in keys})
-    return F.when(document.isNotNull(), non_empty(absent))
+    return unpack_archives(archives, members, _member_fields(keys))
 
 
-def matches_member_id(member_name: Column, document_id: Column) -> Column:
-    """Whether a member's base name, up to its first dot, is exactly the document's id."""
-    return stem(member_name).eqNullSafe(document_id)
+def judge_archives(archives: DataFrame, id_key: str, subtrees: Sequence[str]) -> DataFrame:
+    """The ``read_zipped_json`` rows of sound archives, and one with a ``reason`` for each other."""
+    keys = [id_key, *subtrees]
+    fields = record(_member_fields(keys), reason=STRING, refused_content=BINARY)
+    return unpack_archives(archives, partial(_judged_rows, keys), fields)
+
+
+def refused_archives(judged: DataFrame) -> DataFrame:
+    """The rejects among ``judge_archives`` rows: whole, with reason and first bad member."""
+    return judged.where(F.isnotnull("reason")).selectExpr(
+        "archive_path",
+        "arrived_at",
+        "refused_content AS content",
+        "'extract' AS stage",
+        "reason",
+        "member_name",
+    )
 
 
-def check_archive_contract(members: DataFrame) -> DataFrame:
-    """The refused archives among ``read_zipped_json`` rows, with reason and first bad member."""
-    is_wanted, problem = F.col("is_wanted"), F.col("problem")
-    fatal_at = F.when(problem.isin(*FATAL_PROBLEMS), F.col("member_ordinal"))
-    archives = members.groupBy("archive_path", "archive_problem").agg(
-        F.count_if(is_wanted).alias("json_members"),
-        F.count_if(is_wanted & problem.isNull()).alias("documents"),
-        F.min_by("member_name", fatal_at).alias("member_name"),
-    )
-    reason = first_label(
-        {
-            "no_json": F.col("json_members") == 0,
-            "bad_member": F.col("member_name").isNotNull(),
-            "no_papers": F.col("documents") == 0,
-        }
-    )
-    return archives.select(
-        "archive_path", F.coalesce("archive_problem", reason).alias("reason"), "member_name"
-    ).where(F.col("reason").isNotNull())
+def matches_member_id(member_name: str, document_id: object) -> bool:
+    """Whether a member's base name, up to its first dot, is exactly the document's id."""
+    return member_name.rpartition("/")[2].partition(".")[0] == document_id
+
+
+def _member_fields(keys: Sequence[str]) -> StructType:
+    about = record(member_ordinal=INT, member_name=STRING, problem=STRING, missing_keys=STRING)
+    return record(about, **dict.fromkeys(keys, STRING))
+
+
+def _json_entries(archive: zipfile.ZipFile) -> list[tuple[int, zipfile.ZipInfo]]:
+    listed = enumerate(archive.infolist(), start=1)
+    return [(n, entry) for n, entry in listed if entry.orig_filename.lower().endswith(".json")]
+
+
+def _judged_rows(keys: Sequence[str], path: str, content: bytes) -> Iterator[tuple[tuple, int]]:
+    try:
+        for member in _members_if_sound(open_zip(path, content), keys):
+            yield (*member.row(keys), None, None), member.size
+    except ArchiveRefused as refusal:
+        reason, *culprit = refusal.args
+        yield (*_Member(None, *culprit).row(keys), reason, content), len(content)
+
+
+def _members_if_sound(archive: zipfile.ZipFile, keys: Sequence[str]) -> Iterator[_Member]:
+    """All JSON members, or ``ArchiveRefused`` before the first of them."""
+    entries = _json_entries(archive)
+    held, n_bytes, has_document = [], 0, False
+    for place in entries:
+        member = _read(archive, *place, keys)
+        if member.problem in FATAL_PROBLEMS:
+            raise ArchiveRefused("bad_member", member.name)
+        has_document |= member.problem is None
+        n_bytes += member.size
+        if n_bytes <= _HELD_BYTES:
+            held.append(member)
+    if not has_document:
+        raise ArchiveRefused("no_papers" if entries else "no_json")
+    yield from held
+    yield from (_read(archive, *place, keys) for place in entries[len(held) :])
+
+
+def _read(
+    archive: zipfile.ZipFile, ordinal: int, entry: zipfile.ZipInfo, keys: Sequence[str]
+) -> _Member:
+    name, data = entry.orig_filename, read_member(archive, entry)
+    if data is None:
+        return _Member(ordinal, name, "unreadable")
+    document_id, sources = None, {}
+    try:
+        for key, value, source in object_members(data.decode()):
+            sources[key] = None if value is None else source
+            if key == keys[0]:
+                document_id = storable(value) if isinstance(value, str) else None
+    except UnicodeDecodeError:
+        return _Member(ordinal, name, "unreadable")
+    except (ValueError, RecursionError):
+        return _Member(ordinal, name, "bad_json")
+    if missing := [key for key in keys if key not in sources]:
+        return _Member(ordinal, name, "missing_keys", ", ".join(missing))
+    problem = None if matches_member_id(name, document_id) else ID_MISMATCH
+    return _Member(ordinal, name, problem, None, (document_id, *map(sources.get, keys[1:])))

@@ -1,5 +1,10 @@
 """File metadata through Hadoop, so that any path Spark can read works here too."""
 
+import re
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -27,10 +32,65 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark reads every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and their bytes."""
+    file_system, located = locate(spark, path)
+    summary = file_system.getContentSummary(located)
+    return summary.getFileCount(), summary.getLength()
+
+
+def hidden_files(spark: SparkSession, path: str) -> Iterator:
+    """Hadoop's status of the files at or under a path that Spark skips for a leading _ or dot."""
     file_system, located = locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
+    root = file_system.getFileStatus(located)
+    if root.isFile():
+        yield from [root] * located.getName().startswith(("_", "."))
+        return
+    level = literal_pattern(path)
+    while len(file_system.globStatus(locate(spark, f"{level}/*")[1]) or ()):
+        for hidden in file_system.globStatus(locate(spark, f"{level}/[_.]*")[1]):
+            beneath = file_system.listFiles(hidden.getPath(), True)
+            while beneath.hasNext():
+                yield beneath.next()
+        level += "/*"
+
+
+def replace_parquet(df: DataFrame, path: str) -> None:
+    """Write the rows beside a table and then switch, so that a stop never loses the old rows.
+
+    The rows may be read from the table itself. The old version is not deleted but kept under
+    ``_replaced/`` in the same folder, for its owner to expire.
+    """
+    spark, (folder, _, name) = df.sparkSession, path.rpartition("/")
+    draft = f"{folder}/.{name}-{uuid4().hex}"
+    marked_writer(df, "errorifexists").parquet(draft)
+    if exists(spark, path):
+        _rename(spark, path, f"{_versions_folder(path)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    _rename(spark, draft, path)
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The table's path, or that of its last version if a switch was stopped half-way."""
+    if exists(spark, path):
+        return path
+    return max(glob(spark, f"{literal_pattern(_versions_folder(path))}/*"), default=path)
+
+
+def _versions_folder(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_replaced/{name}"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, located = locate(spark, target)
+    file_system.mkdirs(located.getParent())
+    if not file_system.rename(locate(spark, source)[1], located):
+        raise OSError(f"Cannot rename {source} to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

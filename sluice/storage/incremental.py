@@ -5,13 +5,14 @@ is run again overwrites only its own subfolder, and reads the table as it was ``
 a retry gives the same result as a first attempt. Earlier batches are never rewritten: the cost of
 a write is that of the rows that change.
 
-A table may name the instant that dates its rows. Reads can then be limited to some UTC days, and
-Parquet statistics skip the rest of the history.
+A table may name the instant that dates its rows. Its batches are then split into monthly folders,
+and a read that is limited to some UTC days opens no file of another month.
 """
 
 import re
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ from sluice.schemas import INT, LONG, record
 from sluice.session import no_rows
 from sluice.storage import files
 
-_DAY = "epoch_day"
+_DAY, _MONTH = "epoch_day", "month"
 _INSERT, _DELETE = "insert", "delete"
 
 
@@ -53,19 +54,33 @@ class _BatchFolders:
         return [number for number in numbers if before is None or number < before]
 
     def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
-        day = [epoch_day(self.dated_by).alias(_DAY)] if self.dated_by else []
-        stored = rows.select(*self.schema.names, *day, *partition_by)
+        stored = rows.select(*self.schema.names, *partition_by)
+        if self.dated_by:
+            day = epoch_day(self.dated_by)
+            stored = stored.withColumns({_DAY: day, _MONTH: _month_of(day)})
+            partition_by += (_MONTH,)
         files.marked_writer(stored).partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
 
     def _scan(self, folders: Iterable[str], days: Sequence[int] | None = None) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        schema = record(self.schema, **{_DAY: INT}, batch=LONG)
+        schema = record(self.schema, **{_DAY: INT, _MONTH: INT}, batch=LONG)
         if not paths:
             return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         if days is None:
             return rows
-        return rows.where(f"{_DAY} IN ({', '.join(f'{day:d}' for day in days) or 'NULL'})")
+        months = np.unique(np.array(days, "datetime64[D]").astype("datetime64[M]").astype(int))
+        return rows.where(_is_among(_MONTH, months.tolist())).where(_is_among(_DAY, days))
+
+
+def _month_of(day: Column) -> Column:
+    """Months since January 1970."""
+    date = F.date_from_unix_date(day)
+    return (F.year(date) - 1970) * 12 + F.month(date) - 1
+
+
+def _is_among(column: str, numbers: Sequence[int]) -> str:
+    return f"{column} IN ({', '.join(f'{number:d}' for number in numbers) or 'NULL'})"
 
 
 class AppendTable(_BatchFolders):
@@ -112,7 +127,8 @@ class KeyedTable(_BatchFolders):
     def upsert(self, batch_id: int, rows: DataFrame, replaces: Column | None = None) -> None:
         """Store rows in place of those with the same keys.
 
-        ``replaces`` may mark the rows whose key is stored already; the others cost readers nothing.
+        ``replaces`` may mark one row of each key that is stored already; the other rows cost
+        readers nothing.
         """
         changes = F.lit([_INSERT, _DELETE])
         if replaces is not None:

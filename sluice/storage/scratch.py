@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from sluice.errors import SluiceError
 from sluice.storage.files import locate
 
 _temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -30,7 +32,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     df.write.mode("errorifexists").parquet(folder)
     _temporary.get([]).append((spark, folder))
-    return spark.read.schema(df.schema).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def supersede(old: DataFrame, new: DataFrame, label: str) -> DataFrame:
+    """``materialize`` the next state of an iteration, then remove the copy made of the last one."""
+    stored = materialize(new, label)
+    if folder := _folder_of.pop(old, None):
+        _remove(old.sparkSession, folder)
+    return stored
 
 
 def materialize_bucketed(df: DataFrame, label: str, key: str) -> DataFrame:
@@ -64,8 +76,12 @@ def temporary_scratch() -> Iterator[None]:
     finally:
         _temporary.reset(token)
         for spark, folder in created:
-            file_system, located = locate(spark, folder)
-            file_system.delete(located, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, located = locate(spark, folder)
+    file_system.delete(located, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

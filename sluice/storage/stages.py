@@ -2,10 +2,12 @@
 
 import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.errors import StageError
 from sluice.storage import files
@@ -32,6 +34,7 @@ CSV_OPTIONS = {
 _CSV_READ_OPTIONS = CSV_OPTIONS | {
     "multiLine": True,
     "mode": "FAILFAST",
+    "enforceSchema": False,
     "nullValue": "\x00null\x00",
 }
 
@@ -48,10 +51,41 @@ def read_stage(
     spark: SparkSession, path: str, stage: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a stage with its schema, refusing one whose name does not end in ``__<stage>``."""
+    return _reader(spark, path, stage, file_format).schema(schema).load(files.literal_pattern(path))
+
+
+def open_stage(
+    spark: SparkSession, path: str, stage: str, schema: StructType, optional: Collection[str] = ()
+) -> DataFrame:
+    """Like ``read_stage``, for one that came from elsewhere, as CSV or Parquet.
+
+    Columns are bound by name and others are ignored. Only ``optional`` ones may be absent.
+    """
+    path = str(path)
+    file_format, pattern = stage_format(spark, path), files.literal_pattern(path)
+    present = _reader(spark, path, stage, file_format).load(pattern).columns
+    if absent := [name for name in schema.names if name not in (*present, *optional)]:
+        raise StageError(f"{path} lacks the columns {', '.join(absent)}")
+    if file_format != "csv":
+        return read_stage(spark, path, stage, schema)
+    header = [schema[n] if n in schema.names else StructField(n, StringType()) for n in present]
+    rows = read_stage(spark, path, stage, StructType(header), file_format)
+    nulls = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
+    return rows.withColumns(nulls).select(schema.names)
+
+
+def stage_format(spark: SparkSession, path: str) -> str:
+    """``"csv"`` for a CSV file or a folder of them, else ``"parquet"``."""
+    file_system, pattern = files.locate(spark, f"{files.literal_pattern(path)}/*.csv")
+    is_csv = path.endswith(".csv") or len(file_system.globStatus(pattern) or ())
+    return "csv" if is_csv else "parquet"
+
+
+def _reader(spark: SparkSession, path: str, stage: str, file_format: str) -> DataFrameReader:
     if not path.rstrip("/").removesuffix(f".{file_format}").endswith(f"__{stage}"):
         raise StageError(f"Expected a stage whose name ends in '__{stage}', got {path}")
     options = _CSV_READ_OPTIONS if file_format == "csv" else {}
-    return spark.read.schema(schema).format(file_format).options(**options).load(path)
+    return spark.read.format(file_format).options(**options)
 
 
 @dataclass(frozen=True)
@@ -70,6 +104,10 @@ class Stages:
         """Stages in ``out_dir``, or in a new scratch folder if there is none."""
         return cls(spark, str(out_dir or scratch_folder(spark, stem)), stem, file_format)
 
+    def within(self, folder: str) -> "Stages":
+        """Stages in a subfolder, for a job whose names other jobs use too."""
+        return replace(self, root=f"{self.root}/{folder}")
+
     def path(self, stage: str) -> str:
         """Where the stage is stored."""
         return f"{self.root}/{self.stem}__{stage}"
@@ -78,6 +116,18 @@ class Stages:
         """Whether all these stages were written to their end."""
         return all(files.is_finished(self.spark, self.path(stage)) for stage in stages)
 
+    def version(self, stage: str) -> str:
+        """A name for the stage's present files, which changes when some are added."""
+        return "-".join(map(str, files.count_and_size(self.spark, self.path(stage))))
+
+    def is_made_from(self, stage: str, version: str) -> bool:
+        """Whether ``mark_made_from`` was called since the stage was last written."""
+        return files.exists(self.spark, f"{self.path(stage)}/_FROM_{version}")
+
+    def mark_made_from(self, stage: str, version: str) -> None:
+        """Note in a finished stage which version of its input it reflects."""
+        files.write_text(self.spark, f"{self.path(stage)}/_FROM_{version}", "")
+
     def write(self, stage: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Store the rows as the stage and return the stored stage."""
         write_stage(df, self.path(stage), self.file_format, mode)

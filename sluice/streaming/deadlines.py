@@ -1,62 +1,69 @@
-"""Noticing what did not arrive. Only a deadline can tell that, so this job uses a watermark."""
+"""Noticing what did not arrive in time."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from sluice.functions.columns import named
+from sluice.operators.batching import nearby_days
 from sluice.operators.entities import HTTP_OK
 from sluice.plans.news.tagging import STEM
-from sluice.schemas import LONG, TIMESTAMP, record
-from sluice.session import settings
+from sluice.schemas import BOOLEAN, LONG, TIMESTAMP, record
 from sluice.sources.tables import read_table
-from sluice.storage.incremental import AppendTable
+from sluice.storage.incremental import AppendTable, KeyedTable, days_of
+from sluice.storage.scratch import materialize
 from sluice.storage.stages import Stages
 from sluice.streaming.runner import StreamJob, replay
 
+_CLOCK = record(at=TIMESTAMP)
+_EVENTS = record(_CLOCK, article_id=LONG, is_article=BOOLEAN, is_answer=BOOLEAN)
 _UNANSWERED = record(article_id=LONG, received_at=TIMESTAMP)
 
 
 class RetryQueueStream(StreamJob):
     """Queues the articles that the tagging service has not answered ``within`` some time.
 
-    An article is judged once both streams are ``lateness`` past its deadline, and is then
-    forgotten, so the join's state covers only that span. A row that is further out of order than
-    ``lateness`` is ignored.
+    The clock is the latest time seen in either stream, so it runs on while the service fails or is
+    silent. No row is too late: an old article is judged when it shows up, and a timely answer that
+    was held up takes its article off the queue. A batch reads only the days around its own rows
+    and around the previous clock, where the articles that were still pending lie.
     """
 
-    def __init__(self, stages: Stages, within: str = "1 hour", lateness: str = "1 hour"):
-        super().__init__(stages)
-        self.within, self.lateness = within, lateness
-        self.queue = AppendTable(self.spark, stages.path("retry_queue"), _UNANSWERED)
-
-    def combine(self, *streams: DataFrame) -> DataFrame:
-        articles, responses = streams
-        asked = articles.select(_UNANSWERED.names).withWatermark("received_at", self.lateness)
-        answers = (
-            responses.where(F.col("status_code") == HTTP_OK)
-            .selectExpr("article_id AS answered_id", "fetched_at")
-            .withWatermark("fetched_at", self.lateness)
-        )
-        is_timely = F.expr(
-            "answered_id = article_id AND fetched_at >= received_at"
-            f" AND fetched_at <= received_at + INTERVAL {self.within}"
+    def __init__(self, stages: Stages, within: timedelta = timedelta(hours=1)):
+        super().__init__(stages, "retry_queue")
+        path, self.within = self.stages.path, within
+        self.events = AppendTable(self.spark, path("events"), _EVENTS, "at")
+        self.clock = AppendTable(self.spark, path("clock"), _CLOCK)
+        self.queue = KeyedTable(
+            self.spark, path("retry_queue"), _UNANSWERED, _UNANSWERED.names, "received_at"
         )
-        return asked.join(answers, is_timely, "left").where(F.isnull("answered_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Copies of an article share its deadline, so they all fall due in the same batch.
-        self.queue.append(batch_id, batch.distinct())
+        described = named(
+            at=F.coalesce("received_at", "fetched_at"),
+            is_article=F.isnotnull("received_at"),
+            is_answer=F.col("status_code") == HTTP_OK,
+        )
+        new = self.events.append(batch_id, batch.select("article_id", *described))
+        times = new.select("at").union(self.clock.batch(batch_id - 1))
+        now = self.clock.append(batch_id, times.agg(F.max("at").alias("at"))).scalar()
+
+        days = nearby_days(days_of(times, "at"), self.within)
+        articles = self.events.read(batch_id + 1, days).where("is_article")
+        articles = articles.selectExpr("article_id", "at AS received_at").distinct()
+        answers = self.events.read(batch_id + 1, nearby_days(days, self.within)).where("is_answer")
+        answers = answers.selectExpr("article_id AS answered_id", "at").distinct()
+        deadline = F.col("received_at") + self.within
+        is_about_it = F.col("answered_id") == F.col("article_id")
+        is_timely = is_about_it & F.col("at").between(F.col("received_at"), deadline)
+        overdue = articles.where(deadline < now).join(answers, is_timely, "left_anti")
+        overdue, queued = materialize(overdue, "overdue"), self.queue.read(batch_id, days)
+        self.queue.rewrite(batch_id, queued.subtract(overdue), overdue.subtract(queued))
 
     def result(self) -> DataFrame:
         return self.queue.read()
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        # State partitions are fixed at the first start and are never coalesced. The state is
-        # small, so one per core is enough.
-        cores = self.spark.sparkContext.defaultParallelism
-        with settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            return super().start(*streams, every=every)
-
 
 def stream_unanswered_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2

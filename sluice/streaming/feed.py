@@ -51,10 +51,11 @@ class FeedStream(StreamJob):
     """
 
     def __init__(self, stages: Stages, rules: CsvRules = AGREED_RULES):
-        super().__init__(stages)
+        super().__init__(stages, "feed")
+        path = self.stages.path
         self.rules = rules
-        self.quotes = KeyedTable(self.spark, stages.path(TRANSFORMED), _LOADED, KEY, TRADED)
-        self.quarantine = AppendTable(self.spark, stages.path(QUARANTINE), QUARANTINED_ARCHIVES)
+        self.quotes = KeyedTable(self.spark, path(TRANSFORMED), _LOADED, KEY, TRADED)
+        self.quarantine = AppendTable(self.spark, path(QUARANTINE), QUARANTINED_ARCHIVES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records, rejects = extract_csv(batch, self.rules)
@@ -77,10 +78,11 @@ class FindingsStream(StreamJob):
     """
 
     def __init__(self, stages: Stages):
-        super().__init__(stages)
-        self.history = KeyedTable(self.spark, stages.path("history"), _HISTORY, KEY, TRADED)
-        self.broker_rows = AppendTable(self.spark, stages.path("broker_rows"), _BROKER_ROWS)
-        self.findings = KeyedTable(self.spark, stages.path(VALIDATION_RESULTS), _FINDINGS, SERIES)
+        super().__init__(stages, "findings")
+        path = self.stages.path
+        self.history = KeyedTable(self.spark, path("history"), _HISTORY, KEY, TRADED)
+        self.broker_rows = AppendTable(self.spark, path("broker_rows"), _BROKER_ROWS)
+        self.findings = KeyedTable(self.spark, path(VALIDATION_RESULTS), _FINDINGS, SERIES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         _merge_first_quotes(self.history, batch_id, usable_records(batch), ARRIVAL_ORDER)

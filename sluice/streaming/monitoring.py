@@ -73,9 +73,10 @@ class MetricsStream(StreamJob):
     """
 
     def __init__(self, stages: Stages):
-        super().__init__(stages)
-        self.blocks = AppendTable(self.spark, stages.path("seen_records"), _BLOCKS, "hour_start")
-        self.metrics = KeyedTable(self.spark, stages.path("metrics"), _METRICS, _HOUR)
+        super().__init__(stages, "metrics")
+        path = self.stages.path
+        self.blocks = AppendTable(self.spark, path("seen_records"), _BLOCKS, "hour_start")
+        self.metrics = KeyedTable(self.spark, path("metrics"), _METRICS, _HOUR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = self.blocks.append(batch_id, _merge_blocks(_record_bits(batch)))
@@ -132,10 +133,11 @@ class AlertStream(StreamJob):
     """
 
     def __init__(self, stages: Stages, min_history: int = 20, z_threshold: float = 5.0):
-        super().__init__(stages)
+        super().__init__(stages, "alerts")
+        path = self.stages.path
         self.min_history, self.z_threshold = min_history, z_threshold
-        self.state = KeyedTable(self.spark, stages.path("series"), _SERIES_STATE, SERIES)
-        self.alerts = AppendTable(self.spark, stages.path("alerts"), _ALERTS)
+        self.state = KeyedTable(self.spark, path("series"), _SERIES_STATE, SERIES)
+        self.alerts = AppendTable(self.spark, path("alerts"), _ALERTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.read(before=batch_id)

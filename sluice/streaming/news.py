@@ -1,7 +1,5 @@
 """Company lines and mention counts, kept current as articles and answers arrive."""
 
-import math
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sluice.operators import entities
-from sluice.operators.batching import DEFAULT_BATCHES
+from sluice.operators.batching import DEFAULT_BATCHES, nearby_days
 from sluice.operators.joins import lookup, union_all
 from sluice.plans.news.lines import LINES
 from sluice.plans.news.tagging import (
@@ -52,16 +50,17 @@ class CompanyLineStream(StreamJob):
     """
 
     def __init__(self, stages: Stages, lookups: DataFrame, within: timedelta = timedelta(hours=1)):
-        super().__init__(stages)
+        super().__init__(stages, "company_lines")
+        path = self.stages.path
         self.within = within
         self.ipo_dates = materialize(entities.ipo_dates(lookups), "ipo-dates")
-        self.messages = AppendTable(self.spark, stages.path("messages"), _MESSAGES, "at")
-        self.quarantine = AppendTable(self.spark, stages.path(QUARANTINE), _REJECTS)
-        self.lines = AppendTable(self.spark, stages.path(LINES), _LINES)
+        self.messages = AppendTable(self.spark, path("messages"), _MESSAGES, "at")
+        self.quarantine = AppendTable(self.spark, path(QUARANTINE), _REJECTS)
+        self.lines = AppendTable(self.spark, path(LINES), _LINES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("at", F.coalesce("received_at", "fetched_at"))
-        days = _nearby(days_of(batch, "at"), self.within) if batch_id else None
+        days = nearby_days(days_of(batch, "at"), self.within) if batch_id else None
         earlier = self.messages.read(before=batch_id, days=days)
         arrived = _parse_messages(batch).dropDuplicates(_MESSAGE)
         new = self.messages.append(batch_id, arrived.join(earlier, _MESSAGE, "left_anti"))
@@ -112,17 +111,18 @@ class MentionWindowStream(StreamJob):
         length: timedelta = timedelta(hours=24),
         slide: timedelta = timedelta(hours=6),
     ):
-        super().__init__(stages)
+        super().__init__(stages, "mentions")
+        path = self.stages.path
         self.length, self.slide = length, slide
-        self.mentions = AppendTable(self.spark, stages.path("mentions"), _MENTIONS, "fetched_at")
+        self.mentions = AppendTable(self.spark, path("mentions"), _MENTIONS, "fetched_at")
         self.counts = KeyedTable(
-            self.spark, stages.path("windows"), _COUNTS, _WINDOW, dated_by="window_start"
+            self.spark, path("windows"), _COUNTS, _WINDOW, dated_by="window_start"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         named = entities.rdf_companies(batch).select("*", F.inline("companies"))
         new = self.mentions.append(batch_id, named)
-        days = _nearby(days_of(new, "fetched_at"), self.length) if batch_id else None
+        days = nearby_days(days_of(new, "fetched_at"), self.length) if batch_id else None
         earlier = self.mentions.read(before=batch_id, days=days)
 
         length, slide = (f"{int(d.total_seconds())} seconds" for d in (self.length, self.slide))
@@ -152,12 +152,6 @@ def _flag_new(new: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _nearby(days: Sequence[int], reach: timedelta) -> list[int]:
-    """The days that hold an instant within ``reach`` of an instant on one of the given days."""
-    span = math.ceil(reach / timedelta(days=1))
-    return sorted({day + shift for day in days for shift in range(-span, span + 1)})
-
-
 def stream_article_company_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

@@ -19,7 +19,6 @@ from sluice.schemas import (
     record,
 )
 from sluice.session import concurrently
-from sluice.sources.archives import with_bytes
 from sluice.sources.tables import read_documents, read_table
 from sluice.sources.zipped_json import extract_json
 from sluice.storage.incremental import AppendTable, KeyedTable
@@ -43,12 +42,13 @@ class PaperCountryStream(StreamJob):
     """Loads a stream of paper archives. A paper's last version replaces its authors and links."""
 
     def __init__(self, stages: Stages, countries: DataFrame):
-        super().__init__(stages)
+        super().__init__(stages, "paper_countries")
+        path = self.stages.path
         self.countries = countries
-        self.authors = KeyedTable(self.spark, stages.path("authors"), _AUTHORS, [ID_KEY])
-        self.links = KeyedTable(self.spark, stages.path("countries"), _LINKS, [ID_KEY])
-        self.quarantine = AppendTable(self.spark, stages.path(QUARANTINE), QUARANTINED_ARCHIVES)
-        self.unusable = AppendTable(self.spark, stages.path(UNUSABLE_PAPERS), _UNUSABLE)
+        self.authors = KeyedTable(self.spark, path("authors"), _AUTHORS, [ID_KEY])
+        self.links = KeyedTable(self.spark, path("countries"), _LINKS, [ID_KEY])
+        self.quarantine = AppendTable(self.spark, path(QUARANTINE), QUARANTINED_ARCHIVES)
+        self.unusable = AppendTable(self.spark, path(UNUSABLE_PAPERS), _UNUSABLE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         papers, _, rejects = extract_json(batch, ID_KEY, SUBTREES)
@@ -56,7 +56,7 @@ class PaperCountryStream(StreamJob):
         concurrently(
             self.spark,
             lambda: self._upsert(usable, batch_id),
-            lambda: self.quarantine.append(batch_id, with_bytes(rejects, batch)),
+            lambda: self.quarantine.append(batch_id, rejects),
             lambda: self.unusable.append(batch_id, unusable),
         )
 
@@ -67,12 +67,12 @@ class PaperCountryStream(StreamJob):
         is_first_author = F.col("author_pos") == 1
         stored = self.authors.read(before=batch_id).where(is_first_author)
         newer = superseding(papers, stored, [ID_KEY], _VERSION_ORDER, keep="last")
-        self.authors.upsert(batch_id, explode_authors(newer), F.col("replaces"))
+        self.authors.upsert(batch_id, explode_authors(newer), F.col("replaces") & is_first_author)
 
         authors = self.authors.inserted(batch_id)
         version = [ID_KEY, "meta_filename"]
         links = link_countries(authors.where(is_first_author), authors, self.countries, version)
-        self.links.rewrite(batch_id, self.authors.deleted(batch_id).distinct(), links)
+        self.links.rewrite(batch_id, self.authors.deleted(batch_id), links)
 
 
 def stream_paper_countries(

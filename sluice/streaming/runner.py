@@ -3,24 +3,27 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sluice.operators.batching import DEFAULT_BATCHES, day_ranges, within_days
-from sluice.operators.joins import union_all
+from sluice.operators.joins import lookup_few, union_all
 from sluice.schemas import BINARY, LONG, STRING, TIMESTAMP, record
 from sluice.session import concurrently
 from sluice.sources.archives import as_archives
 from sluice.storage import files
 from sluice.storage.incremental import days_of
-from sluice.storage.scratch import temporary_scratch
-from sluice.storage.stages import Stages, write_stage
+from sluice.storage.scratch import materialize, temporary_scratch
+from sluice.storage.stages import CSV_OPTIONS, Stages, write_stage
 
 _BINARY_FILES = record(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 # By default the file source ignores a file that is a week older than the newest one it has seen.
 _EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_EXACT_TIMES = {"timestampFormat": CSV_OPTIONS["timestampFormat"]}
 
 
 class StreamJob(ABC):
@@ -28,15 +31,12 @@ class StreamJob(ABC):
 
     After a stop, Spark hands ``process`` the unfinished batch again under the same id. A job
     reads its tables as they were before that id and overwrites what it wrote under it, so every
-    row takes effect exactly once.
+    row takes effect exactly once. Each kind of job keeps its progress and tables in a subfolder
+    of its own, so different jobs can share one root.
     """
 
-    def __init__(self, stages: Stages):
-        self.stages, self.spark = stages, stages.spark
-
-    def combine(self, *streams: DataFrame) -> DataFrame:
-        """The one stream whose batches ``process`` receives."""
-        return union_all(streams)
+    def __init__(self, stages: Stages, name: str):
+        self.stages, self.spark = stages.within(f"{name}_stream"), stages.spark
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,7 +49,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval like ``"1 minute"``, or until drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.combine(*streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        writer = union_all(streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.stages.path("progress")).start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,24 +78,45 @@ def replay(
 ) -> DataFrame:
     """Backfill a job from stored tables, each keyed by the column that says when a row arrived.
 
-    The tables are put into the job's inboxes a range of days at a time. After each range the job
-    starts from its saved progress and drains them. A stopped replay goes on where it was.
+    The rows that the job's inboxes lack are put there a range of days at a time. After each range
+    the job starts from its saved progress and drains them. So a stopped replay goes on where it
+    was, and a later one brings just the rows that the tables have gained.
     """
     spark = job.spark
-    arrivals = union_all(rows.select(instant).toDF("at") for instant, rows in tables.items())
     inboxes = {instant: job.stages.path(f"inbox/{instant}") for instant in tables}
-
-    def deliver(instant: str, days: range) -> bool:
-        folder = f"{inboxes[instant]}/days-{days.start}-{days.stop}"
-        is_due = not files.is_finished(spark, folder)
-        if is_due:
-            write_stage(within_days(tables[instant], instant, days), folder)
-        return is_due
-
-    ranges = day_ranges(days_of(arrivals, "at"), batches)
-    for days in ranges:
-        delivered = concurrently(spark, *(partial(deliver, instant, days) for instant in tables))
-        if any(delivered) or days is ranges[-1]:
-            streams = [stream_parquet(spark, inboxes[name], tables[name].schema) for name in tables]
-            job.start(*streams).awaitTermination()
+    due = {instant: _undelivered(rows, inboxes[instant]) for instant, rows in tables.items()}
+
+    def deliver(instant: str, days: range) -> None:
+        folder = f"{inboxes[instant]}/days-{days.start}-{days.stop}-{uuid4().hex}"
+        write_stage(within_days(due[instant], instant, days), folder)
+
+    def drain() -> None:
+        streams = [stream_parquet(spark, inboxes[name], tables[name].schema) for name in tables]
+        job.start(*streams).awaitTermination()
+
+    all_days = _arrival_days(tables)
+    is_first = all(due[instant] is rows for instant, rows in tables.items())
+    due_days = set(all_days if is_first else _arrival_days(due))
+    for days in day_ranges(all_days, batches):
+        if not due_days.isdisjoint(days):
+            concurrently(spark, *(partial(deliver, instant, days) for instant in tables))
+            drain()
+    if all_days and not due_days:
+        drain()
     return job.result()
+
+
+def _arrival_days(tables: Mapping[str, DataFrame]) -> list[int]:
+    arrivals = union_all(rows.select(instant).toDF("at") for instant, rows in tables.items())
+    return days_of(arrivals, "at")
+
+
+def _undelivered(rows: DataFrame, inbox: str) -> DataFrame:
+    """The rows of which the inbox holds no copy. Only their digests are compared by a shuffle."""
+    spark = rows.sparkSession
+    if not files.exists(spark, inbox):
+        return rows
+    delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    digest = F.md5(F.to_json(F.struct(*rows.columns), _EXACT_TIMES)).alias("_digest")
+    new = materialize(rows.select(digest).subtract(delivered.select(digest)), "undelivered")
+    return lookup_few(rows.select("*", digest), new, ["_digest"], "left_semi").drop("_digest")

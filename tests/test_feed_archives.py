@@ -68,7 +68,7 @@ def test_replay_recovers_archives_once(spark, mixed_dir, deliveries, tmp_path):
 
     assert extraction.feed_replay_quarantine(spark, mixed_dir, tmp_path).isEmpty()
     stage = spark.read.parquet(str(tmp_path / "stock_loan__parsed"))
-    stored = stage.drop("meta_ingested_at", "arrived_at")
+    stored = stage.drop("meta_ingested_at", "arrived_at", "is_recovered")
     assert_rows(stored, accepted_records(deliveries + retried))
     held = spark.read.parquet(str(tmp_path / "stock_loan__quarantine"))
     assert_rows(
@@ -91,6 +91,16 @@ def test_load(spark, mixed_dir, deliveries, tmp_path):
     assert [table["rows"] for table in loaded] == [len(quotes), findings]
 
 
+def test_recovery_load_equals_a_load_of_all_readable_archives(spark, mixed_dir, deliveries):
+    retried = [read_delivery(a, lenient=True) if a.reason else a for a in deliveries]
+    first = {quote[:3]: quote for quote in load_deliveries(deliveries)[0]}
+    expected = []
+    for quote in load_deliveries(retried)[0]:
+        recovery = {None: "added", quote: "kept"}.get(first.get(quote[:3]), "replaced")
+        expected.append((*quote[:10], recovery, *quote[10:]))
+    assert_rows(loading.feed_recovery_load(spark, mixed_dir).drop("meta_ingested_at"), expected)
+
+
 def test_ledger(spark, mixed_dir, deliveries):
     assert_rows(loading.feed_load_ledger(spark, mixed_dir), load_deliveries(deliveries)[1])
 

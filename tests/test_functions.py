@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import dates, numbers, text
 from sluice.functions.casts import strict_cast
-from sluice.functions.json import json_string, json_text, parse_json_columns
+from sluice.functions.json import json_string, object_members, parse_json_columns
 from sluice.schemas import BOOLEAN, DATE, DOUBLE, LONG
 from sluice.session import settings
 from tests.helpers import at, frame, rows_of
@@ -79,17 +79,41 @@ def test_strict_cast_names_an_unsupported_type(spark):
         strict_cast(F.col("value"), BOOLEAN, ())
 
 
+BROKEN_JSON = ['{"a": "x"} y', '{"a": "x"},1', '{"a": "x"}]', "{'a': 'x'}", '{"a": NaN}', ""]
+
+
 def test_json_must_be_exactly_one_value(spark):
-    broken = ['{"a": "x"} y', '{"a": "x"},1', '{"a": "x"}]', "{'a': 'x'}", '{"a": NaN}', "", None]
-    expected = dict.fromkeys(broken, (False, False, None, None)) | {
-        ' {"a": "x"}\n': (True, True, "x", '"x"'),
-        '{"a": 1, "a": "y"}': (True, True, "y", '"y"'),
-        '{"a": [1.5]}': (True, True, None, "[1.5]"),
-        '{"a": null}': (True, True, None, None),
-        '{"A": "x"}': (True, False, None, None),
+    expected = dict.fromkeys([*BROKEN_JSON, None], (False, False, None)) | {
+        ' {"a": "x"}\n': (True, True, "x"),
+        '{"a": 1, "a": "y"}': (True, True, "y"),
+        '{"a": [1.5]}': (True, True, None),
+        '{"a": null}': (True, True, None),
+        '{"A": "x"}': (True, False, None),
+        '{"b": ' + "7" * 5_000 + ', "a": "x"}': (True, True, "x"),
     }
     documents = frame(spark, [(value, value) for value in expected], "raw string, doc string")
     parsed = parse_json_columns(documents, doc="struct<a: variant>").select(
-        "raw", F.isnotnull("doc"), F.isnotnull("doc.a"), json_string("doc.a"), json_text("doc.a")
+        "raw", F.isnotnull("doc"), F.isnotnull("doc.a"), json_string("doc.a")
     )
     assert {row[0]: row[1:] for row in rows_of(parsed)} == expected
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_both_json_parsers_give_the_same_values(spark):
+    values = ['"x"', '"\\ud800"', "null", "-12", "1.5", "true", "[]"]
+    values += ['[{"v": 1}, 2]', '{"k": null}']
+    bodies = [", ".join(f'"{key}": {value}' for key in "abcd") for value in values]
+    # A repeated key sends a document to the second parser.
+    rows = [(f"{{{body}}}", f'{{"z": 1, "z": 2, {body}}}') for body in bodies]
+    shape = "struct<a: variant, b: array<struct<v: variant>>, c: map<string, variant>, d: string>"
+    parsed = parse_json_columns(frame(spark, rows, "x string, y string"), x=shape, y=shape)
+    for first, second in rows_of(parsed):
+        assert first == second is not None
+
+
+def test_the_members_of_an_object_keep_their_source_text():
+    members = object_members(' { "a" : [1e400 , 2] ,"b":null}\n')
+    assert [(key, source) for key, _, source in members] == [("a", "[1e400 , 2]"), ("b", "null")]
+    for text in [*BROKEN_JSON, "[]", '{"a": 1,}', '{"a": 1 "b": 2}', "{1: 2}", '{,"a": 1}', "{"]:
+        with pytest.raises(ValueError):
+            list(object_members(text))

@@ -13,7 +13,7 @@ from sluice.plans.feed import duckdb_sql as feed_sql
 from sluice.plans.news import lines, tagging
 from sluice.plans.papers import extraction as paper_extraction
 from sluice.plans.papers import loading as paper_loading
-from sluice.schemas import LOAN_RECORDS, TRANSFORMED_FEED
+from sluice.schemas import LOAN_RECORDS, PARSED_PAPERS, TRANSFORMED_FEED
 from sluice.storage.stages import Stages
 from sluice.storage.targets import Folder
 from sluice.streaming.feed import FeedStream
@@ -194,3 +194,37 @@ def test_the_gate_publishes_flawless_deliveries_and_holds_the_others_whole(spark
     with pytest.raises(errors.ValidationError):
         validation.gate_deliveries(frame(spark, gapped, LOAN_RECORDS), stages, strict=True)
     assert_rows(stages.read("published", TRANSFORMED_FEED).select("measure_one"), [(0.5,), (0.7,)])
+
+
+def test_steps_bind_a_foreign_csv_stage_by_its_header(spark, tmp_path):
+    stage = tmp_path / "s__parsed.csv"
+    stage.write_text(
+        "note,source,id,date,measure_two,measure_one,row_ordinal,"
+        "meta_filename,meta_sha1_hash,meta_ingested_at\n"
+        "x,B,7,2024-03-04,3,0.25,1,f.zip,ab,2024-03-05 00:00:00.000000+00:00\n"
+    )
+    feed = cleaning.feed_transform(spark, "unused", parsed_stage=stage)
+    assert_rows(feed.select("stock_id", "measure_one", "measure_two"), [(7, 0.25, 3)])
+
+
+@pytest.mark.parametrize(
+    ("job", "stage", "error"),
+    [
+        (cleaning.feed_transform, "parsed", errors.TransformationError),
+        (paper_loading.papers_transform, "parsed", errors.TransformationError),
+        (validation.feed_validate, "transformed", errors.ValidationError),
+    ],
+)
+def test_an_unreadable_stage_raises_the_error_of_its_step(spark, tmp_path, job, stage, error):
+    names = dict.fromkeys([*LOAN_RECORDS.names, *TRANSFORMED_FEED.names, *PARSED_PAPERS.names])
+    # Stages that are corrupted on purpose.
+    contents = {
+        f"a__{stage}.parquet": "not Parquet",
+        f"b__{stage}.csv": "other,columns\n1,2\n",
+        f"c__{stage}.csv": ",".join(names) + "\n" + ",".join("?" * len(names)) + "\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    for name in [*contents, f"gone__{stage}", "misnamed"]:
+        with pytest.raises(error):
+            job(spark, "unused", **{f"{stage}_stage": str(tmp_path / name)})

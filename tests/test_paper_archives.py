@@ -6,10 +6,20 @@ import pytest
 
 from sluice.plans.papers import extraction, loading
 from sluice.plans.papers.duckdb_sql import COUNTRY_LINKS
+from sluice.sources import zipped_json
 from sluice.streaming.papers import stream_paper_countries
-from tests.awkward_tables import parsed
+from tests.awkward_tables import paper, parsed
 from tests.brute_force.archives import PAPER_KEYS, archives, author_rows, read_paper_archive
-from tests.helpers import assert_rows, read_report, rows_of, run_sql, table_rows, write_tables
+from tests.helpers import (
+    assert_rows,
+    at,
+    read_report,
+    rows_of,
+    run_sql,
+    table_rows,
+    write_tables,
+    zipped,
+)
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +108,19 @@ def test_stream_links_the_last_version_of_each_paper(spark, mixed_dir, extracted
         for paper_id, country, _, found_in, authors in rows_of(run_sql(folder, COUNTRY_LINKS))
     ]
     assert_rows(stream_paper_countries(spark, mixed_dir), expected)
+
+
+def test_a_very_long_paper_and_rare_values_load_unchanged(spark, tmp_path, monkeypatch):
+    long = "word " * 4_200_000
+    rare = '[1234567890123456789012345678901234567890123, 1e400, "\\ud800"]'
+    members = {
+        "small.json": json.dumps(paper("small", back_matter="?")).replace('"?"', rare),
+        "long.json": json.dumps(paper("long", texts=[long])),
+    }
+    archive = "a.zip", at("2024-03-05T00:00"), zipped(members)
+    data = write_tables(tmp_path, paper_archives=[archive])
+    monkeypatch.setattr(zipped_json, "_HELD_BYTES", 1 << 20)
+    table = loading.papers_load_archives(spark, data, tmp_path / "out")
+    assert_rows(table.select("paper_id", "full_text"), [("small", "Some text."), ("long", long)])
+    stage = spark.read.parquet(*map(str, tmp_path.glob("out/load-*/papers__parsed")))
+    assert_rows(stage.select("back_matter"), [(rare,), ("[]",)])

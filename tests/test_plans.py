@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from sluice.operators.joins import lookup
 from sluice.plans.deliveries import check_deliveries
 from sluice.plans.feed import validation
+from sluice.plans.feed.extraction import AGREED_RULES
 from sluice.plans.news import tagging
 from sluice.plans.papers import geography, releases
 from sluice.session import settings
+from sluice.sources.archives import with_bytes
+from sluice.sources.tables import read_table
+from sluice.sources.zipped_csv import extract_csv
+from sluice.sources.zipped_json import judge_archives
+from sluice.storage.scratch import materialize
 from tests.brute_force.news import News
 from tests.helpers import assert_rows, executed_plan
 
@@ -82,3 +88,34 @@ def test_a_dictionary_too_large_to_broadcast_tags_the_same(spark, awkward_dir):
         expected = News(awkward_dir).tags.items()
         assert_rows(tags, [(*tag, len(starts), min(starts)) for tag, starts in expected])
     assert "SortMergeJoin" in plan and plan.count("ArrowEvalPython") == 1
+
+
+def rows_shuffled_with(column: str, df) -> int:
+    """Run a DataFrame and count the rows that carried a column into a shuffle."""
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+    return total
+
+
+def test_only_rejects_are_shuffled_for_a_quarantine(spark, sample_dir):
+    archives, articles, papers = (
+        read_table(spark, sample_dir, name)
+        for name in ("feed_archives", "news_articles", "paper_archives")
+    )
+    with settings(spark, NO_BROADCASTS):
+        records, rejects = extract_csv(archives, AGREED_RULES)
+        assert rows_shuffled_with("content", with_bytes(rejects, archives)) == rejects.count() > 0
+        assert rows_shuffled_with("measure_one", records) < records.count() / 10
+
+        judged = materialize(tagging.read_judged_articles(spark, sample_dir), "judged")
+        refused = tagging.rejected_articles(judged, articles)
+        assert 0 < rows_shuffled_with("xml", refused) < 3 * refused.count() < articles.count()
+        assert "Exchange" not in executed_plan(judge_archives(papers, "paper_id", ["metadata"]))

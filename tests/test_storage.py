@@ -12,6 +12,7 @@ from sluice.errors import ExtractionError, SluiceError, StageError
 from sluice.schemas import DOUBLE, INT, STRING, TIMESTAMP, record
 from sluice.session import concurrently
 from sluice.sources.archives import scan_archives
+from sluice.storage import files
 from sluice.storage.incremental import AppendTable, KeyedTable, next_batch_id
 from sluice.storage.scratch import materialize, scratch_folder, temporary_scratch
 from sluice.storage.stages import Stages, read_stage
@@ -60,13 +61,19 @@ def test_a_jdbc_target_overwrites_with_its_properties(spark):
     jdbc.assert_called_once_with(target.url, "t", mode="overwrite", properties=properties)
 
 
-def test_scanning_lists_every_file_even_an_empty_one(spark, tmp_path):
+def test_scanning_lists_every_file_whatever_its_name_or_size(spark, tmp_path):
     contents = {"a.ZIP": b"x", "deep er/b+c 100%.zip": b"y", "deep er/é +%41.zip": b"", "d": b"z"}
+    contents |= {"_b.zip": b"b", "c[1].zip": b"c", "deep er/.e.zip": b"e", "_f/{g}*.zip": b"g"}
     (tmp_path / "deep er").mkdir()
+    (tmp_path / "_f").mkdir()
+    (tmp_path / "_SUCCESS").touch()
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     found = scan_archives(spark, tmp_path).select("archive_path", "content")
     assert_rows(found, [(f"file:{tmp_path / name}", content) for name, content in contents.items()])
+    named = ["_b.zip", "c[1].zip", "deep er/é +%41.zip"]
+    found = scan_archives(spark, [tmp_path / name for name in named])
+    assert_rows(found.select("content"), [(contents[name],) for name in named])
     with pytest.raises(ExtractionError, match="gone.zip"):
         scan_archives(spark, [tmp_path / "a.ZIP", tmp_path / "gone.zip"])
 
@@ -89,6 +96,30 @@ def test_reads_can_be_limited_to_days(spark, tmp_path):
     assert table.read(days=[]).isEmpty()
 
 
+def test_a_read_of_one_day_opens_no_file_of_another_month(spark, tmp_path):
+    schema, rows = record(t=TIMESTAMP), [(at(f"1970-0{month}-01T00:00"),) for month in (1, 2)]
+    table = AppendTable(spark, str(tmp_path), schema, dated_by="t")
+    table.append(0, frame(spark, rows, schema).coalesce(1))
+    (january,) = tmp_path.glob("batch=0/month=0/*.parquet")
+    january.write_bytes(b"unreadable")
+    assert_rows(table.read(days=[31]), rows[1:])
+
+
+def test_a_stop_while_replacing_a_table_keeps_the_old_rows(spark, tmp_path):
+    target = Folder(str(tmp_path))
+    target.replace("t", spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        target.replace("t", spark.range(9).where("assert_true(id < 8, 'stopped') IS NULL"))
+    assert_rows(target.read(spark, "t"), [(0,), (1,)])
+
+    rename = files._rename
+    steps = iter([rename, mock.Mock(side_effect=OSError)])
+    with mock.patch.object(files, "_rename", lambda *paths: next(steps)(*paths)):
+        with pytest.raises(OSError):
+            target.replace("t", spark.range(5))
+    assert_rows(target.read(spark, "t"), [(0,), (1,)])
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 50])
 def test_a_keyed_table_replaces_whole_keys(spark, tmp_path, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], snapshot_every=snapshot_every)
