@@ -32,8 +32,8 @@ from sluice.storage.stages import Stages
 _NORMAL_MEDIAN_DEVIATION = 0.6745
 _LEAST_SCALE = 1e-6
 _GREATEST_CORRELATION = 0.95
-# Brokers with fewer quotes are judged by the model of all brokers together.
-_LEAST_BROKER_ROWS = 200
+# In each broker's model, that of all brokers together weighs as much as this many own quotes.
+_POOLED_WEIGHT = 50
 _PARAMETERS = ("scale_one", "scale_two", "correlation")
 
 
@@ -53,7 +53,10 @@ def residuals(feed: DataFrame) -> DataFrame:
 
 
 def fit(described: DataFrame) -> DataFrame:
-    """The scales and correlation of the residuals per broker, and under a null broker for all."""
+    """The scales and correlation of the residuals per broker, and under a null broker for all.
+
+    A broker's own figures are drawn towards the pooled ones, the more so the fewer quotes it has.
+    """
     scales = {
         f"scale_{name}": F.greatest(
             median_size(f"residual_{name}") / _NORMAL_MEDIAN_DEVIATION, F.lit(_LEAST_SCALE)
@@ -65,23 +68,21 @@ def fit(described: DataFrame) -> DataFrame:
     model = described.rollup("broker").agg(
         F.count("*").alias("n_rows"), *named(**scales, correlation=correlation)
     )
-    return model.where(F.isnull("broker") | (F.col("n_rows") >= _LEAST_BROKER_ROWS))
+    model = materialize(model, "broker-figures")
+    pooled = model.where(F.isnull("broker")).select(F.struct(*_PARAMETERS)).scalar()
+    trust = F.col("n_rows") / (F.col("n_rows") + _POOLED_WEIGHT)
+    blended = {name: trust * F.col(name) + (1 - trust) * pooled[name] for name in _PARAMETERS}
+    return model.withColumns(blended)
 
 
 def score(described: DataFrame, model: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Each quote's signed ``z_one`` and ``z_two``, its ``anomaly_score`` and likely ``cause``."""
-    parameters = model.select("broker", F.struct(*_PARAMETERS).alias("own"))
-    pooled = parameters.where(F.isnull("broker")).select("own").scalar()
-    scaled = (
-        lookup(described, parameters, ["broker"])
-        .withColumn("model", F.coalesce("own", pooled))
-        .selectExpr(
-            *KEY,
-            *MEASURES,
-            "residual_one / model.scale_one AS z_one",
-            "residual_two / model.scale_two AS z_two",
-            "model.correlation AS r",
-        )
+    scaled = lookup(described, model, ["broker"]).selectExpr(
+        *KEY,
+        *MEASURES,
+        "residual_one / scale_one AS z_one",
+        "residual_two / scale_two AS z_two",
+        "correlation AS r",
     )
     joint = F.expr("hypot(z_one, (z_two - r * z_one) / sqrt(1 - r * r))")
     distance = F.coalesce(joint, F.abs("z_one"), F.abs("z_two"), F.lit(0.0))

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 import pytest
 
-from sluice.models.anomalies import learned_feed_anomalies
+from sluice.models.anomalies import fit, learned_feed_anomalies
 from sluice.models.company_tagger import learned_company_tagger
 from sluice.models.measures import learned_measure_forecast, learned_measure_imputation
 from sluice.models.paper_country import learned_paper_country
@@ -22,6 +22,7 @@ from tests.helpers import (
     assert_rows,
     at,
     business_days,
+    frame,
     read_report,
     rows_of,
     run_sql,
@@ -93,6 +94,13 @@ def test_measure_models_beat_the_last_known_value(spark, mixed_dir, tmp_path, jo
     figures = {"test_rows": len(tested), "model_mae": model, "baseline_mae": baseline}
     assert read_report(tmp_path, "evaluation") == pytest.approx(figures)
     assert list(tmp_path.glob("*__model/metadata"))
+    if job is learned_measure_imputation:
+        estimates = {row[:3]: row[5] for row in rows if row[3] is None}
+        stored = spark.read.parquet(str(tmp_path / "imputation__imputed"))
+        assert_rows(
+            stored.select(*stored.columns[:4], "is_estimated"),
+            [(*row[:3], estimates.get(row[:3], row[3]), row[3] is None) for row in feed],
+        )
 
 
 @pytest.mark.parametrize("job", [learned_measure_forecast, learned_measure_imputation])
@@ -119,6 +127,14 @@ def test_anomaly_scores_single_out_planted_faults(spark, tmp_path):
     assert 3 <= sum(row[1] for row in ranked) <= 6
 
 
+def test_one_more_quote_hardly_changes_the_model_of_a_broker(spark):
+    brokers = {"few": (199, 5.0), "more": (200, 5.0), "many": (2_000, 1.0)}
+    rows = [(name, x, x) for name, (n, x) in brokers.items() for _ in range(n)]
+    described = frame(spark, rows, "broker string, residual_one double, residual_two double")
+    scale = dict(rows_of(fit(described).select("broker", "scale_one")))
+    assert scale[None] * 3 < scale["few"] < scale["more"] < scale["few"] * 1.01
+
+
 def test_paper_countries_beat_the_commonest_guess(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.1")
     labelled = f"""
