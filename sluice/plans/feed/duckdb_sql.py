@@ -367,3 +367,29 @@ SELECT broker, strftime(date, '%Y-%m') AS trading_month, count(*) AS n_rows,
        avg(gap) AS mean_gap, avg(abs(gap)) AS mean_absolute_gap
 FROM gaps WHERE gap IS NOT NULL GROUP BY ALL
 """
+
+ROLLBACK_LOG = f"""{CLEAN_FEED}, withdrawn AS (
+    SELECT meta_sha1_hash FROM feed WHERE measure_one = 1.0
+), restored AS (
+    SELECT * FROM usable ANTI JOIN withdrawn USING (meta_sha1_hash)
+    QUALIFY copy_no = min(copy_no) OVER (PARTITION BY {_KEY})
+)
+SELECT {_KEY}, if(r.copy_no IS NULL, 'deleted', 'replaced') AS action,
+       f.measure_one AS old_measure_one, f.measure_two AS old_measure_two,
+       f.meta_sha1_hash AS old_sha1_hash, r.measure_one AS new_measure_one,
+       r.measure_two AS new_measure_two, r.meta_sha1_hash AS new_sha1_hash
+FROM feed f LEFT JOIN restored r USING ({_KEY})
+WHERE f.meta_sha1_hash IN (FROM withdrawn)
+"""
+
+STAGE_ACCOUNT = f"""{CLEAN_FEED}
+SELECT 'feed' AS family, 'parsed' AS stage, meta_sha1_hash AS unit, count(*) AS n_rows,
+       count(measure_one) + count(measure_two) AS control_total
+FROM raw GROUP BY meta_sha1_hash
+UNION ALL
+SELECT 'feed', 'transformed', meta_sha1_hash, count(*), count(measure_one) + count(measure_two)
+FROM feed GROUP BY meta_sha1_hash
+UNION ALL
+SELECT 'feed', 'validation_results', error_type, count(*), sum(length(error_message))::BIGINT
+FROM ({NUMBERED_FINDINGS}) GROUP BY error_type
+"""

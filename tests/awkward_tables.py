@@ -28,6 +28,7 @@ def build() -> dict[str, list[tuple]]:
             (9004, "C", "ended", date(2024, 4, 2), date(2024, 4, 1), 60),
         ],
         "securities": [
+            (-900, "unheard of", "UO", date(2020, 1, 1), None),
             (900001, "501", "AAA", date(2023, 11, 6), date(2023, 11, 20)),
             (900002, "501", None, None, None),
             (900003, None, None, None, date(2023, 11, 1)),

@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 
 from sluice.plans.feed.duckdb_sql import CLEAN_FEED
-from sluice.plans.news import coverage, history, lines, tagging
+from sluice.plans.news import coverage, history, lines, master, tagging
 from sluice.streaming import news as streams
 from sluice.streaming.deadlines import stream_unanswered_articles
 from tests.brute_force.news import News
-from tests.helpers import assert_rows, rows_of, run_sql
+from tests.helpers import assert_rows, rows_of, run_sql, table_rows
 
 DAY = timedelta(days=1)
 
@@ -28,7 +28,7 @@ def daily_articles(news):
 
 
 def written_text(folder) -> str:
-    return "".join(part.read_text() for part in sorted(folder.glob("articles__lines/part-*")))
+    return "".join(part.read_text() for part in sorted(folder.glob("articles*__lines/part-*")))
 
 
 def test_bodies(spark, mixed_dir, news, tmp_path):
@@ -187,12 +187,36 @@ def test_articles_are_queued_once_their_deadline_has_passed(spark, sample_dir):
     news, hour = News(sample_dir), timedelta(hours=1)
     received = {key: article["received_at"] for key, article in news.articles.items()}
     fetched = [(answer["article_id"], answer["fetched_at"]) for answer in news.answers]
-    watermark = min(max(received.values()), max(when for _, when in fetched)) - hour
+    attempts = [row["fetched_at"] for row in table_rows(sample_dir, "tagger_responses")]
+    now = max(*received.values(), *attempts)
     expected = [
         (key, asked)
         for key, asked in received.items()
-        if asked + hour < watermark
+        if asked + hour < now
         and not any(answered == key and asked <= when <= asked + hour for answered, when in fetched)
     ]
     assert expected
     assert_rows(stream_unanswered_articles(spark, sample_dir), expected)
+
+
+def test_company_master(spark, mixed_dir, news):
+    securities = table_rows(mixed_dir, "securities")
+    known = {row["org_perm_id"]: ("securities", None, None, None) for row in securities}
+    listed = [
+        [row[name] for name in ("org_perm_id", "org_name", "ticker_symbol", "is_public")]
+        for row in news.aliases
+        if row["entity_type"] == "company"
+    ]
+    listed.sort(key=lambda row: [(value is None, value) for value in row], reverse=True)
+    known |= {org: ("dictionary", *profile) for org, *profile in listed}
+    known |= {version[0]: ("tagger", *version[2:5]) for version in news.history()}
+    known.pop(None, None)
+    expected = []
+    for org, (origin, name, ticker, is_public) in known.items():
+        own = [s for s in securities if s["org_perm_id"] == org and not s["delisted_on"]]
+        others = [s for s in own if s["ticker_symbol"] not in (None, ticker)]
+        conflicts = 0 if ticker is None else len(others)
+        ipo_date = news.ipo_dates.get(org) if is_public else None
+        expected.append((org, origin, name, ticker, is_public, ipo_date, len(own), conflicts))
+    assert {row[1] for row in expected} == {"tagger", "dictionary", "securities"}
+    assert_rows(master.company_master(spark, mixed_dir), expected)
