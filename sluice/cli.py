@@ -3,12 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from sluice.jobs import all_jobs
+from sluice.jobs import Job, all_jobs
 from sluice.plans.feed.extraction import STEM
 from sluice.plans.feed.loading import load_feed
 from sluice.plans.papers.loading import load_papers
@@ -22,11 +22,15 @@ from sluice.streaming.runner import stream_archive_files
 _PARSERS = {int: int, float: float, date: date.fromisoformat, type(None): str}
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, in the given session or in a new one."""
-    arguments = _parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+) -> None:
+    """Run one command, in the given session or in a new one, with these jobs or the library's."""
+    arguments = _parser(jobs or all_jobs()).parse_args(argv)
     if arguments.command == "jobs":
-        for name, job in all_jobs().items():
+        for name, job in arguments.jobs.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -35,7 +39,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = all_jobs()[arguments.job]
+    job = arguments.jobs[arguments.job]
     given = {name: value for name in ("out_dir", "strict") if (value := getattr(arguments, name))}
     texts = dict(setting.partition("=")[::2] for setting in arguments.set)
     parameters = inspect.signature(job).parameters
@@ -64,14 +68,15 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job.start(archives, every=arguments.every).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sluice")
+    parser.set_defaults(jobs=jobs)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
     run = commands.add_parser("run", help="run a job on a folder of input tables")
-    run.add_argument("job", choices=all_jobs(), metavar="job")
+    run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--out-dir", help="where the job keeps its stages and tables")
     run.add_argument("--save", help="a new folder for the result; otherwise it is shown")

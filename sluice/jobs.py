@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,10 +18,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(importlib.import_module(entry.name), _is_job))
+            jobs |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(jobs.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs of one module."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
 def _is_job(member: object) -> bool:
     return (
         inspect.isfunction(member)
