@@ -18,6 +18,8 @@ _BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Blocks of running text, in which the label of an inline element is mere styling.
+_PROSE = frozenset("blockquote dd h1 h2 h3 h4 h5 h6 li p pre td".split())
 # The open elements that a start tag ends without an end tag, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -122,7 +124,7 @@ class _Outliner(HTMLParser):
             parent.zone,
             depth if is_block else parent.block_depth,
             parent.is_unseen or tag in _UNSEEN,
-            parent.is_link or tag == "a",
+            parent.is_link or (tag == "a" and any(name == "href" for name, _ in attrs)),
         )
         if tag not in ("html", "body") and (attrs or is_block):
             self._read_labels(element, {name: value or "" for name, value in attrs})
@@ -143,9 +145,12 @@ class _Outliner(HTMLParser):
             element.zone = max(element.zone, _MAIN)
         elif "article" in (tag, role) or attrs.get("itemprop") == "articleBody":
             element.zone = _ARTICLE
-        if not (words.isdisjoint(_FURNITURE_TAGS) and words.isdisjoint(_FURNITURE_WORDS)):
-            element.is_furniture = tag in _BLOCKS
-            element.is_unseen |= tag not in _BLOCKS
+        if words.isdisjoint(_FURNITURE_TAGS) and words.isdisjoint(_FURNITURE_WORDS):
+            return
+        if tag in _BLOCKS:
+            element.is_furniture = True
+        elif self._open[element.block_depth].tag not in _PROSE:
+            element.is_unseen = True
 
     def handle_endtag(self, tag: str) -> None:
         depths = self._depths[tag]

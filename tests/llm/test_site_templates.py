@@ -20,6 +20,7 @@ SINGLE_PAGES = {
     "<table><tr><td>a<td>b<tr><td class=menu>c<td>d</table>": "a\nb\nd",
     "<p><b>a<br><p>b</b></i>c</p><p hidden>x</p><span style='display: none'>y</span>z": "a\nbc\nz",
     "<p>a<![if x]>b<![bogus c]>d<noscript><p>n</p></noscript>e</p>": "abde",
+    "<a name=top><p>a <i class=comment>b</i></p><span class=ad>c</span>": "a b",
     "<div>" * 5_000 + "deep": "deep",
     "": "",
 }
