@@ -32,7 +32,7 @@ from sluice.llm.arrays import (
     whole_groups,
 )
 from sluice.llm.corpus import KEY_TYPE, keyed_texts, shuffle_partitions, store
-from sluice.operators.joins import lookup, union_all
+from sluice.operators.joins import lookup_few, union_all
 
 WINDOW_BYTES = 400
 _SCAN_BYTES = 1 << 17
@@ -66,7 +66,7 @@ def remove_repeated_windows(
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     suffixes = _repeated_suffixes(texts, window, max_bucket)
     spans = store(_covered_spans(suffixes, window), "repeated-spans")
-    marked = lookup(texts, spans, ["key"]).withColumn("spans", F.expr("coalesce(spans, array())"))
+    marked = lookup_few(texts, spans, ["key"]).withColumn("spans", F.expr("nvl(spans, array())"))
     return marked.select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -95,7 +95,7 @@ def _repeated_suffixes(texts: DataFrame, window: int, max_bucket: int) -> DataFr
     buckets = buckets.repartition(shuffle_partitions(texts.sparkSession), "bucket")
     sort = partial(_sort_buckets, window=window)
     found = buckets.sortWithinPartitions("bucket").mapInArrow(sort, _SUFFIXES)
-    return union_all([*repeated, found])
+    return union_all([*repeated, store(found, "sorted-suffixes")])
 
 
 def _cut_runs(batches: Batches, window: int) -> Batches:
@@ -145,16 +145,18 @@ def _sift(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = F.min(F.struct(*runs.drop(*content).columns))
     distinct = runs.groupBy(*content).agg(*named(n_copies=F.count("*"), first=first))
     distinct = store(distinct, "distinct-runs")
-    copied = lookup(runs, distinct.where("n_copies > 1").select(*content), content, "left_semi")
+    copied = lookup_few(runs, distinct.where("n_copies > 1"), content, "left_semi")
     shared = distinct.groupBy("bucket").agg(F.count("*").alias("n_runs")).where("n_runs > 1")
-    contested = lookup(distinct.select("bucket", "first.*"), shared, ["bucket"], "inner")
+    shared = store(shared, "shared-buckets")
+    contested = lookup_few(distinct.select("bucket", "first.*"), shared, ["bucket"], "inner")
     return copied.select("key", "start", "size"), contested
 
 
 def _with_bytes(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    wanted = runs.groupBy("key").agg(F.collect_list(F.struct(*runs.drop("key").columns)).alias("r"))
+    listed = F.collect_list(F.struct(*runs.drop("key").columns)).alias("runs")
+    wanted = store(runs.groupBy("key").agg(listed), "wanted-runs")
     # A repeated row yields its runs again. They have copies then, so no verdict changes.
-    found = lookup(texts, wanted, ["key"], "inner").selectExpr("key", "text", "inline(r)")
+    found = lookup_few(texts, wanted, ["key"], "inner").selectExpr("key", "text", "inline(runs)")
     return found.selectExpr(*runs.columns, f"substr(text, start + 1, size + {window - 1}) AS bytes")
 
 
