@@ -18,10 +18,12 @@ CORPUS_TABLES = {
 }
 
 # Tables as large as the corpus are worth a stronger codec. Once a table is stored, nothing reads
-# the shuffles behind it again, so they need not wait for the garbage collector.
+# the shuffles behind it again, so they need not wait for the garbage collector. Small Arrow batches
+# keep the Python workers small.
 THRIFTY_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -58,7 +60,7 @@ KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
-    """``materialize`` that spares the disks."""
+    """``materialize`` that spares disks and memory."""
     with settings(df.sparkSession, THRIFTY_SETTINGS):
         return materialize(df, label)
 

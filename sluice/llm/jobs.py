@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import evaluate_once, named
-from sluice.llm.corpus import or_empty, read_corpus_table, store, tokenizer_file
+from sluice.llm.corpus import read_corpus_table, store, tokenizer_file
 from sluice.llm.decontamination import judge_contamination
-from sluice.llm.piece_codec import decode_pieces, encode_pieces
+from sluice.llm.piece_codec import encode_pieces
 from sluice.llm.piece_model import PieceModel
 from sluice.llm.pii import fit_span_classifier, masking_edits, personal_spans
 from sluice.llm.pii_labelers import KINDS
@@ -84,10 +84,8 @@ def sentencepiece_ids(
     """Encode every document into SentencePiece ids, and say whether they decode to its text."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
     docs = read_corpus_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", "text", F.xxhash64(or_empty("text")).alias("text_hash"))
-    is_lossless = F.xxhash64(decode_pieces("ids", model)) == F.col("text_hash")
-    return encode_pieces(docs, model).select(
-        "doc_id", "ids", *named(n_tokens=F.size("ids").cast("long"), is_lossless=is_lossless)
+    return encode_pieces(docs.select("doc_id", "text"), model).selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "is_lossless"
     )
 
 

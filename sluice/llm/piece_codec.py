@@ -6,9 +6,11 @@ stored in blocks, as codes into the block's own list of words, and only those li
 lattice, and with their ids back to the block.
 """
 
+import zlib
 from bisect import bisect
+from collections.abc import Iterable
 from functools import partial
-from itertools import pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,58 +36,49 @@ from sluice.llm.arrays import (
 from sluice.llm.corpus import THRIFTY_SETTINGS, or_empty, shuffle_partitions, store
 from sluice.llm.piece_lattice import segment_words
 from sluice.llm.piece_model import SPACE_MARK, PieceModel
-from sluice.schemas import BINARY, INT, LONG, STRING, record
+from sluice.schemas import BINARY, BOOLEAN, INT, LONG, STRING, record
 from sluice.session import settings
 from sluice.storage.scratch import materialize_bucketed
 
 # The fold's cost grows with the square of a word's length.
 _MAX_WORD_BYTES = 128
 _STEP_BYTES = 1 << 20
-_STEP_ITEMS = 1 << 18
+_STEP_IDS = 1 << 18
+# The edges of a lattice outweigh its word, so words get more partitions than rows do.
+_LATTICE_SPREAD = 2
 
 # Python spells an undecodable byte as one of these, and SentencePiece as the replacement character.
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 16 << 20) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 48 << 20) -> DataFrame:
     """Every row with its ``text`` replaced by the ``ids`` that SentencePiece gives the whole of it.
 
-    A null or empty text has no ids. All other columns pass through as they are, except that an
-    existing ``ids`` is replaced; nothing is joined on them, so nulls and repeats do not matter.
-    A task holds ``block_bytes`` of text at a time, or one longer text.
+    ``is_lossless`` says whether the ids decode to the text again; a model may normalize it. A null
+    or empty text has no ids. All other columns pass through, unless they have one of these two
+    names; nothing is joined on them, so nulls and repeats do not matter. A task holds the codes of
+    about ``block_bytes`` of text at a time.
 
     A stretch of over 128 bytes that offers no cut, such as one letter held down, is first divided
     at boundaries of the library's own segmentation, which leaves the result unchanged.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("ids", F.lit(False)).select(
-        *named(row=F.struct("*").dropFields("text"), text=or_empty("text"))
-    )
-    block_schema = record(
-        block=LONG,
-        rows=T.ArrayType(rows.schema["row"].dataType),
-        n_words=T.ArrayType(INT),
-        codes=BINARY,
-        words=T.ArrayType(STRING),
-    )
-    pack = partial(
-        _pack_blocks,
-        cutter=_WordCutter(model.serialized, model.inner_pairs(), model.surfaces),
-        block_bytes=block_bytes,
-    )
-    with settings(spark, THRIFTY_SETTINGS):
-        blocks = materialize_bucketed(rows.mapInArrow(pack, block_schema), "word-blocks", "block")
+    blocks = _stored_blocks(docs, model, block_bytes)
 
     # A word has one row per block, so none is hot. Opaque columns let both uses share the shuffle.
     uses = blocks.selectExpr("block", "posexplode(words) AS (code, word)").where("word != ''")
-    uses = opaque(uses.repartition(shuffle_partitions(spark), "word"), ["block", "code"])
+    uses = uses.repartition(_LATTICE_SPREAD * shuffle_partitions(spark), "word")
+    uses = opaque(uses, ["block", "code"])
     lexicon = segment_words(uses.select("word").distinct(), model.pieces, model.first_byte_id)
     spelled = store(uses.join(lexicon.hint("merge"), "word").drop("word"), "spelled-words")
 
+    row_type = blocks.selectExpr("steps[0].texts[0].row").schema[0].dataType
+    schema = record(row=row_type, ids=T.ArrayType(INT), is_lossless=BOOLEAN)
     together = blocks.drop("words").groupBy("block").cogroup(spelled.groupBy("block"))
-    row_type = blocks.schema["rows"].dataType.elementType
-    unpacked = together.applyInArrow(_unpack_block, record(row=row_type, ids=T.ArrayType(INT)))
-    return unpacked.withColumn("row", F.col("row").withField("ids", F.col("ids"))).select("row.*")
+    spell = _Speller(model)
+    unpacked = together.applyInArrow(lambda block, words: _unpack(block, words, spell), schema)
+    row = F.col("row").withField("ids", F.col("ids")).withField("is_lossless", F.col("is_lossless"))
+    return unpacked.select(row.alias("row")).select("row.*")
 
 
 def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
@@ -94,37 +87,45 @@ def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
     Control ids spell nothing, and bytes that are not UTF-8 spell U+FFFD each. A null array is
     empty, and an id that is null or not in the model is read as the unknown piece.
     """
-    library = SentencePieceProcessor(model_proto=model.serialized)
-    surfaces, unknown_id = model.surfaces, library.unk_id()
-    is_silent = byte_sizes(surfaces) == 0
-    # Encoding puts a space before the text, which the first piece of text gives up again.
-    sheds_space = np.zeros(len(surfaces), bool)
-    if library.normalize("a").startswith(SPACE_MARK):
-        sheds_space[:] = pc.starts_with(surfaces, " ")
-        sheds_space[[unknown_id, model.first_byte_id + ord(" ")]] = False
-
-    def spell(lists: pa.ListArray) -> pa.Array:
-        flat = lists.flatten().fill_null(unknown_id).to_numpy()
-        flat = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)
+    spell = _Speller(model)
+
+    @F.arrow_udf("string")
+    def decoded(lists: pa.Array) -> pa.Array:
+        steps = bounded_slices(lists.value_lengths().fill_null(0).to_numpy(), _STEP_IDS)
+        return pa.concat_arrays([pa.array(spell(lists[some]), pa.string()) for some in steps])
+
+    return decoded(as_column(ids))
+
+
+class _Speller:
+    """Turns lists of ids into texts."""
+
+    def __init__(self, model: PieceModel):
+        library = SentencePieceProcessor(model_proto=model.serialized)
+        self._surfaces, self._unknown_id = model.surfaces, library.unk_id()
+        self._is_silent = byte_sizes(model.surfaces) == 0
+        # Encoding puts a space before the text, which the first piece of text gives up again.
+        self._sheds_space = np.zeros(len(model.surfaces), bool)
+        if library.normalize("a").startswith(SPACE_MARK):
+            self._sheds_space[:] = pc.starts_with(model.surfaces, " ")
+            self._sheds_space[[self._unknown_id, model.first_byte_id + ord(" ")]] = False
+
+    def __call__(self, lists: pa.ListArray) -> list[str]:
+        ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
         bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        silent = np.flatnonzero(is_silent.take(flat))
-        flat, bounds = np.delete(flat, silent), bounds - np.searchsorted(silent, bounds)
-        data, offsets = flat_bytes(surfaces.take(flat))
-        starts = offsets[bounds[:-1]] + sheds_space[np.append(flat, unknown_id)[bounds[:-1]]]
+        silent = np.flatnonzero(self._is_silent.take(ids))
+        ids, bounds = np.delete(ids, silent), bounds - np.searchsorted(silent, bounds)
+        data, offsets = flat_bytes(self._surfaces.take(ids))
+        first_ids = np.append(ids, self._unknown_id)[bounds[:-1]]
+        starts = offsets[bounds[:-1]] + self._sheds_space[first_ids]
         # Bytes on either side of a control id do not join into a character.
         breaks = offsets[silent - np.arange(len(silent))].tolist()
         texts = []
         for start, end in zip(starts.tolist(), offsets[bounds[1:]].tolist()):
             cuts = [start, *breaks[bisect(breaks, start) : bisect(breaks, end)], end]
             texts.append("".join(_text_of(data[a:b].tobytes()) for a, b in pairwise(cuts)))
-        return pa.array(texts, pa.string())
-
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        steps = bounded_slices(lists.value_lengths().fill_null(0).to_numpy(), _STEP_ITEMS)
-        return pa.concat_arrays([spell(lists[some]) for some in steps])
-
-    return decoded(as_column(ids))
+        return texts
 
 
 def _text_of(data: bytes) -> str:
@@ -166,40 +167,69 @@ class _WordCutter:
         return starts[np.unique(starts // (_MAX_WORD_BYTES // 2), return_index=True)[1]]
 
 
-def _pack_blocks(batches: Batches, cutter: _WordCutter, block_bytes: int) -> Batches:
-    first_block = TaskContext.get().partitionId() << 32
-    for block, batch in enumerate(rebatch(batches, "text", block_bytes), first_block):
-        texts = batch["text"]
-        steps = bounded_slices(byte_sizes(texts), _STEP_BYTES)
-        words, n_words = zip(*(cutter(texts[some]) for some in steps))
-        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        # Frequent words get small codes, whose upper bytes compress to nearly nothing.
-        codes = words.indices.to_numpy()
-        by_frequency = np.argsort(-np.bincount(codes), kind="stable")
-        codes = np.argsort(by_frequency).astype("<u4")[codes]
-        planes = codes.view(np.uint8).reshape(-1, 4).T.tobytes()
-        yield pa.record_batch(
-            {
-                "block": [block],
-                "rows": _one_list(batch["row"]),
-                "n_words": _one_list(pa.array(np.concatenate(n_words), pa.int32())),
-                "codes": [zstandard.compress(planes, 1)],
-                "words": _one_list(words.dictionary.take(by_frequency)),
-            }
-        )
-
-
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(values)], values)
-
-
-def _unpack_block(block: pa.Table, spelled: pa.Table) -> pa.Table:
-    planes = np.frombuffer(zstandard.decompress(block["codes"][0].as_buffer()), np.uint8)
-    codes = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+def _stored_blocks(docs: DataFrame, model: PieceModel, block_bytes: int) -> DataFrame:
+    """One row per ``block``: its distinct ``words``, and ``steps`` of texts with their codes."""
+    text = or_empty("text")
+    rows = docs.withColumn("ids", F.lit(False)).select(
+        *named(row=F.struct("*").dropFields("text"), checksum=F.crc32(text), text=text)
+    )
+    described = record(rows.drop("text").schema, n_words=INT)
+    step = record(texts=T.ArrayType(described), codes=BINARY)
+    schema = record(block=LONG, words=T.ArrayType(STRING), steps=T.ArrayType(step))
+    cutter = _WordCutter(model.serialized, model.inner_pairs(), model.surfaces)
+    blocks = rows.mapInArrow(partial(_pack, cutter=cutter, block_bytes=block_bytes), schema)
+    with settings(docs.sparkSession, THRIFTY_SETTINGS):
+        return materialize_bucketed(blocks, "word-blocks", "block")
+
+
+def _pack(batches: Batches, cutter: _WordCutter, block_bytes: int) -> Batches:
+    step_bytes = min(_STEP_BYTES, block_bytes)
+    steps = rebatch(batches, "text", step_bytes)
+    for block in count(TaskContext.get().partitionId() << 32):
+        texts, words = [], []
+        for step in islice(steps, block_bytes // step_bytes):
+            cut, n_words = cutter(step["text"])
+            words.append(cut.dictionary_encode())
+            # A copy, since a slice would keep the whole batch with its texts alive.
+            kept = step.drop_columns("text").take(np.arange(len(step)))
+            texts.append(kept.append_column("n_words", pa.array(n_words, pa.int32())))
+        if not texts:
+            return
+        distinct, codes = _shared_codes(words)
+        texts = _lists(batch.to_struct_array() for batch in texts)
+        packed = pa.record_batch({"texts": texts, "codes": codes}).to_struct_array()
+        row = {"block": [block], "words": _lists([distinct]), "steps": _lists([packed])}
+        yield pa.record_batch(row)
+        pa.default_memory_pool().release_unused()
+
+
+def _shared_codes(words: list[pa.DictionaryArray]) -> tuple[pa.Array, list[bytes]]:
+    """The distinct words, and each part's codes into them as four compressed planes of bytes."""
+    parts = pa.chunked_array(words).unify_dictionaries().chunks
+    words.clear()
+    distinct, codes = parts[0].dictionary, [part.indices.to_numpy() for part in parts]
+    # Frequent words get small codes, whose upper planes compress to little.
+    counts = sum(np.bincount(some, minlength=len(distinct)) for some in codes)
+    by_frequency = np.argsort(-counts, kind="stable")
+    new_code = np.argsort(by_frequency).astype("<u4")
+    planes = (new_code.take(some).view(np.uint8).reshape(-1, 4).T.tobytes() for some in codes)
+    return distinct.take(by_frequency), [zstandard.compress(some, 1) for some in planes]
+
+
+def _lists(arrays: Iterable[pa.Array]) -> pa.ListArray:
+    arrays = list(arrays)
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, arrays))), pa.concat_arrays(arrays))
+
+
+def _unpack(block: pa.Table, spelled: pa.Table, spell: _Speller) -> pa.Table:
     lexicon = spelled.sort_by("code")["ids"].combine_chunks()
-    n_words = block["n_words"][0].values.to_numpy()
-    offsets, ids = offsets_of(n_words), []
-    for some in bounded_slices(n_words, _STEP_ITEMS):
-        own_codes = codes[offsets[some.start] : offsets[some.stop]]
-        ids.append(concat_lists(lexicon, own_codes, offsets_of(n_words[some])))
-    return pa.table({"row": block["rows"][0].values, "ids": pa.chunked_array(ids)})
+    batches = []
+    for step in block["steps"][0].values:
+        rows, checksums, n_words = step["texts"].values.flatten()
+        planes = np.frombuffer(zstandard.decompress(step["codes"].as_buffer()), np.uint8)
+        codes = np.stack(planes.reshape(4, -1), axis=1).view("<u4").ravel()
+        ids = concat_lists(lexicon, codes, offsets_of(n_words.to_numpy()))
+        is_lossless = checksums.to_numpy() == [zlib.crc32(text.encode()) for text in spell(ids)]
+        batches.append(pa.record_batch({"row": rows, "ids": ids, "is_lossless": is_lossless}))
+        pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches(batches)

@@ -1,75 +1,77 @@
 """Segmenting words into pieces with joins and a Viterbi fold, all in built-in Spark functions."""
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import struct_of
-from sluice.llm.piece_model import MAX_PIECES, MERGE_END_SHIFT
+from sluice.functions.columns import let, struct_of
+from sluice.llm.piece_model import END_SHIFT, MAX_PIECES, PIECE_ENTRY, PieceTable
 
-# The end of a list of merges, which any further merge beats.
-_NO_MERGE = (1 << 63) - 1
-# What SentencePiece adds to the worst piece's cost for a character that no piece spells.
-_UNKNOWN_PENALTY = 10.0
 
-
-def segment_words(words: DataFrame, pieces: pa.Table, first_byte_id: int) -> DataFrame:
+def segment_words(words: DataFrame, pieces: PieceTable, first_byte_id: int) -> DataFrame:
     """The ``ids`` on the cheapest path through each distinct, non-empty ``word``.
 
-    Every substring up to the longest piece's length is joined to the ``pieces`` of a
-    ``PieceModel``. The matches are the edges of the word's lattice, and a character without a piece
-    is an edge of its UTF-8 bytes. If ``words`` is partitioned by word, nothing is shuffled.
+    Every substring up to the longest piece's length is joined to the pieces. The matches are the
+    edges of the word's lattice, and a character without a piece is an edge of its UTF-8 bytes. If
+    ``words`` is partitioned by word, nothing is shuffled.
     """
-    if len(pieces) > MAX_PIECES:
+    if len(pieces.rows) > MAX_PIECES:
         raise ValueError(f"At most {MAX_PIECES} pieces can be sent to every executor")
-    longest = pc.max(pc.utf8_length(pieces["piece"])).as_py()
+    longest = pc.max(pc.utf8_length(pieces.rows["piece"])).as_py()
     substrings = (
         words.where("word != ''")
-        .selectExpr("word", "explode(sequence(1, length(word))) AS end")
-        .selectExpr("*", f"explode(sequence(1, least(end, {longest}))) AS size")
-        .selectExpr("*", "substr(word, end - size + 1, size) AS piece")
+        .selectExpr("word", "explode(sequence(0, length(word) - 1)) AS start")
+        .selectExpr("*", f"substr(word, start + 1, {longest}) AS rest")
+        .selectExpr("*", "explode(sequence(1, length(rest))) AS size")
+        .selectExpr("word", "start + size AS end", "size", "left(rest, size) AS piece")
     )
-    table = F.broadcast(words.sparkSession.createDataFrame(pieces))
-    edges = substrings.join(table, "piece", "left").where("id IS NOT NULL OR size = 1")
+    table = F.broadcast(words.sparkSession.createDataFrame(pieces.rows))
+    edges = substrings.join(table, "piece", "left").where("trail IS NOT NULL OR size = 1")
+    edges = edges.withColumn("trail", F.coalesce("trail", F.lit(pieces.unknown_trail)))
     lattices = edges.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("end", "size", "id", "cost"))).alias("edges")
+        F.sort_array(F.collect_list(F.struct("end", "size", "trail"))).alias("edges")
     )
-    return lattices.select("word", _viterbi(pieces, first_byte_id).alias("ids"))
+    ids = let(_viterbi(pieces.is_bpe), lambda trail: _ids_on(trail, first_byte_id))
+    return lattices.select("word", ids.alias("ids"))
 
 
-def _viterbi(pieces: pa.Table, first_byte_id: int) -> Column:
-    """Fold the edges by their end, keeping the best path to every earlier place and to this one."""
-    if pa.types.is_list(pieces["cost"].type):
-        no_cost, add = F.array(F.lit(_NO_MERGE)), _add_merges
-    else:
-        unknown = F.lit(pc.max(pieces["cost"]).as_py() + _UNKNOWN_PENALTY)
-        no_cost, add = F.lit(0.0), lambda cost, edge: cost + F.coalesce(edge["cost"], unknown)
+def _viterbi(is_bpe: bool) -> Column:
+    """Fold the edges by their end, keeping the least trail to every earlier place and to this."""
 
-    def extend(path: Column, edge: Column, ids: Column) -> Column:
-        return struct_of(cost=add(path["cost"], edge), ids=F.concat(path["ids"], ids))
+    def extend(trail: Column, edge: Column, has_merges: bool) -> Column:
+        shift = F.shiftleft((edge["end"] - edge["size"]).cast("long"), END_SHIFT)
+        if not is_bpe:
+            cost, piece = trail[0] + edge["trail"][0], edge["trail"][1] + shift
+            return F.concat(F.array(cost), F.slice(trail, 2, F.size(trail)), F.array(piece))
+        joined = F.concat(trail, F.transform(edge["trail"], lambda entry: entry + shift))
+        return F.sort_array(joined) if has_merges else joined
 
     def relax(state: Column, edge: Column) -> Column:
-        settled, best, own_id = state["settled"], state["best"], F.array(edge["id"])
-        as_bytes = _byte_ids(edge["end"], first_byte_id)
-        first = extend(best, edge, F.when(edge["id"].isNull(), as_bytes).otherwise(own_id))
+        settled, best = state["settled"], state["best"]
         # The one-character edge comes first at each end, and settles the place before it.
-        opened = struct_of(settled=F.concat(settled, F.array(best)), best=first)
-        rival = extend(settled[edge["end"] - edge["size"]], edge, own_id)
+        opened = struct_of(settled=F.array_append(settled, best), best=extend(best, edge, False))
+        rival = extend(settled[edge["end"] - edge["size"]], edge, True)
         contested = struct_of(settled=settled, best=F.least(best, rival))
         return F.when(edge["size"] == 1, opened).otherwise(contested)
 
-    origin = struct_of(cost=no_cost, ids=F.array().cast("array<int>"))
+    origin = F.array(F.lit(0).cast("long"))
     start = struct_of(settled=F.array_repeat(origin, 0), best=origin)
-    return F.aggregate("edges", start, relax, lambda state: state["best"]["ids"])
+    return F.aggregate("edges", start, relax, lambda state: state["best"])
+
 
+def _ids_on(trail: Column, first_byte_id: int) -> Column:
+    def id_of(entry: Column) -> Column:
+        return entry.bitwiseAND((1 << END_SHIFT) - 1).cast("int")
 
-def _add_merges(merges: Column, edge: Column) -> Column:
-    shift = F.shiftleft((edge["end"] - edge["size"]).cast("long"), MERGE_END_SHIFT)
-    placed = F.transform(edge["cost"], lambda merge: merge + shift)
-    return F.when(edge["size"] == 1, merges).otherwise(F.sort_array(F.concat(merges, placed)))
+    def spelled(entry: Column) -> Column:
+        place = F.shiftright(entry - PIECE_ENTRY, END_SHIFT).cast("int")
+        octets = F.regexp_extract_all(F.hex(F.substr("word", place, F.lit(1))), F.lit(".."), 0)
+        ids = F.transform(octets, lambda octet: F.conv(octet, 16, 10).cast("int") + first_byte_id)
+        return F.when(id_of(entry) == MAX_PIECES, ids).otherwise(F.array(id_of(entry)))
 
+    def with_bytes(ids: Column) -> Column:
+        is_known = F.array_max(ids) < MAX_PIECES
+        return F.when(is_known, ids).otherwise(F.flatten(F.transform(entries, spelled)))
 
-def _byte_ids(place: Column, first_byte_id: int) -> Column:
-    octets = F.regexp_extract_all(F.hex(F.substr("word", place, F.lit(1))), F.lit(".."), 0)
-    return F.transform(octets, lambda octet: F.conv(octet, 16, 10).cast("int") + first_byte_id)
+    entries = F.filter(trail, lambda entry: entry >= PIECE_ENTRY)
+    return let(F.transform(entries, id_of), with_bytes)

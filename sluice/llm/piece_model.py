@@ -5,6 +5,9 @@ applies the best-ranked merge that is possible, again and again. But every piece
 fixed set of merges, and the greedy result is the segmentation whose merges, sorted by rank and
 place, make the least list in dictionary order. So that list serves as the cost, and the cheapest
 path is exactly what the ``sentencepiece`` library returns.
+
+A path is one array of longs, its trail: the cost, followed by an entry for each piece. Comparing
+two trails as arrays therefore compares their costs.
 """
 
 from dataclasses import dataclass
@@ -18,19 +21,33 @@ from sentencepiece import SentencePieceProcessor
 SPACE_MARK = "▁"
 MAX_PIECES = 1 << 20
 
-# A merge is one long: its rank, then where it ends, then its length.
-MERGE_RANK_SHIFT, MERGE_END_SHIFT = 40, 16
+# A merge's entry holds its rank, where it ends, and its length. A piece's entry ranks behind all
+# merges, and holds where it ends and its id.
+RANK_SHIFT, END_SHIFT = 40, 21
+PIECE_ENTRY = 1 << 62
+# Unigram costs are fixed-point numbers. SentencePiece adds this penalty to the worst piece's cost
+# for a character that no piece spells.
+_COST_UNIT, _UNKNOWN_PENALTY = 1 << 28, 10
+
+
+@dataclass(frozen=True)
+class PieceTable:
+    """Each ``piece`` that text can match, with the ``trail`` of a path over just that piece."""
+
+    rows: pa.Table
+    unknown_trail: list[int]
+    is_bpe: bool
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """``pieces`` has the ``piece``, ``id`` and ``cost`` of those that text can match.
+    """A model's pieces, and the bytes that each id spells.
 
     Throughout, a plain space stands for the model's space mark, which takes three bytes.
     """
 
     serialized: bytes
-    pieces: pa.Table
+    pieces: PieceTable
     first_byte_id: int
     surfaces: pa.Array
 
@@ -61,23 +78,30 @@ class PieceModel:
         """For each two bytes, as ``256 * first + second``, whether a piece may hold them."""
         is_inner = np.zeros((256, 256), bool)
         is_inner[:, 0x80:0xC0] = True
-        texts = self.pieces["piece"].to_pylist()
+        texts = self.pieces.rows["piece"].to_pylist()
         for pair in {pair for text in texts for pair in pairwise(text.encode())}:
             is_inner[pair] = True
         return is_inner.ravel()
 
 
-def piece_table(vocabulary: dict[str, tuple[int, float]]) -> pa.Table:
+def piece_table(vocabulary: dict[str, tuple[int, float]]) -> PieceTable:
     """The table for pieces with their id and score. Whole-number scores are BPE merge ranks."""
     scores = {piece: score for piece, (_, score) in vocabulary.items()}
-    if all(float(score).is_integer() for score in scores.values()):
+    is_bpe = all(float(score).is_integer() for score in scores.values())
+    if is_bpe:
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()))[::-1])}
         ranks = {piece: rank_of[score] for piece, score in scores.items()}
-        costs = pa.array([_merges(piece, ranks) for piece in scores], pa.list_(pa.int64()))
+        costs, unknown_cost = {piece: _merges(piece, ranks) for piece in scores}, []
     else:
-        costs = pa.array([-score for score in scores.values()], pa.float64())
-    ids = pa.array([piece_id for piece_id, _ in vocabulary.values()], pa.int32())
-    return pa.table({"piece": list(vocabulary), "id": ids, "cost": costs}).drop_null()
+        costs = {piece: [round(-score * _COST_UNIT)] for piece, score in scores.items()}
+        unknown_cost = [max(costs.values())[0] + _UNKNOWN_PENALTY * _COST_UNIT]
+    trails = {
+        piece: [*cost, PIECE_ENTRY | len(piece) << END_SHIFT | vocabulary[piece][0]]
+        for piece, cost in costs.items()
+        if cost is not None
+    }
+    rows = pa.table({"piece": list(trails), "trail": list(trails.values())})
+    return PieceTable(rows, [*unknown_cost, PIECE_ENTRY | 1 << END_SHIFT | MAX_PIECES], is_bpe)
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
@@ -91,7 +115,7 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
         rank, at = min(possible)
         parts[at : at + 2] = [joined[at]]
         end = list(accumulate(map(len, parts)))[at]
-        merges.append(rank << MERGE_RANK_SHIFT | end << MERGE_END_SHIFT | len(joined[at]))
+        merges.append(rank << RANK_SHIFT | end << END_SHIFT | len(joined[at]))
     if merges != sorted(merges):
         raise ValueError(f"The piece {piece!r} outranks one of its own parts")
     return merges

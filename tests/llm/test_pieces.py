@@ -26,9 +26,10 @@ def test_odd_and_random_texts_get_the_ids_of_the_library(spark, model):
     noise = ["".join(draw.choices(letters, k=draw.randint(1, 400))) for letters in alphabets * 25]
     rows = [*odd_rows(), *enumerate([*noise, *(" " * n + "x" for n in range(70)), " " * 999])]
     encoded = encode_pieces(documents(spark, rows), model, block_bytes=20_000)
-    assert sorted(encoded.columns) == sorted(["doc_id", *CLASHING])
-    expected = [(doc_id, "extra", LIBRARY.encode(text or "")) for doc_id, text in rows]
-    assert_rows(encoded.select("doc_id", "row", "ids"), expected)
+    assert sorted(encoded.columns) == sorted(["doc_id", "is_lossless", *CLASHING])
+    texts = [(doc_id, text or "") for doc_id, text in rows]
+    expected = [(doc_id, "extra", LIBRARY.encode(text), "▁" not in text) for doc_id, text in texts]
+    assert_rows(encoded.select("doc_id", "row", "ids", "is_lossless"), expected)
     plan = executed_plan(encoded.select("doc_id"))
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
 
