@@ -108,13 +108,14 @@ def masked_token_counts(
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     counted = store(docs.withColumn("count", count_tokens("text", path)), "token-trees")
     edited = edit_counted("text", "count.tree", masking_edits("text", None), path)
-    return evaluate_once(counted, edited=edited).selectExpr(
+    counts = evaluate_once(counted, edited=edited).selectExpr(
         "doc_id",
         "count.n_tokens",
         "edited.n_tokens AS n_tokens_masked",
         "edited.n_edits",
         "edited.n_reencoded",
     )
+    return store(counts, "token-counts")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
