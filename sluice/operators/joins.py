@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import opaque
+from sluice.functions.columns import named, opaque
 
-# A key filter has at most this many rows of two longs, so it can always be broadcast.
-_FILTER_WORDS = 1 << 22
+# A key filter has at most this many rows of this many longs, 16 MiB, and can always be broadcast.
+_FILTER_PAGES, _PAGE_WORDS = 1 << 17, 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,11 +32,15 @@ def lookup_few(rows: DataFrame, few: DataFrame, on: Sequence[str], how: str = "l
     The keys must have the same types on both sides, and ``rows`` may be read twice.
     """
     digest = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS)).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    words = few.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
-    is_candidate = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    place = named(
+        _page=F.pmod(F.shiftright(digest, 32), F.lit(_FILTER_PAGES)),
+        _word=F.pmod(F.shiftright(digest, 6), F.lit(_PAGE_WORDS)),
+        _bit=digest.bitwiseAND(63).cast("int"),
+    )
+    words = ", ".join(f"bit_or(if(_word = {n}, 1L << _bit, 0L))" for n in range(_PAGE_WORDS))
+    pages = few.select(*place).groupBy("_page").agg(F.expr(f"array({words}) AS _words"))
+    probed = rows.select("*", *place).join(F.broadcast(pages), "_page", "left")
+    is_candidate = F.expr("getbit(_words[_word], _bit) <=> 1")
     joined = lookup(probed.where(is_candidate).select(rows.columns), few, on, how)
     if how in ("inner", "left_semi"):
         return joined
