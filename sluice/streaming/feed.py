@@ -1,16 +1,20 @@
 """The stock-loan feed and its findings, kept current as deliveries arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import any_of, named, struct_of
+from sluice.functions.dates import midnight_utc
 from sluice.operators import quality
 from sluice.operators.batching import DEFAULT_BATCHES
 from sluice.operators.cleaning import calendar_features, superseding
-from sluice.operators.joins import union_all
+from sluice.operators.joins import lookup_few, union_all
+from sluice.operators.moments import MOMENTS, moments_of, pooled
 from sluice.plans.feed import validation
 from sluice.plans.feed.cleaning import (
     ARRIVAL_ORDER,
     KEY,
+    MEASURES,
     SERIES,
     TRADED,
     read_records,
@@ -18,6 +22,7 @@ from sluice.plans.feed.cleaning import (
 )
 from sluice.plans.feed.extraction import AGREED_RULES, STEM
 from sluice.schemas import (
+    BOOLEAN,
     LONG,
     QUARANTINED_ARCHIVES,
     QUOTES,
@@ -33,7 +38,7 @@ from sluice.sources.zipped_csv import CsvRules, extract_csv
 from sluice.storage.incremental import AppendTable, KeyedTable, days_of
 from sluice.storage.quarantine import QUARANTINE
 from sluice.storage.scratch import materialize
-from sluice.storage.stages import TRANSFORMED, VALIDATION_RESULTS, Stages
+from sluice.storage.stages import TRANSFORMED, Stages
 from sluice.streaming.runner import StreamJob, replay
 
 _ARCHIVE_ORDER = ("arrived_at", "meta_filename", "row_ordinal")
@@ -41,6 +46,19 @@ _LOADED = record(TRANSFORMED_FEED, arrived_at=TIMESTAMP, row_ordinal=LONG)
 _HISTORY = record(QUOTES, meta_ingested_at=TIMESTAMP, meta_filename=STRING, row_ordinal=LONG)
 _BROKER_ROWS = record(broker=STRING, n_rows=LONG)
 _FINDINGS = record(broker=STRING, stock_id=LONG, error_type=STRING, error_message=STRING)
+_DAY_FINDINGS = record(_FINDINGS, trading_datetime=TIMESTAMP)
+_SUMMARIES = record(
+    broker=STRING,
+    stock_id=LONG,
+    first=TIMESTAMP,
+    last=TIMESTAMP,
+    n_rows=LONG,
+    is_restated=BOOLEAN,
+    is_suspect=BOOLEAN,
+    **dict.fromkeys(MEASURES, MOMENTS),
+)
+# Running moments only nominate a series for the outlier check, so they err on the safe side.
+_SUSPECT_Z_SCORE = 4.5
 
 
 class FeedStream(StreamJob):
@@ -73,35 +91,59 @@ class FeedStream(StreamJob):
 class FindingsStream(StreamJob):
     """Keeps the findings on a stream of parsed records current, withdrawing those that go stale.
 
-    Only the series that a batch changes are checked again. Broker volumes are judged from running
-    counts. The history is keyed by the primary key, so that check can have no findings.
+    A finding on one day follows from the new rows and the span that their series had. Broker
+    volumes are judged from running counts. Earlier rows are read only for the changed series whose
+    running moments say that they may have, or have had, an outlier. The history is keyed by the
+    primary key, so that check can have no findings.
     """
 
     def __init__(self, stages: Stages):
         super().__init__(stages, "findings")
-        path = self.stages.path
-        self.history = KeyedTable(self.spark, path("history"), _HISTORY, KEY, TRADED)
-        self.broker_rows = AppendTable(self.spark, path("broker_rows"), _BROKER_ROWS)
-        self.findings = KeyedTable(self.spark, path(VALIDATION_RESULTS), _FINDINGS, SERIES)
+        spark, path = self.spark, self.stages.path
+        self.history = KeyedTable(spark, path("history"), _HISTORY, KEY, TRADED)
+        self.broker_rows = AppendTable(spark, path("broker_rows"), _BROKER_ROWS)
+        self.summaries = KeyedTable(spark, path("series"), _SUMMARIES, SERIES)
+        self.day_findings = KeyedTable(spark, path("day_findings"), _DAY_FINDINGS, KEY)
+        self.series_findings = KeyedTable(spark, path("series_findings"), _FINDINGS, SERIES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         _merge_first_quotes(self.history, batch_id, usable_records(batch), ARRIVAL_ORDER)
-        changed = self.history.inserted(batch_id).select(*SERIES).distinct()
-        series = self.history.read(before=batch_id + 1).join(changed, list(SERIES), "left_semi")
-        series, brokers = concurrently(
+        new, replaced = self.history.inserted(batch_id), self.history.deleted(batch_id)
+        changed = materialize(_summarize(self.summaries.read(batch_id), new, replaced), "series")
+        concurrently(
             self.spark,
-            lambda: materialize(series.select(QUOTES.names), "changed-series"),
-            lambda: self._count_brokers(batch_id),
+            lambda: self.summaries.upsert(batch_id, changed, F.isnotnull("old")),
+            lambda: self._check_days(batch_id, new, changed),
+            lambda: self._check_series(batch_id, changed),
         )
+
+    def result(self) -> DataFrame:
+        findings = union_all([self.day_findings.read(), self.series_findings.read()])
+        return findings.select("error_type", "error_message")
+
+    def _check_days(self, batch_id: int, new: DataFrame, changed: DataFrame) -> None:
+        """Within a series' old span a new row settles a day. Beyond it, it may open a gap."""
+        spans = changed.select(*SERIES, "old.first", "old.last")
+        was_spanned = F.col(TRADED).between(F.col("first"), F.col("last")).eqNullSafe(True)
+        ends = spans.select(*SERIES, F.explode(F.array("first", "last")).alias(TRADED)).dropna()
+        gaps = validation.MISSING_WEEKDAYS(new.select(*KEY).union(ends))
+        gaps = gaps.withColumn(TRADED, midnight_utc("missing_date")).join(spans, list(SERIES))
         found = [
-            validation.LOW_COUNTS(brokers),
-            quality.run_checks(series, validation.SERIES_CHECKS),
+            quality.run_checks(new, [validation.NULL_MEASURES, validation.EXACT_ONES]),
+            gaps.where(~was_spanned),
         ]
+        settled = new.join(spans, list(SERIES)).where(was_spanned)
+        self.day_findings.rewrite(batch_id, settled, union_all(found))
+
+    def _check_series(self, batch_id: int, changed: DataFrame) -> None:
+        brokers = self._count_brokers(batch_id)
+        found = [validation.LOW_COUNTS(brokers).withColumn("stock_id", F.lit(None).cast(LONG))]
+        suspects = changed.where("is_suspect OR old.is_suspect").select(*SERIES)
+        if not suspects.isEmpty():
+            rows = lookup_few(self.history.read(batch_id + 1), suspects, SERIES, "left_semi")
+            found.append(validation.OUTLIERS(validation.by_series(rows)))
         # A broker's own findings are stored under the broker and no stock.
-        self.findings.rewrite(batch_id, union_all([changed, brokers]), union_all(found))
-
-    def result(self) -> DataFrame:
-        return self.findings.read().select("error_type", "error_message")
+        self.series_findings.rewrite(batch_id, union_all([suspects, brokers]), union_all(found))
 
     def _count_brokers(self, batch_id: int) -> DataFrame:
         changes = union_all(
@@ -115,6 +157,38 @@ class FindingsStream(StreamJob):
         return self.broker_rows.append(batch_id, totals)
 
 
+def _summarize(summaries: DataFrame, new: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The summaries of the series that have new rows, each with its ``old`` one."""
+    added = (
+        union_all([new.withColumn("is_new", F.lit(True)), replaced])
+        .groupBy(*SERIES)
+        .agg(
+            *named(first=F.min(TRADED), last=F.max(TRADED), n_rows=F.count("is_new")),
+            (F.count("is_new") < F.count("*")).alias("is_restated"),
+            *(moments_of(name).alias(name) for name in MEASURES),
+        )
+    )
+    old = summaries.select(*SERIES, F.struct(*summaries.drop(*SERIES).columns).alias("old"))
+    advanced = added.join(old, list(SERIES), "left").withColumns(
+        {
+            "first": F.least("first", "old.first"),
+            "last": F.greatest("last", "old.last"),
+            "n_rows": F.expr("n_rows + zeroifnull(old.n_rows)"),
+            "is_restated": F.expr("is_restated OR old.is_restated <=> true"),
+            **{name: struct_of(**pooled(F.col("old")[name], F.col(name))) for name in MEASURES},
+        }
+    )
+    # Moments cannot forget a replaced row, so such a series is always checked on its rows.
+    is_suspect = any_of(map(_reaches_far, MEASURES)) | F.col("is_restated")
+    return advanced.withColumn("is_suspect", is_suspect)
+
+
+def _reaches_far(measure: str) -> Column:
+    n, mean, squares, low, high = (F.col(measure)[name] for name in MOMENTS.names)
+    is_far = F.greatest(high - mean, mean - low) * F.sqrt(n) > _SUSPECT_Z_SCORE * F.sqrt(squares)
+    return (n == F.col("n_rows")) & (low < high) & is_far
+
+
 def _merge_first_quotes(
     table: KeyedTable, batch_id: int, quotes: DataFrame, order: tuple[str, ...]
 ) -> None:

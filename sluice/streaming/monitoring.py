@@ -1,6 +1,6 @@
 """Live metrics and alerts on the stream of parsed feed records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -10,6 +10,7 @@ from sluice.functions.numbers import z_score
 from sluice.operators.batching import DEFAULT_BATCHES
 from sluice.operators.cleaning import has_null
 from sluice.operators.joins import lookup
+from sluice.operators.moments import MOMENTS, moments_of, pooled
 from sluice.plans.feed.cleaning import (
     ARRIVAL_ORDER,
     DELIVERY,
@@ -55,12 +56,11 @@ _METRICS = record(
     max_lag_days=INT,
 )
 
-_MOMENTS = record(n=LONG, mean=DOUBLE, squares=DOUBLE, low=DOUBLE, high=DOUBLE)
 _SERIES_STATE = record(
     broker=STRING,
     stock_id=LONG,
     seen_days=ArrayType(INT),
-    **{f"{measure}_moments": _MOMENTS for measure in MEASURES},
+    **{f"{measure}_moments": MOMENTS for measure in MEASURES},
 )
 _ALERTS = record(QUOTE_KEY, measure=STRING, measure_value=DOUBLE, history_rows=LONG, z_score=DOUBLE)
 
@@ -166,11 +166,11 @@ class AlertStream(StreamJob):
                 measure=F.lit(name),
                 measure_value=F.col(name).cast("double"),
                 stored=F.col(f"{name}_moments"),
-                recent=_moments(name, arrived_before),
+                recent=moments_of(name, arrived_before),
             )
             for name in MEASURES
         ]
-        history = _pooled(F.col("stored"), F.col("recent"))
+        history = pooled(F.col("stored"), F.col("recent"))
         deviation = F.sqrt(F.try_divide(history["squares"], history["n"]))
         score = z_score("measure_value", history["mean"], deviation)
         return (
@@ -186,10 +186,10 @@ def _advance(state: DataFrame, quotes: DataFrame) -> DataFrame:
     """The state of the series that have new quotes, with those quotes taken in."""
     added = quotes.groupBy(*SERIES_BY_STOCK).agg(
         F.collect_list(epoch_day(TRADED)).alias("new_days"),
-        *(_moments(name).alias(name) for name in MEASURES),
+        *(moments_of(name).alias(name) for name in MEASURES),
     )
     moments = {
-        f"{name}_moments": struct_of(**_pooled(F.col(f"{name}_moments"), F.col(name)))
+        f"{name}_moments": struct_of(**pooled(F.col(f"{name}_moments"), F.col(name)))
         for name in MEASURES
     }
     seen_days = F.expr("concat(coalesce(seen_days, array()), new_days)")
@@ -197,30 +197,6 @@ def _advance(state: DataFrame, quotes: DataFrame) -> DataFrame:
     return advanced.select(*SERIES, *named(seen_days=seen_days, **moments))
 
 
-def _moments(measure: str, frame: WindowSpec | None = None) -> Column:
-    """Count, mean, sum of squared deviations and extremes, of a group or over a frame."""
-    value = F.col(measure).cast("double")
-    n, mean, variance, low, high = (
-        statistic(value) if frame is None else statistic(value).over(frame)
-        for statistic in (F.count, F.avg, F.var_pop, F.min, F.max)
-    )
-    return struct_of(n=n, mean=mean, squares=variance * n, low=low, high=high)
-
-
-def _pooled(first: Column, second: Column) -> dict[str, Column]:
-    """The moments of two sets together (Chan, Golub and LeVeque, 1979). Either may be empty."""
-    n = F.zeroifnull(first["n"]) + second["n"]
-    shift, weight = second["mean"] - first["mean"], F.try_divide(second["n"], n)
-    squares = (first["squares"], second["squares"], shift * shift * first["n"] * weight)
-    return {
-        "n": n,
-        "mean": F.coalesce(first["mean"] + shift * weight, first["mean"], second["mean"]),
-        "squares": sum(map(F.zeroifnull, squares)),
-        "low": F.least(first["low"], second["low"]),
-        "high": F.greatest(first["high"], second["high"]),
-    }
-
-
 def stream_feed_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
