@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import ColumnOrName, as_column, struct_of
 from sluice.schemas import INT, LONG, STRING, record
 from sluice.session import settings
+from sluice.sources.tables import spread
 from sluice.storage.scratch import materialize
 
 CORPUS_TABLES = {
@@ -29,7 +30,8 @@ THRIFTY_SETTINGS = {
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return spread(spark.read.schema(CORPUS_TABLES[name]).parquet(path), path)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
