@@ -14,6 +14,8 @@ Features = Mapping[str, np.ndarray]
 
 # The one-sided 95% point of the normal distribution.
 _CONFIDENCE_Z = 1.645
+_NEARLY_BEST = 0.7
+_LEAST_SPREAD = 1e-12
 
 
 @dataclass(frozen=True)
@@ -100,28 +102,30 @@ def _grow(features: Features, is_flagged: np.ndarray, covered: np.ndarray) -> Ru
 
 
 def _best_cuts(name: str, values: np.ndarray, is_flagged: np.ndarray):
-    """For each direction, the cut of most information gain, if that pays for naming the cut.
+    """For each direction, a cut whose information gain pays for naming it, and the cut's merit.
 
-    Its merit is its gain if every passing example lay one standard deviation nearer. A cut through
-    a wide gap thus beats one that only just clears the examples at hand.
+    A cut that only just clears the passing examples at hand will catch unseen ones. So the choice
+    among the nearly best cuts, and the merit, go by the precision that Cantelli's inequality
+    guarantees from the passing examples' mean and spread.
     """
     order = np.argsort(values, kind="stable")
     values, is_flagged = values[order], is_flagged[order]
     cuts = np.flatnonzero(values[1:] > values[:-1])
     passing, below = values[~is_flagged], np.cumsum(is_flagged)[cuts]
-
-    def gain(hits, n_covered):
-        return hits * np.log2(np.maximum(hits, 1) / n_covered / is_flagged.mean())
+    beyond_mean = (values[cuts] + values[cuts + 1]) / 2 - passing.mean()
 
     sides = {False: (below, cuts + 1), True: (is_flagged.sum() - below, len(values) - cuts - 1)}
     for is_above, (hits, n_covered) in sides.items():
-        gains = gain(hits, n_covered)
-        if gains.max(initial=0) > math.log2(len(values)):
-            best = gains.argmax()
-            low, high = values[cuts[best] : cuts[best] + 2].tolist()
-            threshold = Threshold(name, is_above, _plain_number(low, high))
-            nearer = passing + passing.std() * (1 if is_above else -1)
-            yield threshold, gain(hits[best], hits[best] + threshold.holds({name: nearer}).sum())
+        gains = hits * np.log2(np.maximum(hits, 1) / n_covered / is_flagged.mean())
+        if gains.max(initial=0) <= math.log2(len(values)):
+            continue
+        good = np.flatnonzero(gains >= _NEARLY_BEST * gains.max())
+        clearance = np.maximum(beyond_mean[good] * (1 if is_above else -1), 0)
+        at_risk = len(passing) / (1 + (clearance / max(passing.std(), _LEAST_SPREAD)) ** 2)
+        precisions = hits[good] / (np.maximum(n_covered[good], hits[good] + at_risk) + 1)
+        best = np.argmax(gains[good] * np.sqrt(precisions))
+        low, high = values[cuts[good[best]] :][:2].tolist()
+        yield Threshold(name, is_above, _plain_number(low, high)), precisions[best]
 
 
 def _plain_number(low: float, high: float) -> float:
