@@ -40,6 +40,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
 _UNMARKED, _MAIN, _ARTICLE = range(3)
 _MENU_LINK_SHARE = 0.8
@@ -76,7 +78,7 @@ def outline(html: str, use_labels: bool = True) -> dict:
     names an article or main part, so that these are its blocks.
     """
     parser = _Outliner(use_labels)
-    parser.feed(html)
+    parser.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
     parser.close()
     blocks = [(n, block) for n, block in enumerate(parser.blocks) if not block.is_furniture]
     zone = max((block.zone for _, block in blocks), default=_UNMARKED)

@@ -22,6 +22,7 @@ SINGLE_PAGES = {
     "<p>a<![if x]>b<![bogus c]>d<noscript><p>n</p></noscript>e</p>": "abde",
     "<a name=top><p>a <i class=comment>b</i></p><span class=ad>c</span>": "a b",
     "<div>" * 5_000 + "deep": "deep",
+    "a&#" + "1" * 5_000 + ";b": "a\ufffdb",
     "": "",
 }
 
