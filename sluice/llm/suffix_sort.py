@@ -42,8 +42,9 @@ _FAN_OUT = 16
 _LOW_HALF = 0xFFFFFFFF
 
 # A run is the ``size`` suffixes from ``start`` on. The first has its anchor ``lead`` bytes in.
-_RUNS = f"key {KEY_TYPE}, start long, size long, lead long, bucket long, digest binary"
+# Periodic text gives the same short run over and over, and one row then stands for all ``repeats``.
 _SUFFIXES = f"key {KEY_TYPE}, start long, size long"
+_RUNS = f"{_SUFFIXES}, lead long, bucket long, digest binary, repeats long"
 
 
 def remove_repeated_windows(
@@ -115,15 +116,19 @@ def _cut_runs(batches: Batches, window: int) -> Batches:
             is_whole = cuts[:-1] < limits[rows]
             rows, starts, sizes = rows[is_whole], cuts[:-1][is_whole], np.diff(cuts)[is_whole]
             extents = map(slice, starts.tolist(), (starts + sizes + window - 1).tolist())
-            digests = map(xxhash.xxh3_128_digest, map(memoryview(data).__getitem__, extents))
+            parts = map(memoryview(data).__getitem__, extents)
+            digests = np.array(list(map(xxhash.xxh3_128_digest, parts)), object)
+            is_new = run_starts(digests) | run_starts(rows)
+            rows, starts = rows[is_new], starts[is_new]
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(rows),
                     "start": starts - firsts[rows],
-                    "size": sizes,
+                    "size": sizes[is_new],
                     "lead": anchors[starts] - starts,
                     "bucket": hashes[anchors[starts]].view(np.int64),
-                    "digest": pa.array(digests, pa.binary()),
+                    "digest": pa.array(digests[is_new], pa.binary()),
+                    "repeats": np.diff(np.flatnonzero(is_new), append=len(is_new)),
                 }
             )
 
@@ -142,14 +147,14 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 def _sift(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The suffixes of all runs that have a copy, and one of each run in a bucket of several."""
     content = ["bucket", "digest"]
-    first = F.min(F.struct(*runs.drop(*content).columns))
-    distinct = runs.groupBy(*content).agg(*named(n_copies=F.count("*"), first=first))
+    first = F.min(F.struct(*runs.drop(*content, "repeats").columns))
+    distinct = runs.groupBy(*content).agg(*named(n_copies=F.sum("repeats"), first=first))
     distinct = store(distinct, "distinct-runs")
     copied = lookup_few(runs, distinct.where("n_copies > 1"), content, "left_semi")
     shared = distinct.groupBy("bucket").agg(F.count("*").alias("n_runs")).where("n_runs > 1")
     shared = store(shared, "shared-buckets")
     contested = lookup_few(distinct.select("bucket", "first.*"), shared, ["bucket"], "inner")
-    return copied.select("key", "start", "size"), contested
+    return copied.selectExpr("key", "start", "size * repeats AS size"), contested
 
 
 def _with_bytes(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -179,7 +184,7 @@ def _next_digit(runs: DataFrame, window: int, width: int) -> DataFrame:
             f"substr(bytes, skipped + 1, stop - skipped + {window - 1}) AS bytes",
         )
     )
-    return parts.withColumn("digest", F.unhex(F.md5("bytes")))
+    return parts.selectExpr("*", "unhex(md5(bytes)) AS digest", "1L AS repeats")
 
 
 def _sort_buckets(batches: Batches, window: int) -> Batches:
