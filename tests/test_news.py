@@ -33,7 +33,7 @@ def written_text(folder) -> str:
 
 def test_bodies(spark, mixed_dir, news, tmp_path):
     assert_rows(tagging.article_bodies(spark, mixed_dir, tmp_path), news.bodies.items())
-    held = spark.read.parquet(str(tmp_path / "articles__quarantine"))
+    held = spark.read.parquet(str(tmp_path / "bodies__quarantine"))
     assert_rows(
         held.select("article_id", "xml", "stage", "reason"),
         [(key, a["xml"], "body", a["reason"]) for key, a in news.articles.items() if "reason" in a],
