@@ -73,9 +73,9 @@ def outline(html: str, use_labels: bool = True) -> dict:
     """The page's ``blocks`` of text in order, and a ``hash`` for each of its ``subtrees``.
 
     A subtree is a block-level element with the blocks from ``first`` to before ``stop``. Its hash
-    covers tags and text, but no attributes, which often vary from page to page. ``content`` lists
-    the blocks that the markup leaves as possible main text; ``is_marked`` says that the markup
-    names an article or main part, so that these are its blocks.
+    covers tags and text, but no attributes, which often vary from page to page. It ``is_apart`` if
+    it lies outside the story. ``content`` lists the blocks that the markup leaves as possible main
+    text; ``is_marked`` says that the markup names an article or main part, which holds them.
     """
     parser = _Outliner(use_labels)
     parser.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
@@ -88,14 +88,32 @@ def outline(html: str, use_labels: bool = True) -> dict:
             return block.is_title or not (use_labels and block.is_links)
         return block.zone == zone or (block.zone == _MAIN and block.is_title)
 
+    content = [n for n, block in blocks if is_content(block)]
+    is_marked = zone != _UNMARKED
+    story = [(content[0], content[-1] + 1)] if is_marked else _story(blocks, parser.subtrees)
     return {
         "blocks": [block.text for block in parser.blocks],
-        "content": [n for n, block in blocks if is_content(block)],
-        "is_marked": zone != _UNMARKED,
-        "subtrees": parser.subtrees,
+        "content": content,
+        "is_marked": is_marked,
+        "subtrees": [
+            (digest, first, stop, all(stop <= start or end <= first for start, end in story))
+            for digest, first, stop in parser.subtrees
+        ],
     }
 
 
+def _story(blocks: list[tuple[int, _Block]], subtrees: list[tuple]) -> list[tuple[int, int]]:
+    """Where an unmarked story lies: the groups of blocks around its title and longest one."""
+    if not blocks:
+        return []
+    longest, _ = max(blocks, key=lambda placed: len(placed[1].text))
+    title = next((n for n, block in blocks if block.is_title), longest)
+    # Subtrees are listed from the inside out.
+    groups = [(first, stop) for _, first, stop in subtrees if stop - first > 1]
+    whole = 0, blocks[-1][0] + 1
+    return [next((g for g in groups if g[0] <= n < g[1]), whole) for n in {title, longest}]
+
+
 class _Outliner(HTMLParser):
     """Follows the open elements, forgiving missing and stray end tags."""
 

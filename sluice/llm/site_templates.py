@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -23,7 +23,9 @@ from sluice.operators.joins import lookup
 from sluice.schemas import record
 
 _BATCH_BYTES = 2 << 20
-_SUBTREE = pa.struct({"hash": pa.int64(), "first": pa.int32(), "stop": pa.int32()})
+_SUBTREE = pa.struct(
+    {"hash": pa.int64(), "first": pa.int32(), "stop": pa.int32(), "is_apart": pa.bool_()}
+)
 _OUTLINE = pa.struct(
     {
         "blocks": pa.list_(pa.string()),
@@ -45,16 +47,22 @@ class Recurrence:
         return f"(n_pages >= {self.pages} AND n_pages >= {self.share} * host_pages)"
 
 
-# Articles quote and copy one another, so it takes more to delete from within a marked one.
-ANYWHERE = Recurrence(pages=3, share=0.3)
-WITHIN_ARTICLE = Recurrence(pages=8, share=0.8)
+@dataclass(frozen=True)
+class Thresholds:
+    """What counts as many pages, by where on its page a subtree lies.
+
+    Menus and adverts ``apart`` from the story often rotate or belong to one section, so a small
+    share is enough. Stories quote and copy one another, so it takes more ``anywhere`` on a page,
+    and most ``within_article``, where the markup vouches for the text.
+    """
+
+    apart: Recurrence = Recurrence(pages=3, share=0.004)
+    anywhere: Recurrence = Recurrence(pages=3, share=0.3)
+    within_article: Recurrence = Recurrence(pages=8, share=0.8)
 
 
 def extract_main_text(
-    pages: DataFrame,
-    anywhere: Recurrence = ANYWHERE,
-    within_article: Recurrence = WITHIN_ARTICLE,
-    use_labels: bool = True,
+    pages: DataFrame, thresholds: Thresholds = Thresholds(), use_labels: bool = True
 ) -> DataFrame:
     """Every row's ``page_id``, ``url``, main ``text``, ``n_chars`` and ``n_template_blocks``.
 
@@ -71,18 +79,23 @@ def extract_main_text(
     outlines = sources.mapInArrow(partial(_outline_pages, use_labels=use_labels), schema)
     outlines = store(outlines, "page-outlines")
     # Stored, the templates have a known size, and the text is shuffled only if they are too large.
-    templates = store(_templates(outlines, anywhere, within_article), "site-templates")
+    templates = store(_templates(outlines, thresholds), "site-templates")
+
+    def among(hashes: str) -> Column:
+        return F.expr(f"nvl(array_intersect(subtrees.hash, {hashes}), array())")
 
-    recurring = """
-        coalesce(array_intersect(subtrees.hash, if(is_marked, within_article, anywhere)), array())
-    """
     template_blocks = """
         array_distinct(flatten(transform(
-            filter(subtrees, subtree -> array_contains(recurring, subtree.hash)),
+            filter(subtrees, subtree -> array_contains(steady, subtree.hash)
+                OR subtree.is_apart AND array_contains(rotating, subtree.hash)),
             subtree -> sequence(subtree.first, subtree.stop - 1))))
     """
     text = "array_join(transform(array_except(content, template), n -> blocks[n]), chr(10))"
-    judged = evaluate_once(lookup(outlines, templates, ["host"]), recurring=F.expr(recurring))
+    judged = evaluate_once(
+        lookup(outlines, templates, ["host"]),
+        steady=among("if(is_marked, within_article, anywhere)"),
+        rotating=among("apart"),
+    )
     judged = evaluate_once(judged, template=F.expr(template_blocks))
     return evaluate_once(judged, text=F.expr(text)).selectExpr(
         "page_id",
@@ -100,8 +113,9 @@ def _outline_pages(batches: Batches, use_labels: bool) -> Batches:
         yield pa.record_batch(kept.columns + parsed.flatten(), kept.schema.names + _OUTLINE.names)
 
 
-def _templates(outlines: DataFrame, anywhere: Recurrence, within_article: Recurrence) -> DataFrame:
+def _templates(outlines: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Each host's recurring hashes. There are at most an average page's subtrees over the share."""
+    tiers = vars(thresholds)
     distinct_pages = (
         outlines.where("host != ''")
         .groupBy("host", F.expr("xxhash64(transform(content, n -> blocks[n])) AS content"))
@@ -112,10 +126,9 @@ def _templates(outlines: DataFrame, anywhere: Recurrence, within_article: Recurr
         distinct_pages.select("host", F.explode("hashes").alias("hash"))
         .groupBy("host", "hash")
         .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min(anywhere.pages, within_article.pages))
-    )
-    recurring = lookup(counts, hosts, ["host"], "inner").where(f"{anywhere} OR {within_article}")
-    return recurring.groupBy("host").agg(
-        F.expr(f"collect_list(hash) FILTER (WHERE {anywhere}) AS anywhere"),
-        F.expr(f"collect_list(hash) FILTER (WHERE {within_article}) AS within_article"),
+        .where(F.col("n_pages") >= min(tier.pages for tier in tiers.values()))
     )
+    is_recurring = " OR ".join(map(str, tiers.values()))
+    recurring = lookup(counts, hosts, ["host"], "inner").where(is_recurring)
+    lists = (f"collect_list(hash) FILTER (WHERE {tier}) AS {name}" for name, tier in tiers.items())
+    return recurring.groupBy("host").agg(*map(F.expr, lists))

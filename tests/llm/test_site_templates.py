@@ -63,6 +63,21 @@ def test_what_a_host_repeats_goes_and_copies_of_an_article_stay(spark, use_label
     assert_rows(result.drop("n_template_blocks"), expected)
 
 
+def test_recurrence_alone_removes_rotating_adverts_but_no_shared_paragraph(spark):
+    def story(n):
+        return [f"Title {n}", f"The longest block of the page, number {n}", f"Quote {n % 20}"]
+
+    def page(n):
+        title, *paragraphs = story(n)
+        inner = f"<h1>{title}</h1>" + "".join(f"<div>{text}</div>" for text in paragraphs)
+        return f"<div>Buy brand {n % 25}</div><div>{inner}</div><div>See also {n % 11}</div>"
+
+    rows = [(n, "http://a.test/", page(n)) for n in range(100)]
+    pages = frame(spark, rows, "page_id long, url string, html string").coalesce(2)
+    result = extract_main_text(pages, use_labels=False).select("text", "n_template_blocks")
+    assert_rows(result, [("\n".join(story(n)), 2) for n in range(100)])
+
+
 def test_job_finds_the_articles_of_the_sample(spark, data_root):
     folder, expected = str(data_root / "sf0.1"), []
     for page in table_rows(folder, "pages"):
