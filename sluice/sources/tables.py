@@ -11,12 +11,12 @@ _AMPLE_BYTES_PER_TASK = 128 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(_table_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are costly to parse: archives, JSON or XML."""
-    return spread(read_table(spark, data_dir, name), _table_path(data_dir, name))
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def spread(table: DataFrame, path: str) -> DataFrame:
@@ -33,5 +33,6 @@ def spread(table: DataFrame, path: str) -> DataFrame:
     return table.repartition(tasks)
 
 
-def _table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table is stored."""
     return f"{data_dir}/{name}.parquet"

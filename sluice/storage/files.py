@@ -32,6 +32,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern. Their names stay in the JVM."""
+    file_system, located = locate(spark, pattern)
+    return len(file_system.globStatus(located) or ())
+
+
 def literal_pattern(path: str) -> str:
     """The glob pattern that matches just this path. Spark reads every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -52,7 +58,7 @@ def hidden_files(spark: SparkSession, path: str) -> Iterator:
         yield from [root] * located.getName().startswith(("_", "."))
         return
     level = literal_pattern(path)
-    while len(file_system.globStatus(locate(spark, f"{level}/*")[1]) or ()):
+    while count_matches(spark, f"{level}/*"):
         for hidden in file_system.globStatus(locate(spark, f"{level}/[_.]*")[1]):
             beneath = file_system.listFiles(hidden.getPath(), True)
             while beneath.hasNext():

@@ -76,8 +76,8 @@ def open_stage(
 
 def stage_format(spark: SparkSession, path: str) -> str:
     """``"csv"`` for a CSV file or a folder of them, else ``"parquet"``."""
-    file_system, pattern = files.locate(spark, f"{files.literal_pattern(path)}/*.csv")
-    is_csv = path.endswith(".csv") or len(file_system.globStatus(pattern) or ())
+    pattern = f"{files.literal_pattern(path)}/*.csv"
+    is_csv = path.endswith(".csv") or files.count_matches(spark, pattern)
     return "csv" if is_csv else "parquet"
 
 

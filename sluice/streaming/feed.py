@@ -33,13 +33,12 @@ from sluice.schemas import (
 )
 from sluice.session import concurrently
 from sluice.sources.archives import with_bytes
-from sluice.sources.tables import read_documents
 from sluice.sources.zipped_csv import CsvRules, extract_csv
 from sluice.storage.incremental import AppendTable, KeyedTable, days_of
 from sluice.storage.quarantine import QUARANTINE
 from sluice.storage.scratch import materialize
 from sluice.storage.stages import TRANSFORMED, Stages
-from sluice.streaming.runner import StreamJob, replay
+from sluice.streaming.runner import StreamJob, replay, stream_archive_table
 
 _ARCHIVE_ORDER = ("arrived_at", "meta_filename", "row_ordinal")
 _LOADED = record(TRANSFORMED_FEED, arrived_at=TIMESTAMP, row_ordinal=LONG)
@@ -202,7 +201,7 @@ def stream_feed_archives(
 ) -> DataFrame:
     """Stream the deliveries into the transformed table, and return it once they are all in."""
     job = FeedStream(Stages.under(spark, out_dir, STEM))
-    return replay(job, {"arrived_at": read_documents(spark, data_dir, "feed_archives")}, batches)
+    return stream_archive_table(job, data_dir, "feed_archives", batches)
 
 
 def stream_feed_findings(

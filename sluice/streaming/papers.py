@@ -19,12 +19,12 @@ from sluice.schemas import (
     record,
 )
 from sluice.session import concurrently
-from sluice.sources.tables import read_documents, read_table
+from sluice.sources.tables import read_table
 from sluice.sources.zipped_json import extract_json
 from sluice.storage.incremental import AppendTable, KeyedTable
 from sluice.storage.quarantine import QUARANTINE
 from sluice.storage.stages import Stages
-from sluice.streaming.runner import StreamJob, replay
+from sluice.streaming.runner import StreamJob, stream_archive_table
 
 _VERSION_ORDER = ("arrived_at", "archive_path", "member_ordinal")
 _AUTHORS = record(EXTRACTED_AUTHORS, arrived_at=TIMESTAMP, archive_path=STRING)
@@ -81,4 +81,4 @@ def stream_paper_countries(
     """Stream the paper archives, and return the current papers' links to countries."""
     countries = read_table(spark, data_dir, "countries")
     job = PaperCountryStream(Stages.under(spark, out_dir, STEM), countries)
-    return replay(job, {"arrived_at": read_documents(spark, data_dir, "paper_archives")}, batches)
+    return stream_archive_table(job, data_dir, "paper_archives", batches)

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from sluice.operators.batching import DEFAULT_BATCHES, day_ranges, within_days
 from sluice.operators.joins import lookup_few, union_all
-from sluice.schemas import BINARY, LONG, STRING, TIMESTAMP, record
+from sluice.schemas import BINARY, INPUT_TABLES, LONG, STRING, TIMESTAMP, record
 from sluice.session import concurrently
 from sluice.sources.archives import as_archives
+from sluice.sources.tables import read_documents, table_path
 from sluice.storage import files
 from sluice.storage.incremental import days_of
 from sluice.storage.scratch import materialize, temporary_scratch
@@ -23,6 +24,7 @@ from sluice.storage.stages import CSV_OPTIONS, Stages, write_stage
 _BINARY_FILES = record(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 # By default the file source ignores a file that is a week older than the newest one it has seen.
 _EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_BATCH_BYTES_PER_CORE = 256 << 20
 _EXACT_TIMES = {"timestampFormat": CSV_OPTIONS["timestampFormat"]}
 
 
@@ -73,6 +75,22 @@ def stream_archive_files(spark: SparkSession, folder: str, **options: object) ->
     return as_archives(reader.options(**_EVERY_FILE | options).load(folder))
 
 
+def stream_archive_table(job: StreamJob, data_dir: str, name: str, batches: int) -> DataFrame:
+    """Drain a table of archives through a job that takes them in any order.
+
+    A table of several files is streamed where it lies, in batches of bounded size. A single file
+    would be a single batch, so it is replayed by days.
+    """
+    spark, path = job.spark, table_path(data_dir, name)
+    if files.count_matches(spark, f"{files.literal_pattern(path)}/[^_.]*") < 2:
+        return replay(job, {"arrived_at": read_documents(spark, data_dir, name)}, batches)
+    _, size = files.count_and_size(spark, path)
+    limit = min(size // batches + 1, _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    archives = stream_parquet(spark, path, INPUT_TABLES[name], maxBytesPerTrigger=limit)
+    job.start(archives).awaitTermination()
+    return job.result()
+
+
 def replay(
     job: StreamJob, tables: Mapping[str, DataFrame], batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
