@@ -114,7 +114,7 @@ KINDS = {
     ),
     "phone": Kind(
         base=r"\+[0-9][ ().0-9-]+[0-9]",
-        wider=r"\(?[0-9](?:\)?[ ./-]?[0-9]){6,}",
+        wider=r"(?:\+1 )?\([0-9]{3}\) [0-9]{3}-[0-9]{4}\b|\(?[0-9](?:\)?[ ./-]?[0-9]){6,}",
         is_valid=_is_phone,
         layout=r"\+.+|(1\W)?\(?\d{3}\W{1,2}\d{3}\W\d{4}|\(?0\d{1,4}(\W{1,2}\d{2,8}){1,4}",
         known=rf"(\+|00)({_CALLING_CODES}).+",

@@ -58,6 +58,7 @@ MASKED = {
     "Please call (555) 010-4477 or +44 20 7946 0000.": "Please call <PHONE> or <PHONE>.",
     "The client was 2001:db8::8a2e:370:7334 then": "The client was <IP> then",
     "Paid by card 4111 1111 1111 1111 12 times": "Paid by card <CARD> 12 times",
+    "Both +1 (555) 010-4477 4111111111111111 ran together": "Both <PHONE> <CARD> ran together",
     "We met Dr. Maria Quintero there": "We met Dr. <NAME> there",
     "Both at once: +4222222222222 here": "Both at once: <PHONE> here",
     "x" * 200_000 + " @ a@b.test " + "1" * 50_000: "x" * 200_000 + " @ <EMAIL> " + "1" * 50_000,
