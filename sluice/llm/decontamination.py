@@ -73,7 +73,7 @@ def find_overlaps(
     punctuation and spacing do not matter. Places beyond the end of a text disagree, so texts of
     fewer than ``window - substitutions`` words, null and empty ones included, never overlap. Null
     ids are reported as null, repeated rows of either table count once, and other columns are
-    ignored.
+    ignored. Texts of any length are read whole. If either table is empty, so is the result.
     """
     return _overlaps(docs, benchmark, seeds).select("key.doc_id", "*").drop("key")
 
@@ -84,6 +84,7 @@ def judge_contamination(
     """Every row's ``doc_id``, whether it is ``contaminated``, and by which ``item_ids``.
 
     ``n_matched`` and ``item_share`` are the largest of the row's ``find_overlaps``, or zero.
+    Repeated rows are repeated in the result, and an empty benchmark contaminates nothing.
     """
     found = (
         _overlaps(docs, benchmark, seeds)

@@ -60,7 +60,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 48 << 2
     about ``block_bytes`` of text at a time.
 
     A stretch of over 128 bytes that offers no cut, such as one letter held down, is first divided
-    at boundaries of the library's own segmentation, which leaves the result unchanged.
+    at boundaries of the library's own segmentation, which leaves the result unchanged. Texts may
+    have any length, and no rows give none.
     """
     spark = docs.sparkSession
     blocks = _stored_blocks(docs, model, block_bytes)

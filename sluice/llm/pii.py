@@ -104,7 +104,8 @@ def personal_spans(text: ColumnOrName, classifier: SpanClassifier | None) -> Col
     Bounds are code points, the end exclusive, and spans are ordered by kind and start. Base spans
     of different kinds may overlap; an added span overlaps no other. Without a classifier there are
     only base spans. A null or empty text has none. Each row is judged alone, so ids, repeats and
-    other columns do not matter.
+    other columns do not matter. Of overlapping proposals the likeliest is added, ties going by kind
+    and place. Texts may have any length, and tables may be empty.
     """
     return _list_per_text(text, partial(_spans, classifier=classifier), _SPAN)
 

@@ -61,7 +61,8 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     The base fails a text of under 50 words, or with over half its words in repeated windows, so
     also a null or empty one. A text is kept if it passes the base and no learned rule holds. Each
-    row is judged alone and on its whole text, whatever its id; other columns are ignored.
+    row is judged alone and on its whole text, whatever its id; other columns are ignored. Repeated
+    rows are repeated in the result, and no rows give none.
     """
     return docs.select("doc_id", F.inline(F.array(_verdict(rules))))
 

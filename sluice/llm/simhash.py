@@ -62,7 +62,7 @@ def near_duplicate_groups(
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits. Null and empty
     texts have fingerprint zero and link like any other. Repeated rows are repeated in the result.
     A row with a null id links too, and a group of only such rows has a null ``component_id``.
-    Other columns are ignored.
+    Other columns are ignored. Texts of any length are read whole, and no rows give none.
     """
     rows = _fingerprinted(docs, shingle_words)
     return lookup(rows, _leaders(rows, max_distance), ["fingerprint"], "inner").select(

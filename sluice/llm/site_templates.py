@@ -66,13 +66,14 @@ def extract_main_text(
 ) -> DataFrame:
     """Every row's ``page_id``, ``url``, main ``text``, ``n_chars`` and ``n_template_blocks``.
 
-    The whole ``html`` is parsed, once. References are decoded, white space within a block becomes
+    The whole ``html`` is parsed, once. Entities are decoded, white space within a block becomes
     one space, and blocks are joined by a line break in page order. Without ``use_labels``,
     recurrence alone decides.
 
     A null page has empty text. Repeated rows are repeated in the result, but pages of a host that
     have the same content count as one, so copies of an article do not make it a template. Pages
-    without a host have no template. Ids may be null, and other columns are ignored.
+    without a host have no template. Ids may be null, and other columns are ignored. Pages may have
+    any length, and no rows give none.
     """
     sources = pages.select("page_id", "url", *named(host=url_host("url"), html=or_empty("html")))
     schema = record(sources.drop("html").schema, from_arrow_type(_OUTLINE))

@@ -60,7 +60,7 @@ def remove_repeated_windows(
 
     A null text is empty, and a text shorter than the window stays whole. A repeated row is another
     occurrence of its text. Rows with a null or shared id get their own results, and other columns
-    are ignored.
+    are ignored. Texts of any length are read whole, and no rows give none.
     """
     if window < 1:
         raise ValueError("The window must hold at least one byte")

@@ -42,7 +42,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path. Null ids and repeated rows are
     judged like any other, and other columns are ignored. A rule's null path is empty. Rules without
-    a host or verdict, or with a path that does not start with ``/``, fit nothing.
+    a host or verdict, or with a path that does not start with ``/``, fit nothing. URLs may have any
+    length, and no pages give no rows.
     """
     listed = store(_listed_keys(rules), "url-rules")
     # One row per number of host labels and length of path, however many rules there are.
