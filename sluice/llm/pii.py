@@ -70,7 +70,7 @@ def fit_span_classifier(docs: DataFrame, max_examples: int = 4_000) -> SpanClass
     """Learn a classifier from the ``text`` of the documents alone.
 
     Reliabilities are estimated from the votes on every candidate in the corpus, which are counted
-    by pattern; there are at most 256 patterns per kind. The classifier is fitted on at most
+    by pattern; there are at most 512 patterns per kind. The classifier is fitted on at most
     ``max_examples`` distinct candidates with a vote of each kind, picked by hash. Without any, the
     result is a vote among equally trusted labelers.
     """

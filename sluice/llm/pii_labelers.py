@@ -41,6 +41,8 @@ _LOOKALIKE = regex.compile(
     r"\d{4}[-/.]\d\d?[-/.]\d\d?\b.*|\d\d?[-/.]\d\d?[-/.]\d{4}\b.*|((19|20)\d\d\W*)+|\d+\.\d+"
     r"|\W*(?<digit>\d)(\W*\g<digit>)+|(?<word>\w+) \g<word>|(0|127|255)\.[\d.]+"
 )
+# Phone numbers without a country code, which other numbers can resemble.
+_NATIONAL_PHONE = r"(1\W)?\(?\d{3}\W{1,2}\d{3}\W\d{4}|\(?0\d{1,4}(\W{1,2}\d{2,8}){1,4}"
 _WORD = regex.compile(r"\p{L}+")
 
 
@@ -116,7 +118,7 @@ KINDS = {
         base=r"\+[0-9][ ().0-9-]+[0-9]",
         wider=r"(?:\+1 )?\([0-9]{3}\) [0-9]{3}-[0-9]{4}\b|\(?[0-9](?:\)?[ ./-]?[0-9]){6,}",
         is_valid=_is_phone,
-        layout=r"\+.+|(1\W)?\(?\d{3}\W{1,2}\d{3}\W\d{4}|\(?0\d{1,4}(\W{1,2}\d{2,8}){1,4}",
+        layout=r"\+.+",
         known=rf"(\+|00)({_CALLING_CODES}).+",
         cues="appelez call cell fax handy mobile phone tel telefon telephone teléfono téléphone",
     ),
@@ -177,6 +179,10 @@ def _usual_layout(span: Candidate) -> int:
     return FOR if _fits(KINDS[span.kind].layout, span) else ABSTAIN
 
 
+def _national_layout(span: Candidate) -> int:
+    return FOR if span.kind == "phone" and _fits(_NATIONAL_PHONE, span) else ABSTAIN
+
+
 def _failed_check(span: Candidate) -> int:
     return ABSTAIN if span.is_valid else AGAINST
 
@@ -213,6 +219,7 @@ def _inside_token(span: Candidate) -> int:
 LABELER_FAMILIES = {
     "regex": {
         "usual_layout": _usual_layout,
+        "national_layout": _national_layout,
         "failed_check": _failed_check,
         "lookalike": _lookalike,
     },
