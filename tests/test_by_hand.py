@@ -8,6 +8,7 @@ import pytest
 
 from sluice.plans import deliveries
 from sluice.plans.feed import anomalies, cleaning, features, metrics
+from sluice.plans.news import tagging
 from sluice.plans.papers import geography, releases
 from tests.awkward_tables import author, paper, parsed, record
 from tests.helpers import assert_rows, at, business_days, rows_of, write_tables
@@ -57,6 +58,13 @@ TABLES = {
         ("YA", "Yland", None, ["ya.test"]),
         ("ZA", "Zland", [], []),
     ],
+    "entity_aliases": [
+        ("Acme", "company", "1", "Acme", "AC", True),
+        ("Acme Works", "company", "1", "Acme", "AC", True),
+        ("ACME", "company", "2", "Other", None, False),
+        ("--", "company", "3", "Dash", None, False),
+        (None, "company", "3", "Dash", None, True),
+    ],
     "parsed_papers": [
         parsed(paper("P1", "In Xland", TEAM, body_text=CITING, bib_entries=CITED)),
         parsed(paper("P2", authors=[])),
@@ -145,6 +153,10 @@ EXPECTED = {
         ("YA", 1, "ya.test", 1, 1),
     ],
     geography.unmapped_email_domains: [("far.test", 1, 1)],
+    tagging.alias_dictionary_issues: [
+        ("company", "2", 1, 1, 1, "only_shared_aliases"),
+        ("company", "3", 0, 0, 2, "no_alias, conflicting_profiles"),
+    ],
 }
 
 
@@ -187,3 +199,10 @@ def test_two_spikes_and_an_outage(spark, tmp_path):
         ],
     )
     assert_rows(anomalies.feed_volume_drops(spark, folder), [("C", days[10], 0, 1.0)])
+
+
+def test_each_broker_is_compared_with_the_other_two(spark, tmp_path):
+    quotes = [record(1, day(4), broker, x, 5) for broker, x in zip("BCD", (2.0, 4.0, 9.0))]
+    bias = metrics.feed_broker_bias(spark, write_tables(tmp_path, loan_records=quotes))
+    gaps = {"B": -4.5, "C": -1.5, "D": 6.0}
+    assert_rows(bias, [(broker, "2024-03", 1, gap, abs(gap)) for broker, gap in gaps.items()])
