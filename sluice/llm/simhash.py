@@ -118,7 +118,9 @@ def hamming_links(
 def _cells(fingerprints: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
     """Rows of ``cell, fingerprint`` such that any two close fingerprints share a small cell."""
     n_masks = max_distance + 1
-    crowded = fingerprints.select("fingerprint", *named(cell=F.lit(0), masks=_deal("-1L", n_masks)))
+    all_bits = [sum(1 << bit for bit in range(hand, 64, n_masks)) for hand in range(n_masks)]
+    masks = F.lit(np.array(all_bits, np.uint64).view(np.int64))
+    crowded = fingerprints.select("fingerprint", *named(cell=F.lit(0), masks=masks))
     settled = []
     while True:
         members = crowded.selectExpr("fingerprint", "cell", "explode(masks) AS mask").selectExpr(
