@@ -22,7 +22,7 @@ from sluice.functions.columns import ColumnOrName, named, struct_of
 from sluice.llm.arrays import Batches, mix, run_starts, whole_groups
 from sluice.llm.corpus import document_key, keyed_texts, or_empty, store
 from sluice.operators.graph import connected_components
-from sluice.operators.joins import lookup, union_all
+from sluice.operators.joins import lookup, lookup_few, union_all
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -74,11 +74,18 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, that of the least id, with all columns."""
-    leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance).where("is_leading")
-    rows = docs.select(document_key(docs).alias("leader"), F.struct("*").alias("row"))
-    # Repeats of a row fall away before the shuffle, which the join then shares.
-    distinct = rows.dropDuplicates(["leader"])
-    return distinct.join(leaders, "leader", "left_semi").select("row.*")
+    prints = _fingerprinted(docs, shingle_words)
+    keys = prints.groupBy("key", "fingerprint").count()
+    judged = lookup(keys, _leaders(prints, max_distance), ["fingerprint"], "inner")
+    surplus = judged.where("key != leader OR count > 1").selectExpr("key", "key = leader AS leads")
+    surplus = store(surplus, "surplus-documents")
+
+    # The documents that simply stay, which are most, are not shuffled.
+    rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row"))
+    kept = lookup_few(rows, surplus, ["key"], "left_anti")
+    if not (repeated := surplus.where("leads")).isEmpty():
+        kept = kept.union(lookup_few(rows, repeated, ["key"], "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -93,10 +100,8 @@ def _leaders(rows: DataFrame, max_distance: int) -> DataFrame:
     components = connected_components(hamming_links(classes.select("fingerprint"), max_distance))
     members = classes.join(components, F.col("node") == F.col("fingerprint"), "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
-    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    return lookup(members, leaders, ["component"], "inner").selectExpr(
-        "fingerprint", "leader.key AS leader", "first = leader AS is_leading"
-    )
+    leaders = members.groupBy("component").agg(F.min("first")["key"].alias("leader"))
+    return lookup(members, leaders, ["component"], "inner").select("fingerprint", "leader")
 
 
 def hamming_links(
