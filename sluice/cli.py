@@ -16,7 +16,7 @@ from sluice.session import build_session
 from sluice.storage.stages import Stages
 from sluice.storage.targets import Catalog, Folder, Jdbc
 from sluice.streaming.feed import FeedStream
-from sluice.streaming.runner import stream_archive_files
+from sluice.streaming.runner import watch_archives
 
 # How to read a job's parameter from text, by the type of its default.
 _PARSERS = {int: int, float: float, date: date.fromisoformat, type(None): str}
@@ -64,8 +64,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = FeedStream(Stages.under(spark, arguments.out_dir, STEM))
-    archives = stream_archive_files(spark, arguments.inbox)
-    job.start(archives, every=arguments.every).awaitTermination()
+    watch_archives(job, arguments.inbox, arguments.every)
 
 
 def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:

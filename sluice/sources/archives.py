@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from sluice.errors import ExtractionError
 from sluice.functions.columns import named
 from sluice.operators.joins import lookup_few, union_all
-from sluice.schemas import BOOLEAN, INT, LONG, STRING, record
+from sluice.schemas import ARCHIVES, BOOLEAN, INT, LONG, STRING, record
+from sluice.session import no_rows
 from sluice.storage import files
 
 NOT_ZIP_NAME = "not_zip_name"
@@ -68,12 +69,22 @@ def scan_archives(spark: SparkSession, paths: Paths) -> DataFrame:
     can refuse them on the record, except for markers such as ``_SUCCESS`` within a folder.
     """
     names = [str(name) for name in ([paths] if isinstance(paths, str | os.PathLike) else paths)]
+    found = _binary_files(spark, names)
+    return union_all([as_archives(found), _empty_files(found), *_hidden_archives(spark, names)])
+
+
+def overlooked_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Those of a folder's ``scan_archives`` that Spark's file sources skip as empty or hidden."""
+    empty = _empty_files(_binary_files(spark, [folder]))
+    return union_all([no_rows(spark, ARCHIVES), empty, *_hidden_archives(spark, [folder])])
+
+
+def _binary_files(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     try:
-        found = reader.load([files.literal_pattern(name) for name in names])
+        return reader.load([files.literal_pattern(name) for name in names])
     except AnalysisException as error:
         raise ExtractionError(f"Cannot read the archives: {error.getMessage()}") from error
-    return union_all([as_archives(found), _empty_files(found), *_hidden_archives(spark, names)])
 
 
 def as_archives(binary_files: DataFrame) -> DataFrame:

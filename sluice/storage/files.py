@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, located = locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
     file_system, located = locate(spark, pattern)

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from sluice.operators.batching import DEFAULT_BATCHES, day_ranges, within_days
 from sluice.operators.joins import lookup_few, union_all
-from sluice.schemas import BINARY, INPUT_TABLES, LONG, STRING, TIMESTAMP, record
+from sluice.schemas import ARCHIVES, BINARY, INPUT_TABLES, LONG, STRING, TIMESTAMP, record
 from sluice.session import concurrently
-from sluice.sources.archives import as_archives
+from sluice.sources.archives import as_archives, overlooked_archives
 from sluice.sources.tables import read_documents, table_path
 from sluice.storage import files
 from sluice.storage.incremental import days_of
@@ -75,6 +75,35 @@ def stream_archive_files(spark: SparkSession, folder: str, **options: object) ->
     return as_archives(reader.options(**_EVERY_FILE | options).load(folder))
 
 
+def watch_archives(
+    job: StreamJob, folder: str, every: str | None = None, sweep_seconds: float = 60
+) -> None:
+    """Run a job on every file that appears in a folder: at an interval, or until it is drained.
+
+    Spark's file source skips empty files and names that begin with _ or a dot. Those are swept
+    into a second stream, at the start and then every ``sweep_seconds``, so that each of them is
+    loaded or refused on the record too, once.
+    """
+    spark, swept = job.spark, job.stages.path("inbox/overlooked")
+
+    def sweep() -> None:
+        known = spark.read.schema(ARCHIVES).parquet(swept, recursiveFileLookup=True)
+        new = overlooked_archives(spark, folder).join(known, "archive_path", "left_anti")
+        if not new.isEmpty():
+            write_stage(new, f"{swept}/{uuid4().hex}")
+
+    files.make_folder(spark, swept)
+    sweep()
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    arrivals = stream_archive_files(spark, folder, maxBytesPerTrigger=limit)
+    query = job.start(arrivals, stream_parquet(spark, swept, ARCHIVES), every=every)
+    try:
+        while not query.awaitTermination(sweep_seconds):
+            sweep()
+    finally:
+        query.stop()
+
+
 def stream_archive_table(job: StreamJob, data_dir: str, name: str, batches: int) -> DataFrame:
     """Drain a table of archives through a job that takes them in any order.
 

@@ -97,7 +97,22 @@ def test_watching_a_folder_loads_each_file_once(spark, inbox, tmp_path):
     cli.main(command, spark)
     job = FeedStream(Stages.under(spark, tmp_path / "out", "stock_loan"))
     assert_rows(job.result().select("stock_id", "measure_two"), [(7, 2), (7, 4), (1, 10)])
-    assert_rows(job.quarantine.read().select("content", "reason"), [(b"x", "not_zip_name")])
+    refused = [(b"", "unreadable_zip"), (b"x", "not_zip_name")]
+    assert_rows(job.quarantine.read().select("content", "reason"), refused)
+
+
+def test_watching_a_folder_takes_empty_and_hidden_files_once(spark, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    command = ["watch-feed", str(folder), str(tmp_path / "out")]
+    (folder / "empty.zip").touch()
+    (folder / "_SUCCESS").touch()
+    cli.main(command, spark)
+    (folder / "_hidden.zip").write_bytes(zipped({"a.csv": DELIVERY + RECORD}))
+    cli.main(command, spark)
+    job = FeedStream(Stages.under(spark, tmp_path / "out", "stock_loan"))
+    assert_rows(job.result().where("stock_id = 1").select("measure_two"), [(10,)])
+    assert_rows(job.quarantine.read().select("content", "reason"), [(b"", "unreadable_zip")])
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
