@@ -27,10 +27,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 def lookup_few(rows: DataFrame, few: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """``lookup`` in a stored table that holds only a small share of the keys, such as rejects.
 
-    A share of a huge table may still be too large to broadcast. A fixed-size filter of its keys'
-    hashes is not, and only the rows that pass the filter go on to the exact join and its shuffle.
-    The keys must have the same types on both sides, and ``rows`` may be read twice.
+    Within the session's broadcast threshold the table is simply broadcast. A share of a huge table
+    may be too large for that. A fixed-size filter of its keys' hashes is not, and only the rows
+    that pass the filter go on to the exact join and its shuffle. The keys must have the same types
+    on both sides, and ``rows`` may be read twice.
     """
+    if _fits_broadcast(few):
+        joined = rows.join(F.broadcast(few), list(on), how)
+        return joined.select(*dict.fromkeys(rows.columns + joined.columns))
     digest = F.xxhash64(*on)
     place = named(
         _page=F.pmod(F.shiftright(digest, 32), F.lit(_FILTER_PAGES)),
@@ -47,6 +51,12 @@ def lookup_few(rows: DataFrame, few: DataFrame, on: Sequence[str], how: str = "l
     return union_all([joined, probed.where(~is_candidate).select(rows.columns)])
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind a table put it within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by name; a column that a part lacks is null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import lookup
+from sluice.operators.joins import lookup, lookup_few
 from sluice.plans.deliveries import check_deliveries
 from sluice.plans.feed import validation
 from sluice.plans.feed.extraction import AGREED_RULES
@@ -45,6 +45,18 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     assert "skew=true" in split and "skew=true" not in plain
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_keys_are_broadcast_if_they_fit_and_filtered_for_otherwise(spark, how):
+    rows = spark.range(0, 300, numPartitions=2).selectExpr("id", "nullif(id % 100, 7) AS k")
+    few = spark.range(0, 120, 7, 1).selectExpr("nullif(id, 14) AS k", "-id AS value")
+    expected = [tuple(row) for row in lookup(rows, few, ["k"], how).collect()]
+    for limits, is_filtered in ({}, False), (NO_BROADCASTS, True):
+        with settings(spark, limits):
+            found = lookup_few(rows, few, ["k"], how)
+            assert ("bit_or" in executed_plan(found)) == is_filtered
+            assert_rows(found, expected)
+
+
 def test_repeated_keys_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(validation.check_exact_one(spark, sample_dir))
     assert plan.count("Exchange") == 1
