@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site costs several calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every start of a stream clones the session. Isolated, each clone would start its own Python
+    # workers and compile all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One load or micro-batch generates more classes than the default of 100 can keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
