@@ -20,7 +20,7 @@ from sluice.functions.columns import evaluate_once, let, named
 from sluice.llm.arrays import Batches, RangeHasher, mix, offsets_of, rebatch
 from sluice.llm.bloom import BloomFilter, build_filter
 from sluice.llm.corpus import document_key, keyed_texts, or_empty, store
-from sluice.operators.joins import lookup
+from sluice.operators.joins import lookup, lookup_few
 
 _BATCH_BYTES = 1 << 19
 _FILTER_BITS_PER_SEED = 128
@@ -70,10 +70,12 @@ def find_overlaps(
     agree, counted from 0, the ``n_matched`` words that agree and the ``item_share`` that they are.
 
     Words are runs of letters and digits, or single wide characters such as ideographs. Case,
-    punctuation and spacing do not matter. Places beyond the end of a text disagree, so texts of
-    fewer than ``window - substitutions`` words, null and empty ones included, never overlap. Null
-    ids are reported as null, repeated rows of either table count once, and other columns are
-    ignored. Texts of any length are read whole. If either table is empty, so is the result.
+    punctuation and spacing do not matter. Places beyond the end of a text disagree. An item of
+    fewer than ``window - substitutions`` words overlaps where all of them agree. Texts shorter than
+    the shortest mask, by default 8 words, could agree by chance and never overlap; nor do null and
+    empty ones. Null ids are reported as null, repeated rows of either table count once, and other
+    columns are ignored. Texts of any length are read whole. If either table is empty, so is the
+    result.
     """
     return _overlaps(docs, benchmark, seeds).select("key.doc_id", "*").drop("key")
 
@@ -107,9 +109,10 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS
 ) -> DataFrame:
     """The rows without any of the ``find_overlaps``, with all their columns."""
-    # Stored, the keys have a known size, and the text is shuffled only if they are too many.
     leaked = store(_overlaps(docs, benchmark, seeds).select("key").distinct(), "contaminated")
-    return docs.join(leaked, document_key(docs) == leaked["key"], "left_anti")
+    # However many documents leak, the clean ones are not shuffled.
+    rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row"))
+    return lookup_few(rows, leaked, ["key"], "left_anti").select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -151,11 +154,11 @@ def _agreement(seeds: SpacedSeeds) -> Column:
     )
 
     def within_overlaps(bits: Column) -> Column:
+        needed = F.least(F.lit(seeds.window - seeds.substitutions), "item_words")
         found = F.lit(0).cast("long")
         for start in range(seeds.lead + 1):
             window = bits.bitwiseAND(((1 << seeds.window) - 1) << start)
-            is_overlap = F.bit_count(window) >= seeds.window - seeds.substitutions
-            found = found.bitwiseOR(F.when(is_overlap, window).otherwise(0))
+            found = found.bitwiseOR(F.when(F.bit_count(window) >= needed, window).otherwise(0))
         return found
 
     return let(F.expr(equal), within_overlaps)

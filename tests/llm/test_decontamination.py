@@ -6,16 +6,19 @@ import pytest
 
 from sluice.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps
 from sluice.llm.jobs import benchmark_contamination
+from sluice.session import settings
 from tests.helpers import assert_rows, frame, table_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
+ITEMS = "item_id long, text string"
+
 
 def words_of(text):
     return re.findall(r"[一-龥]|[^\W_]+", (text or "").lower())
 
 
 def brute_force(docs, items):
-    """Every alignment with 11 agreeing words in 13 places, from all pairs of equal words."""
+    """Every alignment with 11 agreeing words in 13 places, or with all of an item of 8 to 10."""
     items = [(item_id, words_of(text)) for item_id, text in set(items)]
     places = defaultdict(list)
     for n, (_, words) in enumerate(items):
@@ -27,9 +30,10 @@ def brute_force(docs, items):
             for n, place in places.get(word, ()):
                 agreeing[n, at - place].append(at)
         for (n, _), ats in agreeing.items():
-            runs = (ats[first : first + 11] for first in range(len(ats) - 10))
+            item_id, words = items[n]
+            needed = min(max(len(words), 8), 11)
+            runs = (ats[first : first + needed] for first in range(len(ats) - needed + 1))
             if matched := {at for run in runs if run[-1] - run[0] < 13 for at in run}:
-                item_id, words = items[n]
                 share = len(matched) / len(words)
                 yield doc_id, item_id, min(matched), max(matched), len(matched), share
 
@@ -54,7 +58,7 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark)
     halves = [" ".join(short[:7]), " ".join(short[7:])]
     rows = [*enumerate([*leaks, *clean, *halves]), *odd_rows()]
     docs = documents(spark, rows)
-    benchmark = with_clashing_columns(frame(spark, items, "item_id long, text string"))
+    benchmark = with_clashing_columns(frame(spark, items, ITEMS))
 
     expected = list(brute_force(rows, items))
     assert {row[0] for row in expected} == {*range(len(leaks)), 999, None}
@@ -65,6 +69,20 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark)
     assert_rows(kept.select("doc_id", "text"), innocent)
 
 
+def test_a_short_item_is_found_only_whole(spark):
+    items = {size: words_of(prose(size, size)) for size in range(7, 12)}
+    whole = [(size, f"{prose(20, 1)} {' '.join(words)} end") for size, words in items.items()]
+    changed = [(100 + size, replaced(words, [3]) + " end") for size, words in items.items()]
+    texts = [(size, " ".join(words)) for size, words in items.items()]
+    docs, benchmark = documents(spark, whole + changed), frame(spark, texts, ITEMS)
+    expected = [(size, size, 20, 19 + size, size, 1.0) for size in range(8, 12)]
+    assert_rows(find_overlaps(docs, benchmark), expected)
+    assert_rows(brute_force(whole + changed, texts), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_contaminated(docs, benchmark)
+        assert_rows(kept.select("doc_id", "text"), whole[:1] + changed)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("#####",))
