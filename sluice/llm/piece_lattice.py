@@ -18,12 +18,13 @@ def segment_words(words: DataFrame, pieces: PieceTable, first_byte_id: int) -> D
     if len(pieces.rows) > MAX_PIECES:
         raise ValueError(f"At most {MAX_PIECES} pieces can be sent to every executor")
     longest = pc.max(pc.utf8_length(pieces.rows["piece"])).as_py()
+    # Edges come out ordered by word, end and size, so both sorts of them below take one pass.
     substrings = (
         words.where("word != ''")
-        .selectExpr("word", "explode(sequence(0, length(word) - 1)) AS start")
-        .selectExpr("*", f"substr(word, start + 1, {longest}) AS rest")
-        .selectExpr("*", "explode(sequence(1, length(rest))) AS size")
-        .selectExpr("word", "start + size AS end", "size", "left(rest, size) AS piece")
+        .sortWithinPartitions("word")
+        .selectExpr("word", "explode(sequence(1, length(word))) AS end")
+        .selectExpr("*", f"explode(sequence(1, least(end, {longest}))) AS size")
+        .selectExpr("*", "substr(word, end - size + 1, size) AS piece")
     )
     table = F.broadcast(words.sparkSession.createDataFrame(pieces.rows))
     edges = substrings.join(table, "piece", "left").where("trail IS NOT NULL OR size = 1")
