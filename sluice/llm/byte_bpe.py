@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Callable
-from itertools import chain
+import re
+from collections.abc import Callable, Iterable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,15 @@ from tokenizers import Tokenizer
 from sluice.llm.arrays import concat_lists, cut_strings, flat_bytes, offsets_of
 
 _MEMO_BYTES = 32 << 20
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 64
+
+# One pre-token of Latin, Greek or Cyrillic letters, on which all versions of Unicode agree.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# No UTF-8 text holds this byte.
+_BARRIER = 0xFF
+# A byte-level vocabulary spells a printable byte as itself, and the others from U+0100 on.
+_IS_PRINTABLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xA1:0xAD, 0xAE:0x100])
+_BYTE_CHARS = np.where(_IS_PRINTABLE, np.arange(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
 
 
 def read_tokenizer(path: str) -> str:
@@ -36,33 +45,63 @@ def read_tokenizer(path: str) -> str:
     return text
 
 
-def word_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from words to their ids.
+class WordEncoder:
+    """Gives the ids of many words at once.
 
-    Most of the library's time goes into each call, so neighbours that it would part anyway are
-    passed as one text, whose ids are then divided by their bytes.
+    Much of the library's time goes into each call and into parting text. So words are passed in
+    runs, and those that are one pre-token as they stand go straight to its merge model.
     """
-    # A task has one core, but the library would start a thread and a cache for each of the host's.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    for token_id, token in tokenizer.get_added_tokens_decoder().items():
-        token_bytes[token_id] = len(token.content.encode())
-
-    def ids_of(phrase: str) -> list[int]:
-        return tokenizer.encode_batch_fast([phrase], add_special_tokens=False)[0].ids
-
-    def encode(words: pa.Array) -> pa.ListArray:
+
+    def __init__(self, tokenizer_json: str):
+        # A task has one core, but the library would start a thread for each of the host's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        model, vocabulary = self._tokenizer.model, self._tokenizer.get_vocab()
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+
+        barrier = chr(_BARRIER)
+        self._model, self._barrier_id = Tokenizer(model), vocabulary.get(barrier)
+        self._merges_runs = (
+            [token for token in vocabulary if barrier in token] == [barrier]
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and not model.ignore_merges
+            and not any(re.match(_PLAIN_WORD, f"{token.content}a") for token in added.values())
+        )
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        if not self._merges_runs:
+            return self._part_and_merge(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = [self._part_and_merge(words.filter(~is_plain)), self._merge(words.filter(is_plain))]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _merge(self, pretokens: pa.Array) -> pa.ListArray:
+        """Each pre-token is followed by a byte that never merges, where the ids are divided."""
+        data, offsets = flat_bytes(pretokens)
+        spelled = _BYTE_CHARS.take(np.insert(data, offsets[1:], _BARRIER))
+        text = spelled.tobytes().decode("utf-16-le")
+        cuts = (offsets + np.arange(len(offsets)))[::_WORDS_PER_CALL].tolist()
+        ids = _ids_of(self._model, (text[a:b] for a, b in pairwise([*cuts, len(text)])))
+        barriers = np.flatnonzero(ids == self._barrier_id)
+        ends = barriers - np.arange(len(barriers))
+        return pa.ListArray.from_arrays(np.append(0, ends), np.delete(ids, barriers))
+
+    def _part_and_merge(self, words: pa.Array) -> pa.ListArray:
+        """Neighbours that would be parted anyway are one text, whose ids are divided by bytes."""
         data, offsets = flat_bytes(words)
         is_edge = ~np.isin(offsets, _word_offsets(data, offsets[:1]))
         is_edge[::_WORDS_PER_CALL] = is_edge[-1] = True
-        phrases = cut_strings(data, offsets[is_edge]).to_pylist()
-        ids = np.fromiter(chain.from_iterable(map(ids_of, phrases)), np.int32)
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), offsets), ids)
+        ids = _ids_of(self._tokenizer, cut_strings(data, offsets[is_edge]).to_pylist())
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.ListArray.from_arrays(firsts, ids)
+
 
-    return encode
+def _ids_of(tokenizer: Tokenizer, texts: Iterable[str]) -> np.ndarray:
+    encoded = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    return np.fromiter(chain.from_iterable(one.ids for (one,) in encoded), np.int32)
 
 
 class WordMemo:
@@ -88,7 +127,10 @@ class WordMemo:
         word_offsets = _word_offsets(data, text_offsets)
         words = cut_strings(data, word_offsets).dictionary_encode()
 
-        slots = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the batch's words, which are far fewer than the memo's.
+        known = pc.index_in(self._words, words.dictionary)
+        slots = np.full(len(words.dictionary), -1, np.int32)
+        slots[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._words) + np.arange(len(new))
         self._learn(words.dictionary.take(new))

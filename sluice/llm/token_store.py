@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import direct_codes
 from sluice.llm.arrays import Batches, rebatch, run_starts
-from sluice.llm.byte_bpe import WordMemo, read_tokenizer, word_encoder
+from sluice.llm.byte_bpe import WordEncoder, WordMemo, read_tokenizer
 from sluice.llm.corpus import or_empty, store
 from sluice.llm.direct_codes import WORD, DirectCodes
 from sluice.operators.joins import lookup
@@ -126,7 +126,7 @@ def _write_file(
     segments = rebatch(batches, "text", segment_bytes)
     if (first := next(segments, None)) is None:
         return
-    ids_of = WordMemo(word_encoder(tokenizer_json))
+    ids_of = WordMemo(WordEncoder(tokenizer_json))
     file_system, root = FileSystem.from_uri(folder)
     file_system.create_dir(root)
     name, private = f"tokens-{TaskContext.get().partitionId():010d}.dac", f".{uuid4().hex}.partial"

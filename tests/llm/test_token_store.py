@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sluice.llm import direct_codes
-from sluice.llm.byte_bpe import WordMemo, read_tokenizer, word_encoder
+from sluice.llm.byte_bpe import WordEncoder, WordMemo, read_tokenizer
 from sluice.llm.corpus import tokenizer_file
 from sluice.llm.jobs import BYTE_BPE_FILE, stored_token_ids
 from sluice.llm.token_store import write_token_store
@@ -18,7 +18,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 
 PATH = tokenizer_file(BYTE_BPE_FILE)
 TOKENIZER = Tokenizer.from_file(PATH)
-ENCODE_WORDS = word_encoder(read_tokenizer(PATH))
+ENCODE_WORDS = WordEncoder(read_tokenizer(PATH))
 
 
 def encode(text):
@@ -59,6 +59,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
         assert ids_of(pa.array(texts, pa.string())).to_pylist() == list(map(encode, texts))
 
 
+def test_every_letter_and_sign_of_the_alphabets_encodes_as_in_the_library():
+    texts = [f"{sign}a s{sign}{sign}t {sign}" for sign in map(chr, range(0x500))]
+    assert WordMemo(ENCODE_WORDS)(pa.array(texts)).to_pylist() == list(map(encode, texts))
+
+
 def test_a_tokenizer_that_cannot_go_word_by_word_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_tokenizer(tokenizer_file("word_bpe_49k.json"))
