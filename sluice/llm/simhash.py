@@ -10,7 +10,7 @@ split by that rule until they are small. No link is lost on the way.
 """
 
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 _HASH_SEED = 42
 _TABLE_ROWS = 8192
+_SHINGLES_PER_STEP = 1 << 14
 
 
 def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -47,11 +48,15 @@ def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def _fingerprint(data: bytes, shingle_words: int) -> bytes:
     words = data.lower().split()
-    shifted = (words[step:] for step in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_HASH_SEED)))
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
-    return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes()
+    shifted = (islice(words, step, None) for step in range(min(shingle_words, len(words))))
+    digests = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(_HASH_SEED))
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    # A hash unpacks to 64 bytes, so those of a long text are counted a step at a time.
+    while packed := b"".join(islice(digests, _SHINGLES_PER_STEP)):
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        n_shingles += len(bits)
+    return np.packbits(votes > n_shingles // 2).tobytes()
 
 
 def near_duplicate_groups(
