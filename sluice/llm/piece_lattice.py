@@ -4,7 +4,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import let, struct_of
+from sluice.functions.columns import evaluate_once, let, struct_of
 from sluice.llm.piece_model import END_SHIFT, MAX_PIECES, PIECE_ENTRY, PieceTable
 
 
@@ -29,29 +29,42 @@ def segment_words(words: DataFrame, pieces: PieceTable, first_byte_id: int) -> D
     table = F.broadcast(words.sparkSession.createDataFrame(pieces.rows))
     edges = substrings.join(table, "piece", "left").where("trail IS NOT NULL OR size = 1")
     edges = edges.withColumn("trail", F.coalesce("trail", F.lit(pieces.unknown_trail)))
-    lattices = edges.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("end", "size", "trail"))).alias("edges")
+    start = F.col("end") - F.col("size")
+    trail = _moved_trail(start, pieces.is_bpe, longest)
+    # Outside the aggregate and the fold, which are interpreted, an edge is built by compiled code.
+    edge = F.struct("end", "size", start.alias("start"), trail.alias("trail"))
+    lattices = (
+        evaluate_once(edges, edge=edge)
+        .groupBy("word")
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
-    ids = let(_viterbi(pieces.is_bpe), lambda trail: _ids_on(trail, first_byte_id))
+    ids = let(_viterbi(pieces.is_bpe), lambda best: _ids_on(best, first_byte_id))
     return lattices.select("word", ids.alias("ids"))
 
 
+def _moved_trail(start: Column, is_bpe: bool, longest: int) -> Column:
+    """A piece's ``trail``, with its places counted from the start of the word."""
+    trail, shift = F.col("trail"), F.shiftleft(start.cast("long"), END_SHIFT)
+    if not is_bpe:
+        return F.array(trail[0], trail[1] + shift)
+    return F.slice(F.array(*(F.get(trail, at) + shift for at in range(longest))), 1, F.col("size"))
+
+
 def _viterbi(is_bpe: bool) -> Column:
     """Fold the edges by their end, keeping the least trail to every earlier place and to this."""
 
     def extend(trail: Column, edge: Column, has_merges: bool) -> Column:
-        shift = F.shiftleft((edge["end"] - edge["size"]).cast("long"), END_SHIFT)
         if not is_bpe:
-            cost, piece = trail[0] + edge["trail"][0], edge["trail"][1] + shift
+            cost, piece = trail[0] + edge["trail"][0], edge["trail"][1]
             return F.concat(F.array(cost), F.slice(trail, 2, F.size(trail)), F.array(piece))
-        joined = F.concat(trail, F.transform(edge["trail"], lambda entry: entry + shift))
+        joined = F.concat(trail, edge["trail"])
         return F.sort_array(joined) if has_merges else joined
 
     def relax(state: Column, edge: Column) -> Column:
         settled, best = state["settled"], state["best"]
         # The one-character edge comes first at each end, and settles the place before it.
         opened = struct_of(settled=F.array_append(settled, best), best=extend(best, edge, False))
-        rival = extend(settled[edge["end"] - edge["size"]], edge, True)
+        rival = extend(settled[edge["start"]], edge, True)
         contested = struct_of(settled=settled, best=F.least(best, rival))
         return F.when(edge["size"] == 1, opened).otherwise(contested)
 
