@@ -39,6 +39,18 @@ def cut_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space of all texts, and where those of each text begin."""
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    is_word = byte_sizes(pieces.values) > 0
+    return pieces.values.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()]
+
+
+def owners(offsets: np.ndarray) -> np.ndarray:
+    """For every item, the number of the part between two offsets that holds it."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
 def concat_lists(lists: pa.ListArray, codes, offsets: np.ndarray) -> pa.ListArray:
     """For the codes between each two offsets, the lists that they point to joined into one."""
     taken = lists.take(codes)

@@ -67,6 +67,18 @@ def store(df: DataFrame, label: str) -> DataFrame:
         return materialize(df, label)
 
 
+def bounded_sample(rows: DataFrame, size: int, *key: ColumnOrName) -> DataFrame:
+    """The ``size`` rows whose key has the least hash, or all if there are fewer.
+
+    The rows are counted first. A threshold on the hash then lets only about twice as many as are
+    wanted leave their tasks, however many partitions there are.
+    """
+    rank = F.xxhash64(*key)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    likely = rows.where(rank < int((2 * share - 1) * 2**63)) if share < 1 else rows
+    return likely.orderBy(rank).limit(size)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The partitions of a shuffle, for steps whose work is not told by their input's bytes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
