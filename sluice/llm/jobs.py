@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import evaluate_once, named
 from sluice.llm.corpus import read_corpus_table, store, tokenizer_file
 from sluice.llm.decontamination import judge_contamination
+from sluice.llm.filter_audit import audit_filters
+from sluice.llm.periodic_runs import find_periodic_runs
 from sluice.llm.piece_codec import encode_pieces
 from sluice.llm.piece_model import PieceModel
 from sluice.llm.pii import fit_span_classifier, masking_edits, personal_spans
@@ -16,6 +18,7 @@ from sluice.llm.site_templates import extract_main_text
 from sluice.llm.suffix_sort import remove_repeated_windows
 from sluice.llm.token_counts import count_tokens, edit_counted
 from sluice.llm.token_store import write_token_store
+from sluice.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from sluice.llm.url_filter import judge_urls
 from sluice.storage.scratch import scratch_folder
 
@@ -127,3 +130,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page, without its site's template."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def collapsed_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periodic runs of every document, and its text with each cut to one period."""
+    return find_periodic_runs(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a third of the labels held out to test on."""
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out)
+    return judge_toxicity(read_corpus_table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "is_toxic",
+    )
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per language what each of five filters removes, in every order of applying them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return audit_filters(docs, read_corpus_table(spark, data_dir, "labels"))

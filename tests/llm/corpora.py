@@ -4,6 +4,8 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +70,11 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
     for name, schema in CORPUS_TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def corpus_sql(data_dir: str, sql: str) -> pa.Table:
+    """A DuckDB query over the corpus tables."""
+    with duckdb.connect() as connection:
+        for name in CORPUS_TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(sql).to_arrow_table()
