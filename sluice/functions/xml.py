@@ -1,71 +1,161 @@
-"""XML reading in Arrow batches.
+"""Strict XML reading in the JVM, with a second opinion from Python on doubtful documents.
 
-Spark's ``xpath`` functions fail the whole job on one malformed document, and ``from_xml`` matches
-prefixes rather than namespaces and accepts trailing junk. These two helpers only pull raw texts
-out of a document; what the texts mean is decided in Spark.
+Spark's ``xpath`` functions fail the whole job on one malformed document, and ``from_xml`` ignores
+case, namespaces and whatever follows the root. So a document counts as ordinary only if its tags
+are plain, its prefixes are bound as expected, and ``from_xml`` reads it to its very end. Only the
+others are sent to Python, whose parser has the last word on them.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from sluice.functions.columns import ColumnOrName
+from sluice.functions.columns import any_of, evaluate_once, struct_of
 from sluice.schemas import STRING, record
 
+_OPTIONS = {
+    "attributePrefix": "@",
+    "valueTag": "#text",
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "#corrupt",
+}
+_TEXTS = T.ArrayType(STRING)
+_SEAL = "sluice-seal"
+_LAST_TAG = r"</[^<>]*+>[ \t\r\n]*+\z"
+# The characters that XML allows nowhere.
+_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF"
+_DECLARATION = r'<\?xml version="1\.0"(?: encoding="(?:UTF|utf)-8")? ?\?>'
 
-def leading_text(xml: ColumnOrName, child: str) -> Column:
-    """The character data that opens the root's first direct ``child`` element.
 
-    Empty if there is no such element or text; null if the document is null or malformed.
-    """
-
-    @F.arrow_udf(STRING)
-    def xml_leading_text(documents: pa.Array) -> pa.Array:
-        texts = [None if root is None else root.findtext(child, "") for root in _roots(documents)]
-        return pa.array(texts, pa.string())
+def with_leading_text(df: DataFrame, xml: str, child: str, name: str) -> DataFrame:
+    """Add the character data that opens the root's first direct ``child`` element.
 
-    return xml_leading_text(xml)
+    It is empty if there is no such element or text, and null for a null or malformed document.
+    """
+    text = F.coalesce(F.get(F.col("_root")[child], 0), F.lit(""))
+    # ``from_xml`` leaves inner tags in a text. XPath does not, but it loses text next to CDATA.
+    leading = F.xpath(xml, F.lit(f"/*/{child}[1]/text()[not(preceding-sibling::*)]"))
+    exact = F.when(~text.contains("<"), text).when(
+        ~F.col(xml).contains("<![CDATA["), F.array_join(leading, "")
+    )
+    parsed = _with_root(df, xml, record(**{child: _TEXTS}), {})
+    return _settle(parsed, xml, name, exact, lambda root: root.findtext(child, ""))
+
+
+def with_rdf_nodes(
+    df: DataFrame,
+    xml: str,
+    namespaces: Mapping[str, str],
+    type_uri: str,
+    fields: Mapping[str, str],
+    name: str,
+) -> DataFrame:
+    """Add the top-level ``rdf:Description`` nodes whose first ``rdf:type`` is ``type_uri``.
+
+    ``fields`` maps each output field to the ``prefix:name`` of the child that holds its text, and
+    ``namespaces`` says what those prefixes and ``rdf`` stand for; documents may use other ones. The
+    nodes are an array of structs in document order, or null for a malformed document.
+    """
+    types = T.ArrayType(record(**{"@rdf:resource": STRING}))
+    node = record(**{"rdf:type": types}, **dict.fromkeys(fields.values(), _TEXTS))
+    parsed = _with_root(df, xml, record(**{"rdf:Description": T.ArrayType(node)}), namespaces)
 
+    def is_wanted(node: Column) -> Column:
+        return F.get(node["rdf:type"], 0)["@rdf:resource"] == type_uri
 
-def rdf_nodes(
-    xml: ColumnOrName, rdf_namespace: str, type_uri: str, fields: Mapping[str, str]
-) -> Column:
-    """The top-level ``rdf:Description`` nodes whose first ``rdf:type`` is ``type_uri``.
+    def texts_of(node: Column) -> Column:
+        texts = {field: F.get(node[tag], 0) for field, tag in fields.items()}
+        return struct_of(**{field: F.coalesce(text, F.lit("")) for field, text in texts.items()})
 
-    ``fields`` maps each output field to the ``{namespace}name`` of the child that holds its text.
-    The result is an array of structs in document order, or null for a malformed document.
-    """
-    description, node_type, resource = (
-        f"{{{rdf_namespace}}}{name}" for name in ("Description", "type", "resource")
-    )
-    tags = tuple(fields.values())
-    result = T.ArrayType(record(**dict.fromkeys(fields, STRING)))
-    arrow_result = to_arrow_type(result)
+    def has_inner_tags(node: Column) -> Column:
+        return any_of(node[field].contains("<") for field in fields)
 
     def nodes_of(root: ElementTree.Element) -> list[tuple]:
         return [
-            tuple(map(node.findtext, tags))
-            for node in root.findall(description)
-            if (kind := node.find(node_type)) is not None and kind.get(resource) == type_uri
+            tuple(node.findtext(tag, "", namespaces) for tag in fields.values())
+            for node in root.findall("rdf:Description", namespaces)
+            if (kind := node.find("rdf:type", namespaces)) is not None
+            and kind.get(f"{{{namespaces['rdf']}}}resource") == type_uri
         ]
 
-    @F.arrow_udf(result)
-    def xml_rdf_nodes(documents: pa.Array) -> pa.Array:
-        nodes = [None if root is None else nodes_of(root) for root in _roots(documents)]
-        return pa.array(nodes, arrow_result)
+    listed = F.coalesce(F.col("_root")["rdf:Description"], F.array())
+    nodes = F.transform(F.filter(listed, is_wanted), texts_of)
+    return _settle(parsed, xml, name, F.when(~F.exists(nodes, has_inner_tags), nodes), nodes_of)
 
-    return xml_rdf_nodes(xml)
 
+def _with_root(df: DataFrame, xml: str, shape: T.StructType, namespaces: Mapping) -> DataFrame:
+    """Add the ``_root`` of each ordinary document, in the given shape."""
+    # A hash of the text goes in just before its last tag. Finding it as a child of the root proves
+    # that this tag closes the root, and so that nothing follows it.
+    seal = F.xxhash64(xml).cast(STRING)
+    element = F.concat(F.lit(f"<{_SEAL}>"), seal, F.lit(f"</{_SEAL}>$0"))
+    is_plain = F.col(xml).rlike(_plain_document(_names_in(shape), namespaces))
+    sealed = F.when(is_plain, F.regexp_replace(xml, F.lit(_LAST_TAG), element))
+    schema = record(shape, **{_SEAL: STRING, "#corrupt": STRING})
+    parsed = evaluate_once(df, _root=F.from_xml(sealed, schema, _OPTIONS))
+    root = F.col("_root")
+    return parsed.withColumn("_is_ordinary", (root[_SEAL] == seal) & root["#corrupt"].isNull())
 
-def _roots(documents: pa.Array):
-    """The root element of each document, or None where it is null or not well-formed."""
-    for document in documents:
+
+def _plain_document(wanted: Iterable[str], namespaces: Mapping[str, str]) -> str:
+    """A pattern for texts on which ignoring case and namespaces changes nothing.
+
+    Their names are short and ASCII, no ``wanted`` name occurs in another case, and they use no
+    prefix but the given ones, which the root binds as given.
+    """
+    spelled, space = "|".join(map(re.escape, wanted)), r"[ \t\r\n]"
+    prefix = "".join(f"{re.escape(prefix)}:|" for prefix in namespaces)
+    name = rf"(?:(?={spelled})|(?!(?i:xml|{spelled})))(?:{prefix})[A-Za-z_][\w.-]{{0,200}}+"
+    value = "|".join(f"""{quote}[^{quote}"<>{_FORBIDDEN}]*+{quote}""" for quote in "\"'")
+    bindings = [re.escape(f'xmlns:{prefix}="{uri}"') for prefix, uri in namespaces.items()]
+    attribute = "|".join([*bindings, f"{name}=(?:{value})"])
+    markup = rf"/{name}>|{name}(?:{space}++(?:{attribute})){{0,100}}+{space}*+/?>|!--|!\[CDATA\["
+    root = "".join(f"(?=[^>]*{space}{binding})" for binding in bindings)
+    return rf"\A(?:{_DECLARATION})?+{space}*+(?=<\w){root}(?:[^<{_FORBIDDEN}]++|<(?:{markup}))*+\z"
+
+
+def _names_in(shape: T.DataType) -> Iterator[str]:
+    if isinstance(shape, T.ArrayType):
+        yield from _names_in(shape.elementType)
+    elif isinstance(shape, T.StructType):
+        for field in shape:
+            yield from (field.name.removeprefix("@"), *_names_in(field.dataType))
+
+
+def _settle(
+    parsed: DataFrame,
+    xml: str,
+    name: str,
+    exact: Column,
+    read: Callable[[ElementTree.Element], object],
+) -> DataFrame:
+    """Add the ``exact`` value of an ordinary document that has one, or what Python can ``read``."""
+    tried = evaluate_once(parsed, _value=F.when(F.col("_is_ordinary"), exact))
+    tried = tried.withColumn("_doubtful", F.when(F.isnull("_value"), F.col(xml)))
+    second = _second_opinion("_doubtful", tried.schema["_value"].dataType, read)
+    settled = evaluate_once(tried, **{name: F.coalesce("_value", second)})
+    return settled.drop("_root", "_is_ordinary", "_value", "_doubtful")
+
+
+def _second_opinion(
+    xml: str, kind: T.DataType, read: Callable[[ElementTree.Element], object]
+) -> Column:
+    arrow_type = to_arrow_type(kind)
+
+    def parse(document: str | None) -> object:
         try:
-            yield ElementTree.fromstring(document.as_py() or "")
+            return None if document is None else read(ElementTree.fromstring(document))
         except (ElementTree.ParseError, ValueError):
-            yield None
+            return None
+
+    @F.arrow_udf(kind)
+    def doubtful_xml(documents: pa.Array) -> pa.Array:
+        return pa.array([parse(document) for document in documents.to_pylist()], arrow_type)
+
+    return doubtful_xml(xml)

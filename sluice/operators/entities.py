@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import all_labels, evaluate_once, first_label, struct_of
+from sluice.functions.columns import all_labels, first_label, struct_of
 from sluice.functions.dates import normalize_iso_date
 from sluice.functions.json import json_string, parse_json_columns
 from sluice.functions.text import non_empty, render, strip
-from sluice.functions.xml import leading_text, rdf_nodes
+from sluice.functions.xml import with_leading_text, with_rdf_nodes
 from sluice.operators.cleaning import dedupe_first
 from sluice.operators.joins import lookup
 from sluice.operators.phrases import find_phrases, phrase_dictionary
@@ -28,17 +28,21 @@ MISSING_ELEMENTS = "Missing required elements: {labels}"
 
 @dataclass(frozen=True)
 class TaggerVocabulary:
-    """The namespaces and the company type that a tagging service uses in its RDF/XML."""
+    """The namespaces and the company type that a tagging service uses in its RDF/XML.
+
+    ``prefix`` is the usual one of its predicates. Answers with others read the same, but slower.
+    """
 
     rdf: str = "http://rdf.example/syntax-ns#"
     predicates: str = "http://tagger.example/pred/"
     company_type: str = "http://tagger.example/type/er/Company"
+    prefix: str = "c"
 
 
 def article_body(articles: DataFrame) -> DataFrame:
     """Add ``body``, the stripped text that opens ``Body``, and the ``reason`` if there is none."""
     body = F.col("body")
-    return evaluate_once(articles, body=leading_text("xml", "Body")).withColumns(
+    return with_leading_text(articles, "xml", "Body", "body").withColumns(
         {
             "body": strip(body),
             "reason": first_label({"bad_xml": body.isNull(), "no_body": body == ""}),
@@ -54,10 +58,13 @@ def rdf_companies(
     One incomplete company refuses its whole response. Repeated companies stay.
     """
     elements = [*REQUIRED_ELEMENTS.values(), "ticker"]
-    fields = {name: f"{{{vocabulary.predicates}}}{name}" for name in elements}
-    answered = evaluate_once(
+    answered = with_rdf_nodes(
         responses.where(F.col("status_code") == HTTP_OK),
-        _nodes=rdf_nodes("rdf", vocabulary.rdf, vocabulary.company_type, fields),
+        "rdf",
+        namespaces={"rdf": vocabulary.rdf, vocabulary.prefix: vocabulary.predicates},
+        type_uri=vocabulary.company_type,
+        fields={name: f"{vocabulary.prefix}:{name}" for name in elements},
+        name="_nodes",
     )
     detail = require_entity_fields(F.col("_nodes"))
     reason = first_label(
@@ -127,15 +134,19 @@ def company_profiles(aliases: DataFrame) -> DataFrame:
     return dedupe_first(companies, ["org_perm_id"], [F.asc_nulls_last(name) for name in attributes])
 
 
+def answered_lookups(lookups: DataFrame) -> DataFrame:
+    """The successful lookups, each with its ``ipo_date``; null if it gives none."""
+    answered = lookups.where(F.col("status_code") == HTTP_OK)
+    parsed = parse_json_columns(answered, payload="struct<hasIPODate: variant>")
+    texts = parsed.withColumn("ipo_date", json_string("payload.hasIPODate")).drop("payload")
+    return texts.withColumn("ipo_date", normalize_iso_date("ipo_date"))
+
+
 def ipo_dates(lookups: DataFrame) -> DataFrame:
     """The ``ipo_date`` in each company's last successful lookup; null if it gives none."""
-    answered = lookups.where(F.col("status_code") == HTTP_OK)
-    dated = parse_json_columns(answered, payload="struct<hasIPODate: variant>").withColumn(
-        "ipo_date", json_string("payload.hasIPODate")
-    )
-    latest = dedupe_first(dated, ["org_perm_id"], [F.desc("fetched_at"), F.desc("lookup_id")])
-    ipo_date = normalize_iso_date("ipo_date").alias("ipo_date")
-    return latest.select("org_perm_id", "lookup_id", ipo_date)
+    latest_first = [F.desc("fetched_at"), F.desc("lookup_id")]
+    latest = dedupe_first(answered_lookups(lookups), ["org_perm_id"], latest_first)
+    return latest.select("org_perm_id", "lookup_id", "ipo_date")
 
 
 def enrich_ipo_date(entities: DataFrame, dates: DataFrame) -> DataFrame:
