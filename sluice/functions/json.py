@@ -1,9 +1,9 @@
-"""Strict JSON reading, for documents of any size.
+"""Strict JSON reading, for documents of any size and depth.
 
 ``from_json`` cannot tell an absent key from a null, or a number from a string, and it ignores
 whatever follows the first value. So documents are parsed as VARIANT. That type refuses some valid
-JSON, such as very long strings or repeated keys, and whatever it refuses gets a second opinion from
-Python's parser.
+JSON, such as very long strings, deep nesting or repeated keys, and whatever it refuses gets a
+second opinion from Python's parser.
 """
 
 import json
@@ -67,24 +67,13 @@ def json_string(value: ColumnOrName) -> Column:
 
 def object_members(text: str) -> Iterator[tuple[str, object, str]]:
     """The key, value and source text of each member; ``ValueError`` unless it is one object."""
-    decode = _strict_decoder().raw_decode
-
-    def behind(mark: str, at: int) -> int:
-        at = _SPACE.match(text, at).end()
-        if not text.startswith(mark, at):
-            raise ValueError(f"Expected {mark} at {at}")
-        return _SPACE.match(text, at + len(mark)).end()
-
-    at, separator = behind("{", 0), ""
-    while not text.startswith("}", behind("", at)):
-        key, at = decode(text, behind(separator, at))
-        if not isinstance(key, str):
-            raise ValueError(f"Expected a key before {at}")
-        start = behind(":", at)
-        value, at = decode(text, start)
+    decoder, at, separator = _StrictDecoder(), _behind(text, "{", 0), ""
+    while not text.startswith("}", _behind(text, "", at)):
+        key, start = decoder.key(text, _behind(text, separator, at))
+        value, at = decoder.raw_decode(text, start)
         yield key, value, text[start:at]
         separator = ","
-    if behind("}", at) < len(text):
+    if _behind(text, "}", at) < len(text):
         raise ValueError(f"Text follows the object at {at}")
 
 
@@ -93,11 +82,82 @@ def storable(text: str) -> str:
     return _LONE_SURROGATE.sub("?", text)
 
 
-def _strict_decoder() -> json.JSONDecoder:
-    def refuse(constant: str) -> None:
+class _StrictDecoder(json.JSONDecoder):
+    """Python's parser without ``NaN`` and ``Infinity``, and without limits on digits or depth."""
+
+    def __init__(self):
+        super().__init__(parse_int=Decimal, parse_constant=self._refuse)
+
+    def raw_decode(self, text: str, idx: int = 0) -> tuple[object, int]:
+        try:
+            return super().raw_decode(text, idx)
+        except RecursionError:
+            return self._decode_with_stack(text, idx)
+
+    def key(self, text: str, at: int) -> tuple[str, int]:
+        """The key of a member, and where its value begins."""
+        if not text.startswith('"', at):
+            raise ValueError(f"Expected a key at {at}")
+        key, at = self.raw_decode(text, at)
+        return key, _behind(text, ":", at)
+
+    def _decode_with_stack(self, text: str, at: int) -> tuple[object, int]:
+        unclosed, key = [[]], None
+        while True:
+            parent, separator = unclosed[-1], ""
+            if text.startswith(("[", "{"), at):
+                value, at = [] if text[at] == "[" else {}, at + 1
+                unclosed.append(value)
+            else:
+                (value, at), separator = self.raw_decode(text, at), ","
+            if isinstance(parent, list):
+                parent.append(value)
+            else:
+                parent[key] = value
+            while len(unclosed) > 1:
+                closing = "]" if isinstance(unclosed[-1], list) else "}"
+                if not text.startswith(closing, at := _behind(text, "", at)):
+                    break
+                unclosed.pop()
+                at, separator = at + 1, ","
+            else:
+                return unclosed[0][0], at
+            at = _behind(text, separator, at)
+            if closing == "}":
+                key, at = self.key(text, at)
+
+    @staticmethod
+    def _refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    return json.JSONDecoder(parse_int=Decimal, parse_constant=refuse)
+
+def _behind(text: str, mark: str, at: int) -> int:
+    """Where the text goes on after an expected mark and the white space around it."""
+    at = _SPACE.match(text, at).end()
+    if not text.startswith(mark, at):
+        raise ValueError(f"Expected {mark} at {at}")
+    return _SPACE.match(text, at + len(mark)).end()
+
+
+def _compact(value: object) -> Iterator[str]:
+    """The pieces of a value's JSON text, without spaces and with sorted keys, at any depth."""
+    unfinished = [(iter([("", value)]), "")]
+    while unfinished:
+        items, closing = unfinished[-1]
+        lead, item = next(items, (None, None))
+        if lead is None:
+            unfinished.pop()
+            yield closing
+        elif isinstance(item, list):
+            unfinished.append((iter([("," * bool(n), v) for n, v in enumerate(item)]), "]"))
+            yield lead + "["
+        elif isinstance(item, dict):
+            keys = enumerate(sorted(item))
+            members = [("," * bool(n) + f"{json.dumps(key)}:", item[key]) for n, key in keys]
+            unfinished.append((iter(members), "}"))
+            yield lead + "{"
+        else:
+            yield lead + json.dumps(item, default=int)
 
 
 def _tag(value: Column, kind: T.DataType) -> Column:
@@ -127,8 +187,8 @@ def _second_opinion(text: str, kind: T.DataType) -> Column:
 
     def parse(document: str | None) -> object:
         try:
-            return None if document is None else _shaped(_strict_decoder().decode(document), kind)
-        except (ValueError, RecursionError):
+            return None if document is None else _shaped(_StrictDecoder().decode(document), kind)
+        except ValueError:
             return None
 
     @F.arrow_udf(tagged)
@@ -156,5 +216,5 @@ def _shaped(value: object, kind: T.DataType) -> object:
         case T.StringType(), str():
             return storable(value)
         case T.StringType(), _ if value is not None:
-            return json.dumps(value, separators=(",", ":"), sort_keys=True, default=int)
+            return "".join(_compact(value))
     return None
