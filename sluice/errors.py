@@ -35,6 +35,10 @@ class ValidationError(StageError):
     """The transformed stage cannot be read, or it has findings and the caller asked for none."""
 
 
+class StorageError(SluiceError):
+    """A file cannot be read or written, which says nothing about its content."""
+
+
 class MergeError(SluiceError):
     """A batch cannot be merged into a stored table."""
 

@@ -52,8 +52,11 @@ def plain_decimal(value: ColumnOrName) -> Column:
     size = F.abs(value)
     attempts = [F.format_string(f"%.{places}e", size) for places in (14, 15, 16)]
     scientific = F.coalesce(*(F.when(text.cast("double") == size, text) for text in attempts))
-    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
-    return F.concat(sign, let(scientific, _without_exponent))
+    text = value.cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    # No two decimals of up to 15 digits are the same double, so a cast that short is the shortest.
+    is_plain = (F.length(text) <= 16) & ~text.contains("E")
+    return F.when(is_plain, text).otherwise(F.concat(sign, let(scientific, _without_exponent)))
 
 
 def _without_exponent(scientific: Column) -> Column:

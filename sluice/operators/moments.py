@@ -1,6 +1,6 @@
 """Running moments, which let a series' mean and deviation follow new rows without the old ones."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import struct_of
@@ -9,12 +9,11 @@ from sluice.schemas import DOUBLE, LONG, record
 MOMENTS = record(n=LONG, mean=DOUBLE, squares=DOUBLE, low=DOUBLE, high=DOUBLE)
 
 
-def moments_of(measure: str, frame: WindowSpec | None = None) -> Column:
-    """Count, mean, sum of squared deviations and extremes, of a group or over a frame."""
+def moments_of(measure: str) -> Column:
+    """Count, mean, sum of squared deviations and extremes of a group."""
     value = F.col(measure).cast("double")
     n, mean, variance, low, high = (
-        statistic(value) if frame is None else statistic(value).over(frame)
-        for statistic in (F.count, F.avg, F.var_pop, F.min, F.max)
+        statistic(value) for statistic in (F.count, F.avg, F.var_pop, F.min, F.max)
     )
     return struct_of(n=n, mean=mean, squares=variance * n, low=low, high=high)
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from sluice.functions import json
 from sluice.functions.columns import evaluate_once, first_label, struct_of
 from sluice.functions.json import json_scalar, json_string, json_type, parse_json_columns
-from sluice.functions.text import non_empty
+from sluice.functions.text import non_empty, strip
 
-_METADATA = (
-    "struct<title: variant, authors: array<struct<first: variant, last: variant, email: variant>>>"
-)
+_METADATA = "struct<title: variant, authors: array<struct<{}>>>"
+_AUTHOR = "first: variant, last: variant, email: variant"
+_AFFILIATED_AUTHOR = f"{_AUTHOR}, affiliation: struct<institution: variant>"
 _SECTIONS = "array<struct<text: variant>>"
 _CITING_SECTIONS = "array<struct<text: variant, cite_spans: array<struct<ref_id: variant>>>>"
 _BIBLIOGRAPHY = (
@@ -19,15 +19,18 @@ _BIBLIOGRAPHY = (
 )
 
 
-def parse_papers(parsed: DataFrame, citations: bool = False) -> DataFrame:
+def parse_papers(
+    parsed: DataFrame, citations: bool = False, institutions: bool = False
+) -> DataFrame:
     """Add ``title``, ``full_text``, ``authors`` and the ``reason`` why a paper is unusable, if any.
 
     A usable paper has a title key, at least one author, and a text in every section. Nothing is
     trimmed or normalised. With ``citations``, ``cited`` lists the target of each in-text citation.
+    With ``institutions``, each author has their ``institution``, stripped and in lower case.
     """
     papers = parse_json_columns(
         parsed.selectExpr("*", "metadata AS _front", "body_text AS _sections"),
-        _front=_METADATA,
+        _front=_METADATA.format(_AFFILIATED_AUTHOR if institutions else _AUTHOR),
         _sections=_CITING_SECTIONS if citations else _SECTIONS,
     )
     papers = evaluate_once(papers, _texts=F.transform("_sections.text", json_string))
@@ -45,7 +48,7 @@ def parse_papers(parsed: DataFrame, citations: bool = False) -> DataFrame:
     derived = {
         "title": json_string(title),
         "full_text": F.array_join("_texts", " "),
-        "authors": F.transform(authors, _author),
+        "authors": F.transform(authors, _affiliated_author if institutions else _author),
         "reason": reason,
     }
     if citations:
@@ -61,10 +64,18 @@ def _author(author: Column) -> Column:
     )
 
 
-def explode_authors(papers: DataFrame) -> DataFrame:
-    """One row per author, with ``author_pos`` from 1, ``author_name`` and ``author_email``."""
-    kept = papers.drop("authors").columns
-    listed = papers.select(*kept, F.posexplode("authors").alias("_offset", "_author"))
+def _affiliated_author(author: Column) -> Column:
+    institution = strip(json_string(author["affiliation"]["institution"]))
+    return _author(author).withField("institution", non_empty(F.lower(institution)))
+
+
+def explode_authors(papers: DataFrame, outer: bool = False) -> DataFrame:
+    """One row per author, with ``author_pos`` from 1, ``author_name`` and ``author_email``.
+
+    With ``outer``, a paper without authors keeps one row, in which those are null.
+    """
+    kept, explode = papers.drop("authors").columns, F.posexplode_outer if outer else F.posexplode
+    listed = papers.select(*kept, explode("authors").alias("_offset", "_author"))
     return listed.selectExpr(*kept, "_offset + 1 AS author_pos", "_author.*")
 
 

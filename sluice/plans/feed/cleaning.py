@@ -15,6 +15,7 @@ from sluice.plans.feed.extraction import STEM
 from sluice.schemas import ARRIVAL, PARSED_FEED, TRANSFORMED_FEED
 from sluice.session import concurrently
 from sluice.sources.tables import read_table
+from sluice.storage.buckets import Buckets
 from sluice.storage.stages import PARSED, TRANSFORMED, Stages, open_stage
 
 TRADED = "trading_datetime"
@@ -78,6 +79,14 @@ def delivery_order() -> list[ColumnOrName]:
     return [F.coalesce("arrived_at", "meta_ingested_at"), "meta_filename", "row_ordinal"]
 
 
+def series_buckets(spark: SparkSession, count: int = 0) -> Buckets:
+    """The layout in which each series lies in one file, in order, and no check shuffles quotes.
+
+    Without a ``count`` there is a bucket for each of the session's shuffle partitions.
+    """
+    return Buckets.for_session(spark, SERIES, (TRADED,), count)
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed records of earlier deliveries."""
     return read_table(spark, data_dir, "loan_records")
@@ -94,10 +103,13 @@ def read_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @failing_as(TransformationError)
-def transform(parsed_path: str, stages: Stages, output_stage: str = TRANSFORMED) -> DataFrame:
+def transform(
+    parsed_path: str, stages: Stages, output_stage: str = TRANSFORMED, buckets: int = 0
+) -> DataFrame:
     """Clean a parsed stage, stored as Parquet or CSV, into the transformed stage and return it."""
-    parsed = open_stage(stages.spark, parsed_path, PARSED, PARSED_FEED, optional=ARRIVAL.names)
-    return transform_records(parsed, stages, delivery_order(), output_stage)
+    spark, optional = stages.spark, ARRIVAL.names
+    parsed = open_stage(spark, parsed_path, PARSED, PARSED_FEED, optional, position="row_ordinal")
+    return transform_records(parsed, stages, delivery_order(), output_stage, buckets)
 
 
 def transform_records(
@@ -105,17 +117,26 @@ def transform_records(
     stages: Stages,
     order: Sequence[ColumnOrName] = ARRIVAL_ORDER,
     output_stage: str = TRANSFORMED,
+    buckets: int = 0,
 ) -> DataFrame:
-    """Write the cleaned records as a stage sorted by series, and report what each step dropped."""
-    feed = sort_series(clean_feed(records, order).select(TRANSFORMED_FEED.names), SERIES, TRADED)
+    """Write the cleaned records as a stage sorted by series, and report what each step dropped.
+
+    With a number of ``buckets``, the stage is laid out by ``series_buckets`` and not sorted across
+    its files.
+    """
+    feed = clean_feed(records, order).select(TRANSFORMED_FEED.names)
+
+    def write() -> DataFrame:
+        if buckets:
+            return stages.write_bucketed(output_stage, feed, series_buckets(stages.spark, buckets))
+        return stages.write(output_stage, sort_series(feed, SERIES, TRADED))
+
     steps = drop_conditions()
     fates = records.select(first_label(steps).alias("step")).agg(
         *(F.count_if(F.col("step") == name).alias(name) for name in steps),
         F.count_if(F.isnull("step")).alias("usable"),
     )
-    stored, counts = concurrently(
-        stages.spark, lambda: stages.write(output_stage, feed), fates.first
-    )
+    stored, counts = concurrently(stages.spark, write, fates.first)
     rows = stored.count()
     dropped = {name: counts[name] for name in steps} | {"duplicate": counts.usable - rows}
     stages.report("transform", rows=rows, dropped=dropped)

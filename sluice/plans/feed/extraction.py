@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from sluice.errors import ExtractionError, failing_as
 from sluice.operators.joins import lookup
-from sluice.schemas import ARCHIVES, LOAN_CSV, LOAN_RECORDS, PARSED_FEED, QUARANTINED_ARCHIVES
+from sluice.schemas import LOAN_CSV, LOAN_RECORDS, PARSED_FEED
 from sluice.sources import zipped_csv
-from sluice.sources.archives import Paths, fingerprint, scan_archives, with_bytes
-from sluice.sources.tables import read_documents, read_table
+from sluice.sources.archives import fingerprint, quarantine_rows, scan_archives
+from sluice.sources.tables import read_documents
 from sluice.sources.zipped_csv import CsvRules
-from sluice.storage.files import replace_parquet
+from sluice.storage.files import read_parquet, replace_parquet
+from sluice.storage.listing import Paths
 from sluice.storage.quarantine import QUARANTINE, quarantine, quarantine_and
-from sluice.storage.scratch import materialize, temporary_scratch
+from sluice.storage.scratch import temporary_scratch
 from sluice.storage.stages import PARSED, Stages
 
 STEM = "stock_loan"
@@ -47,12 +48,14 @@ def extract(
 ) -> DataFrame:
     """Write the sound archives' records as the parsed stage, quarantine the rest, and return it.
 
-    With ``strict``, a refused archive raises ``ExtractionError`` and no stage is written.
+    The archives are scanned once, and one write stores both the records and the rejects. With
+    ``strict``, a refused archive raises ``ExtractionError`` and no stage is written.
     """
-    records, rejects = zipped_csv.extract_csv(archives, rules, ingested_at)
-    write = partial(stages.write, output_stage, _as_parsed(records, is_recovered=False))
-    refused = _with_bytes(rejects, archives)
-    return quarantine_and(write, refused, stages.path(QUARANTINE), "archive_path", strict)
+    first_try, held = archives.withColumn("is_recovered", F.lit(False)), stages.path(QUARANTINE)
+    routes = zipped_csv.route_csv(first_try, rules, PARSED_FEED.names, ingested_at, beside=held)
+    publish = partial(stages.adopt, output_stage, routes)
+    refused = quarantine_rows(routes, archives, held)
+    return quarantine_and(publish, refused, held, "archive_path", strict)
 
 
 def stages_of_load(stages: Stages, archives: DataFrame, rules: CsvRules = AGREED_RULES) -> Stages:
@@ -67,25 +70,19 @@ def replay_quarantine(stages: Stages, rules: CsvRules = LENIENT_RULES) -> DataFr
     Records that the parsed stage lacks are added to it before their archives leave the
     quarantine, so a replay that is stopped or repeated neither loses nor doubles any.
     """
-    held = stages.spark.read.schema(ARCHIVES).parquet(stages.path(QUARANTINE))
-    records, rejects = zipped_csv.extract_csv(held, rules)
-    recovered = _as_parsed(records, is_recovered=True)
+    path = stages.path(QUARANTINE)
+    held = read_parquet(stages.spark, path).drop("stage", "reason")
+    held = held.withColumn("is_recovered", F.lit(True))
+    routes = zipped_csv.route_csv(held, rules, PARSED_FEED.names)
+    recovered = routes.kept()
     present = stages.read(PARSED, PARSED_FEED).where("is_recovered")
     absent = lookup(recovered, present, ["meta_filename", "row_ordinal"], "left_anti")
     if not absent.isEmpty():
         stages.write(PARSED, absent, "append")
-    replace_parquet(_with_bytes(rejects, held), stages.path(QUARANTINE))
+    replace_parquet(quarantine_rows(routes, held, path), path)
     return recovered
 
 
-def _as_parsed(records: DataFrame, is_recovered: bool) -> DataFrame:
-    return records.withColumn("is_recovered", F.lit(is_recovered)).select(PARSED_FEED.names)
-
-
-def _with_bytes(rejects: DataFrame, archives: DataFrame) -> DataFrame:
-    return with_bytes(rejects, archives).select(QUARANTINED_ARCHIVES.names)
-
-
 def _csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = read_documents(spark, data_dir, "feed_archives").drop("arrived_at")
     return zipped_csv.read_zipped_csv(archives, AGREED_RULES)
@@ -107,15 +104,16 @@ def feed_extract_archives(
     return parsed.select(LOAN_RECORDS.names)
 
 
+@temporary_scratch()
 def feed_archive_rejects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the deliveries that extraction refuses, and say why for each."""
-    rejects = zipped_csv.check_archive_contract(_csv_rows(spark, data_dir))
-    rejects = materialize(rejects, "csv-rejects")
-    refused = _with_bytes(rejects, read_table(spark, data_dir, "feed_archives"))
+    archives = read_documents(spark, data_dir, "feed_archives")
+    routes = zipped_csv.route_csv(archives, AGREED_RULES, kept=["archive_path"])
     path = Stages.under(spark, out_dir, STEM).path(QUARANTINE)
-    return quarantine(refused, path).select(rejects.columns)
+    refused = quarantine(quarantine_rows(routes, archives, path), path)
+    return refused.select("archive_path", "reason")
 
 
 def feed_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +133,14 @@ def feed_replay_quarantine(
 
     If ``out_dir`` holds a load of these deliveries, its quarantine is replayed, and the next load
     there takes the records in. Otherwise they are extracted by the agreed rules first, unless
-    ``out_dir`` holds that result.
+    an earlier replay did that for the very same archives.
     """
     stages = Stages.under(spark, out_dir, STEM)
     archives = read_documents(spark, data_dir, "feed_archives")
-    if out_dir and (loaded := stages_of_load(stages, archives)).is_finished(PARSED, QUARANTINE):
+    version = fingerprint(archives, AGREED_RULES, stages.file_format) if out_dir else "new"
+    if (loaded := stages.within(f"load-{version}")).is_finished(PARSED, QUARANTINE):
         stages = loaded
-    elif not stages.is_finished(PARSED, QUARANTINE):
+    elif not stages.is_made_from(PARSED, version):
         extract(archives, stages)
+        stages.mark_made_from(PARSED, version)
     return replay_quarantine(stages, rules).select(LOAN_RECORDS.names)

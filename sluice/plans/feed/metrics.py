@@ -49,15 +49,14 @@ def feed_metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each broker's month by cleaning losses, findings and business days covered."""
     raw = drop_null_keys(read_records(spark, data_dir), ["source", "date"])
-    feed = validation.read_stored_quotes(spark, data_dir)
-    series, traded = validation.by_series(feed), utc_date(TRADED)
+    feed, traded = validation.read_stored_quotes(spark, data_dir), utc_date(TRADED)
     tallied = {
         "raw_rows": (raw.withColumnRenamed("source", "broker"), F.col("date")),
         "clean_rows": (feed, traded),
         "null_findings": (validation.NULL_MEASURES(feed), traded),
-        "outlier_findings": (validation.OUTLIERS(series), traded),
+        "outlier_findings": (validation.OUTLIERS(feed), traded),
         "exact_one_findings": (validation.EXACT_ONES(feed), traded),
-        "missing_weekdays": (validation.MISSING_WEEKDAYS(series), F.col("missing_date")),
+        "missing_weekdays": (validation.MISSING_WEEKDAYS(feed), F.col("missing_date")),
     }
     events = union_all(
         rows.select("broker", *named(day=day, tally=F.lit(name)))

@@ -9,8 +9,10 @@ from sluice.functions.text import non_empty
 from sluice.operators.papers import count_emails, explode_authors, parse_papers
 from sluice.plans.papers.extraction import SKIPPED_MEMBERS, STEM, SUBTREES, extract
 from sluice.schemas import AUTHORS, EXTRACTED_AUTHORS, EXTRACTED_PAPERS, PARSED_PAPERS, STRING
-from sluice.sources.archives import Paths, fingerprint, scan_archives
+from sluice.sources.archives import fingerprint, scan_archives
 from sluice.sources.tables import read_documents
+from sluice.storage.files import read_parquet
+from sluice.storage.listing import Paths
 from sluice.storage.quarantine import (
     QUARANTINE,
     fail_on_rejects,
@@ -18,7 +20,8 @@ from sluice.storage.quarantine import (
     route_errors,
     sound_rows,
 )
-from sluice.storage.scratch import materialize
+from sluice.storage.routing import KEPT, Routes
+from sluice.storage.scratch import materialize, temporary_scratch
 from sluice.storage.stages import PARSED, TRANSFORMED, Stages, open_stage
 from sluice.storage.targets import Folder, SessionViews, Target, load_table
 
@@ -33,15 +36,17 @@ def read_parsed_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_usable(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse the papers once, into the usable ones and the others, which keep their JSON."""
-    is_unusable = F.isnotnull("reason")
-    papers = parse_papers(parsed).withColumns(
-        {name: F.when(is_unusable, F.col(name)) for name in SUBTREES}
-    )
-    usable, unusable = route_errors(materialize(papers, "papers"), "transform")
+    usable, unusable = route_errors(materialize(_parse_for_routing(parsed), "papers"), "transform")
     return usable.drop(*SUBTREES), unusable.select(*parsed.columns, "stage", "reason")
 
 
+def _parse_for_routing(parsed: DataFrame) -> DataFrame:
+    sources = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in SUBTREES}
+    return parse_papers(parsed).withColumns(sources)
+
+
 @failing_as(TransformationError)
+@temporary_scratch()
 def transform(
     parsed: str | DataFrame,
     stages: Stages,
@@ -51,16 +56,25 @@ def transform(
 ) -> DataFrame:
     """Write the usable papers' authors as the transformed stage, and return it.
 
-    ``parsed`` is the path of a stage, as Parquet or CSV, or stored rows. A second scan beside the
-    first quarantines the other papers. With ``strict`` they raise ``TransformationError``.
+    ``parsed`` is the path of a stage, as Parquet or CSV, or stored rows. Each paper is parsed
+    once: the write that stores the authors also sets the other papers aside for the quarantine.
+    With ``strict`` they raise ``TransformationError``, and no stage is written.
     """
     if not isinstance(parsed, DataFrame):
         parsed = open_stage(stages.spark, parsed, PARSED, PARSED_PAPERS)
-    usable, unusable = route_errors(parse_papers(parsed), "transform")
+    is_usable = F.isnull("reason")
+    papers = _parse_for_routing(parsed).withColumns(
+        {
+            "outcome": F.when(is_usable, KEPT).otherwise(UNUSABLE_PAPERS),
+            **{name: F.when(is_usable, F.col(name)) for name in ("authors", "full_text")},
+        }
+    )
+    routes = Routes(explode_authors(papers, outer=True), schema.names, stages.path(output_stage))
+    unusable = routes.aside(UNUSABLE_PAPERS).withColumn("stage", F.lit("transform"))
     unusable = unusable.select(*parsed.columns, "stage", "reason")
 
     def write() -> DataFrame:
-        authors = stages.write(output_stage, explode_authors(usable).select(schema.names))
+        authors = stages.adopt(output_stage, routes)
         totals = count_emails(authors).select("author_rows", "email_pairs").first()
         stages.report("transform", **totals.asDict())
         return authors
@@ -95,11 +109,11 @@ def load_papers(
     if not stages.is_finished(PARSED, QUARANTINE, SKIPPED_MEMBERS):
         extract(archives, stages)
     if strict:
-        fail_on_rejects(spark.read.parquet(stages.path(QUARANTINE)), "archive_path")
+        fail_on_rejects(read_parquet(spark, stages.path(QUARANTINE)), "archive_path")
     if not stages.is_finished(TRANSFORMED, UNUSABLE_PAPERS):
         transform(stages.read(PARSED, EXTRACTED_PAPERS), stages, EXTRACTED_AUTHORS)
     if strict:
-        fail_on_rejects(spark.read.parquet(stages.path(UNUSABLE_PAPERS)), "meta_filename")
+        fail_on_rejects(read_parquet(spark, stages.path(UNUSABLE_PAPERS)), "meta_filename")
 
     authors = stages.read(TRANSFORMED, EXTRACTED_AUTHORS)
     stages.report("load", tables=[load_table(authors, AUTHOR_TABLE, target)])

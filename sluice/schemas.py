@@ -22,6 +22,9 @@ LINEAGE = record(meta_sha1_hash=STRING, meta_filename=STRING, meta_ingested_at=T
 
 ARCHIVES = record(archive_path=STRING, arrived_at=TIMESTAMP, content=BINARY)
 QUARANTINED_ARCHIVES = record(ARCHIVES, stage=STRING, reason=STRING)
+# Archives that came as files. One that is too large for a row has a location and no content.
+ARCHIVE_FILES = record(ARCHIVES, location=STRING)
+QUARANTINED_FILES = record(QUARANTINED_ARCHIVES, location=STRING)
 
 LOAN_CSV = record(id=LONG, date=DATE, source=STRING, measure_one=DOUBLE, measure_two=LONG)
 LOAN_RECORDS = record(LOAN_CSV, record(row_ordinal=LONG), LINEAGE)

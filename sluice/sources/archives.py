@@ -1,46 +1,38 @@
-"""ZIP archives as rows of ``archive_path, arrived_at, content``, unpacked on the executors."""
+"""ZIP archives as rows of ``archive_path, arrived_at, content``, unpacked on the executors.
+
+A file that is too large for a row has a ``location`` in place of its content.
+
+One fault refuses a whole archive. Most archives are small, so the task that reads one also judges
+it, and a single write stores both the sound rows and the rejects. An archive that is more than one
+task's share is cut into parts instead, which a second job reads side by side and judges together.
+"""
 
 import hashlib
-import io
-import lzma
-import os
-import struct
-import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sluice.errors import ExtractionError
+from sluice.errors import ExtractionError, failing_as
 from sluice.functions.columns import named
+from sluice.operators.expansion import SizedRows, expand
 from sluice.operators.joins import lookup_few, union_all
-from sluice.schemas import ARCHIVES, BOOLEAN, INT, LONG, STRING, record
-from sluice.session import no_rows
-from sluice.storage import files
-
-NOT_ZIP_NAME = "not_zip_name"
-UNREADABLE_ZIP = "unreadable_zip"
-
-# What the standard library raises on cut-off, corrupt, encrypted or unsupported archives.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+from sluice.schemas import BINARY, BOOLEAN, INT, LONG, QUARANTINED_ARCHIVES, STRING, record
+from sluice.sources.zip_parts import Archive, ArchiveRefused
+from sluice.storage import blobs, files
+from sluice.storage.listing import Paths, deal_out, is_hidden, scan_files
+from sluice.storage.routing import Routes
+from sluice.storage.scratch import materialize
+
+# The outcomes of an archive that is not simply kept: refused, or split and sent on in parts.
+REFUSED, SPLIT, PART = "refused", "split", "part"
 
+ROUTED = record(outcome=STRING, reason=STRING, content=BINARY, location=STRING, part=BINARY)
 MEMBERS = record(
     archive_problem=STRING,
     member_ordinal=INT,
@@ -49,101 +41,57 @@ MEMBERS = record(
     is_wanted=BOOLEAN,
 )
 
-_BYTES_PER_BATCH = 1 << 20
-_BYTES_PER_EMPTY_ROW = 256
+_ARCHIVE = ["archive_path", "meta_sha1_hash"]
 _LARGEST_LONG = 2**63 - 1
-_SPARK_ROW_BYTES = 2**31 - 1
-
-Paths = str | os.PathLike | Sequence[str | os.PathLike]
-Unpack = Callable[[str, bytes], Iterator[tuple[tuple, int]]]
-
-
-class ArchiveRefused(Exception):
-    """An archive cannot be read; the message is the reason to record."""
+_PARTS_PER_TASK = 8
 
 
+@failing_as(ExtractionError)
 def scan_archives(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per file named, or found at any depth of a folder named. A missing path is an error.
 
     Paths are names, not patterns. Files that are not archives are listed too, so that extraction
     can refuse them on the record, except for markers such as ``_SUCCESS`` within a folder.
     """
-    names = [str(name) for name in ([paths] if isinstance(paths, str | os.PathLike) else paths)]
-    found = _binary_files(spark, names)
-    return union_all([as_archives(found), _empty_files(found), *_hidden_archives(spark, names)])
+    return as_archives(scan_files(spark, paths, ~is_marker()))
 
 
-def overlooked_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Those of a folder's ``scan_archives`` that Spark's file sources skip as empty or hidden."""
-    empty = _empty_files(_binary_files(spark, [folder]))
-    return union_all([no_rows(spark, ARCHIVES), empty, *_hidden_archives(spark, [folder])])
+def is_marker() -> Column:
+    """Whether a listed file is hidden and not named like an archive, and so is no delivery."""
+    return is_hidden() & ~F.lower("path").endswith(".zip")
 
 
-def _binary_files(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    try:
-        return reader.load([files.literal_pattern(name) for name in names])
-    except AnalysisException as error:
-        raise ExtractionError(f"Cannot read the archives: {error.getMessage()}") from error
-
-
-def as_archives(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source, batch or stream, under the archive column names."""
-    return binary_files.selectExpr(
-        "path AS archive_path", "modificationTime AS arrived_at", "content"
-    )
-
-
-def _empty_files(binary_files: DataFrame) -> DataFrame:
-    """The files of no bytes, which Spark lists but does not scan."""
-    spark = binary_files.sparkSession
-    # The names are those of Spark's own file index, and stay in the JVM.
-    names = spark._jvm.scala.Predef.genericWrapArray(binary_files._jdf.inputFiles()).toSeq()
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    paths = listed.select(F.regexp_replace(decoded, r"^([^/]+):///", "$1:/").alias("path"))
-    return paths.join(binary_files.select("path"), "path", "left_anti").select(
-        *named(archive_path=F.col("path"), content=F.lit(b""))
+def as_archives(found: DataFrame) -> DataFrame:
+    """Listed files ``with_contents``, batch or stream, under the archive column names."""
+    return found.selectExpr(
+        "path AS archive_path", "modified_at AS arrived_at", "content", "location"
     )
 
 
-def _hidden_archives(spark: SparkSession, names: Sequence[str]) -> list[DataFrame]:
-    """The archives that Spark skips, since a part of their name begins with _ or a dot."""
-    hidden = [
-        (located.toString(), status.getModificationTime(), located.toUri().toASCIIString())
-        for name in names
-        for status in files.hidden_files(spark, name)
-        if (located := status.getPath()).getName().lower().endswith(".zip")
-        or name.endswith(located.getName())
-    ]
-    if not hidden:
-        return []
-
-    def read(uri: str) -> bytes:
-        file_system, path = FileSystem.from_uri(uri)
-        with file_system.open_input_file(path) as source:
-            return source.read()
-
-    @F.arrow_udf("binary")
-    def contents(uris: pa.Array) -> pa.Array:
-        return pa.array(map(read, uris.to_pylist()), pa.binary())
-
-    listed = spark.createDataFrame(hidden, "archive_path string, modified long, uri string")
-    described = named(arrived_at=F.timestamp_millis("modified"), content=contents("uri"))
-    return [listed.repartition(len(hidden)).select("archive_path", *described)]
-
-
 def fingerprint(archives: DataFrame, *settings: object) -> str:
     """A name for these archives, with these very bytes, read with these settings."""
-    digest = F.xxhash64("archive_path", "arrived_at", "content")
-    summary = archives.agg(F.count("*"), F.sum(digest.cast("decimal(38, 0)"))).first()
+    digest = F.xxhash64("archive_path", "arrived_at", "meta_sha1_hash")
+    summary = with_digest(archives).agg(F.count("*"), F.sum(digest.cast("decimal(38, 0)"))).first()
     return hashlib.sha1(repr((*summary, *settings)).encode()).hexdigest()[:16]
 
 
 def with_digest(archives: DataFrame) -> DataFrame:
-    """Add ``meta_sha1_hash``, once per archive and before its rows multiply."""
-    return archives.withColumn("meta_sha1_hash", F.sha1("content"))
+    """Add ``meta_sha1_hash`` unless it is known, once per archive and before its rows multiply."""
+    if "meta_sha1_hash" in archives.columns:
+        return archives
+    of_file = [file_digest("location")] if "location" in archives.columns else []
+    return archives.withColumn("meta_sha1_hash", F.coalesce(F.sha1("content"), *of_file))
+
+
+def file_digest(path: str) -> Column:
+    """The SHA-1 of the file whose full path is in a column, read a block at a time."""
+
+    @F.arrow_udf(STRING)
+    def sha1_of_file(paths: pa.Array) -> pa.Array:
+        return pa.array([name and blobs.sha1_of(name) for name in paths.to_pylist()], pa.string())
+
+    # Not being deterministic keeps the optimizer from copying the call into a filter.
+    return sha1_of_file.asNondeterministic()(path)
 
 
 def with_lineage(
@@ -163,83 +111,117 @@ def with_lineage(
     )
 
 
-def with_bytes(rejects: DataFrame, archives: DataFrame) -> DataFrame:
-    """The refused archives as a quarantine keeps them: whole, with their stage and reason."""
-    refused = lookup_few(archives, rejects, ["archive_path"], "inner")
-    return refused.withColumn("stage", F.lit("extract"))
-
-
-def open_zip(path: str, content: bytes) -> zipfile.ZipFile:
-    """The archive's directory, or ``ArchiveRefused``."""
-    if not path.lower().endswith(".zip"):
-        raise ArchiveRefused(NOT_ZIP_NAME)
-    try:
-        return zipfile.ZipFile(io.BytesIO(content))
-    except DAMAGE as error:
-        raise ArchiveRefused(UNREADABLE_ZIP) from error
-
-
 def archive_members(archives: DataFrame, suffix: str) -> DataFrame:
     """One row per directory entry; ``is_wanted`` marks names ending in ``suffix``, in any case.
 
     An archive without entries gives one row without a member, with any ``archive_problem``.
     """
 
-    def entries(path: str, content: bytes) -> Iterator[tuple[tuple, int]]:
-        no_member = (None,) * (len(MEMBERS) - 1)
+    def entries(archive: Archive) -> SizedRows:
         try:
-            archive = open_zip(path, content)
+            listed = archive.directory().infolist()
         except ArchiveRefused as refusal:
-            yield (str(refusal), *no_member), 0
+            yield {"archive_problem": str(refusal)}, 0
             return
-        if not archive.infolist():
-            yield (None, *no_member), 0
-        for ordinal, entry in enumerate(archive.infolist(), start=1):
+        if not listed:
+            yield {}, 0
+        for ordinal, entry in enumerate(listed, start=1):
             name, size = entry.orig_filename, min(entry.file_size, _LARGEST_LONG)
-            yield (None, ordinal, name, size, name.lower().endswith(suffix)), 0
+            values = None, ordinal, name, size, name.lower().endswith(suffix)
+            yield dict(zip(MEMBERS.names, values)), 0
 
     return unpack_archives(archives, entries, MEMBERS)
 
 
-def read_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bytes | None:
-    """A member's bytes, or None if it is damaged. One that no Spark row can hold is an error."""
-    try:
-        with archive.open(entry) as member:
-            data = member.read(min(entry.file_size, _SPARK_ROW_BYTES) + 1)
-    except DAMAGE:
-        return None
-    if len(data) > _SPARK_ROW_BYTES:
-        raise ExtractionError(f"{entry.orig_filename} is larger than the 2 GiB of a Spark row")
-    return data
+def unpack_archives(
+    archives: DataFrame, unpack: Callable[[Archive], SizedRows], fields: StructType
+) -> DataFrame:
+    """Replace each archive's bytes by the rows that ``unpack`` yields for it.
+
+    This is the extension point for other member formats.
+    """
+    source = [name for name in ("content", "location") if name in archives.columns]
+    sources = archives.withColumn("_path", F.col("archive_path"))
+    return expand(sources, ["_path", *source], lambda *row: unpack(Archive(*row)), fields)
 
 
-def unpack_archives(archives: DataFrame, unpack: Unpack, fields: StructType) -> DataFrame:
-    """Replace ``content`` by the rows that ``unpack(path, content)`` yields, with their sizes.
+def whole_row(archive: Archive, outcome: str, **fields: object) -> tuple[dict, int]:
+    """A ``ROUTED`` row that keeps the archive's bytes, as a quarantine would need them."""
+    whole = {"outcome": outcome, "content": archive.content, "location": archive.location}
+    return whole | fields, len(archive.content or b"")
 
-    The rows go back to Spark in batches of bounded size, however large an archive is unpacked.
-    This is the extension point for other member formats.
+
+def part_row(part: object) -> tuple[dict, int]:
+    """A ``ROUTED`` row that hands a part of an archive on to ``unpack_parts``."""
+    packed = zlib.compress(cloudpickle.dumps(part), 1)
+    return {"outcome": PART, "part": packed}, len(packed)
+
+
+def unpack_parts(
+    parts: DataFrame, unpack: Callable[..., SizedRows], fields: StructType
+) -> DataFrame:
+    """Deal stored ``part_row`` rows out over tasks, and replace each by what ``unpack`` yields."""
+
+    def rows_of(packed: bytes) -> SizedRows:
+        return unpack(cloudpickle.loads(zlib.decompress(packed)))
+
+    n_parts = parts.count()
+    return expand(deal_out(parts, n_parts, n_parts / _PARTS_PER_TASK), ["part"], rows_of, fields)
+
+
+def with_parts_unpacked(
+    rows: DataFrame, unpack: Callable[..., SizedRows], fields: StructType
+) -> DataFrame:
+    """Rows of ``unpack_archives``, with each ``part_row`` among them replaced by its own rows."""
+    rows = materialize(rows, "unpacked", has_wide_rows=True)
+    parts = rows.where(F.isnotnull("part"))
+    later = [] if parts.isEmpty() else [unpack_parts(parts, unpack, fields)]
+    return union_all([rows.where(F.isnull("part")).drop("part"), *later])
+
+
+def settle_split_archives(
+    routes: Routes, judge_parts: Callable[[DataFrame], DataFrame], verdict: Mapping[str, Column]
+) -> Routes:
+    """Read the parts of the split archives, and route each archive by all of its parts together.
+
+    ``judge_parts`` gives a row with a ``reason`` for a faulty part. ``verdict`` aggregates the rows
+    of one archive into its ``reason``, null if it is sound, and whatever else its reject records.
+    """
+    if routes.has(SPLIT):
+        rows = materialize(judge_parts(routes.aside(PART)), "part-rows")
+        split = routes.aside(SPLIT)
+        verdicts = union_all([rows, split]).groupBy(_ARCHIVE).agg(*named(**verdict))
+        faulty = materialize(verdicts.where(F.isnotnull("reason")), "faulty-archives")
+        refused = lookup_few(split.drop(*verdict), faulty, _ARCHIVE, "inner")
+        sound = lookup_few(rows, faulty, _ARCHIVE, "left_anti")
+        routes.add(union_all([sound, refused.withColumn("outcome", F.lit(REFUSED))]))
+    return routes
+
+
+def quarantine_rows(routes: Routes, archives: DataFrame, path: str, *details: str) -> DataFrame:
+    """The refused ones of the archives as the quarantine at a path keeps them: whole.
+
+    Writing the rows copies each file that is too large for one into ``<path>_files``, and its
+    ``location`` is then that of the copy.
     """
-    carried = StructType([field for field in archives.schema if field.name != "content"])
-    output = record(carried, fields)
-    kinds = to_arrow_schema(fields).types
-
-    def assemble(source: pa.RecordBatch, origins: list[int], rows: list[tuple]) -> pa.RecordBatch:
-        inherited = source.select(carried.names).take(origins).columns
-        unpacked = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
-        return pa.RecordBatch.from_arrays(inherited + unpacked, output.names)
-
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins, rows, pending = [], [], 0
-            for origin, (path, content) in enumerate(zip(batch["archive_path"], batch["content"])):
-                for row, size in unpack(path.as_py(), content.as_py() or b""):
-                    origins.append(origin)
-                    rows.append(row)
-                    pending += size + _BYTES_PER_EMPTY_ROW
-                    if pending >= _BYTES_PER_BATCH:
-                        yield assemble(batch, origins, rows)
-                        origins, rows, pending = [], [], 0
-            if rows:
-                yield assemble(batch, origins, rows)
-
-    return archives.mapInArrow(unpack_batches, output)
+    rejects = routes.aside(REFUSED).withColumn("stage", F.lit("extract"))
+    if "location" in archives.columns:
+        copies = files.full_path(routes.spark, f"{path}_files")
+        details = (*details, stored_copy("location", copies).alias("location"))
+    return rejects.select(*QUARANTINED_ARCHIVES.names, *details)
+
+
+def stored_copy(path: str, folder: str) -> Column:
+    """Copy the file whose path is in a column to its ``content_address``, and give that."""
+
+    @F.arrow_udf(STRING)
+    def keep_copy(sources: pa.Array, targets: pa.Array, digests: pa.Array) -> pa.Array:
+        rows = zip(sources.to_pylist(), targets.to_pylist(), digests.to_pylist())
+        return pa.array([row[0] and blobs.keep_copy(*row) for row in rows], pa.string())
+
+    return keep_copy.asNondeterministic()(path, content_address(folder), "meta_sha1_hash")
+
+
+def content_address(folder: str) -> Column:
+    """Where a folder of copies keeps the bytes that have a row's ``meta_sha1_hash``."""
+    return F.concat_ws("/", F.lit(folder), F.substring("meta_sha1_hash", 1, 2), "meta_sha1_hash")

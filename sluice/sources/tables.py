@@ -11,7 +11,7 @@ _AMPLE_BYTES_PER_TASK = 128 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return files.read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

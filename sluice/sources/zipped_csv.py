@@ -2,16 +2,20 @@
 
 Python only unzips and splits records, since quoted fields may span lines. Binding by header, null
 tokens, types and the verdict on each archive are Spark expressions and aggregates.
+
+Records reach Spark in chunks, one row each. An archive of a single chunk is thus judged within its
+row. A larger one is unzipped by one task, as a compressed member must be, which only cuts the text
+into chunks; other tasks split and type them.
 """
 
 import codecs
 import csv
 import io
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
@@ -20,18 +24,24 @@ from pyspark.sql import types as T
 
 from sluice.functions.casts import strict_cast
 from sluice.functions.columns import any_of, evaluate_once, first_label, named, struct_of
-from sluice.operators.joins import lookup, lookup_few
+from sluice.operators.expansion import SizedRows
+from sluice.operators.joins import lookup
 from sluice.schemas import LONG, STRING, record
 from sluice.sources.archives import (
-    DAMAGE,
-    NOT_ZIP_NAME,
-    UNREADABLE_ZIP,
-    ArchiveRefused,
-    open_zip,
+    REFUSED,
+    ROUTED,
+    SPLIT,
+    part_row,
+    settle_split_archives,
     unpack_archives,
+    unpack_parts,
+    whole_row,
     with_digest,
     with_lineage,
 )
+from sluice.sources.zip_parts import DAMAGE, NOT_ZIP_NAME, UNREADABLE_ZIP, Archive, ArchiveRefused
+from sluice.storage.csv_chunks import Chunk, cut_chunks
+from sluice.storage.routing import KEPT, Routes
 from sluice.storage.scratch import materialize
 
 # Field texts that mean "no value".
@@ -50,14 +60,16 @@ REASONS = (
     "bad_value",
 )
 
+# The characters in a chunk of records.
+CHUNK_CHARS = 4 << 20
+
 _CHUNKS = record(
     archive_problem=STRING,
     header=T.ArrayType(STRING),
     records_before=LONG,
     records=T.ArrayType(T.ArrayType(STRING)),
 )
-_RECORDS_PER_CHUNK = 10_000
-_LONGEST_FIELD = 2**31 - 1
+_ROUTED_CHUNKS = record(_CHUNKS, ROUTED)
 
 
 @dataclass(frozen=True)
@@ -87,97 +99,106 @@ class CsvRules:
     header_aliases: Mapping[str, str] = field(default_factory=dict)
 
 
-def extract_csv(
-    archives: DataFrame, rules: CsvRules, ingested_at: datetime | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The typed records of the sound archives, with lineage, and the refused archives.
+def route_csv(
+    archives: DataFrame,
+    rules: CsvRules,
+    kept: Sequence[str],
+    ingested_at: datetime | None = None,
+    beside: str | None = None,
+) -> Routes:
+    """Store the ``kept`` columns of the sound archives' records, and set the ``REFUSED`` aside.
 
-    One bad record refuses its whole archive. Every archive is unpacked exactly once.
+    A record has its typed columns, its ``row_ordinal``, lineage and its archive's own columns. One
+    bad record refuses its whole archive. The archives are scanned once.
     """
-    kept = ["archive_path", "arrived_at", "meta_sha1_hash", "row_ordinal", *rules.schema.names]
-    rows = read_zipped_csv(with_digest(archives), rules).select(*kept, "problem")
-    rows = materialize(rows, "csv-records")
-    rejects = materialize(check_archive_contract(rows, "meta_sha1_hash"), "csv-rejects")
-    records = lookup_few(rows.where(F.isnull("problem")), rejects, ["archive_path"], "left_anti")
-    return with_lineage(records.select(kept), ingested_at), rejects
+    ingested_at = ingested_at or datetime.now(UTC)
+
+    def judge_parts(parts: DataFrame) -> DataFrame:
+        parts = parts.drop("row_ordinal", *rules.schema.names)
+        chunks = unpack_parts(parts, _pending_part, _ROUTED_CHUNKS)
+        return with_lineage(_judge_chunks(chunks, rules), ingested_at)
+
+    gravest = F.min_by("reason", F.array_position(F.lit(list(REASONS)), F.col("reason")))
+    judged = with_lineage(check_archive_contract(with_digest(archives), rules), ingested_at)
+    return settle_split_archives(Routes(judged, kept, beside), judge_parts, {"reason": gravest})
+
+
+def check_archive_contract(archives: DataFrame, rules: CsvRules) -> DataFrame:
+    """``ROUTED`` rows: the records of a sound archive, a refused one whole, a large one's parts."""
+    chunks = unpack_archives(archives, partial(_whole_or_parts, rules, CHUNK_CHARS), _ROUTED_CHUNKS)
+    return _judge_chunks(chunks, rules)
 
 
 def read_zipped_csv(archives: DataFrame, rules: CsvRules) -> DataFrame:
     """One row per data record, and one without a record for an archive that has none.
 
     Beside the archive's own columns, a row has the ``header``, its ``row_ordinal``, each column
-    both typed and as ``<name>_text``, and the gravest ``problem`` that the row reveals.
+    both typed and as ``<name>_text``, and the gravest ``problem`` that its chunk reveals.
     """
-    names = rules.schema.names
-    chunks = unpack_archives(archives, partial(_record_chunks, rules), _CHUNKS)
-    chunks = chunks.withColumn("header", _canonical_header(rules))
-    chunks = evaluate_once(chunks, **{f"{name}_at": _position(name) for name in names})
-    rows = chunks.select("*", F.posexplode_outer("records").alias("offset", "fields"))
-    rows = rows.withColumns(
-        {f"{name}_text": F.try_element_at("fields", f"{name}_at") for name in names}
-    )
-    rows = enforce_types(rows, rules)
-    record_problem = first_label(
-        {
-            "missing_column": any_of(F.isnull(f"{name}_at") for name in names),
-            "no_rows": F.isnull("fields"),
-            "extra_fields": F.size("fields") > F.size("header"),
-            "bad_value": any_of(_violation(name, rules).isNotNull() for name in names),
-        }
-    )
-    return rows.select(
-        *(name for name in archives.columns if name != "content"),
-        "archive_problem",
-        "header",
-        *names,
-        *(f"{name}_text" for name in names),
-        *named(
-            row_ordinal=F.col("records_before") + F.col("offset") + 1,
-            problem=F.coalesce("archive_problem", record_problem),
-        ),
-    )
+    chunks = unpack_archives(archives, partial(_all_chunks, rules, CHUNK_CHARS), _CHUNKS)
+    pairs = F.arrays_zip("texts", "values")
+    rows = _explode_records(enforce_types(chunks, rules), pairs)
+    texts = (f"record.texts.{name} AS {name}_text" for name in rules.schema.names)
+    return rows.selectExpr("*", "record.values.*", *texts).drop("record")
 
 
-def enforce_types(rows: DataFrame, rules: CsvRules) -> DataFrame:
-    """Null the null tokens in each ``<name>_text`` and add ``<name>``, strictly converted.
+def enforce_types(chunks: DataFrame, rules: CsvRules) -> DataFrame:
+    """Replace each chunk's ``records`` by their ``texts`` and ``values``, and name its ``problem``.
 
-    A text that is not of its column's type stays, beside a null value.
+    Texts are bound by the header, and null tokens are null. Values are strictly converted: a text
+    that is not of its column's type stays, beside a null value.
     """
-    texts = {column.name: F.col(f"{column.name}_text") for column in rules.schema}
-    filled = {
-        f"{name}_text": F.when(~text.isin(*rules.null_tokens), text) for name, text in texts.items()
-    }
-    typed = {
-        column.name: strict_cast(texts[column.name], column.dataType, rules.date_formats)
-        for column in rules.schema
-    }
-    return evaluate_once(rows.withColumns(filled), **typed)
+    names = rules.schema.names
+
+    def bind(fields: Column) -> Column:
+        texts = {name: F.try_element_at(fields, F.col(f"{name}_at")) for name in names}
+        return struct_of(**{n: F.when(~t.isin(*rules.null_tokens), t) for n, t in texts.items()})
 
+    def convert(texts: Column) -> Column:
+        cast = partial(strict_cast, date_formats=rules.date_formats)
+        return struct_of(**{c.name: cast(texts[c.name], c.dataType) for c in rules.schema})
 
-def check_archive_contract(rows: DataFrame, *carried: str) -> DataFrame:
-    """The refused archives among ``read_zipped_csv`` rows, each with its first ``reason``."""
-    reasons = F.lit(list(REASONS))
-    gravest = F.min(F.array_position(reasons, F.col("problem"))).cast("int")
-    return (
-        rows.where(F.col("problem").isNotNull())
-        .groupBy("archive_path", *carried)
-        .agg(F.element_at(reasons, gravest).alias("reason"))
+    def is_bad(texts: Column, values: Column) -> Column:
+        problems = (_violation(texts[n], values[n], n in rules.required) for n in names)
+        return F.coalesce(*problems).isNotNull()
+
+    places = {f"{name}_at": _position(name) for name in names}
+    placed = evaluate_once(chunks.withColumn("header", _canonical_header(rules)), **places)
+    shape_problem = first_label(
+        {
+            "missing_column": any_of(map(F.isnull, places)),
+            "no_rows": F.size("records") == 0,
+            "extra_fields": F.exists("records", lambda fields: F.size(fields) > F.size("header")),
+        }
     )
+    bound = evaluate_once(
+        placed,
+        texts=F.transform("records", bind),
+        problem=F.coalesce("archive_problem", F.when(F.isnotnull("records"), shape_problem)),
+    )
+    typed = evaluate_once(bound.drop("records", *places), values=F.transform("texts", convert))
+    has_bad_value = F.array_contains(F.zip_with("texts", "values", is_bad), True)
+    return evaluate_once(typed, problem=F.coalesce("problem", F.when(has_bad_value, "bad_value")))
 
 
 def type_violations(rows: DataFrame, rules: CsvRules) -> DataFrame:
     """Every offending field of the archives that are refused for their values alone."""
+    problems = {
+        name: _violation(F.col(f"{name}_text"), F.col(name), name in rules.required)
+        for name in rules.schema.names
+    }
+    is_faulty = (F.col("problem") != "bad_value") | F.coalesce(*problems.values()).isNotNull()
     fields = F.array(
         *(
             struct_of(
                 column_name=F.lit(name),
-                problem=_violation(name, rules),
+                problem=problems[name],
                 raw_value=F.col(f"{name}_text"),
             )
             for name in rules.schema.names
         )
     )
-    faulty = rows.where(F.col("problem").isNotNull()).select(
+    faulty = rows.where(is_faulty).select(
         "archive_path",
         "row_ordinal",
         F.when(F.col("problem") == "bad_value", fields).alias("fields"),
@@ -217,14 +238,31 @@ def check_schema_drift(rows: DataFrame, rules: CsvRules) -> DataFrame:
     return readable.select("archive_path", F.inline(drifts)).where(F.col("drift").isNotNull())
 
 
-def _violation(name: str, rules: CsvRules) -> Column:
-    is_absent = F.isnull(f"{name}_text")
-    return first_label(
+def _judge_chunks(chunks: DataFrame, rules: CsvRules) -> DataFrame:
+    """Turn each sound chunk into its records, and a faulty one into a row with its ``reason``."""
+    is_sound = (F.col("outcome") == KEPT) & F.isnull("problem")
+    is_faulty = (F.col("outcome") == KEPT) & ~is_sound
+    judged = enforce_types(chunks, rules).withColumns(
         {
-            "null_required": is_absent & F.lit(name in rules.required),
-            "wrong_type": ~is_absent & F.isnull(name),
+            "outcome": F.when(is_faulty, REFUSED).otherwise(F.col("outcome")),
+            "reason": F.col("problem"),
+            "content": F.when(~is_sound, F.col("content")),
+            "values": F.when(is_sound, F.col("values")),
         }
     )
+    rows = _explode_records(judged.drop("archive_problem", "header", "problem"), F.col("values"))
+    return rows.select("*", "record.*").drop("record")
+
+
+def _explode_records(chunks: DataFrame, records: Column) -> DataFrame:
+    rows = chunks.select("*", F.posexplode_outer(records).alias("offset", "record"))
+    ordinal = named(row_ordinal=F.col("records_before") + F.col("offset") + 1)
+    return rows.select("*", *ordinal).drop("records_before", "offset", "texts", "values")
+
+
+def _violation(text: Column, value: Column, is_required: bool) -> Column:
+    problem = F.when(text.isNotNull() & value.isNull(), "wrong_type")
+    return problem.when(text.isNull(), "null_required") if is_required else problem
 
 
 def _position(name: str) -> Column:
@@ -246,36 +284,60 @@ def _canonical_header(rules: CsvRules) -> Column:
     return F.transform("header", canonical)
 
 
-def _record_chunks(rules: CsvRules, path: str, content: bytes) -> Iterator[tuple[tuple, int]]:
-    """Stream an archive's records in chunks. Damage found on the way is reported in a last row."""
-    csv.field_size_limit(_LONGEST_FIELD)
-    header, n_records, n_bytes = [], 0, 0
+def _whole_or_parts(rules: CsvRules, size: int, archive: Archive) -> SizedRows:
+    """An archive's only chunk together with its bytes, or else its parts and then its bytes."""
+    chunks, outcome = _read_chunks(rules, size, archive), KEPT
     try:
-        open_member, delimiter = _find_table(rules, path, content)
-        encoding = _encoding(rules, open_member)
-        with open_member() as member:
-            records = _split_records(io.TextIOWrapper(member, encoding, newline=""), delimiter)
-            header = next(records, [])
-            while chunk := list(islice(records, _RECORDS_PER_CHUNK)):
-                yield (None, header, n_records, chunk), member.tell() - n_bytes
-                n_records, n_bytes = n_records + len(chunk), member.tell()
-        if not n_records:
-            yield (None, header, 0, []), 0
+        leading = list(islice(chunks, 2))
+        if len(leading) == 1:
+            row, n_bytes = whole_row(archive, KEPT, **_chunk_fields(leading[0]))
+            yield row, n_bytes + len(leading[0].text)
+            return
+        outcome = SPLIT
+        yield from map(part_row, chain(leading, chunks))
+        yield whole_row(archive, SPLIT)
+    except ArchiveRefused as refusal:
+        yield whole_row(archive, outcome, archive_problem=str(refusal))
+
+
+def _pending_part(chunk: Chunk) -> SizedRows:
+    yield _chunk_fields(chunk) | {"outcome": KEPT}, len(chunk.text)
+
+
+def _all_chunks(rules: CsvRules, size: int, archive: Archive) -> SizedRows:
+    """An archive's chunks. Damage found on the way is reported in a last row."""
+    header = []
+    try:
+        for chunk in _read_chunks(rules, size, archive):
+            header = chunk.header
+            yield _chunk_fields(chunk), len(chunk.text)
     except ArchiveRefused as refusal:
-        yield (str(refusal), header, 0, []), 0
-    except (*DAMAGE, csv.Error):
-        yield ("unreadable_csv", header, n_records, []), 0
+        yield {"archive_problem": str(refusal), "header": header}, 0
+
+
+def _chunk_fields(chunk: Chunk) -> dict:
+    return dict(header=chunk.header, records_before=chunk.records_before, records=chunk.records())
 
 
-def _find_table(rules: CsvRules, path: str, content: bytes) -> tuple[Callable[[], BinaryIO], str]:
+def _read_chunks(rules: CsvRules, size: int, archive: Archive) -> Iterator[Chunk]:
+    open_member, delimiter = _find_table(rules, archive)
+    try:
+        encoding = _encoding(rules, open_member)
+        with io.TextIOWrapper(open_member(), encoding, newline="") as text:
+            yield from cut_chunks(text, delimiter, size)
+    except (*DAMAGE, csv.Error) as error:
+        raise ArchiveRefused("unreadable_csv") from error
+
+
+def _find_table(rules: CsvRules, archive: Archive) -> tuple[Callable[[], BinaryIO], str]:
     """A way to open the delivery's one table, and its delimiter."""
-    if rules.accept_bare_csv and path.lower().endswith(".csv"):
-        return partial(io.BytesIO, content), ","
-    archive = open_zip(path, content)
+    if rules.accept_bare_csv and archive.path.lower().endswith(".csv"):
+        return archive.open, ","
+    directory = archive.directory()
     for suffix, delimiter in {".csv": ",", **rules.fallback_delimiters}.items():
-        entries = [e for e in archive.infolist() if e.orig_filename.lower().endswith(suffix)]
+        entries = [e for e in directory.infolist() if e.orig_filename.lower().endswith(suffix)]
         if len(entries) == 1:
-            return partial(archive.open, entries[0]), delimiter
+            return partial(directory.open, entries[0]), delimiter
         if entries and suffix == ".csv":
             raise ArchiveRefused("multiple_csv")
     raise ArchiveRefused("no_csv")
@@ -290,21 +352,3 @@ def _encoding(rules: CsvRules, open_member: Callable[[], BinaryIO]) -> str:
             except UnicodeDecodeError:
                 return rules.fallback_encoding
     return "utf-8-sig"
-
-
-def _split_records(text: io.TextIOWrapper, delimiter: str) -> Iterator[list[str]]:
-    """The non-empty records of a text; ``csv.Error`` if it ends inside a quoted field."""
-    at_end = False
-
-    def lines() -> Iterator[str]:
-        nonlocal at_end
-        yield from text
-        text.detach()
-        at_end = True
-
-    for fields in csv.reader(lines(), delimiter=delimiter):
-        # The reader only looks past the last line for the rest of a quoted field.
-        if at_end:
-            raise csv.Error("a quote is left open")
-        if fields:
-            yield fields

@@ -1,63 +1,72 @@
-"""Archives of JSON documents, one object per member, each named after its id.
+"""Archives of JSON documents, one object per member, each named after its id."""
 
-The task that unzips an archive also reaches the verdict on it, so nothing is shuffled.
-"""
-
-import zipfile
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.functions.columns import first_label
 from sluice.functions.json import object_members, storable
+from sluice.operators.expansion import SizedRows
 from sluice.schemas import BINARY, INT, STRING, record
 from sluice.sources.archives import (
-    ArchiveRefused,
-    open_zip,
-    read_member,
+    REFUSED,
+    ROUTED,
+    SPLIT,
+    part_row,
+    settle_split_archives,
     unpack_archives,
+    unpack_parts,
+    whole_row,
     with_digest,
     with_lineage,
+    with_parts_unpacked,
 )
-from sluice.storage.scratch import materialize
+from sluice.sources.zip_parts import Archive, ArchiveRefused, Member, ZipPart, divide
+from sluice.storage.routing import KEPT, Routes
 
 # Problems of a member that refuse its whole archive. A misnamed member is only skipped.
 FATAL_PROBLEMS = ("unreadable", "bad_json", "missing_keys")
 ID_MISMATCH = "id_mismatch"
+SKIPPED = "skipped"
+BAD_MEMBER, NO_PAPERS = "bad_member", "no_papers"
 
-# Members wait in memory for their archive's verdict up to this size. The rest are read twice.
-_HELD_BYTES = 64 << 20
-
+# A task holds members of at most this size together. An archive with more is split.
+PART_BYTES = 16 << 20
 
-class _Member(NamedTuple):
-    ordinal: int | None = None
-    name: str | None = None
-    problem: str | None = None
-    missing_keys: str | None = None
-    texts: tuple[str | None, ...] = ()
 
-    def row(self, keys: Sequence[str]) -> tuple:
-        return *self[:-1], *(self.texts or [None] * len(keys))
+def route_json(
+    archives: DataFrame,
+    id_key: str,
+    subtrees: Sequence[str],
+    kept: Sequence[str],
+    ingested_at: datetime | None = None,
+    beside: str | None = None,
+) -> Routes:
+    """Store the ``kept`` columns of the sound archives' documents, and set the rest aside.
 
-    @property
-    def size(self) -> int:
-        return sum(len(text) for text in self.texts if text)
+    Those are the ``REFUSED`` archives, each with its first bad ``member_name``, and the ``SKIPPED``
+    members of the sound ones. Every member is unpacked at most once.
+    """
+    keys, ingested_at = [id_key, *subtrees], ingested_at or datetime.now(UTC)
 
+    def judge_parts(parts: DataFrame) -> DataFrame:
+        rows = unpack_parts(parts, partial(_judge_part, keys), _judged_fields(keys))
+        return with_lineage(rows, ingested_at, per_member=True)
 
-def extract_json(
-    archives: DataFrame, id_key: str, subtrees: Sequence[str], ingested_at: datetime | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The documents of the sound archives, their skipped members, and the refused archives."""
-    rows = materialize(judge_archives(with_digest(archives), id_key, subtrees), "json-members")
-    documents = rows.where("reason IS NULL AND problem IS NULL").drop("reason", "refused_content")
-    skipped = rows.where(F.col("problem") == ID_MISMATCH).select(
-        "archive_path", "member_ordinal", "member_name", id_key
-    )
-    return with_lineage(documents, ingested_at, per_member=True), skipped, refused_archives(rows)
+    is_bad = F.isnotnull("reason")
+    verdict = {
+        "reason": first_label(
+            {BAD_MEMBER: F.bool_or(is_bad), NO_PAPERS: ~F.bool_or(F.col("outcome") == KEPT)}
+        ),
+        "member_name": F.min_by("member_name", F.when(is_bad, F.col("member_ordinal"))),
+    }
+    judged = judge_archives(with_digest(archives), id_key, subtrees)
+    routes = Routes(with_lineage(judged, ingested_at, per_member=True), kept, beside)
+    return settle_split_archives(routes, judge_parts, verdict)
 
 
 def read_zipped_json(archives: DataFrame, id_key: str, subtrees: Sequence[str]) -> DataFrame:
@@ -66,37 +75,23 @@ def read_zipped_json(archives: DataFrame, id_key: str, subtrees: Sequence[str])
     A subtree is its own source text, so no value changes; a JSON null gives null. A key whose
     value is null is present; ``missing_keys`` lists the absent ones.
     """
-    keys = [id_key, *subtrees]
+    keys, part_bytes = [id_key, *subtrees], PART_BYTES
 
-    def members(path: str, content: bytes) -> Iterator[tuple[tuple, int]]:
+    def members(archive: Archive) -> SizedRows:
         try:
-            archive = open_zip(path, content)
+            parts = divide(archive, archive.directory(), ".json", part_bytes)
         except ArchiveRefused:
             return
-        for place in _json_entries(archive):
-            member = _read(archive, *place, keys)
-            yield member.row(keys), member.size
+        yield from _documents(keys, parts[0]) if len(parts) == 1 else map(part_row, parts)
 
-    return unpack_archives(archives, members, _member_fields(keys))
+    rows = unpack_archives(archives, members, record(_member_fields(keys), part=BINARY))
+    return with_parts_unpacked(rows, partial(_documents, keys), _member_fields(keys))
 
 
 def judge_archives(archives: DataFrame, id_key: str, subtrees: Sequence[str]) -> DataFrame:
-    """The ``read_zipped_json`` rows of sound archives, and one with a ``reason`` for each other."""
+    """``ROUTED`` rows: the members of a sound archive, a refused one whole, a large one's parts."""
     keys = [id_key, *subtrees]
-    fields = record(_member_fields(keys), reason=STRING, refused_content=BINARY)
-    return unpack_archives(archives, partial(_judged_rows, keys), fields)
-
-
-def refused_archives(judged: DataFrame) -> DataFrame:
-    """The rejects among ``judge_archives`` rows: whole, with reason and first bad member."""
-    return judged.where(F.isnotnull("reason")).selectExpr(
-        "archive_path",
-        "arrived_at",
-        "refused_content AS content",
-        "'extract' AS stage",
-        "reason",
-        "member_name",
-    )
+    return unpack_archives(archives, partial(_judge, keys, PART_BYTES), _judged_fields(keys))
 
 
 def matches_member_id(member_name: str, document_id: object) -> bool:
@@ -109,44 +104,49 @@ def _member_fields(keys: Sequence[str]) -> StructType:
     return record(about, **dict.fromkeys(keys, STRING))
 
 
-def _json_entries(archive: zipfile.ZipFile) -> list[tuple[int, zipfile.ZipInfo]]:
-    listed = enumerate(archive.infolist(), start=1)
-    return [(n, entry) for n, entry in listed if entry.orig_filename.lower().endswith(".json")]
+def _judged_fields(keys: Sequence[str]) -> StructType:
+    return record(_member_fields(keys), ROUTED)
 
 
-def _judged_rows(keys: Sequence[str], path: str, content: bytes) -> Iterator[tuple[tuple, int]]:
+def _judge(keys: Sequence[str], part_bytes: int, archive: Archive) -> SizedRows:
     try:
-        for member in _members_if_sound(open_zip(path, content), keys):
-            yield (*member.row(keys), None, None), member.size
+        parts = divide(archive, archive.directory(), ".json", part_bytes)
     except ArchiveRefused as refusal:
-        reason, *culprit = refusal.args
-        yield (*_Member(None, *culprit).row(keys), reason, content), len(content)
-
-
-def _members_if_sound(archive: zipfile.ZipFile, keys: Sequence[str]) -> Iterator[_Member]:
-    """All JSON members, or ``ArchiveRefused`` before the first of them."""
-    entries = _json_entries(archive)
-    held, n_bytes, has_document = [], 0, False
-    for place in entries:
-        member = _read(archive, *place, keys)
-        if member.problem in FATAL_PROBLEMS:
-            raise ArchiveRefused("bad_member", member.name)
-        has_document |= member.problem is None
-        n_bytes += member.size
-        if n_bytes <= _HELD_BYTES:
-            held.append(member)
-    if not has_document:
-        raise ArchiveRefused("no_papers" if entries else "no_json")
+        yield whole_row(archive, REFUSED, reason=str(refusal))
+        return
+    if len(parts) > 1:
+        yield from map(part_row, parts)
+        yield whole_row(archive, SPLIT)
+        return
+    match rows := [row for part in parts for row in _judge_part(keys, part)]:
+        case [({"reason": reason, "member_name": culprit}, _)]:
+            yield whole_row(archive, REFUSED, reason=reason, member_name=culprit)
+        case _ if any(row["outcome"] == KEPT for row, _ in rows):
+            yield from rows
+        case _:
+            yield whole_row(archive, REFUSED, reason=NO_PAPERS if rows else "no_json")
+
+
+def _judge_part(keys: Sequence[str], part: ZipPart) -> SizedRows:
+    """All members with their outcome, or only the first one that refuses the archive."""
+    held = []
+    for row, size in _documents(keys, part):
+        if row["problem"] in FATAL_PROBLEMS:
+            yield row | {"outcome": REFUSED, "reason": BAD_MEMBER}, size
+            return
+        held.append((row | {"outcome": SKIPPED if row["problem"] else KEPT}, size))
     yield from held
-    yield from (_read(archive, *place, keys) for place in entries[len(held) :])
 
 
-def _read(
-    archive: zipfile.ZipFile, ordinal: int, entry: zipfile.ZipInfo, keys: Sequence[str]
-) -> _Member:
-    name, data = entry.orig_filename, read_member(archive, entry)
-    if data is None:
-        return _Member(ordinal, name, "unreadable")
+def _documents(keys: Sequence[str], part: ZipPart) -> SizedRows:
+    for member in part.members():
+        place = {"member_ordinal": member.ordinal, "member_name": member.name}
+        yield place | _read(member, keys), member.size
+
+
+def _read(member: Member, keys: Sequence[str]) -> dict:
+    if (data := member.read()) is None:
+        return {"problem": "unreadable"}
     document_id, sources = None, {}
     try:
         for key, value, source in object_members(data.decode()):
@@ -154,10 +154,10 @@ def _read(
             if key == keys[0]:
                 document_id = storable(value) if isinstance(value, str) else None
     except UnicodeDecodeError:
-        return _Member(ordinal, name, "unreadable")
-    except (ValueError, RecursionError):
-        return _Member(ordinal, name, "bad_json")
+        return {"problem": "unreadable"}
+    except ValueError:
+        return {"problem": "bad_json"}
     if missing := [key for key in keys if key not in sources]:
-        return _Member(ordinal, name, "missing_keys", ", ".join(missing))
-    problem = None if matches_member_id(name, document_id) else ID_MISMATCH
-    return _Member(ordinal, name, problem, None, (document_id, *map(sources.get, keys[1:])))
+        return {"problem": "missing_keys", "missing_keys": ", ".join(missing)}
+    problem = None if matches_member_id(member.name, document_id) else ID_MISMATCH
+    return {key: sources[key] for key in keys} | {keys[0]: document_id, "problem": problem}

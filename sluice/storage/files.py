@@ -1,11 +1,11 @@
 """File metadata through Hadoop, so that any path Spark can read works here too."""
 
 import re
-from collections.abc import Iterator
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, located = locate(spark, path)
+    return file_system.exists(located) and file_system.getFileStatus(located).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, located = locate(spark, path)
@@ -56,31 +62,34 @@ def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def hidden_files(spark: SparkSession, path: str) -> Iterator:
-    """Hadoop's status of the files at or under a path that Spark skips for a leading _ or dot."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as every executor would understand it."""
     file_system, located = locate(spark, path)
-    root = file_system.getFileStatus(located)
-    if root.isFile():
-        yield from [root] * located.getName().startswith(("_", "."))
-        return
-    level = literal_pattern(path)
-    while count_matches(spark, f"{level}/*"):
-        for hidden in file_system.globStatus(locate(spark, f"{level}/[_.]*")[1]):
-            beneath = file_system.listFiles(hidden.getPath(), True)
-            while beneath.hasNext():
-                yield beneath.next()
-        level += "/*"
+    return file_system.makeQualified(located).toString()
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The Parquet table at a path, whatever characters that holds."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(literal_pattern(path))
 
 
 def replace_parquet(df: DataFrame, path: str) -> None:
-    """Write the rows beside a table and then switch, so that a stop never loses the old rows.
+    """Write the rows beside a table and then ``switch``, so that a stop never loses the old rows.
 
-    The rows may be read from the table itself. The old version is not deleted but kept under
-    ``_replaced/`` in the same folder, for its owner to expire.
+    The rows may be read from the table itself.
     """
     spark, (folder, _, name) = df.sparkSession, path.rpartition("/")
     draft = f"{folder}/.{name}-{uuid4().hex}"
     marked_writer(df, "errorifexists").parquet(draft)
+    switch(spark, draft, path)
+
+
+def switch(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder the name of a table.
+
+    The old version is not deleted but kept under ``_replaced/`` beside it, for its owner to expire.
+    """
     if exists(spark, path):
         _rename(spark, path, f"{_versions_folder(path)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     _rename(spark, draft, path)
@@ -115,6 +124,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file without starting a Spark job."""
+    file_system, located = locate(spark, path)
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -49,7 +49,7 @@ class _BatchFolders:
         return self._numbers("batch", files.SUCCESS_MARKER, before)
 
     def _numbers(self, kind: str, child: str, before: int | None = None) -> list[int]:
-        found = files.glob(self.spark, f"{self.path}/{kind}=*/{child}")
+        found = files.glob(self.spark, f"{files.literal_pattern(self.path)}/{kind}=*/{child}")
         numbers = sorted(int(re.search(r"=(\d+)/[^/]+$", path)[1]) for path in found)
         return [number for number in numbers if before is None or number < before]
 
@@ -62,7 +62,7 @@ class _BatchFolders:
         files.marked_writer(stored).partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
 
     def _scan(self, folders: Iterable[str], days: Sequence[int] | None = None) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [files.literal_pattern(f"{self.path}/{folder}") for folder in folders]
         schema = record(self.schema, **{_DAY: INT, _MONTH: INT}, batch=LONG)
         if not paths:
             return no_rows(self.spark, schema)

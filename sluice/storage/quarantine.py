@@ -29,7 +29,7 @@ def sound_rows(df: DataFrame) -> DataFrame:
 def quarantine(rejects: DataFrame, path: str) -> DataFrame:
     """Replace a quarantine and return its stored rows. It is Parquet, as it may hold bytes."""
     files.marked_writer(rejects).parquet(path)
-    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+    return files.read_parquet(rejects.sparkSession, path, rejects.schema)
 
 
 def quarantine_and(

@@ -10,7 +10,10 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.errors import SluiceError
-from sluice.storage.files import locate
+from sluice.storage.files import locate, read_parquet
+
+# Parquet looks at the size of a row group only every 100 rows, and a reader may hold a whole one.
+WIDE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 64 << 20}
 
 _temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -22,17 +25,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/sluice/{application}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def temporary_folder(spark: SparkSession, label: str, beside: str | None = None) -> str:
+    """The path of a new folder that ``temporary_scratch`` will remove.
+
+    It lies in the scratch space, or hidden ``beside`` a path to which its files may be moved.
+    """
+    if beside is None:
+        folder = scratch_folder(spark, label)
+    else:
+        folder = f"{beside.rpartition('/')[0]}/.{label}-{uuid4().hex}"
+    _temporary.get([]).append((spark, folder))
+    return folder
+
+
+def materialize(df: DataFrame, label: str, has_wide_rows: bool = False) -> DataFrame:
     """Compute the rows once, into Parquet on shared storage, and read them from there.
 
     Unlike a cache, the copy outlives lost executors. Its readers prune columns, and joins against
     it are planned from its real size rather than an estimate.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, label)
-    df.write.mode("errorifexists").parquet(folder)
-    _temporary.get([]).append((spark, folder))
-    stored = spark.read.schema(df.schema).parquet(folder)
+    folder = temporary_folder(spark, label)
+    df.write.mode("errorifexists").options(**WIDE_ROWS if has_wide_rows else {}).parquet(folder)
+    stored = read_parquet(spark, folder, df.schema)
     _folder_of[stored] = folder
     return stored
 
@@ -65,7 +80,7 @@ def materialize_bucketed(df: DataFrame, label: str, key: str) -> DataFrame:
 
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
-    """When the block ends, remove the folders that ``materialize`` created in it, and no others.
+    """When the block ends, remove the temporary folders that were created in it, and no others.
 
     For steps that store all they produce: a DataFrame that reads those folders dies with them.
     """

@@ -5,12 +5,16 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sluice.errors import StageError
 from sluice.storage import files
+from sluice.storage.buckets import Buckets
+from sluice.storage.csv_files import read_csv_files
+from sluice.storage.listing import is_hidden, scan_files
+from sluice.storage.routing import KEPT, Routes
 from sluice.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -51,27 +55,41 @@ def read_stage(
     spark: SparkSession, path: str, stage: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a stage with its schema, refusing one whose name does not end in ``__<stage>``."""
-    return _reader(spark, path, stage, file_format).schema(schema).load(files.literal_pattern(path))
+    _check_name(path, stage, file_format)
+    options = _CSV_READ_OPTIONS if file_format == "csv" else {}
+    reader = spark.read.format(file_format).options(**options).schema(schema)
+    return reader.load(files.literal_pattern(path))
 
 
 def open_stage(
-    spark: SparkSession, path: str, stage: str, schema: StructType, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    stage: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    position: str | None = None,
 ) -> DataFrame:
     """Like ``read_stage``, for one that came from elsewhere, as CSV or Parquet.
 
-    Columns are bound by name and others are ignored. Only ``optional`` ones may be absent.
+    Columns are bound by name, in each CSV file by its own header, and others are ignored. Only
+    ``optional`` ones may be absent. So may the column named as the ``position`` in a CSV file,
+    whose records are then numbered as they lie.
     """
     path = str(path)
-    file_format, pattern = stage_format(spark, path), files.literal_pattern(path)
-    present = _reader(spark, path, stage, file_format).load(pattern).columns
+    file_format = stage_format(spark, path)
+    _check_name(path, stage, file_format)
+    if file_format == "csv":
+        found = scan_files(spark, path, ~is_hidden())
+        rows = read_csv_files(found, schema, [*optional, position])
+        if position:
+            rows = rows.withColumn(position, F.coalesce(position, "record_no"))
+        return rows.select(schema.names)
+    present = files.read_parquet(spark, path).columns
     if absent := [name for name in schema.names if name not in (*present, *optional)]:
         raise StageError(f"{path} lacks the columns {', '.join(absent)}")
-    if file_format != "csv":
-        return read_stage(spark, path, stage, schema)
-    header = [schema[n] if n in schema.names else StructField(n, StringType()) for n in present]
-    rows = read_stage(spark, path, stage, StructType(header), file_format)
-    nulls = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
-    return rows.withColumns(nulls).select(schema.names)
+    if buckets := Buckets.of(spark, path):
+        return buckets.read(spark, path, schema)
+    return read_stage(spark, path, stage, schema)
 
 
 def stage_format(spark: SparkSession, path: str) -> str:
@@ -81,11 +99,9 @@ def stage_format(spark: SparkSession, path: str) -> str:
     return "csv" if is_csv else "parquet"
 
 
-def _reader(spark: SparkSession, path: str, stage: str, file_format: str) -> DataFrameReader:
+def _check_name(path: str, stage: str, file_format: str) -> None:
     if not path.rstrip("/").removesuffix(f".{file_format}").endswith(f"__{stage}"):
         raise StageError(f"Expected a stage whose name ends in '__{stage}', got {path}")
-    options = _CSV_READ_OPTIONS if file_format == "csv" else {}
-    return spark.read.format(file_format).options(**options)
 
 
 @dataclass(frozen=True)
@@ -133,6 +149,24 @@ class Stages:
         write_stage(df, self.path(stage), self.file_format, mode)
         return self.read(stage, df.schema)
 
+    def write_bucketed(self, stage: str, df: DataFrame, buckets: Buckets) -> DataFrame:
+        """Like ``write``, as Parquet in buckets, of which ``open_stage`` makes use later on."""
+        if self.file_format != "parquet":
+            raise StageError("Only Parquet stages can have buckets")
+        return buckets.write(df, self.path(stage))
+
+    def adopt(self, stage: str, routes: Routes) -> DataFrame:
+        """Make the kept rows of routes that lie beside it the stage, and return the stored stage.
+
+        Parquet files are not written again but renamed, so the stage appears whole or not at all.
+        """
+        kept = routes.kept()
+        if self.file_format != "parquet" or not routes.has(KEPT):
+            return self.write(stage, kept)
+        files.write_text(self.spark, f"{routes.folder(KEPT)}/{files.SUCCESS_MARKER}", "")
+        files.switch(self.spark, routes.folder(KEPT), self.path(stage))
+        return self.read(stage, kept.schema)
+
     def read(self, stage: str, schema: StructType) -> DataFrame:
         """The stored stage."""
         return read_stage(self.spark, self.path(stage), stage, schema, self.file_format)

@@ -23,8 +23,9 @@ from sluice.plans.feed.cleaning import (
 from sluice.plans.feed.extraction import AGREED_RULES, STEM
 from sluice.schemas import (
     BOOLEAN,
+    LOAN_RECORDS,
     LONG,
-    QUARANTINED_ARCHIVES,
+    QUARANTINED_FILES,
     QUOTES,
     STRING,
     TIMESTAMP,
@@ -32,8 +33,8 @@ from sluice.schemas import (
     record,
 )
 from sluice.session import concurrently
-from sluice.sources.archives import with_bytes
-from sluice.sources.zipped_csv import CsvRules, extract_csv
+from sluice.sources.archives import quarantine_rows
+from sluice.sources.zipped_csv import CsvRules, route_csv
 from sluice.storage.incremental import AppendTable, KeyedTable, days_of
 from sluice.storage.quarantine import QUARANTINE
 from sluice.storage.scratch import materialize
@@ -72,15 +73,16 @@ class FeedStream(StreamJob):
         path = self.stages.path
         self.rules = rules
         self.quotes = KeyedTable(self.spark, path(TRANSFORMED), _LOADED, KEY, TRADED)
-        self.quarantine = AppendTable(self.spark, path(QUARANTINE), QUARANTINED_ARCHIVES)
+        self.quarantine = AppendTable(self.spark, path(QUARANTINE), QUARANTINED_FILES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records, rejects = extract_csv(batch, self.rules)
-        quotes = calendar_features(usable_records(records), TRADED)
+        routes = route_csv(batch, self.rules, [*LOAN_RECORDS.names, "arrived_at"])
+        quotes = calendar_features(usable_records(routes.kept()), TRADED)
+        refused = quarantine_rows(routes, batch, self.quarantine.path).to(QUARANTINED_FILES)
         concurrently(
             self.spark,
             lambda: _merge_first_quotes(self.quotes, batch_id, quotes, _ARCHIVE_ORDER),
-            lambda: self.quarantine.append(batch_id, with_bytes(rejects, batch)),
+            lambda: self.quarantine.append(batch_id, refused),
         )
 
     def result(self) -> DataFrame:

@@ -1,35 +1,30 @@
 """Live metrics and alerts on the stream of parsed feed records."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from sluice.functions.columns import named, struct_of
+from sluice.functions.columns import named
 from sluice.functions.dates import epoch_day, utc_hour
-from sluice.functions.numbers import z_score
 from sluice.operators.batching import DEFAULT_BATCHES
 from sluice.operators.cleaning import has_null
 from sluice.operators.joins import lookup
-from sluice.operators.moments import MOMENTS, moments_of, pooled
 from sluice.plans.feed.cleaning import (
     ARRIVAL_ORDER,
     DELIVERY,
     KEY,
     MEASURES,
     SERIES,
-    SERIES_BY_STOCK,
     TRADED,
     as_quotes,
-    clean_feed,
     read_records,
+    usable_records,
 )
 from sluice.plans.feed.extraction import STEM
-from sluice.schemas import DOUBLE, INT, LONG, QUOTE_KEY, STRING, TIMESTAMP, record
-from sluice.session import concurrently
+from sluice.schemas import INT, LONG, QUOTE_KEY, STRING, TIMESTAMP, record
 from sluice.storage.incremental import AppendTable, KeyedTable, days_of
-from sluice.storage.scratch import materialize
 from sluice.storage.stages import Stages
 from sluice.streaming.runner import StreamJob, replay
+from sluice.streaming.series_state import ALERT, OutlierAlerts
 
 NO_BROKER = "(none)"
 
@@ -56,14 +51,6 @@ _METRICS = record(
     max_lag_days=INT,
 )
 
-_SERIES_STATE = record(
-    broker=STRING,
-    stock_id=LONG,
-    seen_days=ArrayType(INT),
-    **{f"{measure}_moments": MOMENTS for measure in MEASURES},
-)
-_ALERTS = record(QUOTE_KEY, measure=STRING, measure_value=DOUBLE, history_rows=LONG, z_score=DOUBLE)
-
 
 class MetricsStream(StreamJob):
     """Keeps volume, faults and lateness per broker and hour of ingestion.
@@ -128,74 +115,24 @@ def _merge_blocks(bits: DataFrame) -> DataFrame:
 class AlertStream(StreamJob):
     """Alerts on each measure that breaks from all that its series has sent before.
 
-    Batches must follow arrival order, since an alert is never withdrawn. The state of a series is
-    one row: the trading days that it has, and the running moments of each measure.
+    Batches must follow arrival order, since an alert is never withdrawn. The series' histories are
+    in Spark's state store, so a batch costs what it brings, however many series there are.
     """
 
     def __init__(self, stages: Stages, min_history: int = 20, z_threshold: float = 5.0):
         super().__init__(stages, "alerts")
-        path = self.stages.path
-        self.min_history, self.z_threshold = min_history, z_threshold
-        self.state = KeyedTable(self.spark, path("series"), _SERIES_STATE, SERIES)
-        self.alerts = AppendTable(self.spark, path("alerts"), _ALERTS)
+        self.rule = OutlierAlerts(SERIES, TRADED, ARRIVAL_ORDER, MEASURES, min_history, z_threshold)
+        self.alerts = AppendTable(self.spark, self.stages.path("alerts"), record(QUOTE_KEY, ALERT))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self.rule(usable_records(stream))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.state.read(before=batch_id)
-        series = list(SERIES_BY_STOCK)
-        quotes = clean_feed(batch).select(*KEY, *MEASURES, *ARRIVAL_ORDER)
-        is_repeat = F.array_contains("seen_days", epoch_day(TRADED)).eqNullSafe(True)
-        fresh = quotes.join(state, series, "left").where(~is_repeat).select(quotes.columns)
-        fresh = materialize(fresh, "fresh-quotes")
-        concurrently(
-            self.spark,
-            lambda: self.alerts.append(batch_id, self._alerts(fresh.join(state, series, "left"))),
-            lambda: self.state.upsert(batch_id, _advance(state, fresh)),
-        )
+        self.alerts.append(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _alerts(self, quotes: DataFrame) -> DataFrame:
-        arrived_before = (
-            Window.partitionBy(*SERIES_BY_STOCK)
-            .orderBy(*ARRIVAL_ORDER)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        values = [
-            struct_of(
-                measure=F.lit(name),
-                measure_value=F.col(name).cast("double"),
-                stored=F.col(f"{name}_moments"),
-                recent=moments_of(name, arrived_before),
-            )
-            for name in MEASURES
-        ]
-        history = pooled(F.col("stored"), F.col("recent"))
-        deviation = F.sqrt(F.try_divide(history["squares"], history["n"]))
-        score = z_score("measure_value", history["mean"], deviation)
-        return (
-            quotes.select(*KEY, F.array(*values).alias("values"))
-            .select(*KEY, F.inline("values"))
-            .where((history["n"] >= self.min_history) & (history["low"] < history["high"]))
-            .withColumns({"history_rows": history["n"], "z_score": score})
-            .where(F.col("z_score") > self.z_threshold)
-        )
-
-
-def _advance(state: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The state of the series that have new quotes, with those quotes taken in."""
-    added = quotes.groupBy(*SERIES_BY_STOCK).agg(
-        F.collect_list(epoch_day(TRADED)).alias("new_days"),
-        *(moments_of(name).alias(name) for name in MEASURES),
-    )
-    moments = {
-        f"{name}_moments": struct_of(**pooled(F.col(f"{name}_moments"), F.col(name)))
-        for name in MEASURES
-    }
-    seen_days = F.expr("concat(coalesce(seen_days, array()), new_days)")
-    advanced = added.join(state, list(SERIES_BY_STOCK), "left")
-    return advanced.select(*SERIES, *named(seen_days=seen_days, **moments))
-
 
 def stream_feed_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES

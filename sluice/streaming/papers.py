@@ -13,14 +13,15 @@ from sluice.schemas import (
     EXTRACTED_AUTHORS,
     EXTRACTED_PAPERS,
     LONG,
-    QUARANTINED_ARCHIVES,
+    QUARANTINED_FILES,
     STRING,
     TIMESTAMP,
     record,
 )
 from sluice.session import concurrently
+from sluice.sources.archives import quarantine_rows
 from sluice.sources.tables import read_table
-from sluice.sources.zipped_json import extract_json
+from sluice.sources.zipped_json import route_json
 from sluice.storage.incremental import AppendTable, KeyedTable
 from sluice.storage.quarantine import QUARANTINE
 from sluice.storage.stages import Stages
@@ -47,12 +48,14 @@ class PaperCountryStream(StreamJob):
         self.countries = countries
         self.authors = KeyedTable(self.spark, path("authors"), _AUTHORS, [ID_KEY])
         self.links = KeyedTable(self.spark, path("countries"), _LINKS, [ID_KEY])
-        self.quarantine = AppendTable(self.spark, path(QUARANTINE), QUARANTINED_ARCHIVES)
+        self.quarantine = AppendTable(self.spark, path(QUARANTINE), QUARANTINED_FILES)
         self.unusable = AppendTable(self.spark, path(UNUSABLE_PAPERS), _UNUSABLE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        papers, _, rejects = extract_json(batch, ID_KEY, SUBTREES)
-        usable, unusable = split_usable(papers)
+        kept = [*EXTRACTED_PAPERS.names, "arrived_at", "archive_path"]
+        routes = route_json(batch, ID_KEY, SUBTREES, kept)
+        rejects = quarantine_rows(routes, batch, self.quarantine.path).to(QUARANTINED_FILES)
+        usable, unusable = split_usable(routes.kept())
         concurrently(
             self.spark,
             lambda: self._upsert(usable, batch_id),

@@ -5,19 +5,19 @@ from collections.abc import Mapping
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sluice.operators.batching import DEFAULT_BATCHES, day_ranges, within_days
+from sluice.operators.batching import DEFAULT_BATCHES, arrival_days, day_ranges, within_days
 from sluice.operators.joins import lookup_few, union_all
-from sluice.schemas import ARCHIVES, BINARY, INPUT_TABLES, LONG, STRING, TIMESTAMP, record
+from sluice.schemas import ARCHIVE_FILES, BINARY, INPUT_TABLES, LONG, STRING, TIMESTAMP, record
 from sluice.session import concurrently
-from sluice.sources.archives import as_archives, overlooked_archives
+from sluice.sources.archives import as_archives, is_marker
 from sluice.sources.tables import read_documents, table_path
-from sluice.storage import files
-from sluice.storage.incremental import days_of
+from sluice.storage import blobs, files
+from sluice.storage.listing import is_hidden, list_files, spread_files, with_contents
 from sluice.storage.scratch import materialize, temporary_scratch
 from sluice.storage.stages import CSV_OPTIONS, Stages, write_stage
 
@@ -25,6 +25,7 @@ _BINARY_FILES = record(path=STRING, modificationTime=TIMESTAMP, length=LONG, con
 # By default the file source ignores a file that is a week older than the newest one it has seen.
 _EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 _BATCH_BYTES_PER_CORE = 256 << 20
+_SOURCE_FILES = record(file_path=STRING, file_size=LONG, file_modification_time=TIMESTAMP)
 _EXACT_TIMES = {"timestampFormat": CSV_OPTIONS["timestampFormat"]}
 
 
@@ -40,6 +41,10 @@ class StreamJob(ABC):
     def __init__(self, stages: Stages, name: str):
         self.stages, self.spark = stages.within(f"{name}_stream"), stages.spark
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that run within the stream itself, such as those with state."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the stored tables."""
@@ -51,7 +56,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval like ``"1 minute"``, or until drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = union_all(streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        stream = self.prepare(union_all(streams))
+        writer = stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.stages.path("progress")).start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,13 +72,19 @@ def stream_parquet(
 
     ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
     """
-    return spark.readStream.schema(schema).options(**_EVERY_FILE | options).parquet(folder)
+    reader = spark.readStream.schema(schema).options(**_EVERY_FILE | options)
+    return reader.parquet(files.literal_pattern(folder))
 
 
 def stream_archive_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """Like ``stream_parquet``, with each file as one archive. Spark skips files of no bytes."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return as_archives(reader.options(**_EVERY_FILE | options).load(folder))
+    found = reader.options(**_EVERY_FILE | options).load(files.literal_pattern(folder))
+    found = found.withColumnsRenamed({"modificationTime": "modified_at", "length": "size_bytes"})
+    if blobs.is_supported(files.full_path(spark, folder)):
+        # Spark only reports the files then, and its limit of 2 GiB does not apply.
+        return as_archives(with_contents(found.drop("content")))
+    return as_archives(found.withColumn("location", F.lit(None).cast(STRING)))
 
 
 def watch_archives(
@@ -86,17 +98,21 @@ def watch_archives(
     """
     spark, swept = job.spark, job.stages.path("inbox/overlooked")
 
+    @temporary_scratch()
     def sweep() -> None:
-        known = spark.read.schema(ARCHIVES).parquet(swept, recursiveFileLookup=True)
-        new = overlooked_archives(spark, folder).join(known, "archive_path", "left_anti")
+        if not blobs.is_supported(files.full_path(spark, folder)):
+            return
+        known = _read_inbox(spark, swept, ARCHIVE_FILES).selectExpr("archive_path AS path")
+        is_overlooked = (is_hidden() | (F.col("size_bytes") == 0)) & ~is_marker()
+        new = list_files(spark, folder).where(is_overlooked).join(known, "path", "left_anti")
         if not new.isEmpty():
-            write_stage(new, f"{swept}/{uuid4().hex}")
+            write_stage(as_archives(with_contents(spread_files(new))), f"{swept}/{uuid4().hex}")
 
     files.make_folder(spark, swept)
     sweep()
     limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     arrivals = stream_archive_files(spark, folder, maxBytesPerTrigger=limit)
-    query = job.start(arrivals, stream_parquet(spark, swept, ARCHIVES), every=every)
+    query = job.start(arrivals, stream_parquet(spark, swept, ARCHIVE_FILES), every=every)
     try:
         while not query.awaitTermination(sweep_seconds):
             sweep()
@@ -107,11 +123,12 @@ def watch_archives(
 def stream_archive_table(job: StreamJob, data_dir: str, name: str, batches: int) -> DataFrame:
     """Drain a table of archives through a job that takes them in any order.
 
-    A table of several files is streamed where it lies, in batches of bounded size. A single file
-    would be a single batch, so it is replayed by days.
+    A folder is streamed where it lies, in batches of bounded size. A single file would be a single
+    batch, so it is replayed by days. A job that began by a replay goes on that way, as its progress
+    says nothing about another source.
     """
     spark, path = job.spark, table_path(data_dir, name)
-    if files.count_matches(spark, f"{files.literal_pattern(path)}/[^_.]*") < 2:
+    if not files.is_folder(spark, path) or files.exists(spark, _inbox(job, "arrived_at")):
         return replay(job, {"arrived_at": read_documents(spark, data_dir, name)}, batches)
     _, size = files.count_and_size(spark, path)
     limit = min(size // batches + 1, _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
@@ -127,11 +144,13 @@ def replay(
 
     The rows that the job's inboxes lack are put there a range of days at a time. After each range
     the job starts from its saved progress and drains them. So a stopped replay goes on where it
-    was, and a later one brings just the rows that the tables have gained.
+    was, and a later one brings just the rows that the tables have gained. It reads no row of a file
+    that a finished replay has seen, so each table must be a scan of files.
     """
-    spark = job.spark
-    inboxes = {instant: job.stages.path(f"inbox/{instant}") for instant in tables}
-    due = {instant: _undelivered(rows, inboxes[instant]) for instant, rows in tables.items()}
+    spark, seen_path = job.spark, job.stages.path("replayed_files")
+    inboxes = {instant: _inbox(job, instant) for instant in tables}
+    fresh = {instant: _of_unseen_files(rows, seen_path) for instant, rows in tables.items()}
+    due = {name: _undelivered(rows, name, inboxes[name]) for name, rows in fresh.items()}
 
     def deliver(instant: str, days: range) -> None:
         folder = f"{inboxes[instant]}/days-{days.start}-{days.stop}-{uuid4().hex}"
@@ -141,29 +160,56 @@ def replay(
         streams = [stream_parquet(spark, inboxes[name], tables[name].schema) for name in tables]
         job.start(*streams).awaitTermination()
 
-    all_days = _arrival_days(tables)
-    is_first = all(due[instant] is rows for instant, rows in tables.items())
-    due_days = set(all_days if is_first else _arrival_days(due))
+    all_days = arrival_days(zip(fresh.values(), fresh))
+    is_first = all(due[instant] is rows for instant, rows in fresh.items())
+    due_days = set(all_days if is_first else arrival_days(zip(due.values(), due)))
     for days in day_ranges(all_days, batches):
         if not due_days.isdisjoint(days):
             concurrently(spark, *(partial(deliver, instant, days) for instant in tables))
             drain()
     if all_days and not due_days:
         drain()
+    write_stage(union_all(map(_source_files, tables.values())), seen_path)
     return job.result()
 
 
-def _arrival_days(tables: Mapping[str, DataFrame]) -> list[int]:
-    arrivals = union_all(rows.select(instant).toDF("at") for instant, rows in tables.items())
-    return days_of(arrivals, "at")
+def _inbox(job: StreamJob, instant: str) -> str:
+    return job.stages.path(f"inbox/{instant}")
+
+
+def _read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(files.literal_pattern(inbox), recursiveFileLookup=True)
 
 
-def _undelivered(rows: DataFrame, inbox: str) -> DataFrame:
-    """The rows of which the inbox holds no copy. Only their digests are compared by a shuffle."""
+def _source_files(rows: DataFrame) -> DataFrame:
+    return rows.select(*(f"_metadata.{name}" for name in _SOURCE_FILES.names)).distinct()
+
+
+def _of_unseen_files(rows: DataFrame, seen_path: str) -> DataFrame:
+    """The rows of the files that are new or changed. Spark prunes older files by their time."""
+    spark = rows.sparkSession
+    if not files.is_finished(spark, seen_path):
+        return rows
+    seen = files.read_parquet(spark, seen_path, _SOURCE_FILES)
+    new = materialize(_source_files(rows).subtract(seen), "unseen-files")
+    recent = rows.where(_is_within(new, "file_modification_time", "_metadata."))
+    traced = recent.select("*", "_metadata.file_path")
+    return lookup_few(traced, new, ["file_path"], "left_semi").drop("file_path")
+
+
+def _undelivered(rows: DataFrame, instant: str, inbox: str) -> DataFrame:
+    """The rows of which the inbox holds no copy, by the digests of its rows of the same time."""
     spark = rows.sparkSession
     if not files.exists(spark, inbox):
         return rows
-    delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    delivered = _read_inbox(spark, inbox, rows.schema).where(_is_within(rows, instant))
     digest = F.md5(F.to_json(F.struct(*rows.columns), _EXACT_TIMES)).alias("_digest")
     new = materialize(rows.select(digest).subtract(delivered.select(digest)), "undelivered")
     return lookup_few(rows.select("*", digest), new, ["_digest"], "left_semi").drop("_digest")
+
+
+def _is_within(rows: DataFrame, instant: str, prefix: str = "") -> Column:
+    """Whether an instant is in the span that it has in some rows, as literals that reach a scan."""
+    span = rows.agg(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
+    bounds = (F.timestamp_micros(F.lit(micros).cast(LONG)) for micros in span)
+    return F.col(prefix + instant).between(*bounds)

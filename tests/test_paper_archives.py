@@ -119,7 +119,7 @@ def test_a_very_long_paper_and_rare_values_load_unchanged(spark, tmp_path, monke
     }
     archive = "a.zip", at("2024-03-05T00:00"), zipped(members)
     data = write_tables(tmp_path, paper_archives=[archive])
-    monkeypatch.setattr(zipped_json, "_HELD_BYTES", 1 << 20)
+    monkeypatch.setattr(zipped_json, "PART_BYTES", 1 << 20)
     table = loading.papers_load_archives(spark, data, tmp_path / "out")
     assert_rows(table.select("paper_id", "full_text"), [("small", "Some text."), ("long", long)])
     stage = spark.read.parquet(*map(str, tmp_path.glob("out/load-*/papers__parsed")))

@@ -2,23 +2,26 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import lookup, lookup_few
 from sluice.plans.deliveries import check_deliveries
-from sluice.plans.feed import validation
+from sluice.plans.feed import cleaning, validation
 from sluice.plans.feed.extraction import AGREED_RULES
 from sluice.plans.news import tagging
 from sluice.plans.papers import geography, releases
+from sluice.schemas import QUOTES
 from sluice.session import settings
-from sluice.sources.archives import with_bytes
 from sluice.sources.tables import read_table
-from sluice.sources.zipped_csv import extract_csv
+from sluice.sources.zipped_csv import check_archive_contract
 from sluice.sources.zipped_json import judge_archives
 from sluice.storage.scratch import materialize
+from sluice.storage.stages import Stages, open_stage
+from sluice.storage.targets import Catalog
 from tests.brute_force.news import News
-from tests.helpers import assert_rows, executed_plan
+from tests.helpers import assert_rows, executed_plan, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -71,6 +74,26 @@ def test_outliers_shuffle_each_series_once(spark, sample_dir):
     assert plan.count("+- Exchange") == 2 and plan.count("ReusedExchange") == 1
 
 
+def test_checks_on_a_feed_in_series_buckets_shuffle_no_quote(spark, sample_dir, tmp_path):
+    stages = Stages.under(spark, tmp_path / "it's [1]", "s")
+    stored = cleaning.transform_records(cleaning.read_records(spark, sample_dir), stages, buckets=5)
+    (tmp_path / "it's 1").mkdir()
+    for file in (tmp_path / "it's [1]/s__transformed").glob("*.parquet"):
+        keys = rows_of(pq.read_table(file, columns=list(cleaning.KEY)))
+        assert keys == sorted(keys)
+    catalog = Catalog("default", {"by_series": cleaning.series_buckets(spark, 5)})
+    catalog.replace("by_series", stored)
+
+    later = spark.newSession()
+    later.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reopened = open_stage(later, stages.path("transformed"), "transformed", QUOTES)
+    assert len(reopened.inputFiles()) == 5
+    for feed in reopened, catalog.read(later, "by_series"):
+        for check in validation.PRIMARY_KEY, validation.OUTLIERS, validation.MISSING_WEEKDAYS:
+            plan = executed_plan(check(feed))
+            assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_missing_days_are_found_without_shuffling_rows(spark, sample_dir):
     plan = executed_plan(validation.check_missing_weekdays(spark, sample_dir))
     assert "partial_bit_or" in plan.rpartition("Exchange")[2]
@@ -123,9 +146,8 @@ def test_only_rejects_are_shuffled_for_a_quarantine(spark, sample_dir):
         for name in ("feed_archives", "news_articles", "paper_archives")
     )
     with settings(spark, NO_BROADCASTS):
-        records, rejects = extract_csv(archives, AGREED_RULES)
-        assert rows_shuffled_with("content", with_bytes(rejects, archives)) == rejects.count() > 0
-        assert rows_shuffled_with("measure_one", records) < records.count() / 10
+        plan = executed_plan(check_archive_contract(archives, AGREED_RULES))
+        assert "Exchange" not in plan and plan.count("FileScan") == 1
 
         judged = materialize(tagging.read_judged_articles(spark, sample_dir), "judged")
         refused = tagging.rejected_articles(judged, articles)

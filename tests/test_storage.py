@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from sluice.errors import ExtractionError, SluiceError, StageError
 from sluice.schemas import DOUBLE, INT, STRING, TIMESTAMP, record
-from sluice.session import concurrently
+from sluice.session import concurrently, settings
 from sluice.sources.archives import scan_archives
 from sluice.storage import files
 from sluice.storage.incremental import AppendTable, KeyedTable, next_batch_id
+from sluice.storage.listing import list_files
+from sluice.storage.routing import KEPT, Routes
 from sluice.storage.scratch import materialize, scratch_folder, temporary_scratch
 from sluice.storage.stages import Stages, read_stage
 from sluice.storage.targets import Catalog, Folder, Jdbc, SessionViews, load_table
@@ -78,6 +80,55 @@ def test_scanning_lists_every_file_whatever_its_name_or_size(spark, tmp_path):
         scan_archives(spark, [tmp_path / "a.ZIP", tmp_path / "gone.zip"])
 
 
+def test_files_are_listed_without_a_call_for_each_from_the_driver(spark, tmp_path):
+    names = [f"{a}/{b}/{c}" for a in "ab_" for b in "cd" for c in ("x", ".y", "_z")]
+    for size, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(size))
+    (tmp_path / "no files").mkdir()
+    with mock.patch.object(files, "locate", wraps=files.locate) as locate:
+        listed = list_files(spark, tmp_path).select("relative_path", "size_bytes")
+    assert_rows(listed, [(name, size) for size, name in enumerate(names)])
+    assert {call.args[1] for call in locate.call_args_list} == {str(tmp_path)}
+
+
+def test_archives_on_a_file_system_that_only_spark_knows_are_read_too(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(b"x")
+    with settings(spark, {"fs.viewfs.mounttable.test.link./mounted": f"file:{tmp_path}"}):
+        found = scan_archives(spark, "viewfs://test/mounted").select("archive_path", "content")
+        assert_rows(found, [("viewfs://test/mounted/a.zip", b"x")])
+
+
+def test_rows_that_are_set_aside_keep_every_value(spark):
+    schema = "k string, v int, data binary, t timestamp, x double, flag boolean, outcome string"
+    aside = [
+        ("a,-\n", -1, bytes(range(256)), at("1500-03-10T02:30:00.000123"), 0.1 + 0.2, True, "odd"),
+        ("", 0, b"", at("1970-01-01T00:00"), 1e300, False, "odd"),
+        (*[None] * 6, "odd"),
+    ]
+    routes = Routes(frame(spark, [*aside, ("b", 2, *[None] * 4, KEPT)], schema), ["v", "k"])
+    assert_rows(routes.aside("odd"), aside, rel=0)
+    assert_rows(spark.read.parquet(routes.folder(KEPT)), [(2, "b")])
+    assert not routes.has("other") and routes.aside("other").isEmpty()
+
+
+def test_a_catalog_table_outlives_a_failed_write_and_a_stopped_switch(spark):
+    target = Catalog("default")
+    target.replace("safe", spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        target.replace("safe", spark.range(9).where("assert_true(id < 8, 'stopped') IS NULL"))
+    assert_rows(spark.table("safe"), [(0,), (1,)])
+
+    target.replace("safe", spark.table("safe").selectExpr("id + 5 AS id"))
+    steps = iter([Catalog._rename, mock.Mock(side_effect=OSError)])
+    with mock.patch.object(Catalog, "_rename", lambda *names: next(steps)(*names)):
+        with pytest.raises(OSError):
+            target.replace("safe", spark.range(5))
+    assert_rows(target.read(spark, "safe"), [(5,), (6,)])
+    target.replace("safe", spark.range(1))
+    assert_rows(spark.table("safe"), [(0,)])
+
+
 def test_an_unfinished_batch_is_invisible_and_is_written_again(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
     table.append(0, frame(spark, [("a", 0)], PAIRS))
