@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from sluice.jobs import Job, all_jobs
+from sluice.plans.feed.delivery_files import transform_files, validate_files
 from sluice.plans.feed.extraction import STEM
 from sluice.plans.feed.loading import load_feed
+from sluice.plans.landing import FEED, PAPERS, RawStore
 from sluice.plans.papers.loading import load_papers
 from sluice.session import build_session
 from sluice.storage.stages import Stages
@@ -59,7 +61,18 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {"strict": arguments.strict, "stage_format": arguments.stage_format}
-    print(arguments.loader(spark, arguments.paths, arguments.target, arguments.work_dir, **options))
+    if bool(arguments.paths) == bool(arguments.raw_store):
+        raise SystemExit("Give either paths or --raw-store")
+    source = arguments.paths or RawStore(spark, arguments.raw_store).archives(arguments.route)
+    print(arguments.loader(spark, source, arguments.target, arguments.work_dir, **options))
+
+
+def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    RawStore(spark, arguments.raw_store).sweep(arguments.landing)
+
+
+def _advance_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    arguments.step(spark, arguments.paths, arguments.out_dir)
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -85,9 +98,21 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     )
     run.set_defaults(action=_run)
 
-    for name, loader in {"load-feed": load_feed, "load-papers": load_papers}.items():
-        load = commands.add_parser(name, help=inspect.getdoc(loader).splitlines()[0])
-        load.add_argument("paths", nargs="+", help="ZIP files, or folders of them")
+    sweep = commands.add_parser("sweep", help="keep, verify and route a landing folder's files")
+    sweep.add_argument("landing")
+    sweep.add_argument("raw_store")
+    sweep.set_defaults(action=_sweep)
+
+    for name, step in {"transform": transform_files, "validate": validate_files}.items():
+        files = commands.add_parser(f"{name}-files", help=f"{name} each delivery's CSV file alone")
+        files.add_argument("paths", nargs="+", help="stage files, or folders of them")
+        files.add_argument("--out-dir", help="where the new files go; otherwise beside these")
+        files.set_defaults(action=_advance_files, step=step)
+
+    for route, loader in {FEED: load_feed, PAPERS: load_papers}.items():
+        load = commands.add_parser(f"load-{route}", help=inspect.getdoc(loader).splitlines()[0])
+        load.add_argument("paths", nargs="*", help="ZIP files, or folders of them")
+        load.add_argument("--raw-store", help="load what sweeps have put there instead")
         target = load.add_mutually_exclusive_group(required=True)
         target.add_argument("--folder", dest="target", type=Folder, help="load as Parquet")
         target.add_argument("--database", dest="target", type=Catalog, help="load into the catalog")
@@ -95,7 +120,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         load.add_argument("--work-dir", help="where the stages go; give it again to resume")
         load.add_argument("--stage-format", choices=("parquet", "csv"), default="parquet")
         load.add_argument("--strict", action="store_true", help="fail on input that is refused")
-        load.set_defaults(action=_load, loader=loader)
+        load.set_defaults(action=_load, loader=loader, route=route)
 
     watch = commands.add_parser("watch-feed", help="load deliveries as they appear in a folder")
     watch.add_argument("inbox")
