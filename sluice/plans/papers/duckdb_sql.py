@@ -229,3 +229,21 @@ UNION ALL
 SELECT 'papers', 'transformed', meta_sha1_hash, count(*), sum(length(full_text))::BIGINT
 FROM all_authors GROUP BY meta_sha1_hash
 """
+
+AFFILIATION_COUNTRIES = f"""{_COUNTRIES}, staff AS (
+    SELECT paper_id, author_pos::INT AS author_pos, nullif(lower(regexp_replace(
+               {_string("author", "$.affiliation.institution")}, {_PADDING}, '', 'g'
+           )), '') AS institution
+    FROM papers, unnest(meta -> '$.authors[*]') WITH ORDINALITY listed(author, author_pos)
+), votes AS (
+    SELECT staff.*, country_code FROM staff LEFT JOIN emails USING (paper_id, author_pos)
+), homes AS (
+    SELECT institution, country_code AS home FROM votes WHERE country_code IS NOT NULL
+    GROUP BY institution, country_code
+    QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY institution)
+)
+SELECT paper_id, author_pos, institution, coalesce(votes.country_code, home) AS country_code,
+       CASE WHEN votes.country_code IS NOT NULL THEN 'email'
+            WHEN home IS NOT NULL THEN 'affiliation' END AS placed_by
+FROM votes LEFT JOIN homes USING (institution)
+"""
