@@ -3,7 +3,9 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import xxhash
 
@@ -38,6 +40,10 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
+# Words that may follow the one that says what an element is, and words that open a mere property.
+_CONTAINER_WORDS = frozenset("area bar block box container list section slot wrap wrapper".split())
+_PROPERTY_WORDS = frozenset("category has no tag with without".split())
+_COMMENT_WORDS = frozenset("comment comments replies".split())
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # No character has such a number, and Python refuses to read one of thousands of digits.
@@ -47,71 +53,69 @@ _UNMARKED, _MAIN, _ARTICLE = range(3)
 _MENU_LINK_SHARE = 0.8
 
 
+class Label(IntEnum):
+    """How plainly the markup calls an element furniture."""
+
+    NONE = 0
+    # A name that only mentions furniture, like "related-work".
+    HINTED = 1
+    # A name of which furniture is the subject, like "cookie-notice" or "comment-list".
+    NAMED = 2
+    COMMENTS = 3
+    # A tag that HTML defines as such, like <nav>.
+    LANDMARK = 4
+
+
+class Block(NamedTuple):
+    """A line of text. Its ``zone`` is 1 within the main part, 2 within an article, and else 0."""
+
+    text: str
+    zone: int
+    is_title: bool
+    is_links: bool
+
+
+class Subtree(NamedTuple):
+    """A block-level element, with the blocks from ``first`` to before ``stop``.
+
+    The ``hash`` covers tags and text, but no attributes, which often vary from page to page.
+    """
+
+    hash: int
+    first: int
+    stop: int
+    zone: int
+    label: int
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
     first_block: int
-    chars_before: int
     zone: int = _UNMARKED
     block_depth: int = 0
     is_unseen: bool = False
     is_link: bool = False
-    is_furniture: bool = False
+    label: Label = Label.NONE
     content: list[str] = field(default_factory=list)
 
 
-@dataclass(slots=True)
-class _Block:
-    text: str
-    zone: int
-    is_title: bool
-    is_links: bool
-    is_furniture: bool = False
-
-
-def outline(html: str, use_labels: bool = True) -> dict:
-    """The page's ``blocks`` of text in order, and a ``hash`` for each of its ``subtrees``.
-
-    A subtree is a block-level element with the blocks from ``first`` to before ``stop``. Its hash
-    covers tags and text, but no attributes, which often vary from page to page. It ``is_apart`` if
-    it lies outside the story. ``content`` lists the blocks that the markup leaves as possible main
-    text; ``is_marked`` says that the markup names an article or main part, which holds them.
-    """
+def outline(html: str, use_labels: bool = True) -> tuple[list[Block], list[Subtree]]:
+    """The page's visible blocks in order, and its subtrees from the inside out."""
     parser = _Outliner(use_labels)
     parser.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
     parser.close()
-    blocks = [(n, block) for n, block in enumerate(parser.blocks) if not block.is_furniture]
-    zone = max((block.zone for _, block in blocks), default=_UNMARKED)
-
-    def is_content(block: _Block) -> bool:
-        if zone == _UNMARKED:
-            return block.is_title or not (use_labels and block.is_links)
-        return block.zone == zone or (block.zone == _MAIN and block.is_title)
-
-    content = [n for n, block in blocks if is_content(block)]
-    is_marked = zone != _UNMARKED
-    story = [(content[0], content[-1] + 1)] if is_marked else _story(blocks, parser.subtrees)
-    return {
-        "blocks": [block.text for block in parser.blocks],
-        "content": content,
-        "is_marked": is_marked,
-        "subtrees": [
-            (digest, first, stop, all(stop <= start or end <= first for start, end in story))
-            for digest, first, stop in parser.subtrees
-        ],
-    }
-
-
-def _story(blocks: list[tuple[int, _Block]], subtrees: list[tuple]) -> list[tuple[int, int]]:
-    """Where an unmarked story lies: the groups of blocks around its title and longest one."""
-    if not blocks:
-        return []
-    longest, _ = max(blocks, key=lambda placed: len(placed[1].text))
-    title = next((n for n, block in blocks if block.is_title), longest)
-    # Subtrees are listed from the inside out.
-    groups = [(first, stop) for _, first, stop in subtrees if stop - first > 1]
-    whole = 0, blocks[-1][0] + 1
-    return [next((g for g in groups if g[0] <= n < g[1]), whole) for n in {title, longest}]
+    return parser.blocks, parser.subtrees
+
+
+def _label_of(name: str) -> Label:
+    words = [word.lower() for word in _LABEL_WORD.findall(name)]
+    if _FURNITURE_WORDS.isdisjoint(words) or words[0] in _PROPERTY_WORDS:
+        return Label.NONE
+    subject = next(word for word in reversed(words) if word not in _CONTAINER_WORDS)
+    if subject in _COMMENT_WORDS:
+        return Label.COMMENTS
+    return Label.NAMED if subject in _FURNITURE_WORDS else Label.HINTED
 
 
 class _Outliner(HTMLParser):
@@ -119,13 +123,12 @@ class _Outliner(HTMLParser):
 
     def __init__(self, use_labels: bool):
         super().__init__()
-        self.blocks: list[_Block] = []
-        self.subtrees: list[tuple[int, int, int]] = []
+        self.blocks: list[Block] = []
+        self.subtrees: list[Subtree] = []
         self._use_labels = use_labels
-        self._open = [_Element("", 0, 0)]
+        self._open = [_Element("", 0)]
         self._depths = defaultdict(list)
-        self._pending, self._link_chars, self._n_chars = [], 0, 0
-        self._labelled, self._last_landmark = [], -1
+        self._pending, self._link_chars, self._zones_seen = [], 0, {_UNMARKED}
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         is_block = tag in _BLOCKS
@@ -140,7 +143,6 @@ class _Outliner(HTMLParser):
         element = _Element(
             tag,
             len(self.blocks),
-            self._n_chars,
             parent.zone,
             depth if is_block else parent.block_depth,
             parent.is_unseen or tag in _UNSEEN,
@@ -154,23 +156,28 @@ class _Outliner(HTMLParser):
     def _read_labels(self, element: _Element, attrs: dict[str, str]) -> None:
         if "hidden" in attrs or "style" in attrs and _INVISIBLE_STYLE.search(attrs["style"]):
             element.is_unseen = True
-        if not self._use_labels:
+        if not self._use_labels or element.is_unseen:
             return
         tag, role = element.tag, attrs.get("role")
-        labels = " ".join(attrs[name] for name in ("class", "id", "role") if name in attrs)
-        words = {tag, *map(str.lower, _LABEL_WORD.findall(labels))}
-        if element.zone:
-            words.discard("header")
         if "main" in (tag, role):
             element.zone = max(element.zone, _MAIN)
         elif "article" in (tag, role) or attrs.get("itemprop") == "articleBody":
             element.zone = _ARTICLE
-        if words.isdisjoint(_FURNITURE_TAGS) and words.isdisjoint(_FURNITURE_WORDS):
+        if element.zone not in self._zones_seen:
+            # The first main part and the first article are that, whatever else they are called.
+            self._zones_seen.add(element.zone)
             return
+        names = " ".join([tag, *(attrs.get(name, "") for name in ("class", "id", "role"))])
+        if element.zone and "header" in names.lower():
+            # Within an article, a header holds the title.
+            return
+        label = Label.LANDMARK if tag in _FURNITURE_TAGS else max(map(_label_of, names.split()))
         if tag in _BLOCKS:
-            element.is_furniture = True
-        elif self._open[element.block_depth].tag not in _PROSE:
-            element.is_unseen = True
+            element.label = label
+        elif label > Label.HINTED and self._open[element.block_depth].tag not in _PROSE:
+            self._end_block()
+            element.label, element.first_block = label, len(self.blocks)
+            element.block_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         depths = self._depths[tag]
@@ -178,7 +185,7 @@ class _Outliner(HTMLParser):
         # A stray end of inline markup does not end the blocks that were opened within it.
         if depths and (tag in _BLOCKS or depths[-1] > innermost.block_depth or tag == "a"):
             self._close_to(depths[-1])
-        elif depths and self._open[depths[-1]].is_unseen:
+        elif depths and (self._open[depths[-1]].is_unseen or self._open[depths[-1]].label):
             self._close_to(depths[-1])
 
     def handle_data(self, data: str) -> None:
@@ -195,11 +202,6 @@ class _Outliner(HTMLParser):
         super().close()
         self._end_block()
         self._close_to(1)
-        for first, stop, n_chars, holds_landmark in self._labelled:
-            # A label on a wrapper of most of the page and its title, like "has-sidebar", is none.
-            if not (holds_landmark and 2 * n_chars > self._n_chars):
-                for block in self.blocks[first:stop]:
-                    block.is_furniture = True
 
     def _end_block(self) -> None:
         if not self._pending:
@@ -208,10 +210,7 @@ class _Outliner(HTMLParser):
             holder = self._open[self._open[-1].block_depth]
             holder.content.append(text)
             is_links = self._link_chars >= _MENU_LINK_SHARE * (len(text) - text.count(" "))
-            if holder.tag == "h1" or holder.zone == _MAIN:
-                self._last_landmark = len(self.blocks)
-            self.blocks.append(_Block(text, holder.zone, holder.tag == "h1", is_links))
-            self._n_chars += len(text)
+            self.blocks.append(Block(text, holder.zone, holder.tag == "h1", is_links))
         self._pending, self._link_chars = [], 0
 
     def _close_to(self, depth: int) -> None:
@@ -225,9 +224,4 @@ class _Outliner(HTMLParser):
             digest = xxhash.xxh3_64_intdigest("\0".join([element.tag, *element.content]))
             self._open[-1].content.append(str(digest))
             extent = element.first_block, len(self.blocks)
-            self.subtrees.append((digest - (1 << 63), *extent))
-            if element.is_furniture:
-                is_wrapper = element.tag not in _FURNITURE_TAGS and not self._open[-1].zone
-                holds_landmark = is_wrapper and self._last_landmark >= element.first_block
-                n_chars = self._n_chars - element.chars_before
-                self._labelled.append((*extent, n_chars, holds_landmark))
+            self.subtrees.append(Subtree(digest - (1 << 63), *extent, element.zone, element.label))

@@ -2,38 +2,36 @@
 
 Every element subtree is hashed, the hashes are counted per host, and subtrees that recur on many of
 a host's pages are its template. Recurrence cannot tell what is on one page only, such as a reader's
-comment, nor anything about a host with a single page. So what the markup itself labels as
-furniture, or puts outside its article, goes as well.
+comment, nor anything about a host with a single page. So what the markup marks as furniture goes
+from the rest as well.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from sluice.functions.columns import evaluate_once, named
+from sluice.functions.columns import named
 from sluice.llm.arrays import Batches, rebatch
 from sluice.llm.corpus import or_empty, store
-from sluice.llm.page_outline import outline
+from sluice.llm.page_outline import Block, Subtree, outline
+from sluice.llm.page_story import MainText, main_text
 from sluice.llm.url_filter import url_host
 from sluice.operators.joins import lookup
 from sluice.schemas import record
 
 _BATCH_BYTES = 2 << 20
-_SUBTREE = pa.struct(
-    {"hash": pa.int64(), "first": pa.int32(), "stop": pa.int32(), "is_apart": pa.bool_()}
-)
+_PAGES_AT_ONCE = 256
+_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int8(), pa.bool_(), pa.bool_()]))
+_SUBTREE = pa.struct(zip(Subtree._fields, [pa.int64(), *[pa.int32()] * 2, *[pa.int8()] * 2]))
 _OUTLINE = pa.struct(
-    {
-        "blocks": pa.list_(pa.string()),
-        "content": pa.list_(pa.int32()),
-        "is_marked": pa.bool_(),
-        "subtrees": pa.list_(_SUBTREE),
-    }
+    {"blocks": pa.list_(_BLOCK), "subtrees": pa.list_(_SUBTREE), "content": pa.int64()}
 )
+_MAIN_TEXT = pa.struct(zip(MainText._fields, [pa.string(), pa.int64(), pa.int64()]))
 
 
 @dataclass(frozen=True)
@@ -64,16 +62,17 @@ class Thresholds:
 def extract_main_text(
     pages: DataFrame, thresholds: Thresholds = Thresholds(), use_labels: bool = True
 ) -> DataFrame:
-    """Every row's ``page_id``, ``url``, main ``text``, ``n_chars`` and ``n_template_blocks``.
+    """Every row's ``page_id``, ``url``, main ``text`` and ``n_chars``, and what was taken out.
 
     The whole ``html`` is parsed, once. Entities are decoded, white space within a block becomes
-    one space, and blocks are joined by a line break in page order. Without ``use_labels``,
-    recurrence alone decides.
-
-    A null page has empty text. Repeated rows are repeated in the result, but pages of a host that
-    have the same content count as one, so copies of an article do not make it a template. Pages
-    without a host have no template. Ids may be null, and other columns are ignored. Pages may have
-    any length, and no rows give none.
+    one space, and blocks are joined by a line break in page order. ``n_template_blocks`` went for
+    recurring, and ``n_markup_blocks`` more by the markup. Without ``use_labels``, recurrence alone
+    decides.
+
+    A null page has empty text. Repeated rows are repeated in the result, but a host's pages count
+    as one if they share their URL or their content, so neither further crawls nor copies of an
+    article make it a template. Pages without a host have no template. Ids may be null, and other
+    columns are ignored. Pages may have any length, and no rows give none.
     """
     sources = pages.select("page_id", "url", *named(host=url_host("url"), html=or_empty("html")))
     schema = record(sources.drop("html").schema, from_arrow_type(_OUTLINE))
@@ -82,36 +81,42 @@ def extract_main_text(
     # Stored, the templates have a known size, and the text is shuffled only if they are too large.
     templates = store(_templates(outlines, thresholds), "site-templates")
 
-    def among(hashes: str) -> Column:
-        return F.expr(f"nvl(array_intersect(subtrees.hash, {hashes}), array())")
-
-    template_blocks = """
-        array_distinct(flatten(transform(
-            filter(subtrees, subtree -> array_contains(steady, subtree.hash)
-                OR subtree.is_apart AND array_contains(rotating, subtree.hash)),
-            subtree -> sequence(subtree.first, subtree.stop - 1))))
-    """
-    text = "array_join(transform(array_except(content, template), n -> blocks[n]), chr(10))"
-    judged = evaluate_once(
-        lookup(outlines, templates, ["host"]),
-        steady=among("if(is_marked, within_article, anywhere)"),
-        rotating=among("apart"),
-    )
-    judged = evaluate_once(judged, template=F.expr(template_blocks))
-    return evaluate_once(judged, text=F.expr(text)).selectExpr(
-        "page_id",
-        "url",
-        "text",
-        "bigint(length(text)) AS n_chars",
-        "bigint(size(template)) AS n_template_blocks",
+    own = (f"nvl(array_intersect(subtrees.hash, {t}), array()) AS {t}" for t in vars(thresholds))
+    judged = lookup(outlines, templates, ["host"])
+    judged = judged.selectExpr("page_id", "url", "blocks", "subtrees", *own)
+    schema = record(judged.schema[:2], from_arrow_type(_MAIN_TEXT))
+    return judged.mapInArrow(partial(_main_texts, use_labels=use_labels), schema).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", *MainText._fields[1:]
     )
 
 
 def _outline_pages(batches: Batches, use_labels: bool) -> Batches:
+    def described(html: str) -> tuple:
+        page = outline(html, use_labels)
+        return *page, xxhash.xxh3_64_intdigest(main_text(*page, use_labels).text) - (1 << 63)
+
     for batch in rebatch(batches, "html", _BATCH_BYTES):
-        parsed = pa.array([outline(html.as_py(), use_labels) for html in batch["html"]], _OUTLINE)
-        kept = batch.drop_columns("html")
-        yield pa.record_batch(kept.columns + parsed.flatten(), kept.schema.names + _OUTLINE.names)
+        parsed = pa.array(map(described, batch["html"].to_pylist()), _OUTLINE)
+        yield _beside(batch.drop_columns("html"), parsed)
+
+
+def _main_texts(batches: Batches, use_labels: bool) -> Batches:
+    size = _PAGES_AT_ONCE
+    for part in (batch[at : at + size] for batch in batches for at in range(0, len(batch), size)):
+        pages = zip(_tuples(part["blocks"], Block), _tuples(part["subtrees"], Subtree))
+        templates = part.select(part.schema.names[4:]).to_pylist()
+        texts = [main_text(*page, use_labels, **own) for page, own in zip(pages, templates)]
+        yield _beside(part.select(["page_id", "url"]), pa.array(texts, _MAIN_TEXT))
+
+
+def _tuples(lists: pa.ListArray, kind: type) -> list[list[tuple]]:
+    items = list(map(kind, *(f.to_numpy(False).tolist() for f in lists.flatten().flatten())))
+    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    return [items[start:stop] for start, stop in zip(offsets, offsets[1:])]
+
+
+def _beside(rows: pa.RecordBatch, added: pa.StructArray) -> pa.RecordBatch:
+    return pa.record_batch(rows.columns + added.flatten(), rows.schema.names + added.type.names)
 
 
 def _templates(outlines: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -119,8 +124,10 @@ def _templates(outlines: DataFrame, thresholds: Thresholds) -> DataFrame:
     tiers = vars(thresholds)
     distinct_pages = (
         outlines.where("host != ''")
-        .groupBy("host", F.expr("xxhash64(transform(content, n -> blocks[n])) AS content"))
-        .agg(F.min(F.array_distinct("subtrees.hash")).alias("hashes"))
+        .groupBy("host", F.xxhash64(F.substring_index("url", "#", 1)))
+        .agg(F.expr("min((content, array_distinct(subtrees.hash) AS hashes)) AS crawl"))
+        .groupBy("host", "crawl.content")
+        .agg(F.min("crawl.hashes").alias("hashes"))
     )
     hosts = distinct_pages.groupBy("host").agg(F.count("hashes").alias("host_pages"))
     counts = (

@@ -1,13 +1,15 @@
 import html
+import random
 import re
 
 import pytest
 
 from sluice.llm.jobs import page_main_texts
 from sluice.llm.page_outline import outline
-from sluice.llm.site_templates import extract_main_text
+from sluice.llm.page_story import main_text
+from sluice.llm.site_templates import Recurrence, Thresholds, extract_main_text
 from tests.helpers import assert_rows, frame, table_rows
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import with_clashing_columns, write_corpus
 
 SINGLE_PAGES = {
     "<p>a &amp; b&#33;\n\t <b>c</b>d&nbsp;e<p>f<br>g": "a & b! cd e\nf\ng",
@@ -29,8 +31,32 @@ SINGLE_PAGES = {
 
 @pytest.mark.parametrize("page", SINGLE_PAGES, ids=range(len(SINGLE_PAGES)))
 def test_blocks_of_a_single_page(page):
-    parsed = outline(page)
-    assert "\n".join(parsed["blocks"][n] for n in parsed["content"]) == SINGLE_PAGES[page]
+    assert main_text(*outline(page)).text == SINGLE_PAGES[page]
+
+
+@pytest.mark.parametrize("title", ["h1", "h2"])
+@pytest.mark.parametrize("comment_words", [1, 5_000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<main><article class="post category-social">{}</article></main>',
+        '<article class="post has-comments">{}</article>',
+        '<article class="comments">{}</article>',
+        '<div class="content-sidebar-wrap"><article>{}</article><div class=sidebar>s</div></div>',
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<span class="sidebar">{}</span>',
+        '<div>{}</div><article><a href="/next">Next story</a></article>',
+    ],
+)
+def test_no_class_name_takes_the_story_away(layout, comment_words, title):
+    story = f"<{title}>Title</{title}><p>The story.<section id=related-work><p>More.</section>"
+    page = layout.format(story) + f"<div id=comments><p>{'Well said. ' * comment_words}</div>"
+    assert main_text(*outline(page)).text == "Title\nThe story.\nMore."
+
+
+def test_a_teaser_does_not_displace_an_unmarked_story():
+    page = "<div><h1>Title</h1><p>Story.</div><article>A teaser, and a longer one</article>"
+    assert main_text(*outline(page)).text.startswith("Title\nStory.")
 
 
 def unlabelled(n, body):
@@ -54,13 +80,14 @@ def test_what_a_host_repeats_goes_and_copies_of_an_article_stay(spark, use_label
         *[(21, "http://alone.test/", unlabelled(0, 1), whole(1))] * 4,
         *((None, None, unlabelled(n, n), whole(n)) for n in range(4)),
         *((30, f"http://b.test/{n}", *marked(n)) for n in range(10)),
+        *((35, "http://c.test/a", f"<p>Story<p>Seen {n}", f"Story\nSeen {n}") for n in range(9)),
         (40, "http://b.test/", None, ""),
         (41, "no url", "<p>".join(long), "\n".join(long)),
     ]
     pages = frame(spark, [case[:3] for case in cases], "page_id long, url string, html string")
     result = extract_main_text(with_clashing_columns(pages.coalesce(2)), use_labels=use_labels)
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in cases]
-    assert_rows(result.drop("n_template_blocks"), expected)
+    assert_rows(result.select("page_id", "url", "text", "n_chars"), expected)
 
 
 def test_recurrence_alone_removes_rotating_adverts_but_no_shared_paragraph(spark):
@@ -72,12 +99,35 @@ def test_recurrence_alone_removes_rotating_adverts_but_no_shared_paragraph(spark
         inner = f"<h1>{title}</h1>" + "".join(f"<div>{text}</div>" for text in paragraphs)
         return f"<div>Buy brand {n % 25}</div><div>{inner}</div><div>See also {n % 11}</div>"
 
-    rows = [(n, "http://a.test/", page(n)) for n in range(100)]
+    rows = [(n, f"http://a.test/{n}", page(n)) for n in range(100)]
     pages = frame(spark, rows, "page_id long, url string, html string").coalesce(2)
     result = extract_main_text(pages, use_labels=False).select("text", "n_template_blocks")
     assert_rows(result, [("\n".join(story(n)), 2) for n in range(100)])
 
 
+def test_templates_equal_a_naive_count_per_host(spark, uncoalesced):
+    draw, pool = random.Random(0), [f"Line {n}" for n in range(25)]
+    lines = [[f"Own {n}", *draw.sample(pool, 5)] for n in range(120)]
+    hosts = draw.choices("abcde", [40, 10, 5, 3, 1], k=len(lines))
+    rows, expected = [], []
+    for n, (host, own) in enumerate(zip(hosts, lines)):
+        peers = [page for other, page in zip(hosts, lines) if other == host]
+        rare = [line for line in own if sum(line in p for p in peers) < max(3, len(peers) / 4)]
+        rows.append((n, f"http://{host}.test/{n}", "<p>" + "<p>".join(own)))
+        expected.append((n, "\n".join(rare), len(own) - len(rare)))
+    pages = frame(spark, rows, "page_id long, url string, html string").coalesce(2)
+    result = extract_main_text(pages, Thresholds(*[Recurrence(3, 0.25)] * 3))
+    assert_rows(result.select("page_id", "text", "n_template_blocks"), expected)
+
+
+def test_job_needs_recurrence_where_the_markup_tells_nothing(spark, tmp_path):
+    pages = [(n, f"http://a.test/{n}", unlabelled(n, n)) for n in range(6)]
+    result = page_main_texts(spark, write_corpus(tmp_path, pages=pages))
+    expected = [(f"Story {n}\nText {n}", 3, 0) for n in range(6)]
+    assert_rows(result.select("text", "n_template_blocks", "n_markup_blocks"), expected)
+    assert main_text(*outline(pages[0][2])).text != expected[0][0]
+
+
 def test_job_finds_the_articles_of_the_sample(spark, data_root):
     folder, expected = str(data_root / "sf0.1"), []
     for page in table_rows(folder, "pages"):
@@ -85,4 +135,5 @@ def test_job_finds_the_articles_of_the_sample(spark, data_root):
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert_rows(page_main_texts(spark, folder).drop("n_template_blocks"), expected)
+    result = page_main_texts(spark, folder)
+    assert_rows(result.select("page_id", "url", "text", "n_chars"), expected)
