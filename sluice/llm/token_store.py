@@ -12,7 +12,7 @@ A segment is made of little-endian 64-bit words::
     the token ids as directly addressable codes, in chunk widths fitted to the segment
 
 A task writes under a private name and renames when it is done, and the index is written last. So
-repeated or lost tasks do no harm, and a store is complete once it has an index.
+repeated or lost tasks do no harm, and a store is complete once its index is.
 """
 
 from collections.abc import Iterator
@@ -55,15 +55,16 @@ def write_token_store(
 ) -> "TokenStore":
     """Encode every whole text, append ``end_id``, and store the ids in ascending ``doc_id`` order.
 
-    ``folder`` must not hold a store yet, and must lie where PyArrow reaches it from every executor:
-    a shared mount, HDFS, S3, GCS or Azure. A segment holds about ``segment_bytes`` of text.
+    ``folder`` may hold what a stopped write left, but no whole store. It must lie where PyArrow
+    reaches it from every executor: a shared mount, HDFS, S3, GCS or Azure. A segment holds about
+    ``segment_bytes`` of text, or one longer text whole.
 
     A null or empty text is just the end id. Null ids come first, rows with one id are ordered by
     text, and repeated rows are all stored. Other columns are ignored. No rows give an empty store.
     """
     spark = docs.sparkSession
     target = TokenStore(spark, folder)
-    if files.exists(spark, target.index_path):
+    if files.is_finished(spark, target.index_path):
         raise FileExistsError(f"{folder} already holds a token store")
     write = partial(
         _write_file,
@@ -81,7 +82,7 @@ def write_token_store(
         earlier = F.sum("size").over(Window.orderBy("file")) - F.col("size")
         placed = segments.join(sizes.select("file", earlier.alias("earlier")), "file")
         index = placed.withColumn("start", F.col("start") + F.col("earlier")).drop("earlier")
-        index.write.parquet(target.index_path)
+        files.marked_writer(index).parquet(target.index_path)
     return target
 
 
@@ -96,7 +97,9 @@ class TokenStore:
 
     def index(self) -> DataFrame:
         """One row per segment; ``start`` counts the tokens of all segments before it."""
-        return self.spark.read.schema(_INDEX).parquet(self.index_path)
+        if not files.is_finished(self.spark, self.index_path):
+            raise FileNotFoundError(f"{self.folder} holds no whole token store")
+        return self.spark.read.schema(_INDEX).parquet(files.literal_pattern(self.index_path))
 
     def documents(self) -> DataFrame:
         """Each ``doc_id, start, n_tokens``, and its ``ids`` as little-endian uint32 bytes."""

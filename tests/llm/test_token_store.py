@@ -12,7 +12,7 @@ from sluice.llm import direct_codes
 from sluice.llm.byte_bpe import WordEncoder, WordMemo, read_tokenizer
 from sluice.llm.corpus import tokenizer_file
 from sluice.llm.jobs import BYTE_BPE_FILE, stored_token_ids
-from sluice.llm.token_store import write_token_store
+from sluice.llm.token_store import TokenStore, write_token_store
 from tests.helpers import assert_rows, frame, table_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -84,6 +84,15 @@ def test_odd_rows_come_back_whole_and_token_by_token(spark, tmp_path):
         write_token_store(documents(spark, rows), f"{tmp_path}/a b", PATH)
 
 
+def test_a_half_written_store_cannot_be_read_but_can_be_written_again(spark, tmp_path):
+    (tmp_path / "index" / "_temporary").mkdir(parents=True)
+    (tmp_path / "tokens-0000000000.dac").write_bytes(b"cut off")
+    with pytest.raises(FileNotFoundError):
+        TokenStore(spark, str(tmp_path)).documents()
+    tokens = write_token_store(documents(spark, [(1, "a b")]), str(tmp_path), PATH)
+    assert_rows(tokens.documents(), stored([(1, "a b")]))
+
+
 def test_job_on_the_sample_in_several_files(spark, data_root, tmp_path, uncoalesced):
     folder = str(data_root / "sf0.001")
     rows = [(row["doc_id"], row["text"]) for row in table_rows(folder, "documents")]
