@@ -4,19 +4,25 @@ An overlap is a window of aligned words in which document and item disagree in o
 A seed hashes the words under a fixed mask and ignores those in its gaps. The masks are such that
 wherever the disagreements fall, one of them fits around them (Kucherov, Noé and Roytberg, 2005), so
 joining on seeds misses no overlap. The words around each hit then decide.
+
+They are not compared hit by hit with item by item, which would pair every document that quotes a
+common instruction with every item that has it. Each side lists the few fragments, choices of words
+around a seed, that would prove an overlap, and equal fragments are joined. Items that share a
+fragment form a class, and a document is linked to the class.
 """
 
 import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import evaluate_once, let, named
+from sluice.functions.columns import named
 from sluice.llm.arrays import Batches, RangeHasher, mix, offsets_of, rebatch
 from sluice.llm.bloom import BloomFilter, build_filter
 from sluice.llm.corpus import document_key, keyed_texts, or_empty, store
@@ -38,14 +44,33 @@ class SpacedSeeds:
     def __post_init__(self):
         if self.window > 32 or any(len(m) > self.window or m.strip("-") != m for m in self.masks):
             raise ValueError("Masks must begin and end with #, within a window of up to 32 words")
-        placements = [
-            {shift + place for place in self.places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
+        self.fragments()
+
+    def fragments(self) -> dict[str, list[list[int]]]:
+        """Every way for just enough words of a window to agree, under one mask that finds it.
+
+        A fragment is given by its places, counted from the start of that mask.
+        """
+        found = {mask: [] for mask in self.masks}
+        for rest in combinations(range(1, self.window), self.needed - 1):
+            agreeing = {0, *rest}
+            fitting = [
+                (mask, shift)
+                for mask in self.masks
+                for shift in agreeing
+                if agreeing.issuperset(shift + place for place in self.places(mask))
+            ]
+            if not fitting:
+                replaced = sorted(set(range(self.window)) - agreeing)
                 raise ValueError(f"The masks would miss substitutions at the places {replaced}")
+            mask, shift = fitting[0]
+            found[mask].append(sorted(place - shift for place in agreeing))
+        return found
+
+    @property
+    def needed(self) -> int:
+        """The words of a window that must agree. An item with fewer must agree in all."""
+        return self.window - self.substitutions
 
     @staticmethod
     def places(mask: str) -> list[int]:
@@ -61,119 +86,156 @@ class SpacedSeeds:
 DEFAULT_SEEDS = SpacedSeeds()
 
 
+@dataclass(frozen=True)
+class Overlaps:
+    """Which documents overlap which items. Joined on ``class_id``, the tables give every link.
+
+    Attributes:
+        matches: One row per ``doc_id`` and ``class_id``, with the class's least ``item_id`` and its
+            ``n_items``, and the numbers from 0 of the document's ``words`` that agree with all.
+        members: One row per ``class_id`` and ``item_id``.
+    """
+
+    matches: DataFrame
+    members: DataFrame
+
+
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS
-) -> DataFrame:
-    """One row per document, benchmark item and alignment of the two that holds an overlap.
-
-    The columns are ``doc_id``, ``item_id``, the document's ``first_word`` and ``last_word`` that
-    agree, counted from 0, the ``n_matched`` words that agree and the ``item_share`` that they are.
+) -> Overlaps:
+    """All overlaps between documents and benchmark items, in rows that grow with their sum.
 
     Words are runs of letters and digits, or single wide characters such as ideographs. Case,
-    punctuation and spacing do not matter. Places beyond the end of a text disagree. An item of
-    fewer than ``window - substitutions`` words overlaps where all of them agree. Texts shorter than
-    the shortest mask, by default 8 words, could agree by chance and never overlap; nor do null and
-    empty ones. Null ids are reported as null, repeated rows of either table count once, and other
-    columns are ignored. Texts of any length are read whole. If either table is empty, so is the
-    result.
+    punctuation and spacing do not matter. Every item with a word is searched. By default, 11 of 13
+    aligned words must agree, and places beyond the end of a text disagree. So a passage tolerates
+    two substitutions in every 13 words, an item of 12 words one, and a shorter item none.
+
+    Null and empty texts overlap nothing. Null ids are reported as null, repeated rows of either
+    table count once, and other columns are ignored. Texts of any length are read whole. If either
+    table is empty, there are no matches.
     """
-    return _overlaps(docs, benchmark, seeds).select("key.doc_id", "*").drop("key")
+    matches, members = _overlaps(docs, benchmark, seeds)
+    return Overlaps(matches.select("key.doc_id", "*").drop("key"), members)
 
 
 def judge_contamination(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS
-) -> DataFrame:
-    """Every row's ``doc_id``, whether it is ``contaminated``, and by which ``item_ids``.
+) -> tuple[DataFrame, DataFrame]:
+    """Whether every row is ``contaminated`` and by which ``class_ids``, and the classes' members.
 
-    ``n_matched`` and ``item_share`` are the largest of the row's ``find_overlaps``, or zero.
-    Repeated rows are repeated in the result, and an empty benchmark contaminates nothing.
+    ``item_ids`` are the least items of those classes, ``n_items`` is the size of the largest, and
+    ``n_matched`` the most words that the row has in common with one. That tells a leaked passage
+    from a chance meeting with a very short item. Repeated rows are repeated in the result, and an
+    empty benchmark contaminates nothing. See ``find_overlaps`` for the rest.
     """
-    found = (
-        _overlaps(docs, benchmark, seeds)
-        .groupBy("key")
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            *named(n_matched=F.max("n_matched"), item_share=F.max("item_share")),
-        )
+    matches, members = _overlaps(docs, benchmark, seeds)
+    found = matches.groupBy("key").agg(
+        *(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("item_id", "class_id")),
+        *named(n_items=F.max("n_items"), n_matched=F.max(F.size("words"))),
     )
-    return lookup(keyed_texts(docs).select("key"), found, ["key"]).selectExpr(
+    verdicts = lookup(keyed_texts(docs).select("key"), found, ["key"]).selectExpr(
         "key.doc_id",
         "n_matched IS NOT NULL AS contaminated",
-        "coalesce(item_ids, array()) AS item_ids",
-        "coalesce(n_matched, 0) AS n_matched",
-        "coalesce(item_share, 0) AS item_share",
+        *(f"coalesce({name}, array()) AS {name}" for name in ("item_ids", "class_ids")),
+        *(f"coalesce({name}, 0) AS {name}" for name in ("n_items", "n_matched")),
     )
+    return verdicts, members
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS, min_words: int = 1
 ) -> DataFrame:
-    """The rows without any of the ``find_overlaps``, with all their columns."""
-    leaked = store(_overlaps(docs, benchmark, seeds).select("key").distinct(), "contaminated")
+    """The rows without any of the ``find_overlaps``, with all their columns.
+
+    An item of a few common words is in many innocent documents. Raise ``min_words``, up to the
+    words that a window needs, to let matches with shorter items pass.
+    """
+    hits, offered, sources = _search(docs, benchmark, seeds)
+    offered = offered.where(F.bit_count("agreed") >= min(min_words, seeds.needed))
+    proven = lookup(offered, sources.select("fragment").distinct(), ["fragment"], "left_semi")
+    leaked = lookup(hits, proven.select("context").distinct(), ["context"], "left_semi")
+    leaked = store(leaked.select("key").distinct(), "contaminated")
     # However many documents leak, the clean ones are not shuffled.
     rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row"))
     return lookup_few(rows, leaked, ["key"], "left_anti").select("row.*")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _search(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, ...]:
+    """The documents' hits, the fragments of their distinct contexts, and those of the items."""
     items = benchmark.select(*named(key=F.col("item_id"), text=or_empty("text"))).distinct()
-    tests = store(_seed_rows(items, seeds, None), "benchmark-seeds")
+    whole = {"#" * size: [list(range(size))] for size in range(1, seeds.needed)}
+    masks, fragments = zip(*seeds.fragments().items(), *whole.items())
+    tests = store(_seed_rows(items, seeds, dict(enumerate(masks)), None), "benchmark-seeds")
     # All seeds of the corpus are hashed, but only those that the filter admits leave their task.
-    likely = build_filter(tests.select("seed"), tests.count(), _FILTER_BITS_PER_SEED)
-    tests = tests.selectExpr(
-        "seed", "key AS item_id", "place AS item_place", "n_words AS item_words", "around AS wanted"
-    )
-    hits = lookup(_seed_rows(keyed_texts(docs), seeds, likely), tests, ["seed"], "inner")
-    verified = evaluate_once(hits, agreed=_agreement(seeds)).where("agreed != 0")
-
-    # One alignment has at most a few hits for each word of the item.
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    alignments = verified.groupBy("key", "item_id", "item_words", shift).agg(
-        F.collect_set(F.struct("place", "agreed")).alias("hits")
-    )
+    used = dict(tests.groupBy("mask").count().collect())
+    likely = build_filter(tests.select("seed"), sum(used.values()), _FILTER_BITS_PER_SEED)
+    hits = _seed_rows(keyed_texts(docs), seeds, {n: masks[n] for n in used}, likely)
+    hits = store(hits.withColumn("context", F.xxhash64("mask", "around")), "seed-hits")
+
+    contexts = hits.select("context", "mask", "seed", "around").distinct()
+    contexts = lookup(contexts, tests.select("seed").distinct(), ["seed"], "left_semi")
+    tests = tests.selectExpr("key AS item_id", "mask", "around")
+    sources = _fragments(tests, seeds, fragments).select("fragment", "item_id").distinct()
+    offered = _fragments(contexts, seeds, fragments).select("context", "fragment", "agreed")
+    return hits.select("key", "place", "context"), offered, store(sources, "benchmark-fragments")
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, ...]:
+    hits, offered, sources = _search(docs, benchmark, seeds)
+    # A class is named after the set of its items, so fragments with the same items share it.
+    about = {
+        "class_id": F.bit_xor(F.xxhash64("item_id")),
+        "item_id": F.min("item_id"),
+        "n_items": F.count("*"),
+    }
+    classes = store(sources.groupBy("fragment").agg(*named(**about)), "fragment-classes")
+    members = lookup(sources, classes.select("fragment", "class_id"), ["fragment"])
+
+    proven = lookup(offered, classes, ["fragment"], "inner").groupBy("context", *about)
+    verified = lookup(hits, proven.agg(F.bit_or("agreed").alias("agreed")), ["context"], "inner")
     agreeing_words = f"""
-        array_distinct(flatten(transform(hits, hit -> transform(
+        sort_array(array_distinct(flatten(transform(collect_set((place, agreed)), hit -> transform(
             filter(sequence(0, {seeds.lead + seeds.window - 1}), at -> getbit(hit.agreed, at) = 1),
-            at -> hit.place + at - {seeds.lead}))))
+            at -> hit.place + at - {seeds.lead}))))) AS words
     """
-    return evaluate_once(alignments, matched=F.expr(agreeing_words)).selectExpr(
-        "key",
-        "item_id",
-        "array_min(matched) AS first_word",
-        "array_max(matched) AS last_word",
-        "size(matched) AS n_matched",
-        "size(matched) / item_words AS item_share",
-    )
+    matches = verified.groupBy("key", *about).agg(F.expr(agreeing_words))
+    return matches, members.select("class_id", "item_id").distinct()
 
 
-def _agreement(seeds: SpacedSeeds) -> Column:
-    """A bit for each word around a hit that agrees and lies in an overlap."""
-    equal = " | ".join(
-        f"if(around[{at}] = wanted[{at}] AND around[{at}] != {_NO_WORD}, {1 << at}L, 0L)"
-        for at in range(seeds.lead + seeds.window)
-    )
+def _fragments(rows: DataFrame, seeds: SpacedSeeds, by_mask: Sequence[list]) -> DataFrame:
+    """A row per ``fragment`` around each seed, with a bit in ``agreed`` for each of its places."""
 
-    def within_overlaps(bits: Column) -> Column:
-        needed = F.least(F.lit(seeds.window - seeds.substitutions), "item_words")
-        found = F.lit(0).cast("long")
-        for start in range(seeds.lead + 1):
-            window = bits.bitwiseAND(((1 << seeds.window) - 1) << start)
-            found = found.bitwiseOR(F.when(F.bit_count(window) >= needed, window).otherwise(0))
-        return found
+    def literal(places: list[int]) -> str:
+        places = [seeds.lead + place for place in places]
+        padded = places + places[-1:] * (seeds.needed - len(places))
+        return f"({sum(1 << at for at in places)}L AS agreed, array{tuple(padded)} AS places)"
+
+    table = ", ".join(f"array({', '.join(map(literal, shapes))})" for shapes in by_mask)
+    words = [f"around[places[{n}]]" for n in range(seeds.needed)]
+    return (
+        rows.selectExpr("*", f"inline(array({table})[mask])")
+        .where(" AND ".join(f"{word} != {_NO_WORD}" for word in words))
+        .selectExpr("*", f"xxhash64(mask, agreed, {', '.join(words)}) AS fragment")
+    )
 
-    return let(F.expr(equal), within_overlaps)
 
+def _seed_rows(
+    texts: DataFrame, seeds: SpacedSeeds, masks: dict[int, str], likely: BloomFilter | None
+) -> DataFrame:
+    """Each ``seed`` under a ``mask``, with its ``place`` and the hashes of the words ``around`` it.
 
-def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, likely: BloomFilter | None) -> DataFrame:
-    """Each ``seed`` of the texts, with its ``place`` and the hashes of the words ``around`` it."""
+    Documents give the seeds that are ``likely``. Items give all of theirs: those of the spaced
+    masks, or if they are too short for an overlap, the one that covers them whole.
+    """
     key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, seed long, place long, n_words long, around array<long>"
-    return texts.mapInArrow(partial(_hash_seeds, seeds=seeds, likely=likely), schema)
+    schema = f"key {key_type}, mask int, seed long, place long, around array<long>"
+    return texts.mapInArrow(partial(_hash_seeds, seeds=seeds, masks=masks, likely=likely), schema)
 
 
-def _hash_seeds(batches: Batches, seeds: SpacedSeeds, likely: BloomFilter | None) -> Batches:
+def _hash_seeds(
+    batches: Batches, seeds: SpacedSeeds, masks: dict[int, str], likely: BloomFilter | None
+) -> Batches:
     hash_words, gap = _WordHasher(), seeds.window
-    weights = mix(np.arange(1, gap * len(seeds.masks) + 1, dtype=np.uint64)).reshape(-1, gap) | 1
     for batch in rebatch(batches, "text", _BATCH_BYTES):
         hashes, n_words = hash_words(batch["text"].to_pylist())
         # A window's worth of blanks around every text keeps seeds and windows within it.
@@ -181,9 +243,15 @@ def _hash_seeds(batches: Batches, seeds: SpacedSeeds, likely: BloomFilter | None
         words = np.full(len(hashes) + gap * (len(batch) + 1), _NO_WORD, np.uint64)
         words[np.arange(len(hashes)) + np.repeat(gaps_before, n_words)] = hashes
         firsts = offsets_of(n_words)[:-1] + gaps_before
-        for mask, weight in zip(seeds.masks, weights):
+        for number, mask in masks.items():
+            weight = mix(np.arange(1, gap + 1, dtype=np.uint64) + number * gap) | 1
             values = sum(words[at : at - gap] * weight[at] for at in seeds.places(mask))
-            starts = likely.admitted(values) if likely else np.arange(len(values))
+            if likely:
+                starts = likely.admitted(values)
+            elif number < len(seeds.masks):
+                starts = np.arange(len(values))
+            else:
+                starts = firsts[n_words == len(mask)]
             lasts = starts + len(mask) - 1
             starts = starts[(words[starts] != _NO_WORD) & (words[lasts] != _NO_WORD)]
             rows = np.searchsorted(firsts, starts, "right") - 1
@@ -192,9 +260,9 @@ def _hash_seeds(batches: Batches, seeds: SpacedSeeds, likely: BloomFilter | None
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(rows),
+                    "mask": np.full(len(starts), number, np.int32),
                     "seed": values[starts].view(np.int64),
                     "place": starts - firsts[rows],
-                    "n_words": n_words[rows],
                     "around": pa.ListArray.from_arrays(offsets, around.ravel()),
                 }
             )

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import evaluate_once, named
-from sluice.llm.corpus import read_corpus_table, store, tokenizer_file
+from sluice.functions.columns import named
+from sluice.llm.corpus import read_corpus_table, tokenizer_file
 from sluice.llm.decontamination import judge_contamination
 from sluice.llm.filter_audit import audit_filters
 from sluice.llm.periodic_runs import find_periodic_runs
@@ -16,11 +16,13 @@ from sluice.llm.quality_rules import judge_quality, learn_quality_rules
 from sluice.llm.simhash import near_duplicate_groups
 from sluice.llm.site_templates import extract_main_text
 from sluice.llm.suffix_sort import remove_repeated_windows
-from sluice.llm.token_counts import count_tokens, edit_counted
 from sluice.llm.token_store import write_token_store
 from sluice.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+from sluice.llm.tree_store import TreeStore
 from sluice.llm.url_filter import judge_urls
+from sluice.operators.joins import lookup
 from sluice.storage.scratch import scratch_folder
+from sluice.storage.stages import Stages
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -104,27 +106,38 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masked_token_counts(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Count every document's tokens, then update the count for masking its personal data."""
-    path = tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    counted = store(docs.withColumn("count", count_tokens("text", path)), "token-trees")
-    edited = edit_counted("text", "count.tree", masking_edits("text", None), path)
-    counts = evaluate_once(counted, edited=edited).selectExpr(
+    """Count every document's tokens, then update the count for masking its personal data.
+
+    The trees stay in ``out_dir``, so a later run there encodes only new texts and edits.
+    """
+    folder = f"{out_dir}/documents__trees" if out_dir else scratch_folder(spark, "trees")
+    trees = TreeStore(spark, folder, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    counts = trees.count(docs)
+    masked = trees.edit(docs, masking_edits("text", None)).drop("doc_id", "text").distinct()
+    masked = masked.withColumnRenamed("n_tokens", "n_tokens_masked")
+    return lookup(counts, masked, ["text_hash"]).selectExpr(
         "doc_id",
-        "count.n_tokens",
-        "edited.n_tokens AS n_tokens_masked",
-        "edited.n_edits",
-        "edited.n_reencoded",
+        "n_tokens",
+        "nvl(n_tokens_masked, n_tokens) AS n_tokens_masked",
+        *(f"zeroifnull({name}) AS {name}" for name in ("n_edits", "n_reencoded")),
     )
-    return store(counts, "token-counts")
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it holds a passage of a benchmark item, and of which."""
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Say of every document whether it holds a passage of a benchmark item, and of which.
+
+    Items that share the passage are named as a class. ``out_dir`` receives the classes' members.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    return judge_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    verdicts, members = judge_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    if out_dir:
+        Stages.under(spark, out_dir, "benchmark").write("classes", members)
+    return verdicts
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

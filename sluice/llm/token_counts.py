@@ -11,10 +11,12 @@ Both are column functions that see one row at a time and shuffle nothing. So ids
 repeated rows and empty tables need no care.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -44,7 +46,8 @@ _EDITED = pa.struct(
 def count_tokens(text: ColumnOrName, tokenizer_path: str) -> Column:
     """A struct of a whole text's ``n_tokens`` and the ``tree`` to keep with it.
 
-    A null text is empty. The strings of special tokens are ordinary text.
+    A null text is empty, and one of any length is counted whole. The string of a special token is
+    that one token, as in the token store.
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
 
@@ -58,7 +61,8 @@ def count_tokens(text: ColumnOrName, tokenizer_path: str) -> Column:
                 sizes = sizes_of(texts[some])
                 leaves = sizes.values.to_numpy().reshape(-1, 2)
                 trees = map(SumTree.of, np.split(leaves, sizes.offsets.to_numpy()[1:-1] // 2))
-                rows += [(tree.total[TOKENS], tree.to_bytes()) for tree in trees]
+                for text, tree in zip(texts[some].to_pylist(), trees):
+                    rows.append((tree.total[TOKENS], _signature(text) + tree.to_bytes()))
             yield pa.array(rows, _COUNTED)
 
     return counted(or_empty(text))
@@ -74,7 +78,7 @@ def edit_counted(
 
     A null text, array or replacement is empty. Edits that are null, lack a bound, do not lie within
     the text or overlap an earlier one are skipped; insertions at one place keep their order. A tree
-    that is null or has another length than the text is built anew.
+    that is null or was made for another text is built anew.
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
 
@@ -95,6 +99,10 @@ class _Measure:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._encode = tokenizer.model.tokenize
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        specials = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
+        self._cut_out_specials = re.compile(f"({specials})").split
+        self.lookahead = _LOOKAHEAD + max(map(len, added), default=0)
         self.n_chars = 0
 
     def __call__(self, text: str) -> np.ndarray:
@@ -109,22 +117,32 @@ class _Measure:
         return pa.ListArray.from_arrays(offsets, pa.array(sizes, pa.int32()))
 
     def _sizes(self, text: str) -> Iterator[int]:
-        for pretoken, (start, end) in self._split(text):
-            yield end - start
-            yield len(self._encode(pretoken))
+        for place, part in enumerate(self._cut_out_specials(text)):
+            if place % 2:
+                yield from (len(part), 1)
+                continue
+            for pretoken, (start, end) in self._split(part):
+                yield end - start
+                yield len(self._encode(pretoken))
+
+
+def _signature(text: str) -> bytes:
+    """What a stored tree begins with, to show which text it was made for."""
+    return xxhash.xxh3_64_digest(text)
 
 
 def _edit(text: str, content: bytes | None, edits: list | None, measure: _Measure) -> tuple:
     work_before = measure.n_chars
-    tree = SumTree.from_bytes(content) if content else None
-    if tree is None or tree.total[CHARS] != len(text):
+    if content and content.startswith(signature := _signature(text)):
+        tree = SumTree.from_bytes(content.removeprefix(signature))
+    else:
         tree, content = SumTree.of(measure(text)), None
     edits = _applicable(edits or [], len(text))
     for start, end, replacement in reversed(edits):
         text = text[:start] + replacement + text[end:]
         _mend(tree, text, start, end, measure)
     if edits or not content:
-        content = tree.to_bytes()
+        content = _signature(text) + tree.to_bytes()
     return text, tree.total[TOKENS], content, len(edits), measure.n_chars - work_before
 
 
@@ -145,12 +163,12 @@ def _mend(tree: SumTree, text: str, start: int, end: int, measure: _Measure) ->
     first cut behind the edit that the old text had too; the context grows until there is one.
     """
     growth = len(text) - int(tree.total[CHARS])
-    first, begin = tree.find(max(start - _LOOKAHEAD, 0))
+    first, begin = tree.find(max(start - measure.lookahead, 0))
     context = 2 * _LOOKAHEAD
     while True:
         last, _ = tree.find(end + context)
         old_cuts = begin + np.cumsum(tree.leaves[first : last + 1, CHARS]) + growth
-        seen_until = int(old_cuts[-1]) + _LOOKAHEAD
+        seen_until = int(old_cuts[-1]) + measure.lookahead
         pretokens = measure(text[begin:seen_until])
         new_cuts = begin + offsets_of(pretokens[:, CHARS])
         common = np.flatnonzero((old_cuts >= end + growth) & np.isin(old_cuts, new_cuts))

@@ -3,6 +3,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps
 from sluice.llm.jobs import benchmark_contamination
@@ -18,7 +19,7 @@ def words_of(text):
 
 
 def brute_force(docs, items):
-    """Every alignment with 11 agreeing words in 13 places, or with all of an item of 8 to 10."""
+    """Per document and item, the words of 11 agreeing in 13 places, or of all of a short item."""
     items = [(item_id, words_of(text)) for item_id, text in set(items)]
     places = defaultdict(list)
     for n, (_, words) in enumerate(items):
@@ -29,13 +30,20 @@ def brute_force(docs, items):
         for at, word in enumerate(words_of(text)):
             for n, place in places.get(word, ()):
                 agreeing[n, at - place].append(at)
+        matched = defaultdict(set)
         for (n, _), ats in agreeing.items():
             item_id, words = items[n]
-            needed = min(max(len(words), 8), 11)
+            needed = min(len(words), 11)
             runs = (ats[first : first + needed] for first in range(len(ats) - needed + 1))
-            if matched := {at for run in runs if run[-1] - run[0] < 13 for at in run}:
-                share = len(matched) / len(words)
-                yield doc_id, item_id, min(matched), max(matched), len(matched), share
+            matched[item_id] |= {at for run in runs if run[-1] - run[0] < 13 for at in run}
+        yield from ((doc_id, item_id, sorted(ats)) for item_id, ats in matched.items() if ats)
+
+
+def links(overlaps):
+    """The classes expanded into a row per document and item, with all the words that agree."""
+    pairs = overlaps.matches.drop("item_id").join(overlaps.members, "class_id")
+    words = F.sort_array(F.array_distinct(F.flatten(F.collect_list("words"))))
+    return pairs.groupBy("doc_id", "item_id").agg(words)
 
 
 def replaced(words, places):
@@ -61,26 +69,39 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark)
     benchmark = with_clashing_columns(frame(spark, items, ITEMS))
 
     expected = list(brute_force(rows, items))
-    assert {row[0] for row in expected} == {*range(len(leaks)), 999, None}
-    assert_rows(find_overlaps(docs, benchmark), expected)
+    assert {row[0] for row in expected} == {*range(len(leaks)), 999, 1004, None}
+    assert_rows(links(find_overlaps(docs, benchmark)), expected)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     innocent = [row for row in rows if not any(brute_force([row], items))]
     assert_rows(kept.select("doc_id", "text"), innocent)
 
 
-def test_a_short_item_is_found_only_whole(spark):
-    items = {size: words_of(prose(size, size)) for size in range(7, 12)}
+def test_a_short_item_of_any_length_is_found_but_only_whole(spark):
+    items = {size: [f"w{size}x{n}" for n in range(size)] for size in range(1, 12)}
     whole = [(size, f"{prose(20, 1)} {' '.join(words)} end") for size, words in items.items()]
-    changed = [(100 + size, replaced(words, [3]) + " end") for size, words in items.items()]
+    changed = [(100 + size, replaced(words, [size // 2]) + " end") for size, words in items.items()]
     texts = [(size, " ".join(words)) for size, words in items.items()]
     docs, benchmark = documents(spark, whole + changed), frame(spark, texts, ITEMS)
-    expected = [(size, size, 20, 19 + size, size, 1.0) for size in range(8, 12)]
-    assert_rows(find_overlaps(docs, benchmark), expected)
+    expected = [(size, size, list(range(20, 20 + size))) for size in items]
+    assert_rows(links(find_overlaps(docs, benchmark)), expected)
     assert_rows(brute_force(whole + changed, texts), expected)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        kept = drop_contaminated(docs, benchmark)
-        assert_rows(kept.select("doc_id", "text"), whole[:1] + changed)
+        kept = drop_contaminated(docs, benchmark, min_words=8)
+        assert_rows(kept.select("doc_id", "text"), whole[:7] + changed)
+
+
+def test_a_shared_instruction_gives_a_row_per_document_and_loses_no_link(spark):
+    def text(name, n):
+        return f"{prose(20, 0)} " + " ".join(f"{name}{n}x{place}" for place in range(15))
+
+    items = [(n, text("item", n)) for n in range(300)]
+    rows = [(n, text("item" if n == 7 else "doc", n)) for n in range(300)]
+    overlaps = find_overlaps(documents(spark, rows), frame(spark, items, ITEMS))
+    classes = overlaps.matches.select("doc_id", "item_id", "n_items")
+    assert_rows(classes, [(7, 7, 1), *((n, 0, 300) for n in range(300))])
+    assert overlaps.members.count() == 600
+    assert_rows(links(overlaps), brute_force(rows, items))
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
