@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``. ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``. Null ids and extra columns pass through every stage, and no rows give no rows.
+``benchmark``. Every stage reads texts of any length whole, and gives no rows for none. Null ids
+and extra columns pass through, whatever they are called, except where a stage says otherwise.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,48 @@ from sluice.llm.simhash import drop_near_duplicates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the rules learned from the labels reject, null texts included."""
+    """Drop what the base rules or the rules learned from the labels reject.
+
+    Null and empty texts go. Each row is judged alone, so repeats stay or go together.
+    """
     rules = learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, rules)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group of repeats, copies and near copies."""
+    """Keep one row, that of the least id, of each group of repeats, copies and near copies.
+
+    All null, empty and blank texts are one group. Rows that tie on the id go by a hash of the text.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item. Null texts hold none."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts hold none and stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags in place of personal data, and count the characters again. Null stays null."""
+    """Put tags in place of personal data.
+
+    No row is dropped, and null and empty texts stay as they are. If there is a column ``n_chars``,
+    it is counted again.
+    """
     masked = docs.withColumn("text", mask_personal_data("text", fit_span_classifier(docs)))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and ``n_tokens``. A null text has none."""
+    """Replace each text by its SentencePiece ``ids``, ``is_lossless`` and ``n_tokens``.
+
+    These three take the place of any columns of the same names. A null or empty text has no ids,
+    and repeated rows stay.
+    """
     encoded = encode_pieces(docs, PieceModel.load(tokenizer_file(PIECE_MODEL_FILE)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
