@@ -1,5 +1,6 @@
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -20,6 +21,9 @@ JOBS = [
     jobs.masked_token_counts,
     jobs.benchmark_contamination,
     jobs.page_main_texts,
+    jobs.collapsed_loops,
+    jobs.toxicity_scores,
+    jobs.filter_order_audit,
     corpus_pipeline.run,
 ]
 
@@ -49,6 +53,25 @@ def test_every_stage_takes_effect_on_planted_and_odd_rows(spark, tmp_path):
     assert_rows(docs.select("doc_id", "n_chars", "ids"), expected)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
+    rows, folder = odd_rows(), write_corpus(tmp_path, benchmark=[(1, prose(110, 903))])
+    docs = documents(spark, rows).selectExpr("*", "-1L AS n_tokens")
+    result = stage(spark, docs, folder)
+    if name == "sentencepiece_encoding":
+        expected = [(doc_id, len(LIBRARY.encode(text or "")), "extra") for doc_id, text in rows]
+        assert_rows(result.select("doc_id", "n_tokens", "key"), expected)
+        return
+    kept = {
+        "quality_rules": [row for row in rows if len((row[1] or "").split()) >= 50],
+        "simhash_near_dedup": {row for row in rows if (row[1] or "").strip()} | {(None, None)},
+        "benchmark_decontamination": [row for row in rows if row[1] != prose(110, 903)],
+        "pii_masking": rows,
+    }
+    assert result.columns == docs.columns
+    assert_rows(result.select("doc_id", "text", "key"), [(*row, "extra") for row in kept[name]])
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(tmp_path)
 

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -10,7 +11,7 @@ from sluice.llm.decision_list import DecisionList, Threshold, learn_decision_lis
 from sluice.llm.jobs import quality_verdicts
 from sluice.llm.quality_rules import drop_low_quality, judge_quality, learn_quality_rules
 from sluice.llm.text_statistics import BASE_COUNTS_SQL
-from tests.helpers import arrow_table, assert_rows, executed_plan, frame, rows_of
+from tests.helpers import arrow_table, assert_rows, executed_plan, frame, rows_of, table_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
 
@@ -20,6 +21,26 @@ def base_counts(table):
         return connection.sql(BASE_COUNTS_SQL).to_arrow_table()
 
 
+def brute_force(text):
+    """The base counts and verdict of one text, word by word."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text := text or "")
+    lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
+    windows = list(zip(words, words[1:], words[2:]))
+    seen = Counter(windows)
+    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    counts = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>"))
+    has_failed = len(words) < 50 or 2 * len(repeated) > len(words)
+    return *counts, len(lines) - len(set(lines)), len(repeated), has_failed
+
+
+def test_counts_and_verdicts_equal_brute_force(spark, sample_dir):
+    rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
+    rules = DecisionList(((Threshold("n_words", True, 900.0),),))
+    expected = [(doc_id, *brute_force(text)) for doc_id, text in rows + odd_rows()]
+    result = judge_quality(documents(spark, rows + odd_rows()), rules).drop("rule")
+    assert_rows(result, [(*row, not row[-1] and row[1] <= 900) for row in expected])
+
+
 def test_counts_by_hand_and_the_first_matching_rule(spark):
     rows = [(1, "a b c x a b c"), (2, "a a a a"), (3, "é# <\n\n \né# <\n \né# < "), (4, None)]
     rules = DecisionList(
