@@ -9,7 +9,7 @@ from sluice.functions.columns import ColumnOrName, as_column, struct_of
 from sluice.schemas import INT, LONG, STRING, record
 from sluice.session import settings
 from sluice.sources.tables import spread
-from sluice.storage.scratch import materialize
+from sluice.storage.scratch import materialize, materialize_bucketed
 
 CORPUS_TABLES = {
     "documents": record(doc_id=LONG, text=STRING, lang=STRING, source=STRING, n_chars=LONG),
@@ -67,6 +67,12 @@ def store(df: DataFrame, label: str) -> DataFrame:
         return materialize(df, label)
 
 
+def store_bucketed(df: DataFrame, label: str, key: str) -> DataFrame:
+    """``materialize_bucketed`` that spares disks and memory."""
+    with settings(df.sparkSession, THRIFTY_SETTINGS):
+        return materialize_bucketed(df, label, key)
+
+
 def bounded_sample(rows: DataFrame, size: int, *key: ColumnOrName) -> DataFrame:
     """The ``size`` rows whose key has the least hash, or all if there are fewer.
 

@@ -102,6 +102,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(spans) > 0 AS has_repeats",
     )
 
 

@@ -31,7 +31,7 @@ from sluice.llm.arrays import (
     run_starts,
     whole_groups,
 )
-from sluice.llm.corpus import KEY_TYPE, keyed_texts, shuffle_partitions, store
+from sluice.llm.corpus import KEY_TYPE, keyed_texts, shuffle_partitions, store, store_bucketed
 from sluice.operators.joins import lookup_few, union_all
 
 WINDOW_BYTES = 400
@@ -48,7 +48,7 @@ _RUNS = f"{_SUFFIXES}, lead long, bucket long, digest binary, repeats long"
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = WINDOW_BYTES, max_bucket: int = 4096
+    docs: DataFrame, window: int = WINDOW_BYTES, max_bucket: int = 256
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``window`` bytes that also starts elsewhere.
 
@@ -65,9 +65,12 @@ def remove_repeated_windows(
     if window < 1:
         raise ValueError("The window must hold at least one byte")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    # The one shuffle of the texts. From here on, runs and spans are brought to them.
+    by_key = texts.repartition(shuffle_partitions(docs.sparkSession), "key")
+    texts = store_bucketed(by_key, "texts", "key")
     suffixes = _repeated_suffixes(texts, window, max_bucket)
     spans = store(_covered_spans(suffixes, window), "repeated-spans")
-    marked = lookup_few(texts, spans, ["key"]).withColumn("spans", F.expr("nvl(spans, array())"))
+    marked = texts.join(spans, "key", "left").withColumn("spans", F.expr("nvl(spans, array())"))
     return marked.select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -159,9 +162,9 @@ def _sift(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _with_bytes(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     listed = F.collect_list(F.struct(*runs.drop("key").columns)).alias("runs")
-    wanted = store(runs.groupBy("key").agg(listed), "wanted-runs")
+    wanted = runs.groupBy("key").agg(listed)
     # A repeated row yields its runs again. They have copies then, so no verdict changes.
-    found = lookup_few(texts, wanted, ["key"], "inner").selectExpr("key", "text", "inline(runs)")
+    found = texts.join(wanted, "key").selectExpr("key", "text", "inline(runs)")
     return found.selectExpr(*runs.columns, f"substr(text, start + 1, size + {window - 1}) AS bytes")
 
 

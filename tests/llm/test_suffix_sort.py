@@ -55,7 +55,7 @@ def test_job_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = [(row["doc_id"], row["text"]) for row in table_rows(folder, "documents")]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
         for doc_id, size, spans, kept in brute_force(rows, 400)
     ]
     assert_rows(repeated_passages(spark, folder), expected)
