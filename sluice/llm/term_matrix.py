@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from sluice.functions.columns import named, struct_of
 from sluice.llm.arrays import Batches, offsets_of, owners, rebatch, split_words
-from sluice.llm.corpus import or_empty, store
+from sluice.llm.corpus import or_empty, store, store_bucketed
 from sluice.operators.joins import lookup
 from sluice.operators.ordering import with_position
 from sluice.schemas import BINARY, LONG, STRING, record
@@ -88,12 +88,14 @@ def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES, **carried: Colu
     texts = docs.select(*named(row=row, text=or_empty("text")))
     rows = record(rows=ArrayType(texts.schema["row"].dataType.toNullable()))
     drafts = record(rows, shard=LONG, offsets=BINARY, tokens=BINARY, words=ArrayType(STRING))
-    drafts = store(texts.mapInArrow(partial(_cut_shards, size=shard_bytes), drafts), "word-shards")
+    drafts = texts.mapInArrow(partial(_cut_shards, size=shard_bytes), drafts)
+    # In buckets, the shards stay where they are written, and their terms come to them.
+    drafts = store_bucketed(drafts, "word-shards", "shard")
 
     listed = drafts.selectExpr("shard AS home", "posexplode(words) AS (place, word)")
     dictionary = with_position(listed.select("word").distinct(), ["word"], "term")
     dictionary = dictionary.selectExpr("word", "term - 1 AS term")
-    terms = lookup(listed, dictionary, ["word"], "inner").drop("word")
+    terms = store(lookup(listed, dictionary, ["word"], "inner").drop("word"), "shard-terms")
     paired = drafts.drop("words").groupBy("shard").cogroup(terms.groupBy("home"))
     return TermMatrix(dictionary, paired.applyInArrow(_count_terms, record(rows, _CSR)))
 
