@@ -80,7 +80,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, that of the least id, with all columns.
 
-    All null and wordless texts are one group. A null id is the least, and equal ids go by a hash of
+    All null and wordless texts are one group. A null id counts last, and equal ids go by a hash of
     their text. Of rows that are equal in both, any one stays.
     """
     prints = _fingerprinted(docs, shingle_words)

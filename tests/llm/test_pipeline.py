@@ -64,7 +64,7 @@ def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, tmp_path, n
         return
     kept = {
         "quality_rules": [row for row in rows if len((row[1] or "").split()) >= 50],
-        "simhash_near_dedup": {row for row in rows if (row[1] or "").strip()} | {(None, None)},
+        "simhash_near_dedup": {row for row in rows if (row[1] or "").strip()} | {(1000, None)},
         "benchmark_decontamination": [row for row in rows if row[1] != prose(110, 903)],
         "pii_masking": rows,
     }
