@@ -6,26 +6,29 @@ the batch has rows of.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import batched
+from operator import itemgetter
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
 from sluice.functions.dates import epoch_day, midnight_utc
-from sluice.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
+from sluice.schemas import BINARY, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 
 ALERT = record(measure=STRING, measure_value=DOUBLE, history_rows=LONG, z_score=DOUBLE)
 
 _STATE = record(seen_days=ArrayType(INT), moments=ArrayType(ArrayType(DOUBLE)))
-_BATCHES_THINNED_TOGETHER = 32
+_BATCHES_BUNDLED_TOGETHER = 16
 
 
 @dataclass
@@ -74,11 +77,10 @@ class OutlierAlerts:
         ]
         values = [F.col(name).cast(DOUBLE) for name in self.measures]
         narrow = rows.select(*self.keys, epoch_day(self.instant).alias("day"), *arrival, *values)
-        # A stateful step has no partial aggregate, so repeats are dropped before its shuffle here.
-        thin = partial(_first_rows, keys=[*self.keys, "day"], order=self.arrival)
-        output = record(StructType([narrow.schema[key] for key in self.keys]), ALERT, day=INT)
+        series = StructType([narrow.schema[key] for key in self.keys])
+        bundles, output = record(series, rows=BINARY), record(series, ALERT, day=INT)
         alerts = (
-            narrow.mapInArrow(thin, narrow.schema)
+            narrow.mapInArrow(partial(_bundle, self, to_arrow_type(bundles)), bundles)
             .groupBy(*self.keys)
             .applyInPandasWithState(
                 partial(_advance, self), output, _STATE, "append", GroupStateTimeout.NoTimeout
@@ -88,14 +90,29 @@ class OutlierAlerts:
         return alerts.select(*self.keys, instant, *ALERT.names)
 
 
-def _first_rows(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], order: Sequence[str]
+def _bundle(
+    rule: OutlierAlerts, kind: pa.StructType, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for several in batched(batches, _BATCHES_THINNED_TOGETHER):
-        rows = pa.Table.from_batches(several).sort_by([(name, "ascending") for name in order])
-        places = rows.select(keys).append_column("place", pa.array(np.arange(len(rows))))
-        firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
-        yield from rows.take(firsts["place_min"]).to_batches()
+    """Pack each series' first rows of their days into one row.
+
+    A stateful step has no partial aggregate. This stands in for one, so that a series that is
+    quoted without end sends no more into the shuffle than it has days.
+    """
+    n_keys = len(rule.keys)
+    for several in batched(batches, _BATCHES_BUNDLED_TOGETHER):
+        by_series = defaultdict(list)
+        for row in zip(*pa.Table.from_batches(several).to_pydict().values()):
+            by_series[row[:n_keys]].append(row[n_keys:])
+        packed = [(*key, pickle.dumps(_first_rows(rule, rows))) for key, rows in by_series.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(packed, kind))
+
+
+def _first_rows(rule: OutlierAlerts, rows: Iterable[tuple]) -> list[tuple]:
+    """Of one series' rows of day, arrival and measures, each day's first, in arrival order."""
+    first, arrival = {}, itemgetter(slice(1, 1 + len(rule.arrival)))
+    for row in rows:
+        first[row[0]] = min(first.get(row[0], row), row, key=arrival)
+    return sorted(first.values(), key=arrival)
 
 
 def _advance(
@@ -104,22 +121,20 @@ def _advance(
     """Take in one series' rows of a batch. Memory holds a row per day, however many come."""
     seen_days, moments = state.get if state.exists else ([], [()] * len(rule.measures))
     seen_days, histories = set(seen_days), [_History(*values) for values in moments]
-    first, width = {}, len(rule.arrival)
-    for frame in frames:
-        for day, *row in frame.to_numpy(object)[:, len(key) :].tolist():
-            if day not in seen_days and (day not in first or row[:width] < first[day][:width]):
-                first[day] = row
+    rows = (row for frame in frames for packed in frame["rows"] for row in pickle.loads(packed))
+    new = [row for row in _first_rows(rule, rows) if row[0] not in seen_days]
 
     alerts = []
-    for day in sorted(first, key=lambda day: first[day][:width]):
-        for name, value, history in zip(rule.measures, first[day][width:], histories):
-            if math.isnan(value):
+    for day, *values in new:
+        seen_days.add(day)
+        for name, value, history in zip(rule.measures, values[len(rule.arrival) :], histories):
+            if value is None or not math.isfinite(value):
                 continue
             if history.n >= max(rule.min_history, 1):
                 if rule.z_threshold < (score := history.z_score(value)) < math.inf:
                     alerts.append((*key, name, value, int(history.n), score, day))
             history.add(value)
-    if first:
-        state.update(([*seen_days, *first], [list(astuple(history)) for history in histories]))
+    if new:
+        state.update((list(seen_days), [list(astuple(history)) for history in histories]))
     if alerts:
         yield pd.DataFrame(alerts, columns=[*rule.keys, *ALERT.names, "day"])
