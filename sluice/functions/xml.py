@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from sluice.functions.columns import any_of, evaluate_once, struct_of
+from sluice.functions.columns import any_of, evaluate_once, let, struct_of
+from sluice.functions.text import render
 from sluice.schemas import STRING, record
 
 _OPTIONS = {
@@ -27,9 +28,8 @@ _OPTIONS = {
 }
 _TEXTS = T.ArrayType(STRING)
 _SEAL = "sluice-seal"
-_LAST_TAG = r"</[^<>]*+>[ \t\r\n]*+\z"
-# The characters that XML allows nowhere.
-_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF"
+# The only characters that XML forbids and Spark's parser accepts.
+_NONCHARACTERS = "\ufffe\uffff"
 _DECLARATION = r'<\?xml version="1\.0"(?: encoding="(?:UTF|utf)-8")? ?\?>'
 
 
@@ -86,17 +86,24 @@ def with_rdf_nodes(
 
     listed = F.coalesce(F.col("_root")["rdf:Description"], F.array())
     nodes = F.transform(F.filter(listed, is_wanted), texts_of)
-    return _settle(parsed, xml, name, F.when(~F.exists(nodes, has_inner_tags), nodes), nodes_of)
+    exact = let(nodes, lambda nodes: F.when(~F.exists(nodes, has_inner_tags), nodes))
+    return _settle(parsed, xml, name, exact, nodes_of)
 
 
 def _with_root(df: DataFrame, xml: str, shape: T.StructType, namespaces: Mapping) -> DataFrame:
     """Add the ``_root`` of each ordinary document, in the given shape."""
     # A hash of the text goes in just before its last tag. Finding it as a child of the root proves
     # that this tag closes the root, and so that nothing follows it.
-    seal = F.xxhash64(xml).cast(STRING)
-    element = F.concat(F.lit(f"<{_SEAL}>"), seal, F.lit(f"</{_SEAL}>$0"))
-    is_plain = F.col(xml).rlike(_plain_document(_names_in(shape), namespaces))
-    sealed = F.when(is_plain, F.regexp_replace(xml, F.lit(_LAST_TAG), element))
+    text, seal = F.col(xml), F.xxhash64(xml).cast(STRING)
+    last_tag = F.substring_index(text, "</", -1)
+    head = F.left(text, F.length(text) - F.length(last_tag) - len("</"))
+    is_plain = (
+        last_tag.rlike(r"\A[^<>]*>[ \t\r\n]*\z")
+        & ~any_of(map(text.contains, _NONCHARACTERS))
+        & text.rlike(_plain_document(_names_in(shape), namespaces))
+    )
+    with_seal = f"{{head}}<{_SEAL}>{{seal}}</{_SEAL}></{{last_tag}}"
+    sealed = F.when(is_plain, render(with_seal, head=head, seal=seal, last_tag=last_tag))
     schema = record(shape, **{_SEAL: STRING, "#corrupt": STRING})
     parsed = evaluate_once(df, _root=F.from_xml(sealed, schema, _OPTIONS))
     root = F.col("_root")
@@ -112,12 +119,12 @@ def _plain_document(wanted: Iterable[str], namespaces: Mapping[str, str]) -> str
     spelled, space = "|".join(map(re.escape, wanted)), r"[ \t\r\n]"
     prefix = "".join(f"{re.escape(prefix)}:|" for prefix in namespaces)
     name = rf"(?:(?={spelled})|(?!(?i:xml|{spelled})))(?:{prefix})[A-Za-z_][\w.-]{{0,200}}+"
-    value = "|".join(f"""{quote}[^{quote}"<>{_FORBIDDEN}]*+{quote}""" for quote in "\"'")
+    value = "|".join(f"""{quote}[^{quote}"<>]*+{quote}""" for quote in "\"'")
     bindings = [re.escape(f'xmlns:{prefix}="{uri}"') for prefix, uri in namespaces.items()]
     attribute = "|".join([*bindings, f"{name}=(?:{value})"])
     markup = rf"/{name}>|{name}(?:{space}++(?:{attribute})){{0,100}}+{space}*+/?>|!--|!\[CDATA\["
     root = "".join(f"(?=[^>]*{space}{binding})" for binding in bindings)
-    return rf"\A(?:{_DECLARATION})?+{space}*+(?=<\w){root}(?:[^<{_FORBIDDEN}]++|<(?:{markup}))*+\z"
+    return rf"\A(?:{_DECLARATION})?+{space}*+(?=<\w){root}(?:[^<]++|<(?:{markup}))*+\z"
 
 
 def _names_in(shape: T.DataType) -> Iterator[str]:

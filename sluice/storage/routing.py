@@ -1,12 +1,13 @@
 """Storing rows of several outcomes in one pass, so that what decides between them runs once."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sluice.functions.columns import evaluate_once
+from sluice.functions.columns import opaque
 from sluice.operators.joins import union_all
 from sluice.schemas import BINARY, STRING, TIMESTAMP
 from sluice.session import no_rows
@@ -36,9 +37,10 @@ class Routes:
 
     def add(self, rows: DataFrame) -> None:
         """Store more rows. A column that they lack is null."""
-        rows = union_all([no_rows(self.spark, self._all), rows])
-        packed = F.concat_ws(",", *map(_packed, self._all))
-        carried = F.when(F.col("outcome") == KEPT, F.col(self._carrier)).otherwise(packed)
+        if rows.columns != self._all.names:
+            rows = union_all([no_rows(self.spark, self._all), rows])
+        packed = f"concat_ws(',', {', '.join(map(_packed, self._all))})"
+        carried = F.expr(f"if(outcome = '{KEPT}', `{self._carrier}`, {packed})")
         routed = rows.withColumn(self._carrier, carried).select(*self._kept.names, "outcome")
         routed.write.mode("append").options(**WIDE_ROWS).partitionBy("outcome").parquet(self._root)
 
@@ -57,8 +59,7 @@ class Routes:
     def aside(self, outcome: str) -> DataFrame:
         """All columns of the rows of another outcome."""
         texts = self._read(outcome).select(F.split(self._carrier, ",").alias("texts"))
-        fields = (_unpacked(F.col("texts")[n], field) for n, field in enumerate(self._all))
-        return evaluate_once(texts, texts=F.col("texts")).select(*fields)
+        return opaque(texts, ["texts"]).selectExpr(*starmap(_unpacked, enumerate(self._all)))
 
     def _read(self, outcome: str) -> DataFrame:
         if not self.has(outcome):
@@ -66,16 +67,16 @@ class Routes:
         return files.read_parquet(self.spark, self.folder(outcome), self._kept)
 
 
-def _packed(field: StructField) -> Column:
-    value = F.unix_micros(field.name) if field.dataType == TIMESTAMP else F.col(field.name)
-    data = value if field.dataType == BINARY else value.cast(STRING).cast(BINARY)
-    return F.coalesce(F.base64(data), F.lit(_NULL))
+def _packed(field: StructField) -> str:
+    value = f"unix_micros(`{field.name}`)" if field.dataType == TIMESTAMP else f"`{field.name}`"
+    data = value if field.dataType == BINARY else f"binary(string({value}))"
+    return f"nvl(base64({data}), '{_NULL}')"
 
 
-def _unpacked(text: Column, field: StructField) -> Column:
-    value = F.when(text != _NULL, F.unbase64(text))
+def _unpacked(place: int, field: StructField) -> str:
+    value = f"unbase64(nullif(texts[{place}], '{_NULL}'))"
     if field.dataType == TIMESTAMP:
-        value = F.timestamp_micros(value.cast(STRING).cast("long"))
+        value = f"timestamp_micros(bigint(string({value})))"
     elif field.dataType != BINARY:
-        value = value.cast(STRING).cast(field.dataType)
-    return value.alias(field.name)
+        value = f"CAST(string({value}) AS {field.dataType.simpleString()})"
+    return f"{value} AS `{field.name}`"
