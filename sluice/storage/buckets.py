@@ -55,10 +55,6 @@ class Buckets:
         with _declaration(spark) as table:
             writer = self.writer(df).option(_GLOBBING, False)
             writer.saveAsTable(table, path=files.full_path(spark, path))
-        if not files.count_matches(spark, f"{files.literal_pattern(path)}/*.parquet"):
-            # Empty buckets have no file, and so nothing would tell a reader the columns.
-            files.marked_writer(df.limit(0)).parquet(path)
-            return files.read_parquet(spark, path, df.schema)
         files.write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps(asdict(self)))
         return self.read(spark, path, df.schema)
 

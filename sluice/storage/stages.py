@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice.errors import StageError
+from sluice.session import no_rows
 from sluice.storage import files
 from sluice.storage.buckets import Buckets
 from sluice.storage.csv_files import read_csv_files
@@ -84,12 +85,14 @@ def open_stage(
         if position:
             rows = rows.withColumn(position, F.coalesce(position, "record_no"))
         return rows.select(schema.names)
+    buckets = Buckets.of(spark, path)
+    if buckets and not files.count_matches(spark, f"{files.literal_pattern(path)}/*.parquet"):
+        # Empty buckets have no file that could name the columns.
+        return no_rows(spark, schema)
     present = files.read_parquet(spark, path).columns
     if absent := [name for name in schema.names if name not in (*present, *optional)]:
         raise StageError(f"{path} lacks the columns {', '.join(absent)}")
-    if buckets := Buckets.of(spark, path):
-        return buckets.read(spark, path, schema)
-    return read_stage(spark, path, stage, schema)
+    return buckets.read(spark, path, schema) if buckets else read_stage(spark, path, stage, schema)
 
 
 def stage_format(spark: SparkSession, path: str) -> str:
