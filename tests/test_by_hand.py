@@ -6,10 +6,10 @@ from math import sqrt
 
 import pytest
 
-from sluice.plans import deliveries
+from sluice.plans import deliveries, handover
 from sluice.plans.feed import anomalies, cleaning, features, metrics
 from sluice.plans.news import tagging
-from sluice.plans.papers import geography, releases
+from sluice.plans.papers import affiliations, geography, releases
 from tests.awkward_tables import author, paper, parsed, record
 from tests.helpers import assert_rows, at, business_days, rows_of, write_tables
 
@@ -206,3 +206,52 @@ def test_each_broker_is_compared_with_the_other_two(spark, tmp_path):
     bias = metrics.feed_broker_bias(spark, write_tables(tmp_path, loan_records=quotes))
     gaps = {"B": -4.5, "C": -1.5, "D": 6.0}
     assert_rows(bias, [(broker, "2024-03", 1, gap, abs(gap)) for broker, gap in gaps.items()])
+
+
+COUNTRIES = [("XA", "Xland", None, ["xa.test"]), ("YA", "Yland", ["Y Isles"], ["ya.test"])]
+
+
+def test_authors_are_placed_by_a_strict_majority_of_their_institution(spark, tmp_path):
+    staff = [
+        ("a@xa.test", {"institution": " Uni É\u00a0"}, "uni é", "XA", "email"),
+        ("b@xa.test", {"institution": "UNI é"}, "uni é", "XA", "email"),
+        ("c@ya.test", {"institution": "uni é"}, "uni é", "YA", "email"),
+        ("d@unknown.test", {"institution": "uni é"}, "uni é", "XA", "affiliation"),
+        (None, {"institution": "uni e"}, "uni e", None, None),
+        ("e@xa.test", {"institution": "tied"}, "tied", "XA", "email"),
+        ("f@ya.test", {"institution": "tied"}, "tied", "YA", "email"),
+        (None, {"institution": "tied"}, "tied", None, None),
+        ("g@xa.test", "uni é", None, "XA", "email"),
+        *((None, odd, None, None, None) for odd in ({"institution": " "}, {"institution": 1}, [])),
+    ]
+    authors = [author("A A", email) | {"affiliation": given} for email, given, *_ in staff]
+    papers = [parsed(paper("P", authors=authors))] * 2 + [parsed(paper("Q", authors=authors[3:4]))]
+    data = write_tables(tmp_path, parsed_papers=papers, countries=COUNTRIES)
+    expected = [("P", n, *row[2:]) for n, row in enumerate(staff, 1)] + [("Q", 1, *staff[3][2:])]
+    assert_rows(affiliations.paper_affiliation_countries(spark, data, tmp_path), expected)
+    directory = spark.read.parquet(str(tmp_path / "tables" / affiliations.INSTITUTION_TABLE))
+    assert_rows(directory, [("uni é", "XA", 2), ("uni e", None, 1), ("tied", None, 1)])
+
+
+def test_characteristic_words_leave_out_rare_words_and_the_countrys_name(spark, tmp_path):
+    texts = ["Xland ice ice snow", "Xland Ice snow rare", "Y Isles snow", "Y Isles snow", "ice"]
+    papers = [parsed(paper(f"P{n}", None, texts=[text])) for n, text in enumerate(texts)]
+    data = write_tables(tmp_path, parsed_papers=papers, countries=COUNTRIES)
+    expected = [("XA", 1, "ice", 2, 3, 2 / 3), ("XA", 2, "snow", 2, 4, 0.5)]
+    expected.append(("YA", 1, "snow", 2, 4, 0.5))
+    assert_rows(geography.country_research_terms(spark, data, min_papers=2), expected)
+
+
+def test_the_hand_over_accounts_for_rows_values_and_characters(spark, tmp_path):
+    quotes = [record(1, day(4), "B", 1.0, 5, 1), record(1, day(4), "B", float("nan"), 6, 2)]
+    release = [parsed(paper("P", authors=TEAM), body_text='[{"text":"é\\n😀"}]')]
+    data = write_tables(tmp_path, loan_records=quotes, parsed_papers=release)
+    finding = "measure_one exactly 1.0: broker=B, stock_id=1, trading_datetime=2024-03-04 00:00:00"
+    expected = [
+        ("feed", "parsed", "sha-f.zip", 2, 3),
+        ("feed", "transformed", "sha-f.zip", 1, 2),
+        ("feed", "validation_results", "MEASURE_ONE_ISSUE", 1, len(finding + "+00:00")),
+        ("papers", "parsed", "sha-r.zip", 1, 17),
+        ("papers", "transformed", "sha-r.zip", 3, 9),
+    ]
+    assert_rows(handover.csv_stage_handover(spark, data), expected)
