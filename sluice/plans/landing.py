@@ -136,7 +136,7 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     """
     part_bytes = PART_BYTES
 
-    def survey(archive: Archive) -> SizedRows:
+    def tally(archive: Archive) -> SizedRows:
         try:
             directory = archive.directory(check_name=False)
         except ArchiveRefused:
@@ -149,7 +149,7 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
         yield from _verify(parts[0]) if len(parts) == 1 else map(part_row, parts)
 
     tallies = record(_LISTED, _VERIFIED)
-    rows = unpack_archives(archives, survey, record(tallies, part=BINARY))
+    rows = unpack_archives(archives, tally, record(tallies, part=BINARY))
     rows = with_parts_unpacked(rows, _verify, _VERIFIED)
     totals = rows.groupBy("archive_path").agg(*(F.sum(n).alias(n) for n in tallies.names))
     route = first_label(
