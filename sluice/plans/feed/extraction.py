@@ -83,9 +83,10 @@ def replay_quarantine(stages: Stages, rules: CsvRules = LENIENT_RULES) -> DataFr
     return recovered
 
 
-def _csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    archives = read_documents(spark, data_dir, "feed_archives").drop("arrived_at")
-    return zipped_csv.read_zipped_csv(archives, AGREED_RULES)
+def _deliveries(spark: SparkSession, data_dir: str, files: Paths | None) -> DataFrame:
+    if files:
+        return scan_archives(spark, files)
+    return read_documents(spark, data_dir, "feed_archives")
 
 
 def feed_extract_archives(
@@ -96,10 +97,7 @@ def feed_extract_archives(
     strict: bool = False,
 ) -> DataFrame:
     """Unzip every delivery, or the given ``files``, into strictly typed records with lineage."""
-    if files:
-        archives = scan_archives(spark, files)
-    else:
-        archives = read_documents(spark, data_dir, "feed_archives")
+    archives = _deliveries(spark, data_dir, files)
     parsed = extract(archives, Stages.under(spark, out_dir, STEM), strict=strict)
     return parsed.select(LOAN_RECORDS.names)
 
@@ -116,14 +114,16 @@ def feed_archive_rejects(
     return refused.select("archive_path", "reason")
 
 
-def feed_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_type_violations(
+    spark: SparkSession, data_dir: str, files: Paths | None = None
+) -> DataFrame:
     """List every field that broke the feed's types, so that its broker can correct it."""
-    return zipped_csv.type_violations(_csv_rows(spark, data_dir), AGREED_RULES)
+    return zipped_csv.type_violations(_deliveries(spark, data_dir, files), AGREED_RULES)
 
 
-def check_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_schema_drift(spark: SparkSession, data_dir: str, files: Paths | None = None) -> DataFrame:
     """Find the columns that a delivery adds, lacks or fills with another type."""
-    return zipped_csv.check_schema_drift(_csv_rows(spark, data_dir), AGREED_RULES)
+    return zipped_csv.check_schema_drift(_deliveries(spark, data_dir, files), AGREED_RULES)
 
 
 def feed_replay_quarantine(

@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 from sluice.functions.casts import strict_cast
 from sluice.functions.columns import any_of, evaluate_once, first_label, named, struct_of
 from sluice.operators.expansion import SizedRows
-from sluice.operators.joins import lookup
-from sluice.schemas import LONG, STRING, record
+from sluice.operators.joins import lookup, union_all
+from sluice.schemas import BINARY, LONG, STRING, record
 from sluice.sources.archives import (
     REFUSED,
     ROUTED,
@@ -135,13 +135,34 @@ def read_zipped_csv(archives: DataFrame, rules: CsvRules) -> DataFrame:
     Beside the archive's own columns, a row has the ``header``, its ``row_ordinal``, each column
     both typed and as ``<name>_text``, and the gravest ``problem`` that its chunk reveals.
     """
-    chunks = unpack_archives(archives, partial(_all_chunks, rules, CHUNK_CHARS), _CHUNKS)
-    pairs = F.arrays_zip("texts", "values")
-    rows = _explode_records(enforce_types(chunks, rules), pairs)
+    kept = "archive_problem", "header", "records_before", "texts", "values", "problem"
+    chunks = summarize_chunks(archives, rules, {name: F.col(name) for name in kept})
+    rows = _explode_records(chunks, F.arrays_zip("texts", "values"))
     texts = (f"record.texts.{name} AS {name}_text" for name in rules.schema.names)
     return rows.selectExpr("*", "record.values.*", *texts).drop("record")
 
 
+def summarize_chunks(
+    archives: DataFrame, rules: CsvRules, summary: Mapping[str, Column]
+) -> DataFrame:
+    """A stored row per chunk: its archive's own columns, and a ``summary`` of ``enforce_types``.
+
+    A small archive is summarized by the task that unzips it, so its records are never written.
+    The chunks of a large one are dealt out to other tasks. The archives are scanned once.
+    """
+    own = archives.drop("content", "location").columns
+
+    def stored(chunks: DataFrame, *more: str) -> DataFrame:
+        summaries = enforce_types(chunks, rules).select(*own, *named(**summary), *more)
+        return materialize(summaries, "chunk-summaries", has_wide_rows=True)
+
+    unpack = partial(_chunk_or_parts, rules, CHUNK_CHARS)
+    first = stored(unpack_archives(archives, unpack, record(_CHUNKS, part=BINARY)), "part")
+    parts = first.where(F.isnotnull("part")).select(*own, "part")
+    later = [] if parts.isEmpty() else [stored(unpack_parts(parts, _pending_part, _CHUNKS))]
+    return union_all([first.where(F.isnull("part")).drop("part"), *later])
+
+
 def enforce_types(chunks: DataFrame, rules: CsvRules) -> DataFrame:
     """Replace each chunk's ``records`` by their ``texts`` and ``values``, and name its ``problem``.
 
@@ -181,42 +202,42 @@ def enforce_types(chunks: DataFrame, rules: CsvRules) -> DataFrame:
     return evaluate_once(typed, problem=F.coalesce("problem", F.when(has_bad_value, "bad_value")))
 
 
-def type_violations(rows: DataFrame, rules: CsvRules) -> DataFrame:
+def type_violations(archives: DataFrame, rules: CsvRules) -> DataFrame:
     """Every offending field of the archives that are refused for their values alone."""
-    problems = {
-        name: _violation(F.col(f"{name}_text"), F.col(name), name in rules.required)
-        for name in rules.schema.names
-    }
-    is_faulty = (F.col("problem") != "bad_value") | F.coalesce(*problems.values()).isNotNull()
-    fields = F.array(
-        *(
+
+    def offending(texts: Column, offset: Column) -> Column:
+        values = F.col("values")[offset]
+        fields = (
             struct_of(
+                row_ordinal=F.col("records_before") + offset + 1,
                 column_name=F.lit(name),
-                problem=problems[name],
-                raw_value=F.col(f"{name}_text"),
+                problem=_violation(texts[name], values[name], name in rules.required),
+                raw_value=texts[name],
             )
             for name in rules.schema.names
         )
-    )
-    faulty = rows.where(is_faulty).select(
-        "archive_path",
-        "row_ordinal",
-        F.when(F.col("problem") == "bad_value", fields).alias("fields"),
-    )
-    faulty = materialize(faulty, "faulty-records")
-    refused_earlier = faulty.where(F.isnull("fields")).select("archive_path").distinct()
-    violations = faulty.select("archive_path", "row_ordinal", F.inline("fields"))
-    violations = violations.where(F.col("problem").isNotNull())
+        return F.filter(F.array(*fields), lambda one: one["problem"].isNotNull())
+
+    has_bad_value = F.col("problem") == "bad_value"
+    fields = F.when(has_bad_value, F.flatten(F.transform("texts", offending)))
+    chunks = summarize_chunks(archives, rules, {"problem": F.col("problem"), "fields": fields})
+    refused_earlier = chunks.where(~has_bad_value).select("archive_path").distinct()
+    violations = chunks.select("archive_path", F.inline("fields"))
     return lookup(violations, refused_earlier, ["archive_path"], "left_anti")
 
 
-def check_schema_drift(rows: DataFrame, rules: CsvRules) -> DataFrame:
+def check_schema_drift(archives: DataFrame, rules: CsvRules) -> DataFrame:
     """The added, missing and retyped columns of every archive with one readable CSV."""
     names = rules.schema.names
-    profiles = rows.groupBy("archive_path", "header").agg(
-        F.count("archive_problem").alias("unreadable"),
-        *(F.count(f"{name}_text").alias(f"{name}_filled") for name in names),
-        *(F.count(name).alias(f"{name}_typed") for name in names),
+    counts = {
+        f"{name}_{state}": F.size(F.array_compact(F.col(column)[name]))
+        for name in names
+        for state, column in (("filled", "texts"), ("typed", "values"))
+    }
+    described = {name: F.col(name) for name in ("header", "archive_problem")}
+    chunks = summarize_chunks(archives, rules, described | counts)
+    profiles = chunks.groupBy("archive_path", "header").agg(
+        F.count("archive_problem").alias("unreadable"), *(F.sum(n).alias(n) for n in counts)
     )
 
     def drift(name: Column, kind: Column, bad: Column, filled: Column) -> Column:
@@ -304,13 +325,16 @@ def _pending_part(chunk: Chunk) -> SizedRows:
     yield _chunk_fields(chunk) | {"outcome": KEPT}, len(chunk.text)
 
 
-def _all_chunks(rules: CsvRules, size: int, archive: Archive) -> SizedRows:
-    """An archive's chunks. Damage found on the way is reported in a last row."""
-    header = []
+def _chunk_or_parts(rules: CsvRules, size: int, archive: Archive) -> SizedRows:
+    """An archive's only chunk, or its parts. Damage found on the way is reported in a last row."""
+    chunks, header = _read_chunks(rules, size, archive), []
     try:
-        for chunk in _read_chunks(rules, size, archive):
-            header = chunk.header
-            yield _chunk_fields(chunk), len(chunk.text)
+        leading = list(islice(chunks, 2))
+        header = leading[0].header
+        if len(leading) == 1:
+            yield from _pending_part(leading[0])
+        else:
+            yield from map(part_row, chain(leading, chunks))
     except ArchiveRefused as refusal:
         yield {"archive_problem": str(refusal), "header": header}, 0
 

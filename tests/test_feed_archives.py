@@ -4,6 +4,7 @@ import pytest
 
 from sluice.plans.deliveries import archive_member_inventory
 from sluice.plans.feed import extraction, loading
+from sluice.sources import zipped_csv
 from sluice.sources.zipped_csv import REASONS
 from sluice.streaming.feed import stream_feed_archives
 from tests.brute_force.archives import COLUMNS, archives, load_deliveries, read_delivery
@@ -15,6 +16,12 @@ def deliveries(mixed_dir):
     return [read_delivery(archive) for archive in archives(mixed_dir, "feed_archives")]
 
 
+@pytest.fixture(params=["whole", "split"])
+def chunking(request, monkeypatch):
+    if request.param == "split":
+        monkeypatch.setattr(zipped_csv, "CHUNK_CHARS", 200)
+
+
 def accepted_records(deliveries):
     return [record for archive in deliveries if not archive.reason for record in archive.records]
 
@@ -40,13 +47,13 @@ def test_rejects_are_quarantined_with_their_bytes(spark, mixed_dir, deliveries,
     )
 
 
-def test_type_violations(spark, mixed_dir, deliveries):
+def test_type_violations(spark, mixed_dir, deliveries, chunking):
     refused = [archive for archive in deliveries if archive.reason == "bad_value"]
     expected = [(archive.path, *found) for archive in refused for found in archive.violations]
     assert_rows(extraction.feed_type_violations(spark, mixed_dir), expected)
 
 
-def test_schema_drift(spark, mixed_dir, deliveries):
+def test_schema_drift(spark, mixed_dir, deliveries, chunking):
     expected = []
     for archive in (archive for archive in deliveries if archive.header is not None):
         for name in {*archive.header, *COLUMNS}:

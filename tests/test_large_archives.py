@@ -69,6 +69,32 @@ def test_split_deliveries_equal_brute_force(spark, mixed_dir, tmp_path, monkeypa
     )
 
 
+def test_split_files_are_inspected_by_all_of_their_parts(spark, tmp_path, monkeypatch):
+    # Damaged on purpose: a bad id early on, and in two of the files a graver fault at the end.
+    bad_ids = HEADER + RECORD * 40 + "x" + RECORD * 60 + "y" + RECORD
+    texts = {"ids": bad_ids, "quote": bad_ids + '"', "graver": bad_ids + "1," + RECORD}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.zip").write_bytes(zipped({"a.csv": text}))
+    monkeypatch.setattr(listing, "ROW_BYTES", 10)
+    monkeypatch.setattr(zipped_csv, "CHUNK_CHARS", 200)
+
+    def by_name(job):
+        return [(row[0].rpartition("/")[2], *row[1:]) for row in rows_of(job(spark, "", tmp_path))]
+
+    violations = [("ids.zip", n, "id", "wrong_type", text) for n, text in ((41, "x1"), (101, "y1"))]
+    assert_rows(by_name(feed.feed_type_violations), violations)
+    drifts = [("ids.zip", "id", "retyped", 2, 101), ("graver.zip", "id", "retyped", 2, 102)]
+    assert_rows([row for row in by_name(feed.check_schema_drift) if row[1] == "id"], drifts)
+
+
+def test_the_records_of_one_archive_are_typed_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(zipped_csv, "CHUNK_CHARS", 200)
+    source = frame(spark, [("a.zip", ARRIVED, zipped({"a.csv": HEADER + RECORD * 500}))], ARCHIVES)
+    rows = zipped_csv.read_zipped_csv(source, feed.AGREED_RULES)
+    assert_rows(rows.select("row_ordinal", "id", "id_text"), [(n + 1, 1, "1") for n in range(500)])
+    assert len(rows.inputFiles()) > min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_split_paper_archives_equal_brute_force(spark, mixed_dir, tmp_path, monkeypatch):
     added = [
         ("two_faults.zip", ARRIVED, release(9, P4="{", P7="[]")),
