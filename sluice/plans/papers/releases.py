@@ -47,7 +47,7 @@ class CurrentAuthors:
         """Apply a batch of parsed papers and quarantine those that are unusable."""
         batch_id = self._next_batch_id()
         usable, unusable = split_usable(parsed)
-        stored = self._authors.read(before=batch_id).where("author_pos = 1")
+        stored = self._authors.read_keys(usable, before=batch_id).where("author_pos = 1")
         newer = superseding(usable, stored, ["paper_id"], RELEASE_ORDER, keep="last")
         refused = unusable.dropDuplicates(list(RELEASE_ORDER)).join(
             self._unusable.read(before=batch_id), list(RELEASE_ORDER), "left_anti"

@@ -10,7 +10,8 @@ and a read that is limited to some UTC days opens no file of another month.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,11 @@ from pyspark.sql.types import StructType
 
 from sluice.functions.columns import all_of
 from sluice.functions.dates import epoch_day
+from sluice.operators.joins import lookup_few
 from sluice.schemas import INT, LONG, record
 from sluice.session import no_rows
 from sluice.storage import files
+from sluice.storage.scratch import materialize
 
 _DAY, _MONTH = "epoch_day", "month"
 _INSERT, _DELETE = "insert", "delete"
@@ -157,14 +160,34 @@ class KeyedTable(_BatchFolders):
 
     def read(self, before: int | None = None, days: Sequence[int] | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch."""
+        return self._current(before, partial(self._scan, days=days))
+
+    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose key occurs in ``wanted``. A key with a null matches none.
+
+        Row groups outside the range of the wanted keys are skipped. Other keys' rows and deletions
+        are dropped in the scan's own tasks, so what is shuffled follows the batch, not the table.
+        """
+        if not self.batches(before):
+            return no_rows(self.spark, self.schema)
+        keys, leading = materialize(wanted.select(self.key).distinct(), "keys"), F.col(self.key[0])
+        low, high = keys.agg(F.min(leading), F.max(leading)).toArrow().columns
+        in_range = leading.between(low[0].as_py(), high[0].as_py())
+
+        def scan(folders: Iterable[str]) -> DataFrame:
+            return lookup_few(self._scan(folders).where(in_range), keys, self.key, "left_semi")
+
+        return self._current(before, scan)
+
+    def _current(self, before: int | None, scan: Callable[[Iterable[str]], DataFrame]) -> DataFrame:
         snapshot = max(self._snapshots(before), default=-1)
         batches = [number for number in self.batches(before) if number > snapshot]
-        rows = self._scan(self._folders(_INSERT, batches), days)
+        rows = scan(self._folders(_INSERT, batches))
         if snapshot >= 0:
-            base = self._scan([f"snapshot={snapshot}"], days).withColumn("batch", F.lit(snapshot))
+            base = scan([f"snapshot={snapshot}"]).withColumn("batch", F.lit(snapshot))
             rows = rows.unionByName(base, allowMissingColumns=True)
         if deletions := self._folders(_DELETE, batches):
-            deleted = self._scan(deletions, days)
+            deleted = scan(deletions)
             same_key = all_of(rows[name].eqNullSafe(deleted[name]) for name in self.key)
             rows = rows.join(deleted, same_key & (rows["batch"] < deleted["batch"]), "left_anti")
         return rows.select(self.schema.names)

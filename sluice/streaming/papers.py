@@ -68,7 +68,7 @@ class PaperCountryStream(StreamJob):
 
     def _upsert(self, papers: DataFrame, batch_id: int) -> None:
         is_first_author = F.col("author_pos") == 1
-        stored = self.authors.read(before=batch_id).where(is_first_author)
+        stored = self.authors.read_keys(papers, before=batch_id).where(is_first_author)
         newer = superseding(papers, stored, [ID_KEY], _VERSION_ORDER, keep="last")
         self.authors.upsert(batch_id, explode_authors(newer), F.col("replaces") & is_first_author)
 

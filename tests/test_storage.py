@@ -19,7 +19,7 @@ from sluice.storage.routing import KEPT, Routes
 from sluice.storage.scratch import materialize, scratch_folder, temporary_scratch
 from sluice.storage.stages import Stages, read_stage
 from sluice.storage.targets import Catalog, Folder, Jdbc, SessionViews, load_table
-from tests.helpers import assert_rows, at, frame
+from tests.helpers import assert_rows, at, executed_plan, frame
 
 PAIRS = record(k=STRING, v=INT)
 
@@ -187,6 +187,25 @@ def test_a_keyed_table_replaces_whole_keys(spark, tmp_path, snapshot_every):
     assert from_snapshot == (snapshot_every == 2)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_keyed_table_reads_only_the_wanted_keys(spark, tmp_path, threshold):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], snapshot_every=2)
+    wanted = frame(spark, [(key, 0) for key in ("b", "b", "d", "e", "ee", None)], PAIRS)
+    assert table.read_keys(wanted).isEmpty()
+    table.upsert(0, frame(spark, [(key, 1) for key in (*"abcdef", None)], PAIRS))
+    table.upsert(1, frame(spark, [("b", 2), ("b", 3), ("c", 2)], PAIRS))
+    table.rewrite(2, frame(spark, [("a", 0), ("d", 0)], PAIRS), frame(spark, [("a", 3)], PAIRS))
+
+    whole_plans = {"spark.sql.maxMetadataStringLength": "5000"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold} | whole_plans):
+        assert_rows(table.read_keys(wanted, before=1), [("b", 1), ("d", 1), ("e", 1)])
+        assert table.read_keys(wanted.limit(0)).isEmpty()
+        found = table.read_keys(wanted)
+        assert_rows(found, [("b", 2), ("b", 3), ("e", 1)])
+        scans = [line for line in executed_plan(found).splitlines() if "batch=" in line]
+    assert scans and all("GreaterThanOrEqual(k,b), LessThanOrEqual(k,ee)" in s for s in scans)
+
+
 def test_temporary_scratch_removes_only_what_was_stored_inside_it(spark):
     def store() -> Path:
         return Path(urlparse(materialize(spark.range(1), "rows").inputFiles()[0]).path)
