@@ -14,11 +14,13 @@ The directory has two words for every 512 bits: the set bits before them, and se
 counts of the words within them (Vigna, 2008).
 """
 
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-WORD = np.dtype("<u8")
+from sluice.llm.file_words import WORD, FileWords
+
 _BLOCK_WORDS = 8
 _COUNT_BITS = 9
 _FLAG_COST = 1 + 2 / _BLOCK_WORDS
@@ -54,22 +56,23 @@ def encode(values: np.ndarray) -> np.ndarray:
 class _Level(NamedTuple):
     width: int
     size: int
-    chunks: np.ndarray
-    bitmap: np.ndarray
-    directory: np.ndarray
+    chunks: np.ndarray | FileWords
+    bitmap: np.ndarray | FileWords
+    directory: np.ndarray | FileWords
 
 
 class DirectCodes:
-    """A view of encoded words, which may be mapped from a file and are never copied."""
+    """A view of encoded words, which are never copied. For ``at`` they may stay in their file."""
 
-    def __init__(self, words: np.ndarray):
+    def __init__(self, words: np.ndarray | FileWords):
         n_levels = int(words[0])
-        shapes, rest = np.split(words[1:], [2 * n_levels])
+        shapes, rest = words[1 + np.arange(2 * n_levels)], words[1 + 2 * n_levels :]
         self._levels = []
         for level, (width, size) in enumerate(shapes.reshape(-1, 2).tolist(), 1):
             n_blocks = _n_blocks(size) if level < n_levels else 0
             sizes = -(-size // 64) * width, n_blocks * _BLOCK_WORDS, n_blocks * 2
-            *parts, rest = np.split(rest, np.cumsum(sizes))
+            bounds = pairwise([*accumulate(sizes, initial=0), None])
+            *parts, rest = [rest[start:stop] for start, stop in bounds]
             self._levels.append(_Level(width, size, *parts))
 
     def __len__(self) -> int:
@@ -113,7 +116,8 @@ def _ranked_bitmap(flags: np.ndarray) -> list[np.ndarray]:
 def _rank(level: _Level, places: np.ndarray) -> np.ndarray:
     """The number of set bits before each place."""
     word = places >> 6
-    before, within = level.directory.reshape(-1, 2)[word // _BLOCK_WORDS].T
+    entry = word // _BLOCK_WORDS * 2
+    before, within = level.directory[entry], level.directory[entry + 1]
     # For a block's first word this reads the unused top bit, which is zero.
     earlier = within >> (word + _BLOCK_WORDS - 1) % _BLOCK_WORDS * _COUNT_BITS
     own = np.bitwise_count(level.bitmap[word] & ((np.uint64(1) << (places & 63)) - 1))

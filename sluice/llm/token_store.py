@@ -18,12 +18,11 @@ repeated or lost tasks do no harm, and a store is complete once its index is.
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +31,8 @@ from sluice.llm import direct_codes
 from sluice.llm.arrays import Batches, rebatch, run_starts
 from sluice.llm.byte_bpe import WordEncoder, WordMemo, read_tokenizer
 from sluice.llm.corpus import or_empty, store
-from sluice.llm.direct_codes import WORD, DirectCodes
+from sluice.llm.direct_codes import DirectCodes
+from sluice.llm.file_words import WORD, FileWords, last_not_above
 from sluice.operators.joins import lookup
 from sluice.storage import files
 from sluice.storage.scratch import temporary_scratch
@@ -111,7 +111,10 @@ class TokenStore:
         return index.repartition(n_tasks).mapInArrow(read, schema)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """The ``doc_id`` and ``token_id`` at each ``position`` that lies in the store, from 0."""
+        """The ``doc_id`` and ``token_id`` at each ``position`` that lies in the store, from 0.
+
+        Only the few pages of a file that hold the token, its ranks and its document are read.
+        """
         stripe = _TOKENS_PER_STRIPE
         stripes = F.expr(f"sequence(start div {stripe}, (start + n_tokens) div {stripe})")
         segments = self.index().withColumn("stripe", F.explode(stripes))
@@ -155,50 +158,48 @@ def _segment_words(doc_ids: pa.Array, ids: pa.ListArray, end_id: int) -> np.ndar
     return np.concatenate([*(part.astype(WORD) for part in parts), direct_codes.encode(tokens)])
 
 
-class _Segment(NamedTuple):
-    doc_ids: pa.Array
-    offsets: np.ndarray
-    tokens: DirectCodes
+class _Segment:
+    """The parts of a segment, as views of its words in memory or in their file."""
+
+    def __init__(self, words: np.ndarray | FileWords, entry: dict):
+        if len(words) * WORD.itemsize != entry["length"] or words[0] != _MAGIC:
+            raise ValueError(f"{entry['file']} has no whole segment at byte {entry['offset']}")
+        n_docs, self._n_without_id, rest = int(words[1]), int(words[2]), words[3:]
+        self._doc_ids, self.offsets = rest[:n_docs], rest[n_docs : 2 * n_docs + 1]
+        self.tokens = DirectCodes(rest[2 * n_docs + 1 :])
+
+    def doc_ids(self, places: np.ndarray) -> pa.Array:
+        return pa.array(self._doc_ids[places].view(np.int64), mask=places < self._n_without_id)
 
 
-def _open_segment(folder: str, entry: dict) -> _Segment:
-    """A mounted file is mapped, so only the pages touched are read; others are read by range."""
+def _open_file(folder: str, entry: dict) -> pa.NativeFile:
     file_system, root = FileSystem.from_uri(folder)
-    is_mounted = isinstance(file_system, LocalFileSystem)
-    open_file = pa.memory_map if is_mounted else file_system.open_input_file
-    with open_file(f"{root}/{entry['file']}") as source:
-        source.seek(entry["offset"])
-        content = source.read_buffer(entry["length"])
-    if len(content) != entry["length"] or int.from_bytes(content[:8], "little") != _MAGIC:
-        raise ValueError(f"{entry['file']} has no whole segment at byte {entry['offset']}")
-    words = np.frombuffer(content, "<i8")
-    n_docs, n_without_id = words[1:3]
-    doc_ids, offsets, codes = np.split(words[3:], [n_docs, 2 * n_docs + 1])
-    doc_ids = pa.array(doc_ids, mask=np.arange(n_docs) < n_without_id)
-    return _Segment(doc_ids, offsets, DirectCodes(codes.view(WORD)))
+    return file_system.open_input_file(f"{root}/{entry['file']}")
 
 
 def _read_documents(batches: Batches, folder: str) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        doc_ids, offsets, tokens = _open_segment(folder, entry)
-        parts = (offsets * 4).astype(np.int32), tokens.decode().astype("<u4", copy=False)
-        ids = pa.Array.from_buffers(pa.binary(), len(doc_ids), [None, *map(pa.py_buffer, parts)])
+        with _open_file(folder, entry) as source:
+            content = source.read_at(entry["length"], entry["offset"])
+        segment = _Segment(np.frombuffer(content, WORD, len(content) // WORD.itemsize), entry)
+        offsets = segment.offsets.view(np.int64)
         starts, sizes = entry["start"] + offsets[:-1], np.diff(offsets)
+        parts = (offsets * 4).astype(np.int32), segment.tokens.decode().astype("<u4", copy=False)
+        ids = pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, parts)])
+        doc_ids = segment.doc_ids(np.arange(len(sizes)))
         yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": sizes, "ids": ids})
 
 
 def _read_tokens(batches: Batches, folder: str) -> Batches:
     for wanted in _by_segment(batches):
         (entry,) = wanted[:1].to_pylist()
-        doc_ids, offsets, tokens = _open_segment(folder, entry)
         places = wanted["position"].to_numpy() - entry["start"]
-        yield pa.record_batch(
-            {
-                "position": wanted["position"],
-                "doc_id": doc_ids.take(np.searchsorted(offsets, places, "right") - 1),
-                "token_id": tokens.at(places).astype(np.int64),
-            }
-        )
+        with _open_file(folder, entry) as source:
+            words = FileWords(source.read_at, entry["offset"], entry["length"] // WORD.itemsize)
+            segment = _Segment(words, entry)
+            doc_ids = segment.doc_ids(last_not_above(segment.offsets, places))
+            ids = segment.tokens.at(places).astype(np.int64)
+        yield pa.record_batch({"position": wanted["position"], "doc_id": doc_ids, "token_id": ids})
 
 
 def _by_segment(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from sluice.llm import direct_codes
 from sluice.llm.byte_bpe import WordEncoder, WordMemo, read_tokenizer
 from sluice.llm.corpus import tokenizer_file
+from sluice.llm.file_words import FileWords, last_not_above
 from sluice.llm.jobs import BYTE_BPE_FILE, stored_token_ids
 from sluice.llm.token_store import TokenStore, write_token_store
 from tests.helpers import assert_rows, frame, table_rows
@@ -45,6 +46,31 @@ def test_codes_give_every_value_directly_and_in_order(size, bits):
     assert np.array_equal(codes.at(places), values[places])
 
 
+def test_a_value_is_read_from_a_few_pages_of_its_file():
+    draw = np.random.default_rng(0)
+    values = (draw.integers(0, 50_000, 1_000_000) >> draw.integers(0, 12, 1_000_000)).astype("<u4")
+    content, requests = b"other" + direct_codes.encode(values).tobytes(), []
+
+    def read_at(count, offset):
+        requests.append(count)
+        return content[offset : offset + count]
+
+    codes = direct_codes.DirectCodes(FileWords(read_at, len("other"), len(content) // 8))
+    longest = values.argmax(keepdims=True)
+    assert codes.at(longest) == values.max() and sum(requests) < len(content) / 25
+    assert np.array_equal(codes.at(np.arange(len(values))), values) and len(requests) < 50
+    with pytest.raises(ValueError, match="ends before"):
+        FileWords(read_at, len(content) - 8, 2)[1]
+
+
+@given(st.lists(st.integers(1, 5), max_size=40))
+def test_offsets_are_searched_as_by_numpy(sizes):
+    offsets = np.cumsum([0, *sizes]).astype("<u8")
+    places = np.arange(sum(sizes) + 2)
+    expected = offsets.searchsorted(places, "right") - 1
+    assert np.array_equal(last_not_above(offsets, places), expected)
+
+
 def test_chunk_widths_follow_the_values():
     values = np.array([5] * 9_900 + [50_000] * 100, np.uint32)
     assert direct_codes.best_widths(values) == [3, 13]
