@@ -12,7 +12,7 @@ repeated rows and empty tables need no care.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +78,8 @@ def edit_counted(
 
     A null text, array or replacement is empty. Edits that are null, lack a bound, do not lie within
     the text or overlap an earlier one are skipped; insertions at one place keep their order. A tree
-    that is null or was made for another text is built anew.
+    that is null or was made for another text is built anew. A text of any length is copied once,
+    however many edits it has.
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
 
@@ -138,9 +139,7 @@ def _edit(text: str, content: bytes | None, edits: list | None, measure: _Measur
     else:
         tree, content = SumTree.of(measure(text)), None
     edits = _applicable(edits or [], len(text))
-    for start, end, replacement in reversed(edits):
-        text = text[:start] + replacement + text[end:]
-        _mend(tree, text, start, end, measure)
+    text = _apply(tree, text, edits, measure)
     if edits or not content:
         content = _signature(text) + tree.to_bytes()
     return text, tree.total[TOKENS], content, len(edits), measure.n_chars - work_before
@@ -156,20 +155,43 @@ def _applicable(edits: list[dict | None], length: int) -> list[tuple[int, int, s
     return chosen
 
 
-def _mend(tree: SumTree, text: str, start: int, end: int, measure: _Measure) -> None:
-    """Bring the tree up to ``text``, in which the old range ``start:end`` was just replaced.
+def _apply(tree: SumTree, text: str, edits: list[tuple[int, int, str]], measure: _Measure) -> str:
+    """Mend the tree for each edit from the last to the first, and copy the text only once."""
+    resumes = [0, *(end for _, end, _ in edits)]
+    parts = [text[at:start] + replacement for at, (start, _, replacement) in zip(resumes, edits)]
+    edited = "".join([*parts, text[resumes[-1] :]])
+    shift = len(edited) - len(text)
+
+    def half_edited(begin: int, stop: int) -> str:
+        return text[begin:start] + edited[start + shift : stop + shift]
+
+    for start, end, replacement in reversed(edits):
+        growth = len(replacement) - (end - start)
+        shift -= growth
+        _mend(tree, half_edited, start, end, growth, measure)
+    return edited
+
+
+def _mend(
+    tree: SumTree,
+    excerpt: Callable[[int, int], str],
+    start: int,
+    end: int,
+    growth: int,
+    measure: _Measure,
+) -> None:
+    """Follow an edit that lengthened ``start:end`` by ``growth``, given any ``excerpt`` around it.
 
     Encoding restarts at a leaf whose predecessors cannot have seen the edit. It can stop at the
     first cut behind the edit that the old text had too; the context grows until there is one.
     """
-    growth = len(text) - int(tree.total[CHARS])
     first, begin = tree.find(max(start - measure.lookahead, 0))
     context = 2 * _LOOKAHEAD
     while True:
         last, _ = tree.find(end + context)
         old_cuts = begin + np.cumsum(tree.leaves[first : last + 1, CHARS]) + growth
         seen_until = int(old_cuts[-1]) + measure.lookahead
-        pretokens = measure(text[begin:seen_until])
+        pretokens = measure(excerpt(begin, seen_until))
         new_cuts = begin + offsets_of(pretokens[:, CHARS])
         common = np.flatnonzero((old_cuts >= end + growth) & np.isin(old_cuts, new_cuts))
         if len(common):
