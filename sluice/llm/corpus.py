@@ -73,14 +73,16 @@ def store_bucketed(df: DataFrame, label: str, key: str) -> DataFrame:
         return materialize_bucketed(df, label, key)
 
 
-def bounded_sample(rows: DataFrame, size: int, *key: ColumnOrName) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, size: int, *key: ColumnOrName, n_rows: int | None = None
+) -> DataFrame:
     """The ``size`` rows whose key has the least hash, or all if there are fewer.
 
-    The rows are counted first. A threshold on the hash then lets only about twice as many as are
-    wanted leave their tasks, however many partitions there are.
+    The rows are counted first, unless ``n_rows`` is known. A threshold on the hash then lets only
+    about twice as many as are wanted leave their tasks, however many partitions there are.
     """
     rank = F.xxhash64(*key)
-    share = (2 * size + 100) / max(rows.count(), 1)
+    share = (2 * size + 100) / max(rows.count() if n_rows is None else n_rows, 1)
     likely = rows.where(rank < int((2 * share - 1) * 2**63)) if share < 1 else rows
     return likely.orderBy(rank).limit(size)
 

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from sluice.functions.columns import ColumnOrName, as_column
+from sluice.functions.columns import ColumnOrName, as_column, named
 from sluice.llm.arrays import Batches, rebatch
-from sluice.llm.corpus import store
+from sluice.llm.corpus import bounded_sample, store
 from sluice.llm.pii_labelers import (
     ANY_CANDIDATE,
     KINDS,
@@ -77,13 +77,15 @@ def fit_span_classifier(docs: DataFrame, max_examples: int = 4_000) -> SpanClass
     with temporary_scratch():
         voted = docs.select("text").mapInArrow(_vote, from_arrow_schema(_VOTED))
         voted = store(voted.groupBy(*voted.columns).count(), "voted-spans")
-        patterns = voted.groupBy("kind", "votes").agg(F.sum("count").alias("count")).collect()
-        labelled = voted.where("exists(votes, vote -> vote != 0)")
-        draw = F.xxhash64("votes", "traits")
-        examples = union_all(
-            labelled.where(F.col("kind") == kind).orderBy(draw).limit(max_examples)
-            for kind in _KIND_NUMBERS.values()
-        ).collect()
+        sizes = named(count=F.sum("count"), n_distinct=F.count("*"))
+        patterns = voted.groupBy("kind", "votes").agg(*sizes).collect()
+
+        def examples_of(kind: int) -> DataFrame:
+            labelled = voted.where(f"kind = {kind} AND exists(votes, vote -> vote != 0)")
+            n_rows = sum(row.n_distinct for row in patterns if row.kind == kind and any(row.votes))
+            return bounded_sample(labelled, max_examples, "votes", "traits", n_rows=n_rows)
+
+        examples = union_all(map(examples_of, _KIND_NUMBERS.values())).collect()
 
     patterns, examples = sorted(patterns), sorted(examples)
     counts = np.array([pattern["count"] for pattern in patterns], float)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import evaluate_once, let, named, struct_of
+from sluice.llm.corpus import bounded_sample
 from sluice.llm.decision_list import DecisionList, learn_decision_list
 from sluice.llm.text_statistics import text_counts, text_features
 
@@ -32,13 +33,12 @@ def learn_quality_rules(
     Without bad examples the list is empty and rejects nothing.
     """
     draw = F.xxhash64("doc_id")
-    sample = (
+    verdicts = (
         labels.dropna(subset=["doc_id", "quality"])
         .groupBy("doc_id")
         .agg((F.min("quality") == 0).alias("is_bad"))
-        .orderBy(draw, "doc_id")
-        .limit(max_examples)
     )
+    sample = bounded_sample(verdicts, max_examples, "doc_id")
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     features = text_features(F.col("counts"))
     examples = (
