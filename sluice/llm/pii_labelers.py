@@ -31,6 +31,25 @@ _IMPERSONAL = """
     institute library licence license ltd museum noreply park postmaster road school square street
     university webmaster
 """.split()
+# Words that are capitalised at the start of a sentence or in a heading, and are part of no name.
+_NO_NAME = frozenset(
+    """
+    agency and board committee contact council customer dear department der die for from group in
+    las les los ministry office our sales service services support team the this us your
+    """.split()
+)
+
+# What stands directly before or behind the name of a person, whatever that name is.
+_NAME_LEAD_IN = regex.compile(
+    r"(?ir)\b(?:(?:approved|edited|posted|prepared|reviewed|signed|translated|written) by"
+    r"|(?:geschrieben|unterzeichnet) von|(?:écrit|signé) par|(?:escrito|firmado) por"
+    r"|(?:attn|auteur|author|autor|patient):?|(?:cheers|cordialement|sincerely|thanks),"
+    r"|according to|colleague|contact:?|contactez|spoke (?:to|with)|thanks to)\s+\Z"
+)
+_NAME_LEAD_OUT = regex.compile(
+    r",? (?:a déclaré|dijo|Jr|MD|PhD|replied|sagte|said|says|told|was born|who|wrote)\b"
+    r"|, (?:aged )?\d\d,| [<(][\w.+-]+@"
+)
 
 # Words that announce a number which is not about a person.
 _COUNTER_CUES = frozenset(
@@ -180,7 +199,9 @@ def _usual_layout(span: Candidate) -> int:
 
 
 def _national_layout(span: Candidate) -> int:
-    return FOR if span.kind == "phone" and _fits(_NATIONAL_PHONE, span) else ABSTAIN
+    if span.kind != "phone" or _counter_cue(span):
+        return ABSTAIN
+    return FOR if _fits(_NATIONAL_PHONE, span) else ABSTAIN
 
 
 def _failed_check(span: Candidate) -> int:
@@ -197,12 +218,19 @@ def _known_value(span: Candidate) -> int:
 
 def _impersonal_word(span: Candidate) -> int:
     words = _WORD.findall(span.value.lower())
+    if span.kind == "name" and not _NO_NAME.isdisjoint(words):
+        return AGAINST
     if span.kind == "name" and span.after[:2].istitle():
         words += span.words_after()[:1]
     return AGAINST if any(word in _IMPERSONAL for word in words) else ABSTAIN
 
 
 def _cue(span: Candidate) -> int:
+    if not span.is_valid or _impersonal_word(span):
+        return ABSTAIN
+    is_name = span.kind == "name"
+    if is_name and (_NAME_LEAD_IN.match(span.before) or _NAME_LEAD_OUT.match(span.after)):
+        return FOR
     cues = KINDS[span.kind].cues.split()
     return FOR if any(word in cues for word in span.words_before()) else ABSTAIN
 
@@ -216,6 +244,7 @@ def _inside_token(span: Candidate) -> int:
     return AGAINST if is_glued else ABSTAIN
 
 
+# A labeler abstains on its known exceptions. Being outvoted there would cost it trust everywhere.
 LABELER_FAMILIES = {
     "regex": {
         "usual_layout": _usual_layout,
@@ -238,7 +267,8 @@ def traits(span: Candidate) -> list[str]:
     """What the classifier sees besides the votes: the span's shape, words and neighbours."""
     shape = regex.sub(r"\p{L}+", "a", regex.sub(r"\d", "9", span.value)) if span.is_valid else ""
     found = [
-        f"shape={shape}",
+        # All names have one shape, whose weight would only echo which of them got a vote.
+        *([] if span.kind == "name" else [f"shape={shape}"]),
         *(f"word={word}" for word in _WORD.findall(span.value.lower())[-2:]),
         *(f"before={word}" for word in span.words_before()[-2:]),
         *(f"after={word}" for word in span.words_after()[:1]),

@@ -29,13 +29,19 @@ class LabelModel:
 def fit_label_model(
     groups: np.ndarray, votes: np.ndarray, counts: np.ndarray, n_groups: int
 ) -> LabelModel:
-    """Expectation-maximisation over the ``counts`` of every pattern of group and votes."""
+    """Expectation-maximisation over the ``counts`` of every pattern of group and votes.
+
+    Accuracies are judged at even odds, so only agreement and conflict between labelers move them.
+    Judged against a low share, a labeler that often votes alone for true cases would lose trust
+    with every step, although nothing contradicts it.
+    """
     accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
     model = LabelModel(accuracies, np.full(n_groups, _SHARE_RANGE[1]))
     n_votes, n_cases = counts @ (votes != 0), np.bincount(groups, counts, n_groups)
     for _ in range(_MAX_EM_STEPS):
         n_true = counts * sigmoid(model.log_odds(groups, votes))
-        n_right = n_true @ (votes > 0) + (counts - n_true) @ (votes < 0)
+        n_for = counts * sigmoid(votes @ _logit(model.accuracies))
+        n_right = n_for @ (votes > 0) + (counts - n_for) @ (votes < 0)
         accuracies = (n_right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (n_votes + _PRIOR_VOTES)
         shares = (np.bincount(groups, n_true, n_groups) + 1) / (n_cases + 2)
         previous = np.concatenate((model.accuracies, model.shares))

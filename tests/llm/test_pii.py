@@ -10,6 +10,7 @@ import pytest
 from sluice.llm.corpus import read_corpus_table
 from sluice.llm.jobs import personal_data_spans
 from sluice.llm.pii import fit_span_classifier, mask_personal_data, personal_spans
+from sluice.llm.pii_labelers import candidates, votes
 from sluice.llm.weak_supervision import fit_label_model
 from tests.helpers import assert_rows, rows_of, table_rows
 from tests.llm.corpora import documents, odd_rows
@@ -60,6 +61,9 @@ MASKED = {
     "Paid by card 4111 1111 1111 1111 12 times": "Paid by card <CARD> 12 times",
     "Both +1 (555) 010-4477 4111111111111111 ran together": "Both <PHONE> <CARD> ran together",
     "We met Dr. Maria Quintero there": "We met Dr. <NAME> there",
+    "Contact Priyanka Raghunathan today": "Contact <NAME> today",
+    "Signed by Oluwaseun Adeyemi": "Signed by <NAME>",
+    "It rained, Tevita Fonoti said.": "It rained, <NAME> said.",
     "Both at once: +4222222222222 here": "Both at once: <PHONE> here",
     "x" * 200_000 + " @ a@b.test " + "1" * 50_000: "x" * 200_000 + " @ <EMAIL> " + "1" * 50_000,
     None: None,
@@ -67,6 +71,7 @@ MASKED = {
 HARMLESS = [
     "Order 555-010-4477 left on 2024-03-05 at 10:30:15 with 4111 1111 1111 1112 parts",
     "Under the Apache License, from New York, at 999.1.1.1, ISBN 978-3-16-148410-1",
+    "Contact Customer Service, as signed by The Board",
     "Pi is 3.14159265358 and the years 1990-2000 2010 saw 1234567890 grains in std::vector",
 ]
 
@@ -80,10 +85,11 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes_alone(spark, sample_dir
 
 def test_the_classifier_carries_over_to_spans_on_which_every_labeler_abstains(spark):
     known = [f"{a} {b}" for a in ("Anna", "Juan", "Peter") for b in ("Ek", "Oy", "Ulm")]
-    texts = [f"it was signed by {name} today" for name in [*known, "Zorvan Ek"]] + ["in Lower Dale"]
+    texts = [f"it was drawn by {name} today" for name in [*known, "Zorvan Ek"]] + ["in Lower Dale"]
+    assert not any(any(votes(span)) for text in texts[-2:] for span in candidates(text))
     docs = documents(spark, enumerate(texts))
     masked = docs.select(mask_personal_data("text", fit_span_classifier(docs))).distinct()
-    assert_rows(masked, [("it was signed by <NAME> today",), ("in Lower Dale",)])
+    assert_rows(masked, [("it was drawn by <NAME> today",), ("in Lower Dale",)])
 
 
 def test_reliabilities_are_recovered_without_true_labels():
@@ -97,6 +103,12 @@ def test_reliabilities_are_recovered_without_true_labels():
     assert model.shares == pytest.approx([0.25], abs=0.02)
 
 
+def test_a_labeler_that_nothing_contradicts_keeps_its_trust():
+    cast, counts = np.array([[1, 0], [0, -1], [0, 0]]), np.array([1e6, 1e7, 1e7])
+    model = fit_label_model(np.zeros(3, int), cast, counts, 1)
+    assert model.log_odds(0, cast[0]) > 0 > model.log_odds(0, cast[2])
+
+
 def test_job_keeps_the_base_spans_of_the_sample_and_adds_cards_that_ran_together(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     result, added = rows_of(personal_data_spans(spark, sample_dir)), []
