@@ -4,10 +4,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import count
+from math import gcd
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.errors import SluiceError
 from sluice.storage.files import locate, read_parquet
@@ -15,6 +18,10 @@ from sluice.storage.files import locate, read_parquet
 # Parquet looks at the size of a row group only every 100 rows, and a reader may hold a whole one.
 WIDE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 64 << 20}
 
+_MOST_TASKS, _KEYS_PER_ROW, _TRIES_PER_BUCKET = 1 << 24, 1 << 20, 16
+# Steps of this share of a circle stay far apart, however many are taken.
+_GOLDEN_SECTION = 0.618
+
 _temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -67,9 +74,7 @@ def materialize_bucketed(df: DataFrame, label: str, key: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder, table = scratch_folder(spark, label), f"sluice_{uuid4().hex}"
-    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
-    writer = df.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
-    writer.saveAsTable(table, format="parquet", path=folder)
+    df.write.bucketBy(_bucket_count(spark), key).saveAsTable(table, format="parquet", path=folder)
     _temporary.get([]).append((spark, folder))
     try:
         return spark.table(table)
@@ -78,6 +83,28 @@ def materialize_bucketed(df: DataFrame, label: str, key: str) -> DataFrame:
         spark.sql(f"DROP TABLE {table}")
 
 
+def even_bucket_key(spark: SparkSession, ordinal: str) -> Column:
+    """A unique key for ``materialize_bucketed`` that deals a few heavy rows round the buckets.
+
+    A bucket is a hash of the key, so with about as many rows as buckets, some get four and a third
+    get none. Here each row owns a range of keys, by its task and its ``ordinal`` there, and takes
+    the first that falls into the bucket whose turn it is.
+    """
+    n_buckets = _bucket_count(spark)
+    task, place = F.spark_partition_id(), F.col(ordinal).cast("long")
+    first = (place * _MOST_TASKS + task) * _KEYS_PER_ROW
+    owned = F.sequence(first, first + min(_TRIES_PER_BUCKET * n_buckets, _KEYS_PER_ROW) - 1)
+    buckets = F.transform(owned, lambda key: F.pmod(F.hash(key), F.lit(n_buckets)))
+    stride = next(n for n in count(round(n_buckets * _GOLDEN_SECTION)) if gcd(n, n_buckets) == 1)
+    turn = (task + place * stride) % n_buckets
+    return first + F.greatest(F.array_position(buckets, turn.cast("int")) - 1, F.lit(0))
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    return min(int(spark.conf.get(limit)) for limit in limits)
+
+
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
     """When the block ends, remove the temporary folders that were created in it, and no others.
