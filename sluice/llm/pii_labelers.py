@@ -39,6 +39,18 @@ _NO_NAME = frozenset(
     """.split()
 )
 
+# The words that end the name of a business, and those that begin the name of a place.
+_BUSINESS_ENDINGS = frozenset(
+    """
+    airlines airways associates bancorp brothers capital chemicals communications consulting corp
+    electric electronics energy enterprises entertainment financial foods holdings industries
+    insurance international laboratories labs logistics media mining motors networks partners
+    petroleum pharmaceuticals publishing resources securities software solutions studios systems
+    technologies telecom ventures
+    """.split()
+)
+_PLACE_BEGINNINGS = frozenset("cape east fort lake mount new north port south united west".split())
+
 # What stands directly before or behind the name of a person, whatever that name is.
 _NAME_LEAD_IN = regex.compile(
     r"(?ir)\b(?:(?:approved|edited|posted|prepared|reviewed|signed|translated|written) by"
@@ -218,10 +230,15 @@ def _known_value(span: Candidate) -> int:
 
 def _impersonal_word(span: Candidate) -> int:
     words = _WORD.findall(span.value.lower())
-    if span.kind == "name" and not _NO_NAME.isdisjoint(words):
-        return AGAINST
-    if span.kind == "name" and span.after[:2].istitle():
-        words += span.words_after()[:1]
+    if span.kind == "name":
+        if words[0] in _PLACE_BEGINNINGS or not _NO_NAME.isdisjoint(words):
+            return AGAINST
+        if span.after[:2].istitle():
+            words += span.words_after()[:1]
+        # On the next line, such a word begins something else, like the job under a signature.
+        on_the_line = words if span.after.startswith(" ") else _WORD.findall(span.value.lower())
+        if not _BUSINESS_ENDINGS.isdisjoint(on_the_line):
+            return AGAINST
     return AGAINST if any(word in _IMPERSONAL for word in words) else ABSTAIN
 
 

@@ -91,6 +91,20 @@ def test_added_spans_of_every_kind_are_found_in_unseen_documents(spark):
     recall = {kind: right[kind] / true[kind] for kind in SENTENCES}
     print(f"precision {precision}, recall {recall}")
 
-    # A name without any hint looks like a product, and a company that "said" like a person.
-    assert precision.pop("name") > 0.55 and recall.pop("name") > 0.7
+    # A name without any hint looks like a product.
+    assert precision.pop("name") > 0.9 and recall.pop("name") > 0.7
     assert min(precision.values()) > 0.95 and min(recall.values()) > 0.9
+
+
+def test_businesses_and_places_are_not_people(spark):
+    training, _ = planted(1_000, seed=3, given_names=["Maria"])
+    texts = {
+        "on Monday, Zubi Airlines said no": [],
+        "signed by Kalu Mone Holdings today": [],
+        "according to Fort Shatev records": [],
+        "signed by Kalu Mone\nInternational office": ["Kalu Mone"],
+        "on Monday, Zubi Olyan said no": ["Zubi Olyan"],
+    }
+    spans = personal_spans("text", fit_span_classifier(documents(spark, training)))
+    found = rows_of(documents(spark, list(enumerate(texts))).select("text", spans))
+    assert {text: [text[s["start"] : s["end"]] for s in some] for text, some in found} == texts
