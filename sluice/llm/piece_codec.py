@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +37,7 @@ from sluice.llm.piece_lattice import segment_words
 from sluice.llm.piece_model import SPACE_MARK, PieceModel
 from sluice.schemas import BINARY, BOOLEAN, INT, LONG, STRING, record
 from sluice.session import settings
-from sluice.storage.scratch import materialize_bucketed
+from sluice.storage.scratch import even_bucket_key, materialize_bucketed
 
 # The fold's cost grows with the square of a word's length.
 _MAX_WORD_BYTES = 128
@@ -179,6 +178,7 @@ def _stored_blocks(docs: DataFrame, model: PieceModel, block_bytes: int) -> Data
     schema = record(block=LONG, words=T.ArrayType(STRING), steps=T.ArrayType(step))
     cutter = _WordCutter(model.serialized, model.inner_pairs(), model.surfaces)
     blocks = rows.mapInArrow(partial(_pack, cutter=cutter, block_bytes=block_bytes), schema)
+    blocks = blocks.withColumn("block", even_bucket_key(docs.sparkSession, "block"))
     with settings(docs.sparkSession, THRIFTY_SETTINGS):
         return materialize_bucketed(blocks, "word-blocks", "block")
 
@@ -186,7 +186,7 @@ def _stored_blocks(docs: DataFrame, model: PieceModel, block_bytes: int) -> Data
 def _pack(batches: Batches, cutter: _WordCutter, block_bytes: int) -> Batches:
     step_bytes = min(_STEP_BYTES, block_bytes)
     steps = rebatch(batches, "text", step_bytes)
-    for block in count(TaskContext.get().partitionId() << 32):
+    for block in count():
         texts, words = [], []
         for step in islice(steps, block_bytes // step_bytes):
             cut, n_words = cutter(step["text"])
