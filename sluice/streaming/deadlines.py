@@ -10,11 +10,10 @@ from sluice.operators.batching import nearby_days
 from sluice.operators.entities import HTTP_OK
 from sluice.plans.news.tagging import STEM
 from sluice.schemas import BOOLEAN, LONG, TIMESTAMP, record
-from sluice.sources.tables import read_table
 from sluice.storage.incremental import AppendTable, KeyedTable, days_of
 from sluice.storage.scratch import materialize
 from sluice.storage.stages import Stages
-from sluice.streaming.runner import StreamJob, replay
+from sluice.streaming.runner import Arrivals, StreamJob, stream_tables
 
 _CLOCK = record(at=TIMESTAMP)
 _EVENTS = record(_CLOCK, article_id=LONG, is_article=BOOLEAN, is_answer=BOOLEAN)
@@ -69,7 +68,7 @@ def stream_unanswered_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Stream articles and answers, and queue for a retry those left unanswered for an hour."""
-    articles = read_table(spark, data_dir, "news_articles").drop("xml")
-    responses = read_table(spark, data_dir, "tagger_responses").drop("rdf")
+    articles = Arrivals("news_articles", "received_at", unused=("xml",))
+    responses = Arrivals("tagger_responses", "fetched_at", unused=("rdf",))
     job = RetryQueueStream(Stages.under(spark, out_dir, STEM))
-    return replay(job, {"received_at": articles, "fetched_at": responses}, batches)
+    return stream_tables(job, data_dir, [articles, responses], batches)

@@ -11,15 +11,7 @@ from sluice.operators.cleaning import calendar_features, superseding
 from sluice.operators.joins import lookup_few, union_all
 from sluice.operators.moments import MOMENTS, moments_of, pooled
 from sluice.plans.feed import validation
-from sluice.plans.feed.cleaning import (
-    ARRIVAL_ORDER,
-    KEY,
-    MEASURES,
-    SERIES,
-    TRADED,
-    read_records,
-    usable_records,
-)
+from sluice.plans.feed.cleaning import ARRIVAL_ORDER, KEY, MEASURES, SERIES, TRADED, usable_records
 from sluice.plans.feed.extraction import AGREED_RULES, STEM
 from sluice.schemas import (
     BOOLEAN,
@@ -39,7 +31,10 @@ from sluice.storage.incremental import AppendTable, KeyedTable, days_of
 from sluice.storage.quarantine import QUARANTINE
 from sluice.storage.scratch import materialize
 from sluice.storage.stages import TRANSFORMED, Stages
-from sluice.streaming.runner import StreamJob, replay, stream_archive_table
+from sluice.streaming.runner import Arrivals, StreamJob, stream_tables
+
+DELIVERIES = Arrivals("feed_archives", "arrived_at", is_costly=True)
+RECORDS = Arrivals("loan_records", "meta_ingested_at")
 
 _ARCHIVE_ORDER = ("arrived_at", "meta_filename", "row_ordinal")
 _LOADED = record(TRANSFORMED_FEED, arrived_at=TIMESTAMP, row_ordinal=LONG)
@@ -203,7 +198,7 @@ def stream_feed_archives(
 ) -> DataFrame:
     """Stream the deliveries into the transformed table, and return it once they are all in."""
     job = FeedStream(Stages.under(spark, out_dir, STEM))
-    return stream_archive_table(job, data_dir, "feed_archives", batches)
+    return stream_tables(job, data_dir, [DELIVERIES], batches)
 
 
 def stream_feed_findings(
@@ -211,4 +206,4 @@ def stream_feed_findings(
 ) -> DataFrame:
     """Stream the records through the quality checks, and return the findings that still hold."""
     job = FindingsStream(Stages.under(spark, out_dir, STEM))
-    return replay(job, {"meta_ingested_at": read_records(spark, data_dir)}, batches)
+    return stream_tables(job, data_dir, [RECORDS], batches)

@@ -23,7 +23,8 @@ from sluice.plans.feed.extraction import STEM
 from sluice.schemas import INT, LONG, QUOTE_KEY, STRING, TIMESTAMP, record
 from sluice.storage.incremental import AppendTable, KeyedTable, days_of
 from sluice.storage.stages import Stages
-from sluice.streaming.runner import StreamJob, replay
+from sluice.streaming.feed import RECORDS
+from sluice.streaming.runner import StreamJob, replay, stream_tables
 from sluice.streaming.series_state import ALERT, OutlierAlerts
 
 NO_BROKER = "(none)"
@@ -139,7 +140,7 @@ def stream_feed_metrics(
 ) -> DataFrame:
     """Stream the raw records, and return volume, faults and lateness per broker and hour."""
     job = MetricsStream(Stages.under(spark, out_dir, STEM))
-    return replay(job, {"meta_ingested_at": read_records(spark, data_dir)}, batches)
+    return stream_tables(job, data_dir, [RECORDS], batches)
 
 
 def stream_outlier_alerts(

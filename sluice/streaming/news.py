@@ -10,13 +10,7 @@ from sluice.operators import entities
 from sluice.operators.batching import DEFAULT_BATCHES, nearby_days
 from sluice.operators.joins import lookup, union_all
 from sluice.plans.news.lines import LINES
-from sluice.plans.news.tagging import (
-    STEM,
-    parse_articles,
-    parse_responses,
-    read_articles,
-    read_responses,
-)
+from sluice.plans.news.tagging import STEM, parse_articles, parse_responses
 from sluice.schemas import COMPANY, INT, LONG, STRING, TIMESTAMP, record
 from sluice.session import concurrently
 from sluice.sources.tables import read_table
@@ -24,7 +18,10 @@ from sluice.storage.incremental import AppendTable, KeyedTable, days_of
 from sluice.storage.quarantine import QUARANTINE, sound_rows
 from sluice.storage.scratch import materialize
 from sluice.storage.stages import Stages
-from sluice.streaming.runner import StreamJob, replay
+from sluice.streaming.runner import Arrivals, StreamJob, stream_tables
+
+ARTICLES = Arrivals("news_articles", "received_at", is_costly=True)
+RESPONSES = Arrivals("tagger_responses", "fetched_at", is_costly=True)
 
 _NODE = record(record(org_perm_id=STRING, entity_pos=INT), COMPANY[1:])
 # Articles and responses share one log. The stage that reads a message tells which it is.
@@ -158,8 +155,7 @@ def stream_article_company_lines(
     """Stream articles and answers, and return the lines of all answers given within the hour."""
     lookups = read_table(spark, data_dir, "company_lookups")
     job = CompanyLineStream(Stages.under(spark, out_dir, STEM), lookups)
-    articles, responses = read_articles(spark, data_dir), read_responses(spark, data_dir)
-    return replay(job, {"received_at": articles, "fetched_at": responses}, batches)
+    return stream_tables(job, data_dir, [ARTICLES, RESPONSES], batches)
 
 
 def stream_company_mention_windows(
@@ -167,4 +163,4 @@ def stream_company_mention_windows(
 ) -> DataFrame:
     """Stream the answers, and return the articles per company in sliding 24-hour windows."""
     job = MentionWindowStream(Stages.under(spark, out_dir, "companies"))
-    return replay(job, {"fetched_at": read_responses(spark, data_dir)}, batches)
+    return stream_tables(job, data_dir, [RESPONSES], batches)

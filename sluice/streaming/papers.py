@@ -25,7 +25,7 @@ from sluice.sources.zipped_json import route_json
 from sluice.storage.incremental import AppendTable, KeyedTable
 from sluice.storage.quarantine import QUARANTINE
 from sluice.storage.stages import Stages
-from sluice.streaming.runner import StreamJob, stream_archive_table
+from sluice.streaming.runner import Arrivals, StreamJob, stream_tables
 
 _VERSION_ORDER = ("arrived_at", "archive_path", "member_ordinal")
 _AUTHORS = record(EXTRACTED_AUTHORS, arrived_at=TIMESTAMP, archive_path=STRING)
@@ -84,4 +84,5 @@ def stream_paper_countries(
     """Stream the paper archives, and return the current papers' links to countries."""
     countries = read_table(spark, data_dir, "countries")
     job = PaperCountryStream(Stages.under(spark, out_dir, STEM), countries)
-    return stream_archive_table(job, data_dir, "paper_archives", batches)
+    archives = Arrivals("paper_archives", "arrived_at", is_costly=True)
+    return stream_tables(job, data_dir, [archives], batches)

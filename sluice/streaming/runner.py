@@ -1,7 +1,8 @@
 """Starting streaming jobs, and replaying stored tables through them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ from sluice.operators.joins import lookup_few, union_all
 from sluice.schemas import ARCHIVE_FILES, BINARY, INPUT_TABLES, LONG, STRING, TIMESTAMP, record
 from sluice.session import concurrently
 from sluice.sources.archives import as_archives, is_marker
-from sluice.sources.tables import read_documents, table_path
+from sluice.sources.tables import read_documents, read_table, table_path
 from sluice.storage import blobs, files
 from sluice.storage.listing import is_hidden, list_files, spread_files, with_contents
 from sluice.storage.scratch import materialize, temporary_scratch
@@ -120,20 +121,51 @@ def watch_archives(
         query.stop()
 
 
-def stream_archive_table(job: StreamJob, data_dir: str, name: str, batches: int) -> DataFrame:
-    """Drain a table of archives through a job that takes them in any order.
+@dataclass(frozen=True)
+class Arrivals:
+    """An input table as the source of a stream.
 
-    A folder is streamed where it lies, in batches of bounded size. A single file would be a single
-    batch, so it is replayed by days. A job that began by a replay goes on that way, as its progress
-    says nothing about another source.
+    Attributes:
+        table: The table's name.
+        instant: The column that says when a row arrived.
+        is_costly: Whether the job parses each row, so that a small table is worth dealing out.
+        unused: Columns that the job does without, and that are never read.
     """
-    spark, path = job.spark, table_path(data_dir, name)
-    if not files.is_folder(spark, path) or files.exists(spark, _inbox(job, "arrived_at")):
-        return replay(job, {"arrived_at": read_documents(spark, data_dir, name)}, batches)
-    _, size = files.count_and_size(spark, path)
-    limit = min(size // batches + 1, _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    archives = stream_parquet(spark, path, INPUT_TABLES[name], maxBytesPerTrigger=limit)
-    job.start(archives).awaitTermination()
+
+    table: str
+    instant: str
+    is_costly: bool = False
+    unused: tuple[str, ...] = ()
+
+    def stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows that are there now."""
+        read = read_documents if self.is_costly else read_table
+        return read(spark, data_dir, self.table).drop(*self.unused)
+
+    def stream(self, spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
+        """The rows of a table that is a folder, oldest file first, in batches of bounded size."""
+        path, cores = table_path(data_dir, self.table), spark.sparkContext.defaultParallelism
+        _, size = files.count_and_size(spark, path)
+        limit = min(size // batches + 1, _BATCH_BYTES_PER_CORE * cores)
+        # A recursive lookup would leave the columns null by which a table is partitioned.
+        options = {"maxBytesPerTrigger": limit, "recursiveFileLookup": False}
+        return stream_parquet(spark, path, INPUT_TABLES[self.table], **options).drop(*self.unused)
+
+
+def stream_tables(
+    job: StreamJob, data_dir: str, sources: Sequence[Arrivals], batches: int
+) -> DataFrame:
+    """Drain tables through a job that takes their rows in any order.
+
+    Folders are streamed where they lie: nothing is copied, and a later run opens only the files
+    with new names. A single file would be a single batch, so then the tables are replayed by days.
+    A job that began by a replay goes on that way, as its progress says nothing about other sources.
+    """
+    spark = job.spark
+    are_folders = all(files.is_folder(spark, table_path(data_dir, one.table)) for one in sources)
+    if not are_folders or any(files.exists(spark, _inbox(job, one.instant)) for one in sources):
+        return replay(job, {one.instant: one.stored(spark, data_dir) for one in sources}, batches)
+    job.start(*(one.stream(spark, data_dir, batches) for one in sources)).awaitTermination()
     return job.result()
 
 
