@@ -91,6 +91,9 @@ class FindingsStream(StreamJob):
     volumes are judged from running counts. Earlier rows are read only for the changed series whose
     running moments say that they may have, or have had, an outlier. The history is keyed by the
     primary key, so that check can have no findings.
+
+    Tables with a row per series or quote are joined by merging. Their files are so much smaller
+    than their rows that Spark would otherwise broadcast millions of them through the driver.
     """
 
     def __init__(self, stages: Stages):
@@ -119,7 +122,7 @@ class FindingsStream(StreamJob):
 
     def _check_days(self, batch_id: int, new: DataFrame, changed: DataFrame) -> None:
         """Within a series' old span a new row settles a day. Beyond it, it may open a gap."""
-        spans = changed.select(*SERIES, "old.first", "old.last")
+        spans = changed.select(*SERIES, "old.first", "old.last").hint("merge")
         was_spanned = F.col(TRADED).between(F.col("first"), F.col("last")).eqNullSafe(True)
         ends = spans.select(*SERIES, F.explode(F.array("first", "last")).alias(TRADED)).dropna()
         gaps = validation.MISSING_WEEKDAYS(new.select(*KEY).union(ends))
@@ -165,7 +168,7 @@ def _summarize(summaries: DataFrame, new: DataFrame, replaced: DataFrame) -> Dat
         )
     )
     old = summaries.select(*SERIES, F.struct(*summaries.drop(*SERIES).columns).alias("old"))
-    advanced = added.join(old, list(SERIES), "left").withColumns(
+    advanced = added.join(old.hint("merge"), list(SERIES), "left").withColumns(
         {
             "first": F.least("first", "old.first"),
             "last": F.greatest("last", "old.last"),
@@ -189,7 +192,8 @@ def _merge_first_quotes(
     table: KeyedTable, batch_id: int, quotes: DataFrame, order: tuple[str, ...]
 ) -> None:
     days = days_of(quotes, TRADED) if batch_id else None
-    earlier = superseding(quotes, table.read(before=batch_id, days=days), KEY, order, keep="first")
+    stored = table.read(before=batch_id, days=days).hint("merge")
+    earlier = superseding(quotes, stored, KEY, order, keep="first")
     table.upsert(batch_id, earlier, F.col("replaces"))
 
 
