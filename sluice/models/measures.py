@@ -19,7 +19,7 @@ from sluice.functions.numbers import finite, median_size, signed_log
 from sluice.operators.profiling import with_consensus
 from sluice.operators.series import frame_median, series_window
 from sluice.plans.feed.cleaning import KEY, SERIES_BY_STOCK, STOCK_DAY, TRADED, read_clean_feed
-from sluice.schemas import TRANSFORMED_FEED
+from sluice.schemas import QUOTES, TRANSFORMED_FEED
 from sluice.session import concurrently
 from sluice.storage.scratch import materialize
 from sluice.storage.stages import Stages
@@ -68,7 +68,11 @@ def impute(feed: DataFrame, stages: Stages, cutoff: date = CUTOFF) -> DataFrame:
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     is_past = utc_date(TRADED) < cutoff
     offset, volume = F.expr("measure_one - peer_median"), signed_log("measure_two")
-    around = with_consensus(feed, STOCK_DAY, "measure_one").select(
+    feed = materialize(feed.select(TRANSFORMED_FEED.names), "feed")
+    # Lineage is most of a row. It goes through the windows only with the rows that get filled.
+    rest = F.when(F.isnull("measure_one"), F.struct(*feed.drop(*QUOTES.names).columns))
+    quotes = feed.select(*QUOTES.names, rest.alias("rest"))
+    around = with_consensus(quotes, STOCK_DAY, "measure_one").select(
         "*",
         *named(
             actual=F.col("measure_one"),
@@ -83,7 +87,7 @@ def impute(feed: DataFrame, stages: Stages, cutoff: date = CUTOFF) -> DataFrame:
     anchor = "coalesce(peer_median + coalesce(usual_offset, next_offset, 0), baseline, next_value)"
     examples = _examples(
         around.withColumn("anchor", F.expr(anchor)),
-        kept=TRANSFORMED_FEED.names,
+        kept=[*KEY, "measure_two", "rest"],
         features=[
             # The median of three offsets follows a level shift but not a single spike.
             "sort_array(array(last_offset, nvl(next_offset, usual_offset), usual_offset))[1]"
@@ -97,9 +101,11 @@ def impute(feed: DataFrame, stages: Stages, cutoff: date = CUTOFF) -> DataFrame:
     estimates = _predict(model, examples, fallback=F.zeroifnull(typical))
 
     is_absent = F.isnull("actual")
-    filled = estimates.withColumn("measure_one", F.coalesce("actual", "predicted")).select(
-        *TRANSFORMED_FEED.names, is_absent.alias("is_estimated")
+    known = feed.where(F.isnotnull("measure_one")).withColumn("is_estimated", F.lit(False))
+    estimated = estimates.where(is_absent).selectExpr(
+        *KEY, "predicted AS measure_one", "measure_two", "rest.*", "true AS is_estimated"
     )
+    filled = known.unionByName(estimated)
     wanted = estimates.where(is_absent | ~is_past)
     concurrently(
         stages.spark,
@@ -162,4 +168,4 @@ def learned_measure_imputation(
 ) -> DataFrame:
     """Estimate absent measure_one values from other brokers, neighbouring days and measure_two."""
     stages = Stages.under(spark, out_dir, "imputation")
-    return impute(read_clean_feed(spark, data_dir), stages, cutoff)
+    return impute(read_clean_feed(spark, data_dir, by_day=True), stages, cutoff)

@@ -16,7 +16,6 @@ from sluice.plans.feed.cleaning import (
     SERIES,
     TRADED,
     as_quotes,
-    read_records,
     usable_records,
 )
 from sluice.plans.feed.extraction import STEM
@@ -117,7 +116,7 @@ class AlertStream(StreamJob):
     """Alerts on each measure that breaks from all that its series has sent before.
 
     Batches must follow arrival order, since an alert is never withdrawn. The series' histories are
-    in Spark's state store, so a batch costs what it brings, however many series there are.
+    in Spark's state store, of which a batch reads and writes only the shards that it has rows of.
     """
 
     def __init__(self, stages: Stages, min_history: int = 20, z_threshold: float = 5.0):
@@ -148,4 +147,4 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Stream the records in arrival order, and return every alert that was raised."""
     job = AlertStream(Stages.under(spark, out_dir, STEM))
-    return replay(job, {"meta_ingested_at": read_records(spark, data_dir)}, batches)
+    return replay(job, {RECORDS.instant: RECORDS.stored(spark, data_dir)}, batches)

@@ -1,24 +1,25 @@
 """Scoring each arriving value against all that its series has sent, with Spark keeping the state.
 
 A series' state is the days that it has and the running moments of each measure. It lives in Spark's
-state store, which checkpoints it with the stream's progress and hands a batch only the series that
-the batch has rows of.
+state store, which checkpoints it with the stream's progress. Handing one entry of that store to
+Python costs far more than scoring a series, so series are hashed into shards that share an entry.
+A batch gets only the shards that it has rows of.
 """
 
 import math
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
@@ -27,7 +28,9 @@ from sluice.schemas import BINARY, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 
 ALERT = record(measure=STRING, measure_value=DOUBLE, history_rows=LONG, z_score=DOUBLE)
 
-_STATE = record(seen_days=ArrayType(INT), moments=ArrayType(ArrayType(DOUBLE)))
+_SERIES_STATE = record(seen_days=BINARY, moments=ArrayType(ArrayType(DOUBLE)))
+_BUNDLES = record(shard=LONG, rows=BINARY)
+_PACKED_DAY = "<i4"
 _BATCHES_BUNDLED_TOGETHER = 16
 
 
@@ -60,6 +63,8 @@ class OutlierAlerts:
         arrival: The columns that order the rows. Batches must follow that order too.
         measures: The columns to watch. A null is neither scored nor remembered.
         min_history: How many earlier values, not all equal, a score needs.
+        shards: Over how many entries of the state store the series are spread. A task holds one
+            at a time. A stream must keep the number that it was first started with.
     """
 
     keys: Sequence[str]
@@ -68,6 +73,7 @@ class OutlierAlerts:
     measures: Sequence[str]
     min_history: int = 20
     z_threshold: float = 5.0
+    shards: int = 8_192
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         """The stream of alerts on a stream of rows: keys, instant and the ``ALERT`` columns."""
@@ -76,65 +82,92 @@ class OutlierAlerts:
             for name in self.arrival
         ]
         values = [F.col(name).cast(DOUBLE) for name in self.measures]
-        narrow = rows.select(*self.keys, epoch_day(self.instant).alias("day"), *arrival, *values)
-        series = StructType([narrow.schema[key] for key in self.keys])
-        bundles, output = record(series, rows=BINARY), record(series, ALERT, day=INT)
+        shard = F.pmod(F.xxhash64(*self.keys), F.lit(self.shards)).alias("shard")
+        day = epoch_day(self.instant).alias("day")
+        series = StructType([rows.schema[key] for key in self.keys])
+        state = record(**{f.name: ArrayType(f.dataType) for f in record(series, _SERIES_STATE)})
+        output = record(series, ALERT, day=INT)
         alerts = (
-            narrow.mapInArrow(partial(_bundle, self, to_arrow_type(bundles)), bundles)
-            .groupBy(*self.keys)
+            rows.select(shard, *self.keys, day, *arrival, *values)
+            .mapInArrow(partial(_bundle, self), _BUNDLES)
+            .groupBy("shard")
             .applyInPandasWithState(
-                partial(_advance, self), output, _STATE, "append", GroupStateTimeout.NoTimeout
+                partial(_advance, self), output, state, "append", GroupStateTimeout.NoTimeout
             )
         )
         instant = midnight_utc(F.date_from_unix_date("day")).alias(self.instant)
         return alerts.select(*self.keys, instant, *ALERT.names)
 
 
-def _bundle(
-    rule: OutlierAlerts, kind: pa.StructType, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pack each series' first rows of their days into one row.
+def _bundle(rule: OutlierAlerts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the first rows of each shard's series and days into one row.
 
     A stateful step has no partial aggregate. This stands in for one, so that a series that is
     quoted without end sends no more into the shuffle than it has days.
     """
-    n_keys = len(rule.keys)
     for several in batched(batches, _BATCHES_BUNDLED_TOGETHER):
-        by_series = defaultdict(list)
-        for row in zip(*pa.Table.from_batches(several).to_pydict().values()):
-            by_series[row[:n_keys]].append(row[n_keys:])
-        packed = [(*key, pickle.dumps(_first_rows(rule, rows))) for key, rows in by_series.items()]
-        yield pa.RecordBatch.from_struct_array(pa.array(packed, kind))
+        # By way of NumPy, a null measure becomes NaN.
+        shards, *columns = (c.to_numpy().tolist() for c in pa.Table.from_batches(several).columns)
+        by_shard = defaultdict(list)
+        for shard, row in zip(shards, zip(*columns)):
+            by_shard[shard].append(row)
+        packed = [pickle.dumps(_first_rows(rule, rows)) for rows in by_shard.values()]
+        arrays = [pa.array(list(by_shard), pa.int64()), pa.array(packed, pa.binary())]
+        yield pa.record_batch(arrays, _BUNDLES.names)
+
+
+def _arrival_of(rule: OutlierAlerts) -> itemgetter:
+    """Takes the arrival out of a row of keys, day, arrival and measures."""
+    start = len(rule.keys) + 1
+    return itemgetter(slice(start, start + len(rule.arrival)))
 
 
 def _first_rows(rule: OutlierAlerts, rows: Iterable[tuple]) -> list[tuple]:
-    """Of one series' rows of day, arrival and measures, each day's first, in arrival order."""
-    first, arrival = {}, itemgetter(slice(1, 1 + len(rule.arrival)))
+    """The row that arrived first of each series and day."""
+    first, arrival, width = {}, _arrival_of(rule), len(rule.keys) + 1
     for row in rows:
-        first[row[0]] = min(first.get(row[0], row), row, key=arrival)
-    return sorted(first.values(), key=arrival)
+        held = first.setdefault(row[:width], row)
+        if held is not row and arrival(row) < arrival(held):
+            first[row[:width]] = row
+    return list(first.values())
 
 
 def _advance(
-    rule: OutlierAlerts, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    rule: OutlierAlerts, shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take in one series' rows of a batch. Memory holds a row per day, however many come."""
-    seen_days, moments = state.get if state.exists else ([], [()] * len(rule.measures))
-    seen_days, histories = set(seen_days), [_History(*values) for values in moments]
+    """Take in a shard's rows of a batch. Memory holds one per series and day, however many come."""
+    n_keys = len(rule.keys)
+    stored = {entry[:n_keys]: entry[n_keys:] for entry in zip(*state.get)} if state.exists else {}
     rows = (row for frame in frames for packed in frame["rows"] for row in pickle.loads(packed))
-    new = [row for row in _first_rows(rule, rows) if row[0] not in seen_days]
+    by_series = defaultdict(list)
+    for row in _first_rows(rule, rows):
+        by_series[row[:n_keys]].append(row)
+
+    alerts, is_changed = [], False
+    for key, arrived in by_series.items():
+        days, moments = stored.get(key, (b"", [()] * len(rule.measures)))
+        seen_days = set(np.frombuffer(days, _PACKED_DAY).tolist())
+        if new := [row for row in arrived if row[n_keys] not in seen_days]:
+            histories = [_History(*values) for values in moments]
+            alerts += _score(rule, sorted(new, key=_arrival_of(rule)), histories)
+            new_days = np.array([row[n_keys] for row in new], _PACKED_DAY).tobytes()
+            stored[key] = days + new_days, [[h.n, h.mean, h.squares] for h in histories]
+            is_changed = True
+    if is_changed:
+        state.update(tuple(map(list, zip(*(key + entry for key, entry in stored.items())))))
+    if alerts:
+        yield pd.DataFrame(alerts, columns=[*rule.keys, *ALERT.names, "day"])
+
 
-    alerts = []
-    for day, *values in new:
-        seen_days.add(day)
-        for name, value, history in zip(rule.measures, values[len(rule.arrival) :], histories):
-            if value is None or not math.isfinite(value):
+def _score(rule: OutlierAlerts, rows: list[tuple], histories: list[_History]) -> list[tuple]:
+    """The alerts on one series' new rows, which enter its histories in the order given."""
+    n_keys, alerts = len(rule.keys), []
+    for place, (name, history) in enumerate(zip(rule.measures, histories), -len(histories)):
+        for row in rows:
+            if not math.isfinite(value := row[place]):
                 continue
-            if history.n >= max(rule.min_history, 1):
+            if history.n and history.n >= rule.min_history:
                 if rule.z_threshold < (score := history.z_score(value)) < math.inf:
-                    alerts.append((*key, name, value, int(history.n), score, day))
+                    alerts.append((*row[:n_keys], name, value, int(history.n), score, row[n_keys]))
             history.add(value)
-    if new:
-        state.update((list(seen_days), [list(astuple(history)) for history in histories]))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=[*rule.keys, *ALERT.names, "day"])
+    return alerts
