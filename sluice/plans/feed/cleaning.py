@@ -13,7 +13,7 @@ from sluice.operators import cleaning
 from sluice.operators.ordering import sort_series
 from sluice.plans.feed.extraction import STEM
 from sluice.schemas import ARRIVAL, PARSED_FEED, TRANSFORMED_FEED
-from sluice.session import concurrently
+from sluice.session import concurrently, dense_shuffles
 from sluice.sources.tables import read_dense_table
 from sluice.storage.buckets import Buckets
 from sluice.storage.stages import PARSED, TRANSFORMED, Stages, open_stage
@@ -143,7 +143,8 @@ def transform_records(
         *(F.count_if(F.col("step") == name).alias(name) for name in steps),
         F.count_if(F.isnull("step")).alias("usable"),
     )
-    stored, counts = concurrently(stages.spark, write, fates.first)
+    with dense_shuffles(stages.spark):
+        stored, counts = concurrently(stages.spark, write, fates.first)
     rows = stored.count()
     dropped = {name: counts[name] for name in steps} | {"duplicate": counts.usable - rows}
     stages.report("transform", rows=rows, dropped=dropped)
