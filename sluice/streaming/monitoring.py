@@ -1,7 +1,10 @@
 """Live metrics and alerts on the stream of parsed feed records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.columns import named
 from sluice.functions.dates import epoch_day, utc_hour
@@ -20,6 +23,7 @@ from sluice.plans.feed.cleaning import (
 )
 from sluice.plans.feed.extraction import STEM
 from sluice.schemas import INT, LONG, QUOTE_KEY, STRING, TIMESTAMP, record
+from sluice.session import short_arrow_rows
 from sluice.storage.incremental import AppendTable, KeyedTable, days_of
 from sluice.storage.stages import Stages
 from sluice.streaming.feed import RECORDS
@@ -124,6 +128,11 @@ class AlertStream(StreamJob):
         self.rule = OutlierAlerts(SERIES, TRADED, ARRIVAL_ORDER, MEASURES, min_history, z_threshold)
         self.alerts = AppendTable(self.spark, self.stages.path("alerts"), record(QUOTE_KEY, ALERT))
 
+    def start(self, *streams: DataFrame, **trigger: str | None) -> StreamingQuery:
+        # A stream keeps the settings that it starts with, even once the session's are restored.
+        with short_arrow_rows(self.spark):
+            return super().start(*streams, **trigger)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.rule(usable_records(stream))
 
@@ -147,4 +156,5 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Stream the records in arrival order, and return every alert that was raised."""
     job = AlertStream(Stages.under(spark, out_dir, STEM))
-    return replay(job, {RECORDS.instant: RECORDS.stored(spark, data_dir)}, batches)
+    records = replace(RECORDS, unused=("meta_sha1_hash",))
+    return replay(job, {records.instant: records.stored(spark, data_dir)}, batches)

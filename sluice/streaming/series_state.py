@@ -3,23 +3,22 @@
 A series' state is the days that it has and the running moments of each measure. It lives in Spark's
 state store, which checkpoints it with the stream's progress. Handing one entry of that store to
 Python costs far more than scoring a series, so series are hashed into shards that share an entry.
-A batch gets only the shards that it has rows of.
+A batch gets only the shards that it has rows of. Rows stay in columns throughout, and all series of
+a shard advance together.
 """
 
-import math
-import pickle
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
@@ -28,29 +27,12 @@ from sluice.schemas import BINARY, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 
 ALERT = record(measure=STRING, measure_value=DOUBLE, history_rows=LONG, z_score=DOUBLE)
 
+# The moments of a measure are its count, its mean and its sum of squared deviations.
 _SERIES_STATE = record(seen_days=BINARY, moments=ArrayType(ArrayType(DOUBLE)))
+_NO_MOMENTS = [0.0, 0.0, 0.0]
 _BUNDLES = record(shard=LONG, rows=BINARY)
-_PACKED_DAY = "<i4"
-_BATCHES_BUNDLED_TOGETHER = 16
-
-
-@dataclass
-class _History:
-    """The values of one measure so far, by Welford's method."""
-
-    n: float = 0.0
-    mean: float = 0.0
-    squares: float = 0.0
-
-    def z_score(self, value: float) -> float:
-        variance = self.squares / self.n
-        return abs(value - self.mean) / math.sqrt(variance) if variance > 0 else 0.0
-
-    def add(self, value: float) -> None:
-        shift = value - self.mean
-        self.n += 1
-        self.mean += shift / self.n
-        self.squares += shift * (value - self.mean)
+_PACKED_DAY = np.dtype("<i4")
+_BATCHES_BUNDLED_TOGETHER = 64
 
 
 @dataclass(frozen=True)
@@ -87,87 +69,144 @@ class OutlierAlerts:
         series = StructType([rows.schema[key] for key in self.keys])
         state = record(**{f.name: ArrayType(f.dataType) for f in record(series, _SERIES_STATE)})
         output = record(series, ALERT, day=INT)
+        narrow = rows.select(shard, *self.keys, *arrival, day, *values)
+        layout = to_arrow_schema(narrow.schema)
+        advance = partial(_advance, self, layout)
         alerts = (
-            rows.select(shard, *self.keys, day, *arrival, *values)
-            .mapInArrow(partial(_bundle, self), _BUNDLES)
+            narrow.mapInArrow(partial(_bundle, self, layout), _BUNDLES)
             .groupBy("shard")
-            .applyInPandasWithState(
-                partial(_advance, self), output, state, "append", GroupStateTimeout.NoTimeout
-            )
+            .applyInPandasWithState(advance, output, state, "append", GroupStateTimeout.NoTimeout)
         )
         instant = midnight_utc(F.date_from_unix_date("day")).alias(self.instant)
         return alerts.select(*self.keys, instant, *ALERT.names)
 
 
-def _bundle(rule: OutlierAlerts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bundle(
+    rule: OutlierAlerts, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Pack the first rows of each shard's series and days into one row.
 
     A stateful step has no partial aggregate. This stands in for one, so that a series that is
     quoted without end sends no more into the shuffle than it has days.
     """
-    for several in batched(batches, _BATCHES_BUNDLED_TOGETHER):
-        # By way of NumPy, a null measure becomes NaN.
-        shards, *columns = (c.to_numpy().tolist() for c in pa.Table.from_batches(several).columns)
-        by_shard = defaultdict(list)
-        for shard, row in zip(shards, zip(*columns)):
-            by_shard[shard].append(row)
-        packed = [pickle.dumps(_first_rows(rule, rows)) for rows in by_shard.values()]
-        arrays = [pa.array(list(by_shard), pa.int64()), pa.array(packed, pa.binary())]
-        yield pa.record_batch(arrays, _BUNDLES.names)
+    for several in batched(filter(len, batches), _BATCHES_BUNDLED_TOGETHER):
+        rows = _first_rows(rule, pa.concat_batches(several).cast(layout))
+        shards, starts, sizes = np.unique(rows[0], return_index=True, return_counts=True)
+        parts = map(rows.slice, starts.tolist(), sizes.tolist())
+        packed = pa.array([part.serialize().to_pybytes() for part in parts], pa.binary())
+        yield pa.record_batch([pa.array(shards), packed], _BUNDLES.names)
+
+
+def _first_rows(rule: OutlierAlerts, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The row that arrived first of each series and day, in order of shard, series and arrival.
+
+    The columns are the shard, keys, arrival, day and measures.
+    """
+    day = 1 + len(rule.keys) + len(rule.arrival)
+    ascending = [(place, "ascending") for place in range(day)]
+    rows = rows.take(pc.sort_indices(rows, ascending, null_placement="at_start"))
+    series = np.cumsum(_series_starts(rule, rows))
+    _, firsts = np.unique(_series_days(series, rows[day].to_numpy()), return_index=True)
+    return rows if len(firsts) == len(rows) else rows.take(np.sort(firsts))
 
 
-def _arrival_of(rule: OutlierAlerts) -> itemgetter:
-    """Takes the arrival out of a row of keys, day, arrival and measures."""
-    start = len(rule.keys) + 1
-    return itemgetter(slice(start, start + len(rule.arrival)))
+def _series_starts(rule: OutlierAlerts, rows: pa.RecordBatch) -> np.ndarray:
+    """Whether each of the sorted rows is the first of its series."""
+    is_start = np.arange(len(rows)) == 0
+    for key in rows.columns[1 : 1 + len(rule.keys)]:
+        is_start[1:] |= np.asarray(pc.not_equal(key[1:], key[:-1]))
+    return is_start
 
 
-def _first_rows(rule: OutlierAlerts, rows: Iterable[tuple]) -> list[tuple]:
-    """The row that arrived first of each series and day."""
-    first, arrival, width = {}, _arrival_of(rule), len(rule.keys) + 1
-    for row in rows:
-        held = first.setdefault(row[:width], row)
-        if held is not row and arrival(row) < arrival(held):
-            first[row[:width]] = row
-    return list(first.values())
+def _series_days(series: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """One number for each pair of a series' number and a day."""
+    return (series << 32) + days
 
 
 def _advance(
-    rule: OutlierAlerts, shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    rule: OutlierAlerts,
+    layout: pa.Schema,
+    shard: tuple,
+    frames: Iterator[pd.DataFrame],
+    state: GroupState,
 ) -> Iterator[pd.DataFrame]:
     """Take in a shard's rows of a batch. Memory holds one per series and day, however many come."""
-    n_keys = len(rule.keys)
+    held, n_keys, n_measures = [], len(rule.keys), len(rule.measures)
+    for frame in frames:
+        bundles = [pa.ipc.read_record_batch(packed, layout) for packed in frame["rows"]]
+        held = [_first_rows(rule, pa.concat_batches(held + bundles))]
+    (rows,) = held
+    is_start = _series_starts(rule, rows)
+    series, starts = np.cumsum(is_start) - 1, pa.array(np.flatnonzero(is_start))
+    keys = list(zip(*(np.asarray(key.take(starts)).tolist() for key in rows.columns[1:][:n_keys])))
+    # By way of NumPy, a null measure becomes NaN.
+    days, *values = map(np.asarray, rows.columns[-1 - n_measures :])
+
     stored = {entry[:n_keys]: entry[n_keys:] for entry in zip(*state.get)} if state.exists else {}
-    rows = (row for frame in frames for packed in frame["rows"] for row in pickle.loads(packed))
-    by_series = defaultdict(list)
-    for row in _first_rows(rule, rows):
-        by_series[row[:n_keys]].append(row)
-
-    alerts, is_changed = [], False
-    for key, arrived in by_series.items():
-        days, moments = stored.get(key, (b"", [()] * len(rule.measures)))
-        seen_days = set(np.frombuffer(days, _PACKED_DAY).tolist())
-        if new := [row for row in arrived if row[n_keys] not in seen_days]:
-            histories = [_History(*values) for values in moments]
-            alerts += _score(rule, sorted(new, key=_arrival_of(rule)), histories)
-            new_days = np.array([row[n_keys] for row in new], _PACKED_DAY).tobytes()
-            stored[key] = days + new_days, [[h.n, h.mean, h.squares] for h in histories]
-            is_changed = True
-    if is_changed:
-        state.update(tuple(map(list, zip(*(key + entry for key, entry in stored.items())))))
+    blank = b"", [_NO_MOMENTS] * n_measures
+    seen_days, moments = zip(*(stored.get(key, blank) for key in keys))
+    is_new = ~np.isin(_series_days(series, days), _unpack_days(seen_days), assume_unique=True)
+    if not is_new.any():
+        return
+    series, days, moments = series[is_new], days[is_new], np.array(moments)
+    alerts = _score(rule, series, np.array(values)[:, is_new], moments)
+
+    packed = days.astype(_PACKED_DAY).tobytes()
+    ends = (np.searchsorted(series, np.arange(len(keys) + 1)) * _PACKED_DAY.itemsize).tolist()
+    seen_days = (seen + packed[start:end] for seen, start, end in zip(seen_days, ends, ends[1:]))
+    stored.update(zip(keys, zip(seen_days, moments.tolist())))
+    state.update(tuple(map(list, zip(*(key + entry for key, entry in stored.items())))))
     if alerts:
-        yield pd.DataFrame(alerts, columns=[*rule.keys, *ALERT.names, "day"])
-
-
-def _score(rule: OutlierAlerts, rows: list[tuple], histories: list[_History]) -> list[tuple]:
-    """The alerts on one series' new rows, which enter its histories in the order given."""
-    n_keys, alerts = len(rule.keys), []
-    for place, (name, history) in enumerate(zip(rule.measures, histories), -len(histories)):
-        for row in rows:
-            if not math.isfinite(value := row[place]):
-                continue
-            if history.n and history.n >= rule.min_history:
-                if rule.z_threshold < (score := history.z_score(value)) < math.inf:
-                    alerts.append((*row[:n_keys], name, value, int(history.n), score, row[n_keys]))
-            history.add(value)
-    return alerts
+        found = [(*keys[series[row]], *alert, days[row]) for row, *alert in alerts]
+        yield pd.DataFrame(found, columns=[*rule.keys, *ALERT.names, "day"])
+
+
+def _unpack_days(seen_days: Sequence[bytes]) -> np.ndarray:
+    """The ``_series_days`` of series that are numbered as they are given."""
+    counts = [len(packed) // _PACKED_DAY.itemsize for packed in seen_days]
+    days = np.frombuffer(b"".join(seen_days), _PACKED_DAY)
+    return _series_days(np.repeat(np.arange(len(counts)), counts), days)
+
+
+def _score(
+    rule: OutlierAlerts, series: np.ndarray, values: np.ndarray, moments: np.ndarray
+) -> list[tuple]:
+    """The number and ``ALERT`` of each new row that alerts. All enter their series' ``moments``.
+
+    ``values`` has a line for each measure, whose rows are in order of series and arrival.
+    """
+    measures, rows = np.nonzero(np.isfinite(values))
+    values, histories = values[measures, rows], series[rows] * len(rule.measures) + measures
+    with np.errstate(all="ignore"):
+        n, mean, squares = _add_in_turns(moments.reshape(-1, len(_NO_MOMENTS)).T, histories, values)
+        variance = squares / n
+        scores = np.where(variance > 0, np.abs(values - mean) / np.sqrt(variance), 0.0)
+    is_alert = (n >= max(rule.min_history, 1)) & (rule.z_threshold < scores) & (scores < np.inf)
+    names = [rule.measures[measure] for measure in measures[is_alert]]
+    figures = values[is_alert], n[is_alert].astype(np.int64), scores[is_alert]
+    return list(zip(rows[is_alert].tolist(), names, *(column.tolist() for column in figures)))
+
+
+def _add_in_turns(moments: np.ndarray, histories: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Add values to the moments of their histories, and return the moments that each value met.
+
+    A history's values lie together, in order. Each turn adds the next one of every history by
+    Welford's method, so that not even the rounding depends on where batches end.
+    """
+    met = np.empty((len(moments), len(values)))
+    places = np.flatnonzero(np.diff(histories, prepend=-1))
+    left = np.diff(places, append=len(values))
+    # With the longest first, the histories that still have a value are always the first few.
+    longest_first = np.argsort(-left)
+    places, left = places[longest_first], left[longest_first]
+    current = moments[:, histories[places]]
+    for turn, n_live in enumerate(len(left) - np.cumsum(np.bincount(left))[:-1]):
+        at, live = places[:n_live] + turn, current[:, :n_live]
+        met[:, at], value = live, values[at]
+        n, mean, squares = live
+        shift = value - mean
+        n += 1
+        mean += shift / n
+        squares += shift * (value - mean)
+    moments[:, histories[places]] = current
+    return met

@@ -1,12 +1,16 @@
 """Series that share an entry of the state store keep their own histories."""
 
+import cProfile
+import pstats
 from dataclasses import replace
+from unittest import mock
 
 from sluice.schemas import LOAN_RECORDS
 from sluice.storage.stages import Stages
 from sluice.streaming.duckdb_sql import OUTLIER_ALERTS
 from sluice.streaming.monitoring import AlertStream
 from sluice.streaming.runner import stream_parquet
+from sluice.streaming.series_state import OutlierAlerts
 from tests.awkward_tables import record
 from tests.helpers import assert_matches_sql, at, business_days, frame, write_tables
 
@@ -30,3 +34,64 @@ def test_series_in_few_shards_alert_as_if_alone_across_a_restart(spark, tmp_path
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
     data_dir = write_tables(tmp_path / "data", loan_records=records)
     assert_matches_sql(job.result(), data_dir, OUTLIER_ALERTS)
+
+
+def test_series_of_uneven_lengths_with_gaps_and_repeats_share_a_shard(spark, tmp_path):
+    days = business_days("2024-01-01", 45)
+    records = [
+        record(stock, day, broker, value, None if n % 7 == stock else n % 3, 10 * n + stock)
+        for n, day in enumerate(days)
+        for broker, stock in [("B", 1), ("B", 2), ("C", 3), ("C", 4), ("Ç", 5)]
+        for value in [float("nan") if n == stock else 50.0 if n == 22 + stock else n % 2 / 8]
+        if n < 20 + 5 * stock
+    ]
+    late = at("2024-06-01T00:00")
+    records += [record(1, day, "B", 7.0, 99, n, ingested=late) for n, day in enumerate(days[20:])]
+
+    job, inbox = AlertStream(Stages.under(spark, tmp_path / "out", "s")), str(tmp_path / "inbox")
+    job.rule = replace(job.rule, shards=1)
+    for part in records[:3], records[3:]:
+        frame(spark, part[::-1], LOAN_RECORDS).repartition(3).write.parquet(inbox, mode="append")
+        job.start(stream_parquet(spark, inbox, LOAN_RECORDS)).awaitTermination()
+    assert job.result().where("measure_value = 50").count() == 5
+    data_dir = write_tables(tmp_path / "data", loan_records=records)
+    assert_matches_sql(job.result(), data_dir, OUTLIER_ALERTS)
+
+
+def test_bundling_and_scoring_make_no_python_call_per_row(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id % 500 AS stock",
+        "timestamp_seconds(id div 500 * 86400) AS traded",
+        "id",
+        "if(id = 99999, 1000, id % 7) AS price",
+    )
+    with mock.patch.object(type(rows), "mapInArrow", autospec=True) as bundling:
+        OutlierAlerts(["stock"], "traded", ["id"], ["price"], shards=1)(rows)
+    narrow, bundle, _ = bundling.call_args.args
+    advance = bundling.return_value.groupBy().applyInPandasWithState.call_args.args[0]
+    batches, state = narrow.toArrow().to_batches(), mock.Mock(exists=False)
+
+    def run():
+        bundles = (batch.to_pandas() for batch in bundle(iter(batches)))
+        return list(advance((0,), bundles, state))
+
+    (alerts,) = run()
+    assert alerts[["stock", "history_rows", "day"]].values.tolist() == [[499, 199, 199]]
+    with cProfile.Profile() as profile:
+        run()
+    assert pstats.Stats(profile).total_calls < 10_000
+
+
+def test_only_the_stream_does_without_a_byte_limit_on_arrow_batches(spark, tmp_path):
+    key, inbox = "spark.sql.execution.arrow.maxBytesPerBatch", str(tmp_path / "inbox")
+    before, (day,) = spark.conf.get(key), business_days("2024-01-01", 1)
+    frame(spark, [record(1, day, "B", 0.5, 1)], LOAN_RECORDS).write.parquet(inbox)
+    job, seen = AlertStream(Stages.under(spark, tmp_path / "out", "s")), []
+
+    def process(batch, batch_id):
+        seen.append((batch.count(), batch.sparkSession.conf.get(key)))
+
+    with mock.patch.object(job, "process", process):
+        job.start(stream_parquet(spark, inbox, LOAN_RECORDS)).awaitTermination()
+    assert seen == [(0, str(2**31 - 1))]
+    assert spark.conf.get(key) == before
