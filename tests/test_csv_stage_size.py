@@ -1,7 +1,14 @@
 """A CSV stage has files of bounded length, since one task reads each of them whole."""
 
+import pytest
+
 from sluice.operators.ordering import with_file_position
+from sluice.plans.handover import csv_stage_handover
+from sluice.plans.papers.loading import AUTHOR_TABLE, papers_csv_export
 from sluice.storage.stages import Stages
+from sluice.storage.targets import Folder
+from tests.awkward_tables import author, paper, parsed
+from tests.helpers import assert_rows, write_tables
 
 
 def test_a_long_task_writes_several_files_that_keep_its_order(spark, tmp_path):
@@ -11,3 +18,22 @@ def test_a_long_task_writes_several_files_that_keep_its_order(spark, tmp_path):
     assert [text.count("\n") - 1 for text in texts] == [500_000, 10]
     assert all(text.startswith("id\n") for text in texts)
     assert with_file_position(stored, "row_no").where("row_no = id").count() == 500_010
+
+
+@pytest.mark.parametrize("job", [csv_stage_handover, papers_csv_export])
+def test_a_long_paper_with_many_authors_is_spread_over_several_files(spark, tmp_path, job):
+    consortium = paper("P", authors=[author(f"A {n}") for n in range(400)], texts=["x" * 300_000])
+    data = write_tables(tmp_path / "data", parsed_papers=[parsed(consortium)])
+    target = Folder(str(tmp_path / "tables"))
+    job(spark, data, tmp_path / "out", target)
+    sizes = [file.stat().st_size for file in tmp_path.glob(f"out/*/{AUTHOR_TABLE}/*.csv")]
+    assert max(sizes) < 64 << 20 < sum(sizes)
+    loaded = target.read(spark, AUTHOR_TABLE).selectExpr("length(full_text) AS length")
+    assert_rows(loaded.groupBy("length").count(), [(300_000, 400)])
+
+
+def test_one_long_document_does_not_cut_the_short_ones_into_tiny_files(spark, tmp_path):
+    length = "if(id = 7, 5000000, 10)"
+    rows = spark.range(20_000, numPartitions=1).selectExpr(f"repeat('x', {length}) AS text")
+    stored = Stages.under(spark, tmp_path, "s", "csv").of_documents().write("parsed", rows)
+    assert (len(stored.inputFiles()), stored.count()) == (1, 20_000)
